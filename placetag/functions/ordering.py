@@ -1,0 +1,11 @@
+"""Sort keys for choosing a row inside an aggregate, where every field of a struct sorts ascending."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def latest_first(moment: str) -> Column:
+    """A key that is smallest for the latest value of a zoneless timestamp column."""
+    return F.expr(f"timestampdiff(MICROSECOND, {moment}, TIMESTAMP_NTZ '1970-01-01 00:00:00')")
