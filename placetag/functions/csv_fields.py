@@ -25,9 +25,9 @@ def is_well_formed(record: Column, fields: Column | str) -> Column:
 
 def field_value(raw: Column, keep_quoted_empty: bool) -> Column:
     """A raw field without its quotes. Empty fields are null, unless quoted and ``keep_quoted_empty``."""
-    empty = ("",) if keep_quoted_empty else ("", '""')
+    is_quoted = raw.startswith('"') if keep_quoted_empty else raw.startswith('"') & (raw != '""')
     unquoted = F.replace(F.substring(raw, 2, F.length(raw) - 2), F.lit('""'), F.lit('"'))
-    return F.when(raw.isin(*empty), None).when(raw.startswith('"'), unquoted).otherwise(raw)
+    return F.when(is_quoted, unquoted).when(~raw.isin("", '""'), raw)
 
 
 def quote_parity(line: Column | str) -> Column:

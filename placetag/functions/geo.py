@@ -13,27 +13,25 @@ NEAR_KM = 50.0
 
 def has_valid_point() -> Column:
     """True where ``latitude`` and ``longitude`` are in range and not the placeholder (0, 0)."""
-    latitude, longitude = F.col("latitude"), F.col("longitude")
-    return latitude.between(-90, 90) & longitude.between(-180, 180) & ((latitude != 0) | (longitude != 0))
+    return F.expr("latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180 AND (latitude <> 0 OR longitude <> 0)")
 
 
 def distance_km(latitude: str, longitude: str, other_latitude: str, other_longitude: str) -> Column:
     """Great-circle distance between the points in the named columns, by the haversine formula."""
-    north = F.sin(F.radians(F.col(other_latitude) - F.col(latitude)) / 2)
-    east = F.sin(F.radians(F.col(other_longitude) - F.col(longitude)) / 2)
-    haversine = north**2 + F.cos(F.radians(latitude)) * F.cos(F.radians(other_latitude)) * east**2
-    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.when(haversine > 1, 1.0).otherwise(haversine)))
+    haversine = (
+        f"pow(sin(radians({other_latitude} - {latitude}) / 2), 2) + cos(radians({latitude})) "
+        f"* cos(radians({other_latitude})) * pow(sin(radians({other_longitude} - {longitude}) / 2), 2)"
+    )
+    # Rounding can take the haversine of opposite points just past one.
+    return F.expr(f"2 * {EARTH_RADIUS_KM}D * nanvl(asin(sqrt({haversine})), pi() / 2)")
 
 
-def unit_vector(latitude: Column | str, longitude: Column | str) -> Column:
+def unit_vector(latitude: str, longitude: str) -> Column:
     """The point as a struct ``x, y, z`` on the unit sphere, where poles and the date line are nothing special."""
-    north, east = F.radians(latitude), F.radians(longitude)
-    return F.struct(
-        (F.cos(north) * F.cos(east)).alias("x"), (F.cos(north) * F.sin(east)).alias("y"), F.sin(north).alias("z")
-    )
+    north, east = f"radians({latitude})", f"radians({longitude})"
+    return F.expr(f"struct(cos({north}) * cos({east}) AS x, cos({north}) * sin({east}) AS y, sin({north}) AS z)")
 
 
-def squared_chord(first: Column, second: Column) -> Column:
-    """Squared straight-line distance of two unit vectors. It ranks points as the great-circle distance does."""
-    x, y, z = (first[axis] - second[axis] for axis in "xyz")
-    return x * x + y * y + z * z
+def squared_chord(first: str, second: str) -> str:
+    """SQL for the squared straight-line distance of two unit vectors, which ranks like the great-circle distance."""
+    return "(" + " + ".join(f"pow({first}.{axis} - {second}.{axis}, 2)" for axis in "xyz") + ")"

@@ -52,9 +52,16 @@ def clean_delimiters(text: Column | str, keep_commas: bool = False) -> Column:
     return F.regexp_replace(text, f"(^|{WORD_CHAR}){NON_WORD}+,", "$1," if keep_commas else "$1 ")
 
 
-def split_pieces(text: Column | str) -> Column:
-    """Lower-case and split on commas. Empty pieces stay, and `strip` turns a piece into a part."""
-    return F.split(F.lower(text), ",")
+def split_pieces(text: Column, keep_commas: bool = False) -> Column:
+    """Apply `clean_delimiters`, lower-case and split on commas. Empty pieces stay.
+
+    Only plain spaces are left around a piece, so ``trim`` turns it into a *part*.
+    """
+    # Most texts are printable ASCII with a letter before each comma. Letting them skip the cleaning,
+    # which would not change them, nearly halves the cost of resolving a row.
+    is_unusual = text.rlike(r"[^ -+\--~](?<![a-zA-Z],)")
+    cleaned = F.regexp_replace(strip(clean_delimiters(text, keep_commas)), f",[{WHITESPACE}]+", ",")
+    return F.split(F.lower(F.when(is_unusual, cleaned).otherwise(text)), ",")
 
 
 def expand_abbreviation(part: Column, abbreviations: Mapping[str, str] = ABBREVIATIONS) -> Column:
@@ -80,7 +87,20 @@ def fold_case(typed_words: Column | str, capitalised: Sequence[str] = CAPITALISE
 
 def lower_words(text: Column | str) -> Column:
     """The words of a text, each lower-cased."""
-    return fold_case(words(text), capitalised=())
+    # Lower-casing the text first is cheaper, and the same but for two capitals: a dotted I gains a mark
+    # that would end the word, and a sigma takes its form from what follows, even beyond the word.
+    is_delicate = F.contains(text, F.lit("İ")) | F.contains(text, F.lit("Σ"))
+    return F.when(is_delicate, fold_case(words(text), capitalised=())).otherwise(words(F.lower(text)))
+
+
+def uses_any_word(text: Column | str, wanted: Sequence[str]) -> Column:
+    """True if one of the `lower_words` of a text is among ``wanted``."""
+    wanted = [word.lower() for word in wanted]
+    exact = F.arrays_overlap(lower_words(text), F.lit(wanted))
+    if any("σ" in word or "ς" in word for word in wanted):
+        return exact
+    # A plain search rules out most texts without splitting them into words.
+    return F.array_max(F.array(*(F.lower(text).contains(word) for word in wanted))) & exact
 
 
 def _without_accents_or_case(text: Column | str) -> Column:

@@ -34,14 +34,14 @@ class NaiveBayes:
 
     @classmethod
     def train(cls, examples: DataFrame, features: DataFrame, smoothing: float = 0.1) -> NaiveBayes:
-        """Learn from one ``label`` row per example, and one ``label, feature`` row per feature of an example."""
-        sizes = dict(sorted(examples.groupBy("label").count().take(MAX_LABELS + 1)))
+        """Learn from ``label, count`` rows of equal examples, and the same rows once per ``feature`` that they have."""
+        sizes = dict(sorted(examples.groupBy("label").sum("count").take(MAX_LABELS + 1)))
         if len(sizes) > MAX_LABELS:
             raise ValueError(f"More than {MAX_LABELS} distinct labels")
         if not sizes:
             return cls([], [], small_frame(examples.sparkSession, [], _WEIGHTS_SCHEMA))
 
-        per_label = F.array(*(F.count_if(F.col("label") == label) for label in sizes))
+        per_label = F.array(*(F.sum(F.when(F.col("label") == label, F.col("count")).otherwise(0)) for label in sizes))
         counts, totals = checkpoint_and_measure(
             features.groupBy("feature").agg(per_label.alias("counts")),
             vocabulary=F.count("*"),

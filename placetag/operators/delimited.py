@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,11 +53,7 @@ class DelimitedRules:
         location = text.location_text(F.col(LOCATION), self.null_text)
         if self.fold:
             return text.folded_pieces(location)
-        return text.split_pieces(text.clean_delimiters(location, self.keep_commas))
-
-    def last_part(self) -> Column:
-        """The location's last part, in the form in which it is looked up."""
-        return text.expand_abbreviation(text.strip(F.try_element_at(self.pieces(), F.lit(-1))), self.abbreviations)
+        return text.split_pieces(location, self.keep_commas)
 
     def with_keys(self, rows: DataFrame, names: Mapping[int, str]) -> DataFrame:
         """Add the key of each arity under its name in ``names``; null where there is none to try."""
@@ -65,8 +62,7 @@ class DelimitedRules:
         usable = "true" if self.fold else f"size(_pieces) <= {MAX_PARTS}"
         parts = {arity: f"_part{arity}" for arity in ARITIES}
         stripped = {
-            name: text.strip(F.expr(f"if({usable}, try_element_at(_pieces, -{arity}), NULL)"))
-            for arity, name in parts.items()
+            name: F.expr(f"if({usable}, trim(try_element_at(_pieces, -{arity})), NULL)") for arity, name in parts.items()
         }
         expanded = {name: text.expand_abbreviation(F.col(name), self.abbreviations) for name in parts.values()}
         keys = {
@@ -127,6 +123,18 @@ class DelimitedResolver(Resolver):
         return longest_hit(probe_suffixes(rows, self.entries, self.rules), into)
 
 
+def attach_rival_places(
+    rows: DataFrame, entries: Mapping[str, DataFrame], rules: DelimitedRules | None = None
+) -> DataFrame:
+    """Add one place column for each named result of `DelimitedRules.entries`, reading each location only once."""
+    named = [table.select("probe", F.lit(name).alias("rival"), "hit.place") for name, table in entries.items()]
+    answers = ", ".join(f"max(if(rival = '{name}', struct(place), NULL)) AS {name}" for name in entries)
+    side_by_side = reduce(DataFrame.union, named).groupBy("probe").agg(F.expr(f"struct({answers}) AS hit"))
+    probed = probe_suffixes(rows, Lookup.of(side_by_side, "probe"), rules or DelimitedRules())
+    places = {name: F.coalesce(*(f"{hit}.{name}" for hit in _HITS.values()))["place"] for name in entries}
+    return probed.withColumns(places).drop(*_HITS.values())
+
+
 def tag_in_every_scope(rows: DataFrame, dictionaries: DataFrame, rules: DelimitedRules | None = None) -> DataFrame:
     """Tag ``rows`` once for each set of dictionaries, in a single pass over the rows.
 

@@ -14,7 +14,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placetag.session import checkpoint_and_measure, store_and_measure
+from placetag.session import checkpoint, checkpoint_and_measure, observed, store_and_measure
 
 BUDGET_SETTING = "spark.placetag.broadcastBytes"
 DEFAULT_BUDGET_BYTES = 64 * 1024 * 1024
@@ -96,10 +96,11 @@ class Lookup:
 
         Shares of rows add up to one, so these keys and their entries always fit the budget together.
         """
-        usage = rows.groupBy(*(F.col(name).alias(key) for name, key in zip(on, self.keys))).agg(
-            (F.count("*") * (self.budget_bytes / max(rows.count(), 1))).alias("_allowance")
-        )
-        candidates = usage.where(F.col("_allowance") >= _ROW_OVERHEAD_BYTES).withColumn("_key_bytes", _row_bytes())
+        usage = rows.groupBy(*(F.col(name).alias(key) for name, key in zip(on, self.keys))).agg(F.count("*").alias("_uses"))
+        usage, observation = observed(usage, total=F.sum("_uses"))
+        repeated = checkpoint(usage.where("_uses > 1"))
+        allowance = F.col("_uses") * (self.budget_bytes / (observation.get["total"] or 1))
+        candidates = repeated.withColumns({"_key_bytes": _row_bytes(), "_allowance": allowance}).where("_key_bytes <= _allowance")
         entry_bytes = self.table.select(*self.keys, _row_bytes().alias("_entry_bytes"))
         popular = (
             self._join(candidates, entry_bytes.hint("merge"), self.keys, "left")

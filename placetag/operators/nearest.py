@@ -7,20 +7,21 @@ and is compared with that cell's short list, however far it is from any city.
 
 from __future__ import annotations
 
-import math
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placetag.functions.geo import distance_km, has_valid_point, squared_chord, unit_vector
 from placetag.model import LEVELS
 from placetag.operators.lookup import Lookup
-from placetag.session import checkpoint_and_measure
+from placetag.session import checkpoint_and_measure, task_count
 
-# Each cut divides a cell into 4 x 4. After ten cuts a cell is 19 metres wide and is not cut further.
+# Each cut divides a cell into 4 x 4, starting from the two hemispheres. One job makes four cuts, and after
+# three jobs a cell is about a metre wide and is not cut further.
 _CUT = 4
-_MAX_DEPTH = 10
+_CUTS_PER_JOB = 4
+_MAX_DEPTH = 12
 
 # Distances that differ by less than this share of the earth's radius (six micrometres) are equal.
 _TIE = 1e-12
@@ -29,73 +30,89 @@ _TIE = 1e-12
 _NO_CELL = -1
 
 
-def _side(depth: int) -> float:
-    return 180 / _CUT**depth
+def _side(depth: int) -> str:
+    """A cell's width in degrees, as an SQL literal."""
+    return f"{180 / _CUT**depth!r}D"
 
 
-def _cell_id(depth: int, row: str, column: str) -> Column:
-    return F.expr(f"shiftleft({depth}L, 48) + shiftleft({row}, 24) + {column}")
+def _cell_id(depth: int, row: str, column: str) -> str:
+    return f"shiftleft({depth}L, 56) + shiftleft({row}, 28) + {column}"
 
 
 def _cell_of_point(depth: int) -> Column:
-    rows, side = _CUT**depth, f"{_side(depth)!r}D"
-    row = f"least(floor((latitude + 90) / {side}), {rows - 1})"
-    return _cell_id(depth, row, f"least(floor((longitude + 180) / {side}), {2 * rows - 1})")
+    rows = _CUT**depth
+    row = f"least(floor((latitude + 90) / {_side(depth)}), {rows - 1})"
+    column = f"least(floor((longitude + 180) / {_side(depth)}), {2 * rows - 1})"
+    return F.expr(_cell_id(depth, row, column))
+
+
+def _cut(members: DataFrame, depth: int) -> DataFrame:
+    """Put the cities of each ``crowded`` cell into all its children, which have the given ``depth``."""
+    row, column = f"row * {_CUT} + child DIV {_CUT}", f"col * {_CUT} + child % {_CUT}"
+    return members.selectExpr("*", f"explode(if(crowded, sequence(0, {_CUT**2 - 1}), array(0))) AS child").selectExpr(
+        f"if(crowded, {_cell_id(depth, row, column)}, _cell) AS _cell",
+        f"if(crowded, {depth}, depth) AS depth",
+        f"{row} AS row",
+        f"{column} AS col",
+        "region",
+        "site",
+        "crowded",
+    )
 
 
-def _cut_cells(cells: DataFrame, depth: int) -> DataFrame:
-    """Cut each cell into those of the next ``depth`` and drop the cities that cannot win in them.
+def _thin_out(members: DataFrame, depth: int, cities_per_cell: int) -> DataFrame:
+    """Drop from freshly cut cells the cities that cannot win there, and mark the cells that are still crowded.
 
-    A city cannot win where the whole cell lies beyond the plane halfway between it and the city nearest
-    to the cell's centre.
+    A city cannot win if the whole cell lies beyond the plane halfway between it and the cell's *leader*,
+    the city nearest to its centre.
     """
-    side = _side(depth)
-    children = cells.withColumn("child", F.explode(F.sequence(F.lit(0), F.lit(_CUT**2 - 1)))).selectExpr(
-        f"row * {_CUT} + child DIV {_CUT} AS row", f"col * {_CUT} + child % {_CUT} AS col", "site"
+    latitude, longitude = f"(row + 0.5D) * {_side(depth)} - 90", f"(col + 0.5D) * {_side(depth)} - 180"
+    measured = members.withColumn("centre", unit_vector(latitude, longitude)).selectExpr(
+        *members.columns, f"{squared_chord('centre', 'site')} AS gap"
     )
-    latitude = (F.col("row") + 0.5) * side - 90
-    centred = children.withColumn("centre", unit_vector(latitude, (F.col("col") + 0.5) * side - 180))
-    measured = centred.select("row", "col", "site", squared_chord(F.col("centre"), F.col("site")).alias("gap"))
+    in_cell = "OVER (PARTITION BY _cell, region)"
+    leader = ", ".join(f"min_by(site.{axis}, gap) {in_cell} AS {axis}" for axis in "xyz")
+    led = measured.selectExpr("*", f"struct({leader}) AS leader", f"gap - min(gap) {in_cell} AS behind")
 
-    cell = Window.partitionBy("row", "col")
-    led = measured.withColumn("leader", F.min(F.struct("gap", "site")).over(cell))
-    radius = math.radians(side / 2) * F.sqrt(1 + F.cos(F.radians(latitude)))
-    margin = 2 * radius * F.sqrt(squared_chord(F.col("site"), F.col("leader.site"))) + 10 * _TIE
-    contenders = led.where(F.col("gap") - F.col("leader.gap") <= margin)
-    return contenders.select("row", "col", "site", F.count("*").over(cell).alias("contenders"))
+    radius = f"radians({_side(depth)} / 2) * sqrt(1 + cos(radians({latitude})))"
+    kept = led.where(f"NOT crowded OR behind <= 2 * {radius} * sqrt({squared_chord('site', 'leader')}) + 10 * {_TIE}")
+    still_crowded = F.expr(f"count(*) {in_cell} > {cities_per_cell} AND depth < {_MAX_DEPTH}")
+    return kept.select(*members.columns).withColumn("crowded", still_crowded)
 
 
 class NearestCityIndex:
     """An index of a city register. It depends on the register alone, so it serves any number of tables."""
 
-    def __init__(self, register: DataFrame, cities_per_cell: int = 64):
+    def __init__(self, register: DataFrame, cities_per_cell: int = 32):
+        spark = register.sparkSession
         located = register.where(has_valid_point()).select("city_id", *LEVELS, "latitude", "longitude")
         cities = located.groupBy("latitude", "longitude").agg(F.min(F.struct(*located.columns)).alias("_city"))
         self._cities = Lookup.of(cities.select("_city.city_id", "_city"), "city_id")
 
         site = unit_vector("_city.latitude", "_city.longitude").withField("city_id", F.col("city_id"))
-        crowded = self._cities.table.select(
-            F.expr("0L AS row"), F.expr("explode(array(0L, 1L)) AS col"), site.alias("site")
+        members = self._cities.table.select(site.alias("site")).selectExpr(
+            "*", "0L AS _cell", "0 AS depth", "0L AS row", "explode(array(0L, 1L)) AS col", "0L AS region", "true AS crowded"
         )
-        final: dict[int, DataFrame] = {}
-        for depth in range(1, _MAX_DEPTH + 1):
-            settled = (F.col("contenders") <= cities_per_cell) | F.lit(depth == _MAX_DEPTH)
-            cells, counts = checkpoint_and_measure(
-                _cut_cells(crowded, depth), settled=F.count_if(settled), crowded=F.count_if(~settled)
+        final, self._depths = [], []
+        for first_depth in range(1, _MAX_DEPTH + 1, _CUTS_PER_JOB):
+            for depth in range(first_depth, first_depth + _CUTS_PER_JOB):
+                members = _cut(members, depth)
+                if depth == first_depth:
+                    # The further cuts of this job stay inside these regions, and so need no shuffle.
+                    members = members.withColumn("region", F.col("_cell")).repartition(task_count(spark), "region")
+                members = _thin_out(members, depth, cities_per_cell)
+            members, found = checkpoint_and_measure(
+                members, crowded=F.count_if("crowded"), depths=F.expr("collect_set(if(crowded, NULL, depth))")
             )
-            if counts["settled"]:
-                final[depth] = cells.where(settled).select(_cell_id(depth, "row", "col").alias("_cell"), "site")
-            if not counts["crowded"]:
+            final.append(members.where("NOT crowded").select("_cell", "site"))
+            self._depths += sorted(found["depths"])
+            if not found["crowded"]:
                 break
-            crowded = cells.where(~settled)
+            members = members.where("crowded")
 
-        self._depths = list(final)
-        site_type = crowded.schema["site"].dataType
-        nowhere = register.sparkSession.range(_NO_CELL, _NO_CELL + 1, numPartitions=1).select(
-            F.col("id").alias("_cell"), F.lit(None).cast(site_type).alias("site")
-        )
-        members = reduce(DataFrame.unionByName, final.values(), nowhere)
-        self._cells = Lookup.of(members.groupBy("_cell").agg(F.collect_list("site").alias("_sites")), "_cell")
+        nowhere = spark.range(_NO_CELL, _NO_CELL + 1, numPartitions=1).selectExpr("id AS _cell", "NULL AS site")
+        cells = reduce(DataFrame.union, [*final, nowhere]).groupBy("_cell").agg(F.collect_list("site").alias("_sites"))
+        self._cells = Lookup.of(cells, "_cell")
 
     def attach(self, rows: DataFrame, into: str = "nearest") -> DataFrame:
         """Add the register row nearest to each row's point, as a struct that also has ``distance_km``.
@@ -106,13 +123,9 @@ class NearestCityIndex:
         if self._depths:
             cells = F.when(has_valid_point(), F.array(*map(_cell_of_point, self._depths))).otherwise(cells)
         listed = self._cells.join(rows.withColumn("_cell", F.explode(cells)), "inner")
-
-        def rank(site: Column) -> Column:
-            chord = F.sqrt(squared_chord(F.col("_point"), site))
-            return F.struct(F.rint(chord / _TIE).alias("chord"), site["city_id"].alias("city_id"))
-
         pointed = listed.withColumn("_point", unit_vector("latitude", "longitude"))
-        chosen = pointed.withColumn("_city_id", F.array_min(F.transform("_sites", rank))["city_id"])
+        rank = f"struct(rint(sqrt({squared_chord('_point', 'site')}) / {_TIE}) AS chord, site.city_id AS city_id)"
+        chosen = pointed.selectExpr("*", f"array_min(transform(_sites, site -> {rank})).city_id AS _city_id")
         joined = self._cities.join(chosen.drop("_cell", "_sites", "_point"), on=["_city_id"])
         distance = distance_km("latitude", "longitude", "_city.latitude", "_city.longitude")
         return joined.withColumn(into, F.col("_city").withField("distance_km", distance)).drop("_city_id", "_city")

@@ -74,23 +74,12 @@ def parse_records(lines: DataFrame, headers: Lookup, fields: Sequence[str], mult
     quoted fields may hold line breaks and a quoted empty field stays empty text.
     """
     split = data_records(lines, headers, multiline).withColumn("raw", raw_fields("record"))
-    status = (
-        F.when(~is_well_formed(F.col("record"), "raw"), BROKEN)
-        .when(F.size("raw") != F.size("names"), RAGGED)
-        .otherwise(OK)
-    )
-    picked = split.select(
+    checked = split.withColumn("raw", F.when(is_well_formed(F.col("record"), "raw"), F.col("raw")))
+    broken = F.col("raw").isNull()
+    picked = checked.select(
         "file_path",
-        "record",
-        status.alias("status"),
-        *(
-            F.get("raw", F.array_position("names", name).cast("int") - 1).alias(f"raw{index}")
-            for index, name in enumerate(fields)
-        ),
+        F.when(broken, BROKEN).when(F.size("raw") != F.size("names"), RAGGED).otherwise(OK).alias("status"),
+        *(F.get("raw", F.array_position("names", name).cast("int") - 1).alias(name) for name in fields),
+        F.when(broken, F.col("record")).alias("raw_line"),
     )
-    broken = F.col("status") == BROKEN
-    values = [
-        F.when(~broken, field_value(F.col(f"raw{index}"), keep_quoted_empty=multiline)).alias(name)
-        for index, name in enumerate(fields)
-    ]
-    return picked.select("file_path", "status", *values, F.when(broken, F.col("record")).alias("raw_line"))
+    return picked.withColumns({name: field_value(F.col(f"`{name}`"), keep_quoted_empty=multiline) for name in fields})

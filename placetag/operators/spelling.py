@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from placetag.operators.lookup import Lookup
+from placetag.session import spread
 
 
 def _with_deletions(rows: DataFrame, text: str, deletions: int) -> DataFrame:
@@ -31,7 +32,7 @@ def close_names(terms: DataFrame, names: DataFrame, max_distance: int) -> DataFr
     index = Lookup.of(_with_deletions(names, "name", max_distance), "_variant", lengths=F.collect_set(F.length("name")))
     slack = range(-max_distance, max_distance + 1)
     in_reach = terms.where(F.length("term").isin(*{size + step for size in index.measures["lengths"] for step in slack}))
-    pairs = index.join(_with_deletions(in_reach, "term", max_distance), "inner").drop("_variant")
+    pairs = index.join(_with_deletions(spread(in_reach, "term"), "term", max_distance), "inner").drop("_variant")
     return pairs.withColumn("distance", F.levenshtein("term", "name", max_distance)).where("distance >= 0")
 
 
@@ -42,7 +43,7 @@ def one_edit_links(terms: DataFrame) -> DataFrame:
     character. Such a group is linked to its least node instead of pair by pair.
     """
     beginning, ending = "left(term, gap DIV 2)", "substring(term, (gap + 1) DIV 2 + 1)"
-    gaps = terms.selectExpr("node", "term", "explode(sequence(0, 2 * length(term))) AS gap")
+    gaps = spread(terms, "node").selectExpr("node", "term", "explode(sequence(0, 2 * length(term))) AS gap")
 
     # Nearly all groups have one member. Finding the others by hash keeps the texts out of the big shuffle.
     hashed = gaps.selectExpr("node", "gap", f"xxhash64({beginning}, {ending}) AS digest")

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placetag.functions.text import lower_words
+from placetag.functions.text import lower_words, uses_any_word
 from placetag.operators.lookup import Lookup
 from placetag.plans.analysis.users import home_places
 from placetag.plans.study import Study
@@ -22,7 +22,7 @@ _HAS_STATE = "user_country <> '' AND user_admin1 <> ''"
 
 def keyword_share(tagged: DataFrame, keywords: Sequence[str]) -> DataFrame:
     """Per month and state, the share of messages that use one of the keywords as a whole word, in any case."""
-    uses_one = F.arrays_overlap(lower_words("message"), F.lit([keyword.lower() for keyword in keywords]))
+    uses_one = uses_any_word("message", keywords)
     messages = tagged.where(_HAS_STATE).groupBy("period", *_STATE, "message_id").agg(F.bool_or(uses_one).alias("uses"))
     states = messages.groupBy("period", *_STATE).agg(
         F.count("*").alias("message_count"), F.count_if("uses").alias("keyword_messages")

@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placetag.model import COARSEST_FIRST, LOCATION
+from placetag.model import COARSEST_FIRST
 from placetag.operators.delimited import DelimitedResolver
 from placetag.operators.gazetteer import rank_dictionaries
 from placetag.operators.graph import connected_components
 from placetag.operators.lookup import Lookup
 from placetag.operators.spelling import close_names, one_edit_links
-from placetag.plans.quality.explain import explain_delimited
 from placetag.plans.study import Study
 from placetag.session import checkpoint
 
@@ -24,8 +23,8 @@ def suggest_spellings(spark: SparkSession, sf_dir: str, max_distance: int = 2) -
     study = Study(spark, sf_dir)
     dictionaries = checkpoint(study.prepared)
     resolver = DelimitedResolver(dictionaries)
-    missed = explain_delimited(study.locations.dropna(), resolver).where("outcome = 'no_match'")
-    terms = missed.groupBy(resolver.rules.last_part().alias("term")).agg(F.sum("row_count").alias("row_count"))
+    missed = resolver.rules.with_keys(resolver.match(study.locations.dropna()).where("hit IS NULL"), {1: "term"})
+    terms = checkpoint(missed.groupBy("term").agg(F.sum("row_count").alias("row_count")))
     names = rank_dictionaries(dictionaries, COARSEST_FIRST).where("arity = 1").dropna()
 
     pairs = close_names(terms.where(F.length("term") >= MIN_TERM_LENGTH), names, max_distance)

@@ -12,7 +12,7 @@ from placetag.functions.text import character_grams, fold_text
 from placetag.model import LOCATION
 from placetag.operators.bayes import NaiveBayes
 from placetag.plans.learning.reports import write_report
-from placetag.session import checkpoint, new_work_folder
+from placetag.session import checkpoint, new_work_folder, spread
 from placetag.sources.tables import read_table
 
 _PLACE, _NOT_A_PLACE = "place", "not a place"
@@ -27,14 +27,14 @@ def is_held_out() -> Column:
 
 def location_features(rows: DataFrame) -> DataFrame:
     """One row per ``feature`` of each row's location: its folded words, and runs of four characters for typos."""
-    folded = rows.withColumn("_text", F.concat(F.lit(" "), fold_text(LOCATION), F.lit(" ")))
+    folded = spread(rows, LOCATION).withColumn("_text", F.concat(F.lit(" "), fold_text(LOCATION), F.lit(" ")))
     whole_words = F.expr("transform(split(trim(_text), ' '), word -> '#' || word)")
     features = F.array_union(whole_words, character_grams(F.col("_text"), 4))
     return folded.withColumn("feature", F.explode(features)).drop("_text")
 
 
 def _train(examples: DataFrame, model_folder: str) -> NaiveBayes:
-    training = examples.where(~is_held_out())
+    training = examples.where(~is_held_out()).groupBy(LOCATION, "label").count()
     model = NaiveBayes.train(training, location_features(training))
     model.save(model_folder)
     return model

@@ -111,7 +111,7 @@ def candidate_features(messages: DataFrame, gazetteer: DataFrame, register: Data
     candidates = (
         namesakes.join(questions.table.join(whereabouts, "user_id", "left"), "inner")
         .join(_country_evidence(messages, certain, questions), ["user_id", "country"], "left")
-        .withColumn("km", F.sqrt(squared_chord(F.col("point"), F.col("site"))) * EARTH_RADIUS_KM)
+        .withColumn("km", F.sqrt(F.expr(squared_chord("point", "site"))) * EARTH_RADIUS_KM)
     )
     featured = candidates.withColumns(
         {

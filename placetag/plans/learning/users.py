@@ -26,16 +26,20 @@ def user_features(messages: DataFrame) -> DataFrame:
     return messages.where("user_id IS NOT NULL").select("user_id", features.alias("feature")).distinct()
 
 
+def guess_user_countries(model: NaiveBayes, features: DataFrame) -> DataFrame:
+    """A model's ``predicted_country`` for each user in the result of `user_features`."""
+    return model.predict(features, "user_id").select("user_id", F.col("label").alias("predicted_country"))
+
+
 def train_user_model(messages: DataFrame, known: DataFrame, model_folder: str) -> DataFrame:
     """Save a model trained on the ``user_id, country`` rows, with its held-out accuracy; return every user's guess."""
     features = store(user_features(messages))
-    labels = Lookup.of(known.select("user_id", F.col("country").alias("label")), "user_id")
+    labels = Lookup.of(known.select("user_id", F.col("country").alias("label"), F.lit(1).alias("count")), "user_id")
     held_out = is_held_out_user()
     model = NaiveBayes.train(labels.table.where(~held_out), labels.join(features.where(~held_out), "inner"))
     model.save(model_folder)
 
-    predicted = model.predict(features, "user_id").select("user_id", F.col("label").alias("predicted_country"))
-    users = labels.join(predicted, hot_keys=False).select(
+    users = labels.join(guess_user_countries(model, features), hot_keys=False).select(
         "user_id", held_out.alias("held_out"), F.col("label").alias("known_country"), "predicted_country"
     )
     is_right = "if(held_out, cast(known_country = predicted_country AS int), NULL)"

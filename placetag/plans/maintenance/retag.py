@@ -5,22 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placetag.operators.delimited import DelimitedResolver
+from placetag.operators.delimited import DelimitedResolver, attach_rival_places
 from placetag.operators.edits import apply_edits
-from placetag.operators.resolver import Resolver
 from placetag.plans.study import Study
 from placetag.plans.tagging.variants import IDENTITY
 from placetag.session import checkpoint, checkpoint_and_measure, new_work_folder
 from placetag.sources.stored_tables import MonthlyTable
 
 
-def run_retag_job(table: MonthlyTable, messages: DataFrame, old: Resolver, new: Resolver) -> DataFrame:
+def run_retag_job(table: MonthlyTable, messages: DataFrame, old: DelimitedResolver, new: DelimitedResolver) -> DataFrame:
     """Make a table that ``old`` tagged equal a full run with ``new``, and return the messages whose place changes.
 
     It needs the source ``messages``, because those that gain a place are not in the table. The search reads
     three columns of them; only months with a change are then read in full and rewritten.
     """
-    both = new.attach_place(old.attach_place(messages.select(*IDENTITY), "old_place"), "new_place")
+    if old.rules != new.rules:
+        raise ValueError("The two resolvers may differ only in their dictionaries")
+    rivals = {"old_place": old.entries.table, "new_place": new.entries.table}
+    both = attach_rival_places(messages.select(*IDENTITY), rivals, new.rules)
     effect = F.expr("CASE WHEN old_place IS NULL THEN 'gained' WHEN new_place IS NULL THEN 'lost' ELSE 'moved' END")
     changes, found = checkpoint_and_measure(
         both.where("old_place IS DISTINCT FROM new_place").withColumn("effect", effect), periods=F.collect_set("period")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from placetag.functions.places import place_field
 from placetag.functions.text import is_filled, location_text, words
 from placetag.model import LOCATION
-from placetag.operators.delimited import MAX_PARTS, DelimitedResolver
+from placetag.operators.delimited import MAX_PARTS, DelimitedResolver, DelimitedRules, attach_rival_places
 from placetag.operators.gazetteer import normalize_keys
 from placetag.operators.ranking import top_per_group
 from placetag.plans.study import Study
@@ -61,8 +61,9 @@ def compare_resolvers(spark: SparkSession, sf_dir: str) -> DataFrame:
 def filter_side_effects(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The locations whose place the country filter changes, such as foreign ones that land on a namesake."""
     study = Study(spark, sf_dir)
-    world = DelimitedResolver(normalize_keys(study.gazetteer))
-    both = world.attach_place(study.delimited.attach_place(study.locations, "study_place"), "world_place")
+    rules = DelimitedRules()
+    rivals = {"study_place": rules.entries(study.prepared), "world_place": rules.entries(normalize_keys(study.gazetteer))}
+    both = attach_rival_places(study.locations, rivals, rules)
     return both.where("study_place IS DISTINCT FROM world_place").selectExpr(
         LOCATION,
         "study_place",

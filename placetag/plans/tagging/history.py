@@ -9,13 +9,15 @@ from placetag.operators.lookup import Lookup
 from placetag.operators.resolver import Resolver
 from placetag.operators.timeline import with_previous
 from placetag.plans.study import Study
+from placetag.session import store
 
 _MOMENT = ("user_id", "collected_at")
 
 
 def borrow_places(messages: DataFrame, resolver: Resolver) -> DataFrame:
     """The unresolved messages whose author had a place by then, with the latest such ``place`` and its ``seen_at``."""
-    resolved = resolver.attach_place(messages.where("user_id IS NOT NULL"), "place")
+    authored = messages.where("user_id IS NOT NULL")
+    resolved = store(resolver.attach_place(authored, "place").select("message_id", *_MOMENT, "place"))
     moments = resolved.groupBy(*_MOMENT).agg(F.min("place").alias("place"), F.expr("bool_or(place IS NULL) AS wanted"))
     wanted = with_previous(moments, *_MOMENT, "place").where("wanted")
     donors = wanted.selectExpr(
@@ -29,4 +31,4 @@ def borrow_places(messages: DataFrame, resolver: Resolver) -> DataFrame:
 def fill_from_user_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Unresolved messages with the place that their author's profile last showed."""
     study = Study(spark, sf_dir)
-    return borrow_places(study.messages, study.delimited).select("message_id", *_MOMENT, "place", "seen_at")
+    return borrow_places(study.messages, study.delimited)

@@ -23,7 +23,7 @@ def _text() -> Column:
 
 
 def _parts() -> Column:
-    return F.transform(DelimitedRules().pieces(), text.strip)
+    return F.transform(DelimitedRules().pieces(), lambda piece: F.trim(piece))
 
 
 def location_text(spark: SparkSession, sf_dir: str) -> DataFrame:

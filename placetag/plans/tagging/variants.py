@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placetag.model import ALIAS_LOOKUPS, FINEST_FIRST, LOCATION, PLACE, PLACE_COLUMNS
-from placetag.operators.delimited import DelimitedResolver, DelimitedRules, tag_in_every_scope
+from placetag.operators.delimited import DelimitedResolver, DelimitedRules, attach_rival_places, tag_in_every_scope
 from placetag.operators.gazetteer import filter_by_countries, normalize_keys
 from placetag.operators.resolver import Resolver, keep_resolved, split_place
 from placetag.operators.spans import SpanResolver
@@ -40,8 +40,8 @@ def tag_finest_first(spark: SparkSession, sf_dir: str, order: Sequence[str] = FI
     """Comma-based tagging in another dictionary order, marking the rows whose place ``differs`` for it."""
     study = Study(spark, sf_dir)
     dictionaries = checkpoint(study.prepared)
-    usual = DelimitedResolver(dictionaries).attach_place(study.messages.select(*IDENTITY), "usual_place")
-    tagged = DelimitedResolver(dictionaries, DelimitedRules(order=order)).tag(usual)
+    rivals = {PLACE: DelimitedRules(order=order).entries(dictionaries), "usual_place": DelimitedRules().entries(dictionaries)}
+    tagged = split_place(keep_resolved(attach_rival_places(study.messages.select(*IDENTITY), rivals)))
     return tagged.withColumn("differs", ~F.col(PLACE).eqNullSafe(F.col("usual_place"))).drop("usual_place")
 
 

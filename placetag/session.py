@@ -9,6 +9,7 @@ from typing import Any
 
 import pyarrow
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -88,3 +89,17 @@ def small_frame(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: str)
     columns = StructType.fromDDL(schema)
     table = pyarrow.Table.from_pylist([dict(zip(columns.names, row)) for row in rows], to_arrow_schema(columns))
     return spark.createDataFrame(table, columns)
+
+
+def task_count(spark: SparkSession) -> int:
+    """The number of tasks that a shuffle starts with, and at least one per core."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Distribute rows with distinct ``key`` over all cores before work that multiplies them.
+
+    Adaptive execution sizes tasks by their input, and would give a few megabytes of such rows to one task.
+    The key is hashed once more, or Spark would drop this step after a grouping by the same key.
+    """
+    return rows.repartition(task_count(rows.sparkSession), F.xxhash64(key))

@@ -7,6 +7,7 @@ bound by position, because the index is headed differently by different tools, o
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,3 +82,11 @@ def scan_country_list(spark: SparkSession, path: str) -> DataFrame:
     """Read one country per line, with no header, as a list named after the file."""
     list_name = path.rstrip("/").rpartition("/")[2].rsplit(".", 1)[0]
     return spark.read.text(path).select(F.lit(list_name).alias("list_name"), F.col("value").alias("country"))
+
+
+def scan_country_lists(spark: SparkSession, folder: str) -> DataFrame:
+    """Read every file in a folder as a country list."""
+    lists = [scan_country_list(spark, entry.path) for entry in Storage(spark).entries(folder)]
+    if not lists:
+        raise FileNotFoundError(f"No country lists in {folder}")
+    return reduce(DataFrame.union, lists)
