@@ -23,6 +23,10 @@ _CUT = 4
 _CUTS_PER_JOB = 4
 _MAX_DEPTH = 12
 
+# A cell more than this many of its widths from every city is not cut further either. Along the line halfway
+# between two dense clusters, and around a pole, cutting would multiply the cells without shortening their lists.
+_REMOTE_WIDTHS = 4
+
 # Distances that differ by less than this share of the earth's radius (six micrometres) are equal.
 _TIE = 1e-12
 
@@ -76,8 +80,9 @@ def _thin_out(members: DataFrame, depth: int, cities_per_cell: int) -> DataFrame
 
     radius = f"radians({_side(depth)} / 2) * sqrt(1 + cos(radians({latitude})))"
     kept = led.where(f"NOT crowded OR behind <= 2 * {radius} * sqrt({squared_chord('site', 'leader')}) + 10 * {_TIE}")
-    still_crowded = F.expr(f"count(*) {in_cell} > {cities_per_cell} AND depth < {_MAX_DEPTH}")
-    return kept.select(*members.columns).withColumn("crowded", still_crowded)
+    is_remote = f"sqrt(gap - behind) > {_REMOTE_WIDTHS} * radians({_side(depth)}) * cos(radians({latitude}))"
+    still_crowded = F.expr(f"crowded AND count(*) {in_cell} > {cities_per_cell} AND NOT {is_remote} AND depth < {_MAX_DEPTH}")
+    return kept.withColumn("crowded", still_crowded).select(*members.columns)
 
 
 class NearestCityIndex:

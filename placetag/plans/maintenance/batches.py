@@ -11,8 +11,13 @@ from pyspark.sql import DataFrame
 HISTORY_BATCHES = 3
 
 
+def periods_in(messages: DataFrame) -> list[str]:
+    """The months that have messages, in order."""
+    return sorted(row.period for row in messages.select("period").distinct().collect())
+
+
 def pending_batches(messages: DataFrame, finished: Collection[str], batch_count: int | None = None) -> list[list[str]]:
     """The months of ``messages`` that are not ``finished``, in ``batch_count`` batches or else one by one."""
-    periods = sorted(row.period for row in messages.select("period").distinct().collect() if row.period not in finished)
+    periods = [period for period in periods_in(messages) if period not in finished]
     size = max(math.ceil(len(periods) / batch_count), 1) if batch_count else 1
     return [periods[start : start + size] for start in range(0, len(periods), size)]

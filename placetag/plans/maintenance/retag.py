@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from placetag.operators.delimited import DelimitedResolver, attach_rival_places
 from placetag.operators.edits import apply_edits
+from placetag.plans.maintenance.batches import periods_in
 from placetag.plans.study import Study
 from placetag.plans.tagging.variants import IDENTITY
 from placetag.session import checkpoint, checkpoint_and_measure, new_work_folder
@@ -17,10 +18,11 @@ def run_retag_job(table: MonthlyTable, messages: DataFrame, old: DelimitedResolv
     """Make a table that ``old`` tagged equal a full run with ``new``, and return the messages whose place changes.
 
     It needs the source ``messages``, because those that gain a place are not in the table. The search reads
-    three columns of them; only months with a change are then read in full and rewritten.
+    three columns of the months that have been tagged; only those with a change are read in full and rewritten.
     """
     if old.rules != new.rules:
         raise ValueError("The two resolvers may differ only in their dictionaries")
+    messages = messages.where(F.col("period").isin(*table.finished.union(table.periods)))
     rivals = {"old_place": old.entries.table, "new_place": new.entries.table}
     both = attach_rival_places(messages.select(*IDENTITY), rivals, new.rules)
     effect = F.expr("CASE WHEN old_place IS NULL THEN 'gained' WHEN new_place IS NULL THEN 'lost' ELSE 'moved' END")
@@ -38,5 +40,5 @@ def retag_after_edits(spark: SparkSession, sf_dir: str) -> DataFrame:
     messages, dictionaries = study.messages.select(*IDENTITY), checkpoint(study.prepared)
     edited = apply_edits(dictionaries, study.table("gazetteer_edits")).withColumn("ord", F.lit(0))
     old, new = DelimitedResolver(dictionaries), DelimitedResolver(edited)
-    table.replace(old.tag(messages))
+    table.replace(old.tag(messages), finished=periods_in(messages))
     return run_retag_job(table, messages, old, new)

@@ -88,7 +88,7 @@ class Runbook:
 
     def tag(self) -> Counts:
         resolver, table = load_delimited_resolver(self.spark, self._folder("dictionaries")), self._table("tagged")
-        table.replace(resolver.tag(self._landed_rows()), self.periods)
+        table.replace(resolver.tag(self._landed_rows()), self.periods, finished=self.periods)
         return count_by_period(table.read())
 
     def export(self) -> Counts:
