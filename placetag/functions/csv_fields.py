@@ -9,8 +9,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A comma and the field after it: quoted with inner quotes doubled, or free of quotes and commas.
-# The quantifiers are possessive, so a field of any length needs neither backtracking nor stack.
-_FIELD = r',("(?:[^"]++|"")*+"|[^",]*+)'
+# The repetition is possessive, so a field with any number of quotes needs no stack.
+_FIELD = r',((?:"[^"]*")++|[^",]*)'
 
 
 def raw_fields(record: Column | str) -> Column:

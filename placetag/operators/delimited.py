@@ -92,15 +92,15 @@ def probe_suffixes(rows: DataFrame, entries: Lookup, rules: DelimitedRules, at:
     """
 
     def probe(subjects: DataFrame) -> DataFrame:
-        subjects = rules.with_keys(subjects, _KEYS)
+        probes = {key: F.expr(f"concat({arity}, {key})") for arity, key in _KEYS.items()}
+        subjects = rules.with_keys(subjects, _KEYS).withColumns(probes)
         for arity, hit in _HITS.items():
-            subjects = subjects.withColumn("_probe", F.expr(f"concat({arity}, {_KEYS[arity]})"))
             if not entries.fits and not subjects.isStreaming:
                 subjects = checkpoint(subjects)
             in_force = F.expr(f"({at} < {hit}.valid_from OR {at} >= {hit}.valid_to) IS NOT TRUE") if at else None
             renamed = entries.reshaped(entries.table.withColumnRenamed("hit", hit))
-            subjects = renamed.join(subjects, on=["_probe"], where=in_force)
-        return subjects.drop("_probe", *_KEYS.values())
+            subjects = renamed.join(subjects, on=[_KEYS[arity]], where=in_force)
+        return subjects.drop(*_KEYS.values())
 
     if entries.fits or rows.isStreaming:
         return probe(rows)

@@ -95,14 +95,14 @@ def filter_by_exact_countries(gazetteer: DataFrame, country_lists: DataFrame) ->
 
 def keep_first(gazetteer: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The row with the lowest ``ord`` of each key in each dictionary."""
-    grouped = gazetteer.groupBy(*within, "dictionary", "name")
+    grouped = gazetteer.groupBy("name", "dictionary", *within)
     first = grouped.agg(F.expr("min(ord) AS ord"), F.expr("min_by(mapped_data, ord) AS mapped_data"))
     return first.select(*within, *ENTRY_COLUMNS)
 
 
 def keep_last(gazetteer: DataFrame) -> DataFrame:
     """The row with the highest ``ord`` of each key in each dictionary, which is the one a resolver sees."""
-    grouped = gazetteer.groupBy("dictionary", "name")
+    grouped = gazetteer.groupBy("name", "dictionary")
     return project_entries(grouped.agg(F.expr("max(ord) AS ord"), F.expr("max_by(mapped_data, ord) AS mapped_data")))
 
 

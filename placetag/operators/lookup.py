@@ -5,26 +5,39 @@ Every broadcast hint in the library is given here, behind a measurement.
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, StringType, StructType
 
 from placetag.session import checkpoint, checkpoint_and_measure, observed, store_and_measure
 
 BUDGET_SETTING = "spark.placetag.broadcastBytes"
-DEFAULT_BUDGET_BYTES = 64 * 1024 * 1024
+DEFAULT_BUDGET_BYTES = 128 * 1024 * 1024
 
 # What a row costs in a broadcast hash table on top of its values.
-_ROW_OVERHEAD_BYTES = 64
+_ROW_OVERHEAD_BYTES = 48
 
 
-def _row_bytes() -> Column:
-    return F.expr(f"octet_length(cast(struct(*) AS string)) + {_ROW_OVERHEAD_BYTES}")
+def _value_bytes(value: str, kind: DataType) -> str:
+    if isinstance(kind, StringType | BinaryType):
+        return f"8 + coalesce(octet_length({value}), 0)"
+    if isinstance(kind, StructType):
+        return " + ".join(["16", *(_value_bytes(f"{value}.`{part.name}`", part.dataType) for part in kind)])
+    if isinstance(kind, ArrayType):
+        return f"coalesce(aggregate({value}, 24L, (sum, item) -> sum + {_value_bytes('item', kind.elementType)}), 8)"
+    if isinstance(kind, AtomicType):
+        return "8"
+    raise TypeError(f"Cannot measure a column of type {kind.simpleString()}")
+
+
+def _row_bytes(rows: DataFrame) -> Column:
+    """About the memory that each row takes once broadcast."""
+    values = (_value_bytes(f"`{column.name}`", column.dataType) for column in rows.schema)
+    return F.expr(" + ".join([f"{_ROW_OVERHEAD_BYTES}L", *values]))
 
 
 @dataclass(frozen=True)
@@ -49,7 +62,7 @@ class Lookup:
         Loops pass ``stored``: a checkpoint inherits size estimates, which multiply from join to join.
         """
         keep = store_and_measure if stored else checkpoint_and_measure
-        table, measured = keep(table, row_count=F.count("*"), size_bytes=F.sum(_row_bytes()), **measures)
+        table, measured = keep(table, row_count=F.count("*"), size_bytes=F.sum(_row_bytes(table)), **measures)
         return cls(table, keys, measured.pop("row_count"), measured.pop("size_bytes") or 0, measured)
 
     def reshaped(self, table: DataFrame, *keys: str) -> Lookup:
@@ -96,12 +109,13 @@ class Lookup:
 
         Shares of rows add up to one, so these keys and their entries always fit the budget together.
         """
-        usage = rows.groupBy(*(F.col(name).alias(key) for name, key in zip(on, self.keys))).agg(F.count("*").alias("_uses"))
-        usage, observation = observed(usage, total=F.sum("_uses"))
+        keys = rows.select(*on).toDF(*self.keys)
+        usage, observation = observed(keys.groupBy(*self.keys).agg(F.count("*").alias("_uses")), total=F.sum("_uses"))
         repeated = checkpoint(usage.where("_uses > 1"))
         allowance = F.col("_uses") * (self.budget_bytes / (observation.get["total"] or 1))
-        candidates = repeated.withColumns({"_key_bytes": _row_bytes(), "_allowance": allowance}).where("_key_bytes <= _allowance")
-        entry_bytes = self.table.select(*self.keys, _row_bytes().alias("_entry_bytes"))
+        sized = repeated.withColumns({"_key_bytes": _row_bytes(keys), "_allowance": allowance})
+        candidates = sized.where("_key_bytes <= _allowance")
+        entry_bytes = self.table.select(*self.keys, _row_bytes(self.table).alias("_entry_bytes"))
         popular = (
             self._join(candidates, entry_bytes.hint("merge"), self.keys, "left")
             .groupBy(*self.keys, "_allowance", "_key_bytes")
@@ -115,8 +129,6 @@ class Lookup:
         self, rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, where: Column | None = None
     ) -> DataFrame:
         hidden = {key: f"_lookup_{key}" for key in self.keys}
-        conditions = [F.col(name).eqNullSafe(F.col(hidden[key])) for name, key in zip(on, self.keys)]
-        if where is not None:
-            conditions.append(where)
-        joined = rows.join(table.withColumnsRenamed(hidden), reduce(operator.and_, conditions), how)
+        equal = F.expr(" AND ".join(f"{name} <=> {hidden[key]}" for name, key in zip(on, self.keys)))
+        joined = rows.join(table.withColumnsRenamed(hidden), equal if where is None else equal & where, how)
         return joined.drop(*hidden.values())

@@ -9,12 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from placetag.functions.times import whole_units
 from placetag.session import checkpoint
 
 
 def _by_hour(observations: DataFrame, time: str) -> DataFrame:
-    hour = F.expr(f"timestampdiff(HOUR, TIMESTAMP_NTZ '1970-01-01 00:00:00', {time})")
-    return checkpoint(observations.withColumn("_hour", hour))
+    return checkpoint(observations.withColumn("_hour", whole_units(time, "HOUR")))
 
 
 def with_previous(observations: DataFrame, key: str, time: str, value: str) -> DataFrame:

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from placetag.functions.ordering import latest_first
 from placetag.functions.periods import PERIOD_FORMAT
 from placetag.functions.places import place_field
+from placetag.functions.times import latest_first
 from placetag.model import PLACE
 from placetag.operators.graph import spread_labels
 from placetag.operators.lookup import Lookup

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,15 +12,33 @@ from placetag.plans.study import Study
 from placetag.session import new_work_folder
 from placetag.sources.stored_tables import MonthlyTable
 
+# Small months are rewritten together, up to this many stored bytes at a time.
+GROUP_BYTES = 4 << 30
 
-def run_dedupe_job(table: MonthlyTable, periods: Sequence[str] | None = None) -> DataFrame:
+
+def _month_groups(table: MonthlyTable, periods: Sequence[str], group_bytes: int) -> Iterator[list[str]]:
+    group, used = [], 0
+    for period in periods:
+        size = table.size_bytes(period)
+        if group and used + size > group_bytes:
+            yield group
+            group, used = [], 0
+        group, used = [*group, period], used + size
+    if group:
+        yield group
+
+
+def run_dedupe_job(
+    table: MonthlyTable, periods: Sequence[str] | None = None, group_bytes: int = GROUP_BYTES
+) -> DataFrame:
     """Replace some or all months by their distinct rows, and return those with their former number of ``copies``.
 
-    The old months stay current until all new ones are written, so a stop loses nothing.
+    A month's old rows stay current until its new ones are complete, so a stop loses nothing.
     """
-    distinct = table.read(periods).groupBy(*table.schema.names).agg(F.count("*").alias("copies"))
-    # Grouping scatters each month over all tasks. Rebalancing gathers it into files of a normal size again.
-    table.replace(distinct.hint("rebalance", "period"), notes=["copies"])
+    for group in _month_groups(table, table.periods if periods is None else periods, group_bytes):
+        distinct = table.read(group).groupBy(*table.schema.names).agg(F.count("*").alias("copies"))
+        # Grouping scatters every month over all tasks, which for small months would mean many tiny files.
+        table.replace(distinct.hint("rebalance", "period") if len(group) > 1 else distinct, notes=["copies"])
     return table.read(periods, notes="copies bigint")
 
 

@@ -62,9 +62,11 @@ class _CommittedTable:
         self._storage.write_text(path, json.dumps(state))
         self.version, self._state = self.version + 1, state
 
+    def _path(self, name: str) -> str:
+        return f"{self.folder}/{self._state['folders'][name]}"
+
     def _read(self, names: Iterable[str], schema: StructType) -> DataFrame:
-        paths = [f"{self.folder}/{self._state['folders'][name]}" for name in names]
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self.spark.read.schema(schema).parquet(*map(self._path, names))
 
 
 class MonthlyTable(_CommittedTable):
@@ -81,6 +83,10 @@ class MonthlyTable(_CommittedTable):
         """The months that hold rows."""
         return [name.partition("/")[2] for name in self._names(self._ROWS, None)]
 
+    def size_bytes(self, period: str) -> int:
+        """The space that a month's rows take up."""
+        return sum(self._storage.size(self._path(name)) for name in self._names(self._ROWS, [period]))
+
     def read(self, periods: Sequence[str] | None = None, notes: str | None = None) -> DataFrame:
         """The rows of some or all months. ``notes`` declares note columns to read too; they are null where absent."""
         schema = StructType([*self.schema, *(StructType.fromDDL(notes) if notes else ())])
@@ -140,6 +146,10 @@ class KeyedTable(_CommittedTable):
     def read(self) -> DataFrame:
         return self._newest(self._layers())
 
+    def last_change(self) -> DataFrame:
+        """The rows of the latest upsert."""
+        return self._newest(self._layers()[-1:])
+
     def rows_for(self, wanted: Lookup) -> DataFrame:
         """The current rows of the keys in ``wanted``. Other rows are dropped at the scan, before any shuffle."""
         return self._newest(self._layers(), wanted)
@@ -175,7 +185,7 @@ class KeyedTable(_CommittedTable):
 
     def _compact(self) -> None:
         layers = self._layers()
-        sizes = [self._storage.size(f"{self.folder}/{layer}") for layer in layers]
+        sizes = [self._storage.size(self._path(layer)) for layer in layers]
         start = max(len(layers) - 2, 0)
         while start > 0 and sizes[start - 1] <= 2 * sum(sizes[start:]):
             start -= 1

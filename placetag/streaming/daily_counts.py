@@ -1,4 +1,8 @@
-"""Live daily message counts per country."""
+"""Live daily message counts per country.
+
+A watermark would drop late rows unseen, and one wrongly dated row would move it past all others. This job
+keeps the ids that it has counted instead, and checks a batch against only the batches that share its days.
+"""
 
 from __future__ import annotations
 
@@ -9,64 +13,71 @@ from pyspark.sql.streaming import StreamingQuery
 from placetag.model import LOCATION
 from placetag.operators.resolver import Resolver
 from placetag.plans.study import Study
-from placetag.session import checkpoint_and_measure
 from placetag.sources.stored_tables import BatchFolder, KeyedTable
 from placetag.streaming.stream import MessageStream, replay
 
 _DAY = ("user_country", "created_day")
-_COUNTED_SCHEMA = "user_country string, created_day date, message_id bigint"
-_COUNTS_SCHEMA = "user_country string, created_day date, message_count bigint, late_rows bigint, first_batch bigint"
+_DAY_SCHEMA = "user_country string, created_day date"
+_IDS_SCHEMA = f"{_DAY_SCHEMA}, message_id bigint"
+_COUNTS_SCHEMA = f"{_DAY_SCHEMA}, message_count bigint, late_rows bigint, first_batch bigint"
 
 
-def _counts_table(stream: MessageStream) -> KeyedTable:
-    return KeyedTable(stream.spark, stream.output("counts"), _DAY, _COUNTS_SCHEMA)
+class DailyCounts:
+    """The job's outputs: the table ``counts``, the ``late`` rows, and the ``counted_ids``."""
 
+    def __init__(self, stream: MessageStream):
+        self.table = KeyedTable(stream.spark, stream.output("counts"), _DAY, _COUNTS_SCHEMA)
+        self.late = BatchFolder(stream.spark, stream.output("late"))
+        self._counted = BatchFolder(stream.spark, stream.output("counted_ids"))
 
-def read_daily_counts(stream: MessageStream) -> DataFrame:
-    """The counts as of the last finished batch."""
-    return _counts_table(stream).read().drop("first_batch")
+    def read(self) -> DataFrame:
+        """The distinct timely messages and the late rows of each country and day."""
+        return self.table.read().drop("first_batch")
 
+    def add(self, batch: DataFrame, batch_id: int, resolver: Resolver, max_delay_days: int) -> None:
+        """Count a batch. The table is written last, and a second attempt skips what the first one finished."""
+        if self.table.last_batch >= batch_id:
+            return
+        dated = batch.withColumn("created_day", F.col("created_at").cast("date"))
+        is_late = F.expr(f"collected_at > created_at + INTERVAL {max_delay_days:d} DAYS")
+        tagged = resolver.tag(dated).where("user_country <> ''")
+        self.late.append(tagged.where(is_late), batch_id)
 
-def start_daily_counts(stream: MessageStream, resolver: Resolver, max_delay_days: int = 7) -> StreamingQuery:
-    """Count distinct messages per country and day; rows collected too long after posting go to ``late`` instead.
+        earlier = self._counted.read(_IDS_SCHEMA, self._batches_sharing_days(dated.where(~is_late), batch_id))
+        offered = tagged.where(~is_late).select(*_DAY, "message_id", F.lit(batch_id).alias("batch_id"))
+        first_seen = earlier.union(offered).groupBy(*_DAY, "message_id").agg(F.min("batch_id").alias("batch_id"))
+        self._counted.append(first_seen.where(F.col("batch_id") == batch_id).drop("batch_id"), batch_id)
 
-    A watermark would drop late rows unseen, and one wrongly dated row would move it past all others. The
-    job keeps the ids that it has counted instead, and checks a batch against only those of its own days.
-    """
-    late_output = BatchFolder(stream.spark, stream.output("late"))
-    counted = BatchFolder(stream.spark, stream.output("counted_ids"))
+        self.table.upsert(self._changed_counts(batch_id), batch_id=batch_id)
 
-    def count(batch: DataFrame, batch_id: int) -> None:
-        table = _counts_table(stream)
-        if table.last_batch >= batch_id:
-            return
-        is_late = F.expr(f"collected_at > created_at + INTERVAL {max_delay_days:d} DAYS")
-        tagged = resolver.tag(batch).where("user_country <> '' AND created_at IS NOT NULL")
-        timely_day = F.when(~is_late, F.col("created_day"))
-        rows, days = checkpoint_and_measure(
-            tagged.withColumn("created_day", F.col("created_at").cast("date")),
-            first=F.unix_date(F.min(timely_day)),
-            last=F.unix_date(F.max(timely_day)),
+    def _batches_sharing_days(self, timely: DataFrame, batch_id: int) -> range:
+        if not self.table.exists:
+            return range(0)
+        shared = self.table.read().join(timely.select("created_day").distinct(), "created_day")
+        return range(shared.agg(F.coalesce(F.min("first_batch"), F.lit(batch_id))).first()[0], batch_id)
+
+    def _changed_counts(self, batch_id: int) -> DataFrame:
+        new_ids = self._counted.read(_DAY_SCHEMA, [batch_id]).selectExpr(
+            "*", "1L AS message_count", "batch_id AS first_batch"
         )
-        late_output.append(rows.where(is_late), batch_id)
-
-        stored = table.read()
-        same_days = F.unix_date("created_day").between(F.lit(days["first"]), F.lit(days["last"]))
-        since = stored.where(same_days).agg(F.min("first_batch")).first()[0] if table.exists else None
-        earlier = counted.read(_COUNTED_SCHEMA, range(batch_id if since is None else since, batch_id)).where(same_days)
-        ids = rows.where(~is_late).select(*_DAY, "message_id").distinct()
-        counted.append(ids.join(earlier, ids.columns, "left").where("batch_id IS NULL").drop("batch_id"), batch_id)
-
-        new_ids = counted.read(_COUNTED_SCHEMA, [batch_id]).selectExpr(*_DAY, "1L", "0L", "batch_id", "true")
-        new_late = rows.where(is_late).selectExpr(*_DAY, "0L", "1L", "NULL", "true")
-        merged = stored.withColumn("changed", F.lit(False)).union(new_ids).union(new_late).groupBy(*_DAY)
-        totals = merged.agg(
-            F.sum("message_count").alias("message_count"),
-            F.sum("late_rows").alias("late_rows"),
+        new_late = self.late.read(_DAY_SCHEMA, [batch_id]).selectExpr("*", "1L AS late_rows")
+        additions = new_ids.unionByName(new_late, allowMissingColumns=True)
+        days = self.table.read().unionByName(additions, allowMissingColumns=True).groupBy(*_DAY)
+        totals = days.agg(
+            F.zeroifnull(F.sum("message_count")).alias("message_count"),
+            F.zeroifnull(F.sum("late_rows")).alias("late_rows"),
             F.min("first_batch").alias("first_batch"),
-            F.bool_or("changed").alias("changed"),
+            F.count("batch_id").alias("additions"),
         )
-        table.upsert(totals.where("changed").drop("changed"), batch_id=batch_id)
+        return totals.where("additions > 0").drop("additions")
+
+
+def start_daily_counts(stream: MessageStream, resolver: Resolver, max_delay_days: int = 7) -> StreamingQuery:
+    """Keep `DailyCounts` up to date. A row is late if it was collected more than that many days after posting."""
+    counts = DailyCounts(stream)
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        counts.add(batch, batch_id, resolver, max_delay_days)
 
     return stream.start(stream.read().writeStream.foreachBatch(count))
 
@@ -75,4 +86,4 @@ def stream_daily_country_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The daily counts per country after streaming the messages, without redeliveries and with late rows apart."""
     study = Study(spark, sf_dir)
     messages = study.messages.select("message_id", "created_at", "collected_at", LOCATION)
-    return read_daily_counts(replay(messages, lambda stream: start_daily_counts(stream, study.delimited)))
+    return DailyCounts(replay(messages, lambda stream: start_daily_counts(stream, study.delimited))).read()

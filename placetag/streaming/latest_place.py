@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from placetag.functions.ordering import latest_first
+from placetag.functions.times import latest_first
 from placetag.model import LOCATION, PLACE
 from placetag.operators.delimited import DelimitedResolver
 from placetag.plans.study import Study

@@ -11,7 +11,6 @@ from placetag.operators.lookup import Lookup
 from placetag.operators.ranking import top_per_group
 from placetag.operators.resolver import Resolver
 from placetag.plans.study import Study
-from placetag.session import checkpoint
 from placetag.sources.stored_tables import BatchFolder, KeyedTable
 from placetag.streaming.stream import MessageStream, replay
 
@@ -24,6 +23,22 @@ def read_alerts(stream: MessageStream) -> DataFrame:
     return BatchFolder(stream.spark, stream.output("alerts")).read(_ALERTS_SCHEMA)
 
 
+def _changed_terms(unresolved: DataFrame, terms: KeyedTable, users: int) -> DataFrame:
+    """The first ``arrivals`` of each term in a batch that had fewer than ``users`` of them before it."""
+    first_use = F.min("arrived_at").alias("arrived_at")
+    arrivals = unresolved.withColumnRenamed("collected_at", "arrived_at").groupBy("term", "user_id").agg(first_use)
+    earliest = Lookup.of(top_per_group(arrivals, ["term"], ["arrived_at", "user_id"], users).drop("rank_no"), "term")
+
+    known = terms.rows_for(earliest).select("term", F.size("arrivals").alias("known"), F.inline("arrivals"))
+    both = known.unionByName(earliest.table.withColumn("known", F.lit(0))).repartition("term")
+    per_user = both.groupBy("term", "user_id").agg(first_use, F.max("known").alias("known"))
+    merged = per_user.groupBy("term").agg(
+        F.slice(F.sort_array(F.collect_list(F.struct("arrived_at", "user_id"))), 1, users).alias("arrivals"),
+        F.max("known").alias("known"),
+    )
+    return merged.where(F.col("known") < users).drop("known")
+
+
 def start_watchlist(stream: MessageStream, resolver: Resolver, users: int = 3) -> StreamingQuery:
     """Raise one alert per unresolved term, in the batch that brings its number of distinct ``users``.
 
@@ -31,30 +46,16 @@ def start_watchlist(stream: MessageStream, resolver: Resolver, users: int = 3) -
     use costs no more than any other. Nothing expires.
     """
     alerts = BatchFolder(stream.spark, stream.output("alerts"))
+    terms = KeyedTable(stream.spark, stream.output("terms"), ["term"], _TERMS_SCHEMA)
 
     def watch(batch: DataFrame, batch_id: int) -> None:
-        terms = KeyedTable(stream.spark, stream.output("terms"), ["term"], _TERMS_SCHEMA)
-        if terms.last_batch >= batch_id:
-            return
-        unresolved = resolver.unresolved_terms(batch.where("user_id IS NOT NULL"))
-        arrivals = unresolved.groupBy("term", "user_id").agg(F.min("collected_at").alias("arrived_at"))
-        earliest = Lookup.of(top_per_group(arrivals, ["term"], ["arrived_at", "user_id"], users).drop("rank_no"), "term")
-
-        known = terms.rows_for(earliest).select("term", F.size("arrivals").alias("known"), F.inline("arrivals"))
-        merged = (
-            known.unionByName(earliest.table.withColumn("known", F.lit(0)))
-            .repartition("term")
-            .groupBy("term", "user_id")
-            .agg(F.min("arrived_at").alias("arrived_at"), F.max("known").alias("known"))
-            .groupBy("term")
-            .agg(F.expr("sort_array(collect_list(struct(arrived_at, user_id))) AS arrivals"), F.max("known").alias("known"))
-        )
-        changed = checkpoint(merged.where(F.col("known") < users).select("term", F.slice("arrivals", 1, users).alias("arrivals")))
-
+        if terms.last_batch < batch_id:
+            unresolved = resolver.unresolved_terms(batch.where("user_id IS NOT NULL"))
+            terms.upsert(_changed_terms(unresolved, terms, users), batch_id=batch_id)
         times = F.col("arrivals.arrived_at")
-        raised = changed.where(F.size("arrivals") == users)
-        alerts.append(raised.select("term", times[0].alias("first_seen"), times[users - 1].alias("alerted_at")), batch_id)
-        terms.upsert(changed, batch_id=batch_id)
+        completed = terms.last_change().where(F.size("arrivals") == users)
+        raised = completed.select("term", times[0].alias("first_seen"), times[users - 1].alias("alerted_at"))
+        alerts.append(raised, batch_id)
 
     return stream.start(stream.read().writeStream.foreachBatch(watch))
 

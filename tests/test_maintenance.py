@@ -92,6 +92,13 @@ def test_a_stop_during_deduplication_loses_no_month(spark, frame, tmp_path):
     assert rows_of(MonthlyTable(spark, str(tmp_path)).read()) == {(1, "2022_01", None): 1, (1, "2022_01", ""): 1, (2, "2022_02", "x"): 2}
 
 
+def test_large_months_are_deduplicated_and_committed_one_by_one(spark, frame, tmp_path):
+    table = MonthlyTable(spark, str(tmp_path))
+    table.replace(frame([(1, "2022_01", None)] * 3 + [(2, "2022_02", "x")] * 2, POSTS_SCHEMA))
+    assert rows_of(run_dedupe_job(table, group_bytes=1)) == {(1, "2022_01", None, 3): 1, (2, "2022_02", "x", 2): 1}
+    assert table.version == 3
+
+
 def test_retagging_equals_a_full_run_and_leaves_other_months_alone(spark, frame, gazetteer, tmp_path):
     posts = frame([(1, "2022_01", "India"), (2, "2022_02", "Ohio"), (3, "2022_03", "Texas"), (4, "2022_03", "India")], POSTS_SCHEMA)
     old, new = (DelimitedResolver(gazetteer.where(F.col("name") != missing)) for missing in ("texas", "ohio"))

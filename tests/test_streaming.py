@@ -12,13 +12,15 @@ from placetag.plans.study import Study
 from placetag.sources.csv_files import append_csv
 from placetag.sources.stored_tables import BatchFolder, KeyedTable
 from placetag.sql_specs import sql_spec
-from placetag.streaming.daily_counts import read_daily_counts, start_daily_counts
+from placetag.streaming.daily_counts import DailyCounts, start_daily_counts
 from placetag.streaming.latest_place import start_latest_places, users_table
 from placetag.streaming.stream import MessageStream
 from placetag.streaming.tagging import start_routing, start_tagging, start_versioned_tagging
 from placetag.streaming.watchlist import read_alerts, start_watchlist
 from tests.helpers import assert_matches_sql, stopped_at
 
+UPSERT, APPEND = (KeyedTable, "upsert"), (BatchFolder, "append")
+
 OUT_OF_ORDER = ["message_id % 2 = 0", "message_id % 2 = 1"]
 CUT = "TIMESTAMP_NTZ '2020-11-30 23:30:00'"
 IN_ORDER = [f"collected_at < {CUT}", f"collected_at >= {CUT}"]
@@ -34,12 +36,12 @@ def stream(spark, tmp_path):
     return MessageStream(spark, f"{tmp_path}/in", f"{tmp_path}/out", f"{tmp_path}/progress")
 
 
-def feed(stream, study, deliveries, start, stop_before_upsert=False):
-    """Run each delivery, drop Spark's record of having finished it, and run it again."""
+def feed(stream, study, deliveries, start, stops=()):
+    """Run each delivery into each of the ``stops`` and then through; drop Spark's record of that and run it again."""
     for batch_id, delivery in enumerate(deliveries):
         study.messages.where(delivery).write.parquet(f"{stream.input_folder}/{batch_id}")
-        if stop_before_upsert:
-            with stopped_at(KeyedTable, "upsert", error=StreamingQueryException):
+        for owner, method in stops:
+            with stopped_at(owner, method, error=StreamingQueryException):
                 start().awaitTermination()
         start().awaitTermination()
         for record in (str(batch_id), f".{batch_id}.crc"):
@@ -83,11 +85,11 @@ def test_tagging_as_of_each_rows_time(spark, stream, study):
 
 
 @pytest.mark.parametrize("deliveries", [IN_ORDER, IN_ORDER[::-1]])
-def test_daily_counts(spark, stream, study, deliveries):
-    feed(stream, study, deliveries, lambda: start_daily_counts(stream, study.delimited), stop_before_upsert=True)
-    counts = read_daily_counts(stream)
+def test_daily_counts(stream, study, deliveries):
+    feed(stream, study, deliveries, lambda: start_daily_counts(stream, study.delimited), stops=[UPSERT])
+    counts = DailyCounts(stream).read()
     assert_matches_sql(counts, study.folder, sql_spec("stream_daily_country_counts"))
-    assert BatchFolder(spark, stream.output("late")).read(TAGGED_SCHEMA).count() == counts.agg(F.sum("late_rows")).first()[0]
+    assert DailyCounts(stream).late.read(TAGGED_SCHEMA).count() == counts.agg(F.sum("late_rows")).first()[0]
 
 
 def test_a_redelivered_file_adds_no_messages_to_the_daily_counts(stream, study):
@@ -95,19 +97,19 @@ def test_a_redelivered_file_adds_no_messages_to_the_daily_counts(stream, study):
     for delivery in range(2):
         study.messages.write.parquet(f"{stream.input_folder}/{delivery}")
         start_daily_counts(stream, study.delimited).awaitTermination()
-        totals.append(read_daily_counts(stream).agg(F.sum("message_count"), F.sum("late_rows")).first())
+        totals.append(DailyCounts(stream).read().agg(F.sum("message_count"), F.sum("late_rows")).first())
     assert tuple(totals[1]) == (totals[0][0], 2 * totals[0][1])
 
 
 def test_latest_places_when_older_rows_arrive_later(stream, study):
-    feed(stream, study, IN_ORDER[::-1], lambda: start_latest_places(stream, study.delimited), stop_before_upsert=True)
+    feed(stream, study, IN_ORDER[::-1], lambda: start_latest_places(stream, study.delimited), stops=[UPSERT])
     assert_matches_sql(users_table(stream).read(), study.folder, sql_spec("stream_user_latest_place"))
 
 
 def test_each_alert_is_raised_once_in_the_batch_of_its_third_user(stream, study):
     cut = "TIMESTAMP_NTZ '2021-01-01 00:00:00'"
     deliveries = [f"collected_at < {cut}", f"collected_at >= {cut}"]
-    feed(stream, study, deliveries, lambda: start_watchlist(stream, study.delimited), stop_before_upsert=True)
+    feed(stream, study, deliveries, lambda: start_watchlist(stream, study.delimited), stops=[UPSERT, APPEND])
     alerts = read_alerts(stream)
     assert_matches_sql(alerts.drop("batch_id"), study.folder, sql_spec("stream_unresolved_watchlist"))
     assert set(alerts.selectExpr("batch_id", f"alerted_at >= {cut}").collect()) == {(0, False), (1, True)}
