@@ -14,7 +14,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from placetag.catalog import find_queries
-from placetag.model import COARSEST_FIRST, MESSAGES_SCHEMA, NULL_TEXT
+from placetag.model import COARSEST_FIRST, MESSAGES_SCHEMA, NULL_TEXT, TAGGED_SCHEMA
 from placetag.operators.bayes import NaiveBayes
 from placetag.operators.delimited import DelimitedRules
 from placetag.operators.edits import VersionedResolver
@@ -142,7 +142,9 @@ def tag_all_lists(spark, messages, output_folder, raw_dictionaries, lists_folder
 
 
 @command
-def ingest(spark, url, output_folder, properties_file=None, query=None, file_name="messages.csv", split_on="message_id"):
+def ingest(
+    spark, url, output_folder, properties_file=None, query=None, file_name="messages.csv", split_on="message_id"
+):
     """Land all monthly tables of a database, or one query's rows, as CSV."""
     database = _database(spark, url, properties_file)
     if query:
@@ -165,21 +167,11 @@ def scan(spark, input_folder, output_folder, multiline=False, fields=",".join(DU
 
 @command
 def backfill(
-    spark,
-    input_folder,
-    output_folder,
-    dictionaries,
-    first_month,
-    last_month,
-    fields=",".join(DUMP_FIELDS),
-    months_per_commit=1,
-    redo=False,
+    spark, input_folder, output_folder, dictionaries, first_month, last_month, months_per_commit=1, redo=False
 ):
     """Tag a range of monthly dumps, skipping the months that are finished."""
     dumps, resolver = DumpFolder(spark, input_folder), load_delimited_resolver(spark, dictionaries)
-    reports = run_backfill_job(
-        dumps, output_folder, first_month, last_month, resolver, fields.split(","), months_per_commit, redo
-    )
+    reports = run_backfill_job(dumps, output_folder, first_month, last_month, resolver, months_per_commit, redo)
     print(*reports, sep="\n")
     if any(report.error for report in reports):
         raise SystemExit("Some months failed")
@@ -192,14 +184,22 @@ def export(spark, tagged_folder, export_folder, first_month, last_month):
 
 
 @command
-def load(spark, export_folder, url, properties_file=None, table=TARGET_TABLE):
+def load(spark, export_folder, url, properties_file=None, table=TARGET_TABLE, schema=TAGGED_SCHEMA):
     """Load the exported months into a database, replacing those it already has."""
-    print(run_load_job(_database(spark, url, properties_file), export_folder, table=table))
+    print(run_load_job(_database(spark, url, properties_file), export_folder, table=table, schema=schema))
 
 
 @command
 def run(
-    spark, source, raw_dictionaries, country_file, first_month, last_month, work_folder, target_url=None, properties_file=None
+    spark,
+    source,
+    raw_dictionaries,
+    country_file,
+    first_month,
+    last_month,
+    work_folder,
+    target_url=None,
+    properties_file=None,
 ):
     """Land, prepare, tag, export and load in one go. The source is a JDBC URL or a Parquet table."""
     messages = _database(spark, source, properties_file) if source.startswith("jdbc:") else spark.read.parquet(source)
@@ -262,7 +262,7 @@ def stream(
     file_format="parquet",
     edits_table=None,
 ):
-    """Run a streaming job: tag (as of each row's time if given edits), spans, daily-counts, latest-place or watchlist."""
+    """Run a streaming job: tag (optionally with timed edits), spans, daily-counts, latest-place or watchlist."""
     folders = MessageStream(spark, input_folder, output_folder, progress_folder, schema, file_format, interval)
     by_commas = {
         "tag": start_tagging,

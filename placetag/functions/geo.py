@@ -13,7 +13,8 @@ NEAR_KM = 50.0
 
 def has_valid_point() -> Column:
     """True where ``latitude`` and ``longitude`` are in range and not the placeholder (0, 0)."""
-    return F.expr("latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180 AND (latitude <> 0 OR longitude <> 0)")
+    in_range = "latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180"
+    return F.expr(f"{in_range} AND (latitude <> 0 OR longitude <> 0)")
 
 
 def distance_km(latitude: str, longitude: str, other_latitude: str, other_longitude: str) -> Column:

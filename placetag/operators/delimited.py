@@ -62,7 +62,8 @@ class DelimitedRules:
         usable = "true" if self.fold else f"size(_pieces) <= {MAX_PARTS}"
         parts = {arity: f"_part{arity}" for arity in ARITIES}
         stripped = {
-            name: F.expr(f"if({usable}, trim(try_element_at(_pieces, -{arity})), NULL)") for arity, name in parts.items()
+            name: F.expr(f"if({usable}, trim(try_element_at(_pieces, -{arity})), NULL)")
+            for arity, name in parts.items()
         }
         expanded = {name: text.expand_abbreviation(F.col(name), self.abbreviations) for name in parts.values()}
         keys = {

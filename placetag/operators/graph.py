@@ -58,7 +58,10 @@ def connected_components(links: DataFrame) -> DataFrame:
         if not lowest.measures["unsettled"]:
             return links.withColumnRenamed("neighbour", "component")
 
-        large = store(lowest.join(links, "inner", on=["neighbour"]).selectExpr("node", "least(neighbour, lowest) AS via"))
+        # Large star: each link moves on to the least node around its lower end.
+        onward = lowest.join(links, "inner", on=["neighbour"])
+        large = store(onward.selectExpr("node", "least(neighbour, lowest) AS via"))
+        # Small star: a node and all that it links down to are linked to the least of those.
         small = Lookup.of(large.groupBy("node").agg(F.expr("min(via) AS lowest")), "node").join(large, "inner")
         links = small.selectExpr("if(via = lowest, node, via) AS node", "lowest AS neighbour")
 

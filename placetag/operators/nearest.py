@@ -81,42 +81,47 @@ def _thin_out(members: DataFrame, depth: int, cities_per_cell: int) -> DataFrame
     radius = f"radians({_side(depth)} / 2) * sqrt(1 + cos(radians({latitude})))"
     kept = led.where(f"NOT crowded OR behind <= 2 * {radius} * sqrt({squared_chord('site', 'leader')}) + 10 * {_TIE}")
     is_remote = f"sqrt(gap - behind) > {_REMOTE_WIDTHS} * radians({_side(depth)}) * cos(radians({latitude}))"
-    still_crowded = F.expr(f"crowded AND count(*) {in_cell} > {cities_per_cell} AND NOT {is_remote} AND depth < {_MAX_DEPTH}")
-    return kept.withColumn("crowded", still_crowded).select(*members.columns)
+    is_worth_cutting = f"count(*) {in_cell} > {cities_per_cell} AND NOT {is_remote} AND depth < {_MAX_DEPTH}"
+    return kept.withColumn("crowded", F.expr(f"crowded AND {is_worth_cutting}")).select(*members.columns)
+
+
+def _final_cells(sites: DataFrame, cities_per_cell: int) -> tuple[DataFrame, list[int]]:
+    """Cut the globe until no cell is crowded. Returns the ``_cell, site`` rows and the depths of their cells."""
+    members = sites.selectExpr("site", "0L AS row", "explode(array(0L, 1L)) AS col").selectExpr(
+        "*", "col AS _cell", "col AS region", "0 AS depth", "true AS crowded"
+    )
+    final, depths = [], []
+    for first_depth in range(1, _MAX_DEPTH + 1, _CUTS_PER_JOB):
+        for depth in range(first_depth, first_depth + _CUTS_PER_JOB):
+            members = _cut(members, depth)
+            if depth == first_depth:
+                # The further cuts of this job stay inside these regions, and so need no shuffle.
+                regions = members.withColumn("region", F.col("_cell"))
+                members = regions.repartition(task_count(sites.sparkSession), "region")
+            members = _thin_out(members, depth, cities_per_cell)
+        members, found = checkpoint_and_measure(
+            members, crowded=F.count_if("crowded"), depths=F.expr("collect_set(if(crowded, NULL, depth))")
+        )
+        final.append(members.where("NOT crowded").select("_cell", "site"))
+        depths += sorted(found["depths"])
+        if not found["crowded"]:
+            break
+        members = members.where("crowded")
+    return reduce(DataFrame.union, final), depths
 
 
 class NearestCityIndex:
     """An index of a city register. It depends on the register alone, so it serves any number of tables."""
 
     def __init__(self, register: DataFrame, cities_per_cell: int = 32):
-        spark = register.sparkSession
         located = register.where(has_valid_point()).select("city_id", *LEVELS, "latitude", "longitude")
         cities = located.groupBy("latitude", "longitude").agg(F.min(F.struct(*located.columns)).alias("_city"))
         self._cities = Lookup.of(cities.select("_city.city_id", "_city"), "city_id")
 
         site = unit_vector("_city.latitude", "_city.longitude").withField("city_id", F.col("city_id"))
-        members = self._cities.table.select(site.alias("site")).selectExpr(
-            "*", "0L AS _cell", "0 AS depth", "0L AS row", "explode(array(0L, 1L)) AS col", "0L AS region", "true AS crowded"
-        )
-        final, self._depths = [], []
-        for first_depth in range(1, _MAX_DEPTH + 1, _CUTS_PER_JOB):
-            for depth in range(first_depth, first_depth + _CUTS_PER_JOB):
-                members = _cut(members, depth)
-                if depth == first_depth:
-                    # The further cuts of this job stay inside these regions, and so need no shuffle.
-                    members = members.withColumn("region", F.col("_cell")).repartition(task_count(spark), "region")
-                members = _thin_out(members, depth, cities_per_cell)
-            members, found = checkpoint_and_measure(
-                members, crowded=F.count_if("crowded"), depths=F.expr("collect_set(if(crowded, NULL, depth))")
-            )
-            final.append(members.where("NOT crowded").select("_cell", "site"))
-            self._depths += sorted(found["depths"])
-            if not found["crowded"]:
-                break
-            members = members.where("crowded")
-
-        nowhere = spark.range(_NO_CELL, _NO_CELL + 1, numPartitions=1).selectExpr("id AS _cell", "NULL AS site")
-        cells = reduce(DataFrame.union, [*final, nowhere]).groupBy("_cell").agg(F.collect_list("site").alias("_sites"))
+        members, self._depths = _final_cells(self._cities.table.select(site.alias("site")), cities_per_cell)
+        nowhere = register.sparkSession.sql(f"SELECT {_NO_CELL}L AS _cell, NULL AS site")
+        cells = members.union(nowhere).groupBy("_cell").agg(F.collect_list("site").alias("_sites"))
         self._cells = Lookup.of(cells, "_cell")
 
     def attach(self, rows: DataFrame, into: str = "nearest") -> DataFrame:

@@ -16,6 +16,10 @@ from placetag.operators.gazetteer import alias_entries, best_entries, project_en
 from placetag.operators.lookup import Lookup
 from placetag.operators.resolver import Resolver, once_per_value
 
+# Sort keys that put the preferred one of several spans first.
+_RIGHTMOST_LONGEST = "array(-last_word, first_word)"
+_LEFTMOST_SHORTEST = "array(last_word, -first_word)"
+
 
 class SpanIndex:
     """Finds every span that equals a key, in texts of any length.
@@ -111,7 +115,7 @@ class SpanResolver(Resolver):
 
     def best_hits(self, locations: DataFrame, into: str = "hit") -> DataFrame:
         """The winning hit of each of the distinct ``locations`` that has one."""
-        hits = self.index.find(self.readings(locations)).withColumn("position", F.expr("array(-last_word, first_word)"))
+        hits = self.index.find(self.readings(locations)).withColumn("position", F.expr(_RIGHTMOST_LONGEST))
         if self._alias_places is not None:
             hits = self._follow_aliases(hits)
         winner = "struct(hit.dictionary, hit.matched_key, hit.place, folded, first_word, last_word)"
@@ -122,15 +126,15 @@ class SpanResolver(Resolver):
         aliases = self.index.entries.table.where(F.col("hit.dictionary").isin(*ALIAS_LOOKUPS))
         cities = aliases.select(F.col("hit.place").alias("city"), words("hit.place").alias("words"))
         hits = SpanIndex(dictionaries, [CITY_DICTIONARY]).find(cities)
-        return Lookup.of(hits.groupBy("city").agg(F.expr("min_by(hit, array(-last_word, first_word)) AS entry")), "city")
+        return Lookup.of(hits.groupBy("city").agg(F.expr(f"min_by(hit, {_RIGHTMOST_LONGEST}) AS entry")), "city")
 
     def _follow_aliases(self, hits: DataFrame) -> DataFrame:
         """Reduce each alias lookup to its leftmost, shortest typed hit, and keep that only if its city is known."""
         is_alias = F.col("hit.dictionary").isin(*ALIAS_LOOKUPS)
-        position = F.when(is_alias, F.expr("array(last_word, -first_word)")).otherwise(F.col("position"))
+        position = F.when(is_alias, F.expr(_LEFTMOST_SHORTEST)).otherwise(F.col("position"))
         contenders = hits.where(~(is_alias & F.col("folded"))).withColumn("position", position)
-        winner = F.expr("min_by(struct(hit, folded, first_word, last_word, position), struct(folded, position)) AS best")
-        per_lookup = contenders.groupBy(LOCATION, "hit.rank").agg(winner).select(LOCATION, "best.*")
+        best = F.expr("min_by(struct(hit, folded, first_word, last_word, position), struct(folded, position))")
+        per_lookup = contenders.groupBy(LOCATION, "hit.rank").agg(best.alias("best")).select(LOCATION, "best.*")
         followed = self._alias_places.join(per_lookup.withColumn("city", F.when(is_alias, F.col("hit.place"))))
         place = F.when(is_alias, F.col("entry.place")).otherwise(F.col("hit.place"))
         known = followed.where(~is_alias | F.col("entry").isNotNull())

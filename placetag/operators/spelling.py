@@ -31,7 +31,8 @@ def close_names(terms: DataFrame, names: DataFrame, max_distance: int) -> DataFr
     """
     index = Lookup.of(_with_deletions(names, "name", max_distance), "_variant", lengths=F.collect_set(F.length("name")))
     slack = range(-max_distance, max_distance + 1)
-    in_reach = terms.where(F.length("term").isin(*{size + step for size in index.measures["lengths"] for step in slack}))
+    lengths = {length + step for length in index.measures["lengths"] for step in slack}
+    in_reach = terms.where(F.length("term").isin(*lengths))
     pairs = index.join(_with_deletions(spread(in_reach, "term"), "term", max_distance), "inner").drop("_variant")
     return pairs.withColumn("distance", F.levenshtein("term", "name", max_distance)).where("distance >= 0")
 

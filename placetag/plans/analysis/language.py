@@ -39,7 +39,8 @@ def word_frequencies(messages: DataFrame, homes: DataFrame) -> DataFrame:
     """Each word's frequency among a user's words, averaged over the users at home in a state."""
     residents = Lookup.of(homes.where(_HAS_STATE).select("user_id", *_STATE), "user_id")
     texts = residents.join(messages.select("user_id", "message_id", "message"), "semi").distinct()
-    uses = store(texts.select("user_id", F.explode(lower_words("message")).alias("word")).groupBy("user_id", "word").count())
+    occurrences = texts.select("user_id", F.explode(lower_words("message")).alias("word"))
+    uses = store(occurrences.groupBy("user_id", "word").count())
 
     totals = uses.groupBy("user_id").agg(F.sum("count").alias("total"))
     writers = Lookup.of(residents.join(totals, "inner", hot_keys=False), "user_id")
@@ -49,7 +50,9 @@ def word_frequencies(messages: DataFrame, homes: DataFrame) -> DataFrame:
         .groupBy(*_STATE, "word")
         .agg(F.count("*").alias("user_count"), F.expr("sum(count / total) AS frequency"))
     )
-    return states.join(summed, "inner").selectExpr(*_STATE, "word", "user_count", "frequency / writers AS mean_frequency")
+    return states.join(summed, "inner").selectExpr(
+        *_STATE, "word", "user_count", "frequency / writers AS mean_frequency"
+    )
 
 
 def state_word_frequencies(spark: SparkSession, sf_dir: str) -> DataFrame:

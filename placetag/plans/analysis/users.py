@@ -85,7 +85,8 @@ def reply_flows(spark: SparkSession, sf_dir: str) -> DataFrame:
         .groupBy("from_country", "to_country")
         .agg(F.count_distinct("message_id").alias("reply_count"), F.count_distinct("user_id").alias("sender_count"))
     )
-    return flows.withColumn("share", F.col("reply_count") / F.sum("reply_count").over(Window.partitionBy("from_country")))
+    all_replies = F.sum("reply_count").over(Window.partitionBy("from_country"))
+    return flows.withColumn("share", F.col("reply_count") / all_replies)
 
 
 def propagate_home_country(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -50,7 +50,8 @@ def gazetteer_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
     study = Study(spark, sf_dir)
     dictionaries = checkpoint(study.prepared)
     resolver = DelimitedResolver(dictionaries)
-    missed = checkpoint(resolver.rules.with_keys(resolver.unresolved(study.locations.dropna()), {1: "bare_name", 2: "pair"}))
-    losses = missed.where("pair IS NULL").groupBy("bare_name").agg(F.sum("row_count").alias("lost_rows"))
+    missed = resolver.rules.with_keys(resolver.unresolved(study.locations.dropna()), {1: "bare_name", 2: "two_parts"})
+    bare = checkpoint(missed).where("two_parts IS NULL")
+    losses = bare.groupBy("bare_name").agg(F.sum("row_count").alias("lost_rows"))
     gaps = places_without_bare_name(dictionaries)
     return gaps.join(losses, "bare_name", "left").select(*gaps.columns, "lost_rows").fillna(0)

@@ -22,7 +22,8 @@ def _offers() -> Iterator[Column]:
             spellings.append((*levels[:-1], "country_code"))
         for columns in spellings:
             key = " || ' ' || ".join(f"nullif({column}, '')" for column in columns)
-            yield F.expr(f"struct('{dictionary}' AS dictionary, lower({key}) AS name, {levels[0]}_place AS mapped_data)")
+            place = f"{levels[0]}_place"
+            yield F.expr(f"struct('{dictionary}' AS dictionary, lower({key}) AS name, {place} AS mapped_data)")
 
 
 def derive_dictionaries(register: DataFrame) -> DataFrame:

@@ -50,7 +50,8 @@ def _classify(model: NaiveBayes, rows: DataFrame) -> DataFrame:
 
 
 def _held_out_counts(examples: DataFrame, predictions: DataFrame) -> DataFrame:
-    return examples.where(is_held_out()).groupBy(LOCATION, "label").count().join(predictions.where("held_out"), LOCATION)
+    counts = examples.where(is_held_out()).groupBy(LOCATION, "label").count()
+    return counts.join(predictions.where("held_out"), LOCATION)
 
 
 def guess_countries(model: NaiveBayes, rows: DataFrame) -> DataFrame:

@@ -32,6 +32,7 @@ FEATURES = ("language_fit", "contact_share", "geotag_closeness", "log_population
 _GEOTAG_RANGE_KM = 500
 
 _NAME = ("arity", "name")
+_QUESTION = ("user_id", *_NAME, "answer", "candidate_count", "first_place")
 
 
 def _mean_direction(point: Column) -> Column:
@@ -53,7 +54,9 @@ def _namesakes(gazetteer: DataFrame, register: DataFrame) -> Lookup:
         F.when(has_valid_point(), unit_vector("latitude", "longitude")).alias("point"),
         "population",
     )
-    facts = located.groupBy("place").agg(_mean_direction(F.col("point")).alias("site"), F.sum("population").alias("size"))
+    facts = located.groupBy("place").agg(
+        _mean_direction(F.col("point")).alias("site"), F.sum("population").alias("size")
+    )
     candidates = ranked.where("candidate_count > 1").drop("priority").join(facts, "place", "left")
     return Lookup.of(candidates.withColumn("country", place_field("place", "user_country")), *_NAME)
 
@@ -85,15 +88,16 @@ def _country_evidence(messages: DataFrame, certain: DataFrame, askers: Lookup) -
 
     spoken = messages.dropna(subset=["lang"]).groupBy("user_id", "lang").count()
     spoken = checkpoint(spoken.select("user_id", "lang", share("user_id").alias("use")))
-    speakers = countries.join(spoken, "inner", hot_keys=False).groupBy("lang", "country").agg(F.sum("use").alias("count"))
+    located = countries.join(spoken, "inner", hot_keys=False)
+    speakers = located.groupBy("lang", "country").agg(F.sum("use").alias("count"))
     origins = Lookup.of(speakers.select("lang", "country", share("lang").alias("origin")), "lang")
     by_language = origins.join(askers.join(spoken, "semi", hot_keys=False), "inner").selectExpr(
         "user_id", "country", "use * origin AS language_fit"
     )
 
     contacts = askers.join(both_ways(reply_links(messages)), "semi", on=["node"]).distinct()
-    known = countries.join(contacts, "inner", on=["neighbour"]).groupBy(F.col("node").alias("user_id"), "country").count()
-    by_contacts = known.select("user_id", "country", share("user_id").alias("contact_share"))
+    known = countries.join(contacts, "inner", on=["neighbour"]).groupBy("node", "country").count()
+    by_contacts = known.select(F.col("node").alias("user_id"), "country", share("node").alias("contact_share"))
 
     both = by_language.unionByName(by_contacts, allowMissingColumns=True).groupBy("user_id", "country")
     return both.agg(F.sum("language_fit").alias("language_fit"), F.sum("contact_share").alias("contact_share"))
@@ -120,7 +124,7 @@ def candidate_features(messages: DataFrame, gazetteer: DataFrame, register: Data
             "comes_first": (F.col("place") == F.col("first_place")).cast("double"),
         }
     )
-    return featured.select("user_id", *_NAME, "answer", "candidate_count", "first_place", "place", *FEATURES).fillna(0.0)
+    return featured.select(*_QUESTION, "place", *FEATURES).fillna(0.0)
 
 
 def fit_weights(examples: DataFrame) -> dict[str, float]:
@@ -135,14 +139,16 @@ def fit_weights(examples: DataFrame) -> dict[str, float]:
 def choose_places(candidates: DataFrame, weights: dict[str, float]) -> DataFrame:
     """Per question, the candidate with the best score, and its share of the odds of all as ``confidence``."""
     odds = F.exp(sum(F.col(feature) * weight for feature, weight in weights.items()))
-    questions = candidates.withColumn("odds", odds).groupBy("user_id", *_NAME, "answer", "candidate_count", "first_place")
+    questions = candidates.withColumn("odds", odds).groupBy(*_QUESTION)
     return questions.agg(
         F.expr("min_by(place, struct(-odds, -comes_first, place)) AS chosen_place"),
         F.expr("max(odds) / sum(odds) AS confidence"),
     )
 
 
-def train_namesake_model(messages: DataFrame, gazetteer: DataFrame, register: DataFrame, model_folder: str) -> DataFrame:
+def train_namesake_model(
+    messages: DataFrame, gazetteer: DataFrame, register: DataFrame, model_folder: str
+) -> DataFrame:
     """Choose a place for every user and ambiguous name in their profile.
 
     The report holds the weights, and the held-out accuracy beside that of always taking the first place.

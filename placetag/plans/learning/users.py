@@ -43,7 +43,9 @@ def train_user_model(messages: DataFrame, known: DataFrame, model_folder: str) -
         "user_id", held_out.alias("held_out"), F.col("label").alias("known_country"), "predicted_country"
     )
     is_right = "if(held_out, cast(known_country = predicted_country AS int), NULL)"
-    users, figures = checkpoint_and_measure(users, users=F.expr(f"count({is_right})"), accuracy=F.expr(f"avg({is_right})"))
+    users, figures = checkpoint_and_measure(
+        users, users=F.expr(f"count({is_right})"), accuracy=F.expr(f"avg({is_right})")
+    )
     write_report(messages.sparkSession, model_folder, figures)
     return users
 

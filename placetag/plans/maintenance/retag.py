@@ -14,7 +14,9 @@ from placetag.session import checkpoint, checkpoint_and_measure, new_work_folder
 from placetag.sources.stored_tables import MonthlyTable
 
 
-def run_retag_job(table: MonthlyTable, messages: DataFrame, old: DelimitedResolver, new: DelimitedResolver) -> DataFrame:
+def run_retag_job(
+    table: MonthlyTable, messages: DataFrame, old: DelimitedResolver, new: DelimitedResolver
+) -> DataFrame:
     """Make a table that ``old`` tagged equal a full run with ``new``, and return the messages whose place changes.
 
     It needs the source ``messages``, because those that gain a place are not in the table. The search reads

@@ -34,7 +34,9 @@ def coverage_by_month(spark: SparkSession, sf_dir: str) -> DataFrame:
     months = placed.groupBy("period").agg(
         *(F.sum(F.when(applies, F.col("count")).otherwise(0)).alias(name) for name, applies in counted.items())
     )
-    return months.selectExpr("*", "delimited_rows / row_count AS delimited_share", "span_rows / row_count AS span_share")
+    return months.selectExpr(
+        "*", "delimited_rows / row_count AS delimited_share", "span_rows / row_count AS span_share"
+    )
 
 
 def estimate_coverage(

@@ -62,21 +62,19 @@ def filter_side_effects(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The locations whose place the country filter changes, such as foreign ones that land on a namesake."""
     study = Study(spark, sf_dir)
     rules = DelimitedRules()
-    rivals = {"study_place": rules.entries(study.prepared), "world_place": rules.entries(normalize_keys(study.gazetteer))}
-    both = attach_rival_places(study.locations, rivals, rules)
-    return both.where("study_place IS DISTINCT FROM world_place").selectExpr(
-        LOCATION,
-        "study_place",
-        "world_place",
-        "CASE WHEN study_place IS NULL THEN 'dropped' WHEN world_place IS NULL THEN 'gained' ELSE 'moved' END AS effect",
-        "row_count",
-    )
+    dictionaries = {"study_place": study.prepared, "world_place": normalize_keys(study.gazetteer)}
+    both = attach_rival_places(study.locations, {name: rules.entries(table) for name, table in dictionaries.items()})
+    effect = "CASE WHEN study_place IS NULL THEN 'dropped' WHEN world_place IS NULL THEN 'gained' ELSE 'moved' END"
+    changed = both.where("study_place IS DISTINCT FROM world_place")
+    return changed.selectExpr(LOCATION, *dictionaries, f"{effect} AS effect", "row_count")
 
 
 def review_sample(spark: SparkSession, sf_dir: str, per_stratum: int = 25) -> DataFrame:
     """A repeatable sample of locations per winning dictionary, weighted to stand for the rest, to check by hand."""
     explained = resolve_delimited(spark, sf_dir).dropna(subset=[LOCATION])
-    strata = checkpoint(explained.selectExpr(LOCATION, "coalesce(dictionary, 'no_hit') AS stratum", "place", "row_count"))
+    strata = checkpoint(
+        explained.selectExpr(LOCATION, "coalesce(dictionary, 'no_hit') AS stratum", "place", "row_count")
+    )
     size = F.count("*")
     weights = strata.groupBy("stratum").agg((size / F.least(size, F.lit(per_stratum))).alias("weight"))
     drawn = top_per_group(strata, ["stratum"], [F.sha2(LOCATION, 256)], per_stratum)

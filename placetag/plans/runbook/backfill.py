@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+import re
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
@@ -45,7 +46,6 @@ def run_backfill_job(
     first: str,
     last: str,
     resolver: Resolver,
-    fields: Sequence[str] = DUMP_FIELDS,
     months_per_commit: int = 1,
     redo: bool = False,
 ) -> list[MonthReport]:
@@ -64,7 +64,7 @@ def run_backfill_job(
     while groups:
         group = groups.pop(0)
         try:
-            reports += _tag_months(dumps, table, group, resolver, fields)
+            reports += _tag_months(dumps, table, group, resolver)
         except (Py4JJavaError, PySparkException) as error:
             if len(group) > 1:
                 groups += [[month] for month in group]
@@ -75,28 +75,36 @@ def run_backfill_job(
     return sorted(reports)
 
 
-def _tag_months(
-    dumps: Dumps, table: MonthlyTable, months: Sequence[str], resolver: Resolver, fields: Sequence[str]
-) -> list[MonthReport]:
+def _fields(header_names: Iterable[str]) -> list[str]:
+    """The usual fields, then every other header name that is a plain column name and not one that the job adds."""
+    taken = {*DUMP_FIELDS, "period", "file_path", "status", "raw_line", *PLACE_COLUMNS}
+    return [*DUMP_FIELDS, *sorted(name for name in set(header_names) - taken if re.fullmatch("[a-z][a-z0-9_]*", name))]
+
+
+def _tag_months(dumps: Dumps, table: MonthlyTable, months: Sequence[str], resolver: Resolver) -> list[MonthReport]:
     lines = dumps.lines([month_file_name(SOURCE_PREFIX, month) for month in months])
     headers = file_headers(lines)
     usable, period = F.array_contains("names", LOCATION), period_of_file("file_path").alias("period")
 
-    reports = {month: MonthReport(month, "no_input") for month in months}
-    for month, files, rejected in headers.table.groupBy(period).agg(F.count("*"), F.count_if(~usable)).collect():
+    layouts = F.flatten(F.collect_set(F.when(usable, F.col("names"))))
+    per_month = headers.table.groupBy(period).agg(F.count("*"), F.count_if(~usable), layouts)
+    reports, header_names = {month: MonthReport(month, "no_input") for month in months}, set()
+    for month, files, rejected, names in per_month.collect():
         reports[month] = MonthReport(month, "done" if files > rejected else "no_input", files, rejected)
+        header_names.update(names)
 
     set_aside = F.col("status").isin(BROKEN, REJECTED_FILE)
-    records = resolver.attach_place(parse_records(lines, headers.reshaped(headers.table.where(usable)), fields))
-    kept = records.where(set_aside | F.col(PLACE).isNotNull()).withColumn(PLACE, F.when(~set_aside, F.col(PLACE)))
+    records = parse_records(lines, headers.reshaped(headers.table.where(usable)), _fields(header_names))
+    kept = resolver.attach_place(records).where(set_aside | F.col(PLACE).isNotNull())
+    tagged = split_place(kept.withColumn(PLACE, F.when(~set_aside, F.col(PLACE))))
     rejections = headers.table.where(~usable).select(
         "file_path", F.lit(REJECTED_FILE).alias("status"), F.col("header").alias("raw_line")
     )
-    rows = split_place(kept).unionByName(rejections, allowMissingColumns=True).select(period, "*")
+    rows = tagged.unionByName(rejections, allowMissingColumns=True).select(period, "*")
 
     # A finished month whose files have gone keeps its output.
     done = [month for month in months if reports[month].outcome == "done"]
-    untouched = table.finished.difference(done)
+    untouched = table.finished.intersection(months).difference(done)
     table.replace(rows.where(~F.col("period").isin(*untouched)), done, quarantine=set_aside, finished=done)
     return list(reports.values())
 

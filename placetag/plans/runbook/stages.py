@@ -83,7 +83,8 @@ class Runbook:
         return landed
 
     def prepare(self) -> Counts:
-        publish_normalized(filter_by_countries(self.gazetteer, self.countries), DICTIONARIES, self._folder("dictionaries"))
+        filtered = filter_by_countries(self.gazetteer, self.countries)
+        publish_normalized(filtered, DICTIONARIES, self._folder("dictionaries"))
         return {}
 
     def tag(self) -> Counts:

@@ -40,7 +40,10 @@ def tag_finest_first(spark: SparkSession, sf_dir: str, order: Sequence[str] = FI
     """Comma-based tagging in another dictionary order, marking the rows whose place ``differs`` for it."""
     study = Study(spark, sf_dir)
     dictionaries = checkpoint(study.prepared)
-    rivals = {PLACE: DelimitedRules(order=order).entries(dictionaries), "usual_place": DelimitedRules().entries(dictionaries)}
+    rivals = {
+        PLACE: DelimitedRules(order=order).entries(dictionaries),
+        "usual_place": DelimitedRules().entries(dictionaries),
+    }
     tagged = split_place(keep_resolved(attach_rival_places(study.messages.select(*IDENTITY), rivals)))
     return tagged.withColumn("differs", ~F.col(PLACE).eqNullSafe(F.col("usual_place"))).drop("usual_place")
 
@@ -60,7 +63,8 @@ def first_answer(rows: DataFrame, resolvers: Mapping[str, Resolver]) -> DataFram
     for method, resolver in resolvers.items():
         rows = resolver.attach_place(rows, answers[method])
     method = F.coalesce(*(F.when(F.col(answer).isNotNull(), name) for name, answer in answers.items()), F.lit("none"))
-    return split_place(rows.withColumns({"method": method, PLACE: F.coalesce(*answers.values())}).drop(*answers.values()))
+    placed = rows.withColumns({"method": method, PLACE: F.coalesce(*answers.values())})
+    return split_place(placed.drop(*answers.values()))
 
 
 def tag_with_fallback(spark: SparkSession, sf_dir: str) -> DataFrame:

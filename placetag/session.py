@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Sequence
 from typing import Any
+from urllib.parse import urlparse
 
 import pyarrow
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -39,11 +40,13 @@ def shared_folder(spark: SparkSession) -> str:
     Only a single-machine session may go without the setting; it gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not folder and not context.master.startswith("local"):
+    named, in_use = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    if named and urlparse(named).path.rstrip("/") + "/" not in (in_use or ""):
+        context.setCheckpointDir(named)
+    elif not in_use:
+        if not context.master.startswith("local"):
             raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder on storage that the whole cluster shares")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="placetag-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="placetag-"))
     return context.getCheckpointDir()
 
 

@@ -45,9 +45,13 @@ class _CommittedTable:
         """The pieces of work that writers recorded along with their data, and that a restart can skip."""
         return set(self._state.get("finished", ()))
 
+    @property
+    def _folders(self) -> dict[str, str]:
+        return self._state.get("folders", {})
+
     def unused_folders(self) -> list[str]:
         """Data that only earlier versions or unfinished writes refer to."""
-        used = {path.partition("/")[0] for path in self._state.get("folders", {}).values()}
+        used = {path.partition("/")[0] for path in self._folders.values()}
         return [entry.path for entry in self._storage.entries(self.folder) if entry.name not in used]
 
     def _new_folder(self) -> str:
@@ -63,7 +67,7 @@ class _CommittedTable:
         self.version, self._state = self.version + 1, state
 
     def _path(self, name: str) -> str:
-        return f"{self.folder}/{self._state['folders'][name]}"
+        return f"{self.folder}/{self._folders[name]}"
 
     def _read(self, names: Iterable[str], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*map(self._path, names))
@@ -75,7 +79,7 @@ class MonthlyTable(_CommittedTable):
     _ROWS, _QUARANTINE = "rows", "quarantine"
 
     def _names(self, kind: str, periods: Sequence[str] | None) -> list[str]:
-        names = [name for name in self._state.get("folders", {}) if name.startswith(f"{kind}/")]
+        names = [name for name in self._folders if name.startswith(f"{kind}/")]
         return sorted(name for name in names if periods is None or name.partition("/")[2] in periods)
 
     @property
@@ -105,8 +109,8 @@ class MonthlyTable(_CommittedTable):
     ) -> None:
         """Replace, all at once, the months that occur in ``rows``; other months in ``periods`` become empty.
 
-        Rows for which ``quarantine`` holds go to their month's quarantine in the same pass. The ``notes``
-        columns are stored but do not become part of the table's schema.
+        Rows for which ``quarantine`` holds go to their month's quarantine in the same pass. New columns join
+        the table's schema and are null in other months, except ``notes``, which are stored but not declared.
         """
         kind = F.lit(self._ROWS) if quarantine is None else F.when(quarantine, self._QUARANTINE).otherwise(self._ROWS)
         fresh = self._new_folder()
@@ -119,8 +123,9 @@ class MonthlyTable(_CommittedTable):
             for period, path in self._storage.partitions(parent).items()
         }
         replaced = {*periods, *(name.partition("/")[2] for name in written)}
-        kept = {name: path for name, path in self._state.get("folders", {}).items() if name.partition("/")[2] not in replaced}
-        self._commit(rows.drop(*notes).schema, kept | written, finished)
+        kept = {name: path for name, path in self._folders.items() if name.partition("/")[2] not in replaced}
+        columns = {column.name: column for column in (*(self.schema if kept else ()), *rows.drop(*notes).schema)}
+        self._commit(StructType(list(columns.values())), kept | written, finished)
 
 
 class KeyedTable(_CommittedTable):
@@ -162,7 +167,7 @@ class KeyedTable(_CommittedTable):
         self._add_layer(changed, self._layers(), finished, **progress)
 
     def _layers(self) -> list[str]:
-        return list(self._state.get("folders", {}))
+        return list(self._folders)
 
     def _add_layer(self, rows: DataFrame, older: Sequence[str], finished: Sequence[str] = (), **more: Any) -> None:
         fresh = self._new_folder()

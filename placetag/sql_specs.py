@@ -32,5 +32,6 @@ def has_sql_spec(name: str) -> bool:
 
 def sql_spec(name: str) -> str:
     """One self-contained statement for ``<name>.sql`` and all that it needs."""
-    steps = [f"{step} AS MATERIALIZED (\n{_statements()[step]})" for step in TopologicalSorter(_needs(name)).static_order()]
+    order = TopologicalSorter(_needs(name)).static_order()
+    steps = [f"{step} AS MATERIALIZED (\n{_statements()[step]})" for step in order]
     return "WITH " + ",\n".join(steps) + f"\nSELECT * FROM {name}"

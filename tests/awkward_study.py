@@ -14,25 +14,33 @@ from pyspark.sql.types import StructType
 from placetag.sources.tables import SCHEMAS, table_path
 from tests.small_gazetteer import ALIASES, ENTRIES, INDIA, MUMBAI, TEXAS
 
-LOCATIONS = [
-    *(None, "", " ", ",", "!!!", "NULL", "\\N", "🌍", "None", "the moon", "The Moon ", "the mood", "the wood", "thewood"),
-    *("India", "\tIndia ", "India,", ",India", "Indai", "x, y, India", "w, x, y, India", "Void, India", "USA"),
-    *("Texas , USA", "Texas., USA", "Texas,　USA", "Texs, USA", "Austin, Texas, USA", "England, UK", "Florida"),
-    *("Georgia", "Paris", "Paris, Lamar", "Pune, Maharashtra", "Mumbai", "Mumbay", "MONTRÉAL", "Montréal"),
-    *("Georgetown", "Bombay", "Old Bombay", "Ville-Marie", "Kenya to Mumbai", "texas\nGuinea", "Papua New Guinea"),
-    *("West, Virginia", "Nashik", "Stub", "KENYA", "𝐀 , India", "far " * 40 + "ohio"),
-]
-TEXTS = [
-    *(None, "", " padded ", "NULL", "\\N", 'say "hi", ok\\', "two\nlines", "two\r\nlines\r", "#Vaccine!", "antivaccine"),
-    *("second-DOSE in Mumbai", "Papua New Guinea and Guinea", "west virginia texas united states", "жираф 🙂 m²"),
-]
-POINTS = [
-    *((None, None), (None, 3.0), (0.0, 0.0), (91.0, 10.0), (float("nan"), 1.0), (19.0, float("inf"))),
-    *((19.1, 72.9), (19.0, 72.8), (30.3, -97.7), (90.0, 0.0), (-90.0, 180.0), (-17.0, 179.99), (-17.0, -180.0), (0.0, 5.0)),
-]
+NON_PLACES = [None, "", " ", ",", "!!!", "NULL", "\\N", "🌍", "None"]
+NON_PLACES += ["the moon", "The Moon ", "the mood", "the wood", "thewood"]
+
+LOCATIONS = NON_PLACES + ["India", "\tIndia\u00a0", "India,", ",India", "Indai", "x, y, India", "w, x, y, India"]
+LOCATIONS += ["Void, India", "USA", "Texas , USA", "Texas., USA", "Texas,\u3000USA", "Texs, USA", "Austin, Texas, USA"]
+LOCATIONS += ["England, UK", "Florida", "Georgia", "Paris", "Paris, Lamar", "Pune, Maharashtra", "Mumbai", "Mumbay"]
+LOCATIONS += ["MONTRÉAL", "Montre\u0301al", "Georgetown", "Bombay", "Old Bombay", "Ville-Marie", "Kenya to Mumbai"]
+LOCATIONS += ["texas\nGuinea", "Papua New Guinea", "West, Virginia", "Nashik", "Stub", "KENYA", "𝐀 , India"]
+LOCATIONS += ["far " * 40 + "ohio"]
+
+TEXTS = [None, "", " padded ", "NULL", "\\N", 'say "hi", ok\\', "two\nlines", "two\r\nlines\r", "#Vaccine!"]
+TEXTS += ["antivaccine", "second-DOSE in Mumbai", "Papua New Guinea and Guinea", "west virginia texas united states"]
+TEXTS += ["жираф 🙂 m²"]
+
+POINTS = [(None, None), (None, 3.0), (0.0, 0.0), (91.0, 10.0), (float("nan"), 1.0), (19.0, float("inf"))]
+POINTS += [(19.1, 72.9), (19.0, 72.8), (30.3, -97.7), (90.0, 0.0), (-90.0, 180.0), (-17.0, 179.99), (-17.0, -180.0)]
+POINTS += [(0.0, 5.0)]
+
 _START = datetime(2020, 11, 30, 23)
 _OFFSETS = [timedelta(days=days, minutes=minutes) for days in (0, 1, 40, 400, 730) for minutes in (0, 20, 59, 60, 61)]
-_DELAYS = [timedelta(0), timedelta(microseconds=1), timedelta(days=7), timedelta(days=7, microseconds=1), timedelta(days=-300)]
+_DELAYS = [
+    timedelta(0),
+    timedelta(microseconds=1),
+    timedelta(days=7),
+    timedelta(days=7, microseconds=1),
+    timedelta(days=-300),
+]
 
 
 def messages(count=600, seed=1):
@@ -42,7 +50,11 @@ def messages(count=600, seed=1):
         user_id = pick([1, 1, 1, None, *range(2, 14)])
         period = pick([collected_at.strftime("%Y_%m")] * 9 + ["2021_06"])
         created_at = pick([None, *(collected_at - delay for delay in _DELAYS)])
-        content = (pick(TEXTS), pick(["qaa", "qab", "", None]), pick(LOCATIONS[:14] if user_id in (9, 10, 11) else LOCATIONS))
+        content = (
+            pick(TEXTS),
+            pick(["qaa", "qab", "", None]),
+            pick(LOCATIONS[:14] if user_id in (9, 10, 11) else LOCATIONS),
+        )
         reply = (pick([None, 5]), pick([None, None, None, 1, (user_id or 0) + 1, (user_id or 0) + 20]))
         rows.append((pick(range(300)), user_id, period, created_at, collected_at, *content, *pick(POINTS), *reply))
     return rows + rows[:40] + rows[:1] * 100
@@ -59,10 +71,9 @@ def dump_lines(seed=2):
         "a/msgs_2022_04.csv.tmp": usual,
         "a/msgs_2022_13.csv": 'message_id,"user_location',
     }
-    bodies = [
-        *("", "  ", "\t", usual, "1,2,3,text,India", '1,,"","a ""b"", c","Austin, Texas, USA"', "India,7", "1,2,3,4,USA,6"),
-        *('1,2,3,"opens', 'closes",Texas', '1,2,3,stray " quote,India', '1,2,3,"a"b,India', "1,2,3,back\\,", '""', '"'),
-    ]
+    bodies = ["", "  ", "\t", usual, "1,2,3,text,India", '1,,"","a ""b"", c","Austin, Texas, USA"', "India,7"]
+    bodies += ["1,2,3,4,USA,6", '1,2,3,"opens', 'closes",Texas', '1,2,3,stray " quote,India', '1,2,3,"a"b,India']
+    bodies += ["1,2,3,back\\,", '""', '"']
     rows = [("a/msgs_2022_05.csv", 9, usual)]
     for path, header in headers.items():
         rows += [(path, -3, header), *((path, 5000 * number, pick(bodies)) for number in range(40))]
@@ -85,15 +96,29 @@ def tables():
     more_aliases += [(None, "Old Bombay", "Greater Mumbai"), ("Ohio", "ohio", "Mumbai")]
     study = ["India", "India", "", "United States", "United Kingdom", "Guinea", "Kenya", "Canada", "Italy", "FRANCE"]
     keys = [("country_mapping", "INDIA"), ("state_mapping", "india"), ("city_mapping_overall", "the moon")]
-    keys += [("city_state_country_mapping", "Austin Texas United States"), ("new_mapping", "x"), ("state_mapping", None)]
+    keys += [
+        ("city_state_country_mapping", "Austin Texas United States"),
+        ("new_mapping", "x"),
+        ("state_mapping", None),
+    ]
     return {
         "messages": messages(),
         "dump_lines": dump_lines(),
         "gazetteer": ENTRIES + more_entries,
         "city_aliases": ALIASES + [(index, *alias) for index, alias in enumerate(more_aliases, start=10)],
-        "country_lists": [("study", name) for name in study] + [("odd/name", "D.C."), ("odd/name", "Georgia"), ("blank", "")],
+        "country_lists": [("study", name) for name in study] + [
+            ("odd/name", "D.C."),
+            ("odd/name", "Georgia"),
+            ("blank", ""),
+        ],
         "location_labels": [
-            (index, pick(LOCATIONS), "rater", pick([True, True, False, None]), pick(["India", "United States", "", None]))
+            (
+                index,
+                pick(LOCATIONS),
+                "rater",
+                pick([True, True, False, None]),
+                pick(["India", "United States", "", None]),
+            )
             for index in range(200)
         ],
         "city_register": [
@@ -108,7 +133,13 @@ def tables():
             (1, "South", None, None, "Ghana", "GH", -1.0, 5.0, 5),
         ],
         "gazetteer_edits": [
-            (index, _START + pick(_OFFSETS), *pick(keys), pick(["put", "put", "drop", "PUT", None]), pick([TEXAS, "A,B,C,D", None]))
+            (
+                index,
+                _START + pick(_OFFSETS),
+                *pick(keys),
+                pick(["put", "put", "drop", "PUT", None]),
+                pick([TEXAS, "A,B,C,D", None]),
+            )
             for index in range(60)
         ],
     }

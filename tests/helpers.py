@@ -13,7 +13,9 @@ from placetag.sql_specs import sql_spec
 
 def rows_of(result):
     """A DataFrame's rows as a multiset of tuples."""
-    return Counter(tuple(tuple(value) if isinstance(value, list) else value for value in row) for row in result.collect())
+    return Counter(
+        tuple(tuple(value) if isinstance(value, list) else value for value in row) for row in result.collect()
+    )
 
 
 def run_sql(folder, statement):
@@ -36,13 +38,13 @@ def assert_matches_sql(result, folder, statement):
     columns, expected = run_sql(folder, statement)
     assert result.columns == columns
 
+    def separated(row):
+        exact = [value for value in row if not isinstance(value, float)]
+        return repr(exact), [value for value in row if isinstance(value, float)]
+
     def in_order(rows):
-        exact_and_rounded = [
-            (repr([value for value in row if not isinstance(value, float)]), [value for value in row if isinstance(value, float)])
-            for row in rows
-        ]
-        exact_and_rounded.sort()
-        return [exact for exact, _ in exact_and_rounded], [value for _, values in exact_and_rounded for value in values]
+        pairs = sorted(map(separated, rows))
+        return [exact for exact, _ in pairs], [number for _, numbers in pairs for number in numbers]
 
     (found_exact, found_numbers), (expected_exact, expected_numbers) = in_order(result.collect()), in_order(expected)
     assert found_exact == expected_exact

@@ -68,14 +68,25 @@ def spread_by_hand(links, seeds):
 def test_nearest_city_is_exact_in_clusters_at_the_poles_and_across_the_date_line(frame, generator):
     def around(latitude, longitude, reach, count):
         offsets = [(generator.uniform(-reach, reach), generator.uniform(-reach, reach)) for _ in range(count)]
-        return [(max(-90.0, min(90.0, latitude + north)), (longitude + east + 180) % 360 - 180) for north, east in offsets]
+        return [
+            (max(-90.0, min(90.0, latitude + north)), (longitude + east + 180) % 360 - 180) for north, east in offsets
+        ]
 
     areas = [(48, 2, 0.01), (-17, 180, 2), (89, 0, 5), (0, 45, 1), (0, 0, 180)]
     sites = [site for area in areas for site in around(*area, 60)]
-    points = [point for area in areas for point in around(*area, 400)] + [(90.0, 0.0), (-90.0, 7.0), (45.0, -180.0), *sites]
-    register = frame([(index, "c", None, None, "k", None, *site, 1) for index, site in enumerate(sites * 2)], REGISTER_SCHEMA)
+    points = [point for area in areas for point in around(*area, 400)] + [
+        (90.0, 0.0),
+        (-90.0, 7.0),
+        (45.0, -180.0),
+        *sites,
+    ]
+    register = frame(
+        [(index, "c", None, None, "k", None, *site, 1) for index, site in enumerate(sites * 2)], REGISTER_SCHEMA
+    )
 
-    located = NearestCityIndex(register, cities_per_cell=8).attach(frame(points, "latitude double, longitude double")).collect()
+    located = NearestCityIndex(register, cities_per_cell=8).attach(
+        frame(points, "latitude double, longitude double")
+    ).collect()
     assert len(located) == len(points)
     for row in located:
         distances = haversine(row.latitude, row.longitude, *numpy.array(sites).T)
@@ -84,7 +95,9 @@ def test_nearest_city_is_exact_in_clusters_at_the_poles_and_across_the_date_line
 
 
 def test_rows_stay_when_there_is_no_city_or_no_valid_point(frame):
-    points = frame([(1.0, 1.0), (0.0, 0.0), (None, 1.0), (math.nan, 1.0), (1.0, 181.0)], "latitude double, longitude double")
+    points = frame(
+        [(1.0, 1.0), (0.0, 0.0), (None, 1.0), (math.nan, 1.0), (1.0, 181.0)], "latitude double, longitude double"
+    )
     for site, expected in [((None, None), {(None,): 5}), ((-1.0, -179.0), {(None,): 4, (9,): 1})]:
         index = NearestCityIndex(frame([(9, "c", None, None, "k", None, *site, 1)], REGISTER_SCHEMA))
         assert rows_of(index.attach(points).select("nearest.city_id")) == expected
@@ -100,7 +113,9 @@ def test_quantiles_are_exact_after_many_narrowing_passes(frame, generator):
     rows = frame([(name, value) for name, values in groups.items() for value in values], "name string, value double")
     shares = {"least": 0, "median": 0.5, "high": 0.9, "most": 1}
     found = {row[0]: row[1:] for row in exact_quantiles(rows, "name", "value", shares, bins=50).collect()}
-    assert found == {name: pytest.approx(tuple(numpy.quantile(values, list(shares.values())))) for name, values in groups.items()}
+    assert found == {
+        name: pytest.approx(tuple(numpy.quantile(values, list(shares.values())))) for name, values in groups.items()
+    }
 
 
 def test_timelines_continue_across_hours(frame, generator):
@@ -129,7 +144,9 @@ def test_timelines_continue_across_hours(frame, generator):
 
 
 def test_close_names_finds_every_pair_and_no_other(frame, generator):
-    terms, names = ({"".join(generator.choices("abé𝐀", k=generator.randint(0, 8))) for _ in range(200)} for _ in range(2))
+    terms, names = (
+        {"".join(generator.choices("abé𝐀", k=generator.randint(0, 8))) for _ in range(200)} for _ in range(2)
+    )
     pairs = close_names(frame(zip(terms), "term string"), frame(zip(names), "name string"), 2)
     measured = {(term, name, edit_distance(term, name)) for term in terms for name in names}
     assert set(rows_of(pairs)) == {pair for pair in measured if pair[2] <= 2}
@@ -181,5 +198,7 @@ def test_labels_spread_wave_by_wave(frame, generator):
 def test_home_countries_spread_along_replies(spark, request, tables):
     folder = request.getfixturevalue(tables)
     _, links = run_sql(folder, "SELECT user_id, reply_to_user_id FROM messages WHERE user_id <> reply_to_user_id")
-    seeds = [(home["user_id"], home["user_country"]) for home in spec_rows(folder, "user_home_place") if home["user_country"]]
+    seeds = [
+        (home["user_id"], home["user_country"]) for home in spec_rows(folder, "user_home_place") if home["user_country"]
+    ]
     assert rows_of(propagate_home_country(spark, folder)) == spread_by_hand(links, seeds)

@@ -22,8 +22,12 @@ def run(spark, tmp_path, awkward_tables):
     for folder in ("lists", "in"):
         (tmp_path / folder).mkdir()
     (tmp_path / "lists/study.txt").write_text("India\nUnited States\n")
-    (tmp_path / "in/msgs_2022_01.csv").write_text('message_id,user_location\n1,"Texas , USA"\n2,Bombay\n3,India\n3,India\n')
-    return lambda line: main([word.replace("@", f"{tmp_path}/").replace("%", f"{awkward_tables}/") for word in line.split()])
+    (tmp_path / "in/msgs_2022_01.csv").write_text(
+        'message_id,user_location\n1,"Texas , USA"\n2,Bombay\n3,India\n3,India\n'
+    )
+    return lambda line: main(
+        [word.replace("@", f"{tmp_path}/").replace("%", f"{awkward_tables}/") for word in line.split()]
+    )
 
 
 def first_fields(folder):

@@ -23,12 +23,17 @@ MESSAGES_CSV = 'id,text,user_location\n1,"say ""hi"", ok","Texas, USA"\n2,"two\n
 @pytest.fixture(scope="module")
 def garbled(frame):
     generator = random.Random(5)
-    pieces = ['"', '"', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "\\N", "NULL", "#", "\x00", "﻿", " ", "🙂"]
+    pieces = ['"', '"', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "\\N", "NULL", "#", "\x00", "\ufeff", "\u2028", "🙂"]
 
     def text():
         return generator.choice([None, *["".join(generator.choices(pieces, k=generator.randint(0, 5)))] * 5])
 
-    times = [None, datetime(2021, 3, 14, 2, 30), datetime(1500, 1, 1, 0, 0, 0, 1), datetime(9999, 12, 31, 23, 59, 59, 999999)]
+    times = [
+        None,
+        datetime(2021, 3, 14, 2, 30),
+        datetime(1500, 1, 1, 0, 0, 0, 1),
+        datetime(9999, 12, 31, 23, 59, 59, 999999),
+    ]
     numbers = [None, 0.1 + 0.2, -1e-300, math.inf, -math.inf]
     rows = [(text(), index, generator.choice(times), generator.choice(numbers), text()) for index in range(3000)]
     return frame([*rows, (None,) * 5, ("long " * 100_000, 0, None, None, "")], SCHEMA)
@@ -52,12 +57,16 @@ def test_part_files_read_back_unchanged(spark, garbled, tmp_path):
 
 @pytest.mark.parametrize("header", [False, True])
 @pytest.mark.parametrize("max_unsplit_bytes", [MAX_UNSPLIT_BYTES, 0])
-def test_named_files_read_back_unchanged_whole_or_in_splits(spark, garbled, tmp_path, small_splits, header, max_unsplit_bytes):
+def test_named_files_read_back_unchanged_whole_or_in_splits(
+    spark, garbled, tmp_path, small_splits, header, max_unsplit_bytes
+):
     name = F.when(F.col("id") % 3 == 0, "some = rows.csv").otherwise("others.csv")
     for _ in range(2):
         assert write_named_files(garbled, str(tmp_path), name, header) == ["others.csv", "some = rows.csv"]
     assert sorted(path.name for path in tmp_path.glob("[!.]*")) == ["others.csv", "some = rows.csv"]
-    assert rows_of(read_lossless(spark, [str(tmp_path)], SCHEMA, header, max_unsplit_bytes=max_unsplit_bytes)) == rows_of(garbled)
+    assert rows_of(
+        read_lossless(spark, [str(tmp_path)], SCHEMA, header, max_unsplit_bytes=max_unsplit_bytes)
+    ) == rows_of(garbled)
 
 
 @pytest.mark.parametrize("copy", [copy_to_offsets, copy_in_sequence])
@@ -71,7 +80,9 @@ def test_parts_are_joined_in_order(spark, tmp_path, copy, header, expected):
 
 def test_a_line_break_splits_a_record_only_in_the_plain_dialect(spark, tmp_path):
     (tmp_path / "in.csv").write_text(MESSAGES_CSV)
-    plain, lossless = (scan_messages(spark, f"{tmp_path}/in.csv", lossless=choice).collect() for choice in (False, True))
+    plain, lossless = (
+        scan_messages(spark, f"{tmp_path}/in.csv", lossless=choice).collect() for choice in (False, True)
+    )
     assert (len(plain), plain[0].text) == (4, 'say "hi", ok')
     assert [row.text for row in lossless] == ['say "hi", ok', "two\nlines", " x "]
 

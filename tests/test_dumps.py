@@ -23,7 +23,7 @@ FILES = {
     "first/msgs_2022_02.csv": "message_id,user_location\n4,Texas,surplus\n",
     "retry/msgs_2022_02.csv": "message_id,profile_place\n5,India\n",
     "retry/msgs_2022_03.csv.tmp": "message_id,user_location\n6,India\n",
-    "first/msgs_2022_04.csv": "message_id,user_location\n7,Ohio\n",
+    "first/msgs_2022_04.csv": "message_id,user_location,lang\n7,Ohio,qaa\n",
 }
 TAGGED = {("2022_01", "1", "India"): 2, ("2022_02", "4", "United States"): 1}
 
@@ -59,7 +59,9 @@ def test_files_cut_into_many_splits_scan_like_the_table(spark, awkward_tables, t
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     relative = scanned.withColumn("file_path", F.substring_index("file_path", "/in/", -1))
     assert_matches_sql(relative, awkward_tables, sql_spec(spec))
-    assert rows_of(spark.read.parquet(f"{tmp_path}/out/destination=quarantine")) == rows_of(scanned.where("status = 'broken'"))
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out/destination=quarantine")) == rows_of(
+        scanned.where("status = 'broken'")
+    )
 
 
 def test_a_huge_quoted_field_is_read_whole(frame, tmp_path):
@@ -69,7 +71,11 @@ def test_a_huge_quoted_field_is_read_whole(frame, tmp_path):
 
 def test_backfill_tags_quarantines_and_reports(spark, dumps, delimited, tmp_path):
     reports = run_backfill_job(dumps, f"{tmp_path}/out", "2022_01", "2022_03", delimited)
-    assert [report[:4] for report in reports] == [("2022_01", "done", 2, 0), ("2022_02", "done", 2, 1), ("2022_03", "no_input", 0, 0)]
+    assert [report[:4] for report in reports] == [
+        ("2022_01", "done", 2, 0),
+        ("2022_02", "done", 2, 1),
+        ("2022_03", "no_input", 0, 0),
+    ]
     assert stored(spark, f"{tmp_path}/out") == TAGGED
     assert rows_of(MonthlyTable(spark, f"{tmp_path}/out").read_quarantine().select("period", "status", "raw_line")) == {
         ("2022_01", "broken", '3,"cut off'): 1,
@@ -83,12 +89,10 @@ def test_a_restart_skips_finished_months_and_redoes_the_unfinished_one(spark, du
         run_backfill_job(dumps, output, "2022_01", "2022_02", delimited)
     assert stored(spark, output) == {("2022_01", "1", "India"): 2}
     assert outcomes(run_backfill_job(dumps, output, "2022_01", "2022_02", delimited)) == ["skipped", "done"]
-    assert outcomes(run_backfill_job(dumps, output, "2022_02", "2022_04", delimited, months_per_commit=3, redo=True)) == [
-        "done",
-        "no_input",
-        "done",
-    ]
+    reports = run_backfill_job(dumps, output, "2022_02", "2022_04", delimited, months_per_commit=3, redo=True)
+    assert outcomes(reports) == ["done", "no_input", "done"]
     assert stored(spark, output) == Counter(TAGGED) + Counter({("2022_04", "7", "United States"): 1})
+    assert rows_of(MonthlyTable(spark, output).read().select("lang")) == {(None,): 3, ("qaa",): 1}
 
 
 def test_one_unreadable_month_holds_up_no_other(spark, dumps, delimited, tmp_path):

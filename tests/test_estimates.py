@@ -33,7 +33,10 @@ def test_sketches_of_months_stored_apart_combine(spark, tmp_path):
     table = MonthlyTable(spark, str(tmp_path))
     for period, first_user in [("2022_01", 0), ("2022_02", 200_000)]:
         users = spark.range(first_user, first_user + 400_000)
-        store_user_sketches(users.selectExpr("id AS user_id", "'c' AS user_country", "'s' AS user_admin1", f"'{period}' AS period"), table)
+        store_user_sketches(
+            users.selectExpr("id AS user_id", "'c' AS user_country", "'s' AS user_admin1", f"'{period}' AS period"),
+            table,
+        )
     estimates = dict(estimate_users(table.read()).select("period", "user_estimate").collect())
     assert estimates == pytest.approx({"2022_01": 400_000, "2022_02": 400_000, "all": 600_000}, rel=0.05)
 
@@ -54,8 +57,8 @@ def test_activity_quantiles_are_within_half_a_percent_of_their_rank(spark, table
 
 
 def test_frequent_locations_stand_out_of_a_long_tail(spark):
-    location = "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 300 = 1 THEN '' WHEN id % 3000 = 2 THEN 'rare' ELSE string(id) END"
-    messages = spark.range(300_000, numPartitions=8).selectExpr(f"{location} AS user_location")
+    repeated = "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 300 = 1 THEN '' WHEN id % 3000 = 2 THEN 'rare' END"
+    messages = spark.range(300_000, numPartitions=8).selectExpr(f"coalesce({repeated}, string(id)) AS user_location")
     assert dict(frequent_locations(messages, 0.0015).collect()) == {"hot": 100_000, "": 1000}
 
 
@@ -68,8 +71,12 @@ def test_a_small_table_is_taken_whole_for_the_coverage_estimate(spark, tables):
 
 
 def test_a_large_sorted_table_is_sampled_within_the_margin(spark, frame, gazetteer):
-    messages = spark.range(1_000_000).selectExpr("if(id < 300000, 'India', if(id > 900000, 'Ohio', '')) AS user_location")
+    messages = spark.range(1_000_000).selectExpr(
+        "if(id < 300000, 'India', if(id > 900000, 'Ohio', '')) AS user_location"
+    )
     lists = frame([("east", "India"), ("west", "United States")], COUNTRY_LISTS_SCHEMA)
     estimates = estimate_coverage(messages, gazetteer, lists).collect()
-    assert {row.list_name: row.share_estimate for row in estimates} == pytest.approx({"east": 0.3, "west": 0.1}, abs=0.02)
+    assert {row.list_name: row.share_estimate for row in estimates} == pytest.approx(
+        {"east": 0.3, "west": 0.1}, abs=0.02
+    )
     assert all(row.row_count == 1_000_000 and row.sampled_rows < 30_000 for row in estimates)

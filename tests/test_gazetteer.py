@@ -20,7 +20,9 @@ COUNTRIES = ["Niger", "Nigeria", "Guinea", "Guinea-Bissau", "Papua New Guinea",
 
 @pytest.fixture
 def countries(frame):
-    return frame([("country_mapping", index, None, f",,,{name}") for index, name in enumerate(COUNTRIES)], GAZETTEER_SCHEMA)
+    return frame(
+        [("country_mapping", index, None, f",,,{name}") for index, name in enumerate(COUNTRIES)], GAZETTEER_SCHEMA
+    )
 
 
 @pytest.fixture
@@ -35,7 +37,17 @@ def country_file(folder, *names):
 
 @pytest.mark.parametrize("max_pattern_terms", [500, 0])
 def test_countries_match_literally_as_whole_words(frame, countries, max_pattern_terms):
-    expected = {"Niger": [0], "NIGER": [], "Guinea": [2, 3, 4], "Guin": [], "Rep. (S)": [6], "N.ger": [], "": [], "3": [3], "(": []}
+    expected = {
+        "Niger": [0],
+        "NIGER": [],
+        "Guinea": [2, 3, 4],
+        "Guin": [],
+        "Rep. (S)": [6],
+        "N.ger": [],
+        "": [],
+        "3": [3],
+        "(": [],
+    }
     lists = frame([(term, term) for term in expected] * 2, COUNTRY_LISTS_SCHEMA)
     kept = filter_by_countries(countries, lists, max_pattern_terms).select("list_name", "ord")
     assert rows_of(kept) == {(term, index): 1 for term, indexes in expected.items() for index in indexes}
@@ -69,7 +81,9 @@ def test_filtering_comes_first_and_a_rerun_replaces_every_file(spark, raw_folder
     assert first.where("name = 'paris'").first().mapped_data == "Paris,Lamar,Texas,United States"
 
     run_prepare_job(spark, country_file(tmp_path, "France"), raw_folder, str(target))
-    assert rows_of(scan_gazetteer(spark, str(target))) == {("city_mapping_overall", 24, "paris", "Paris,Paris,Ile-de-France,France"): 1}
+    assert rows_of(scan_gazetteer(spark, str(target))) == {
+        ("city_mapping_overall", 24, "paris", "Paris,Paris,Ile-de-France,France"): 1
+    }
     assert sorted(path.name for path in target.glob("[!.]*")) == sorted(f"{name}.csv" for name in DICTIONARIES)
     assert (target / "state_mapping.csv").read_text() == "ord,name,mapped_data\n"
 
@@ -85,13 +99,18 @@ def test_filtering_and_then_normalising_equals_preparing_and_is_idempotent(spark
 
 def test_each_list_gets_a_folder_with_every_dictionary(spark, frame, gazetteer, tmp_path):
     kept = publish_per_list(gazetteer, frame([("../asia", "India"), ("none", "")], COUNTRY_LISTS_SCHEMA), str(tmp_path))
-    assert {path.name: len(list(path.glob("[!.]*.csv"))) for path in tmp_path.iterdir()} == {"list_..%2Fasia": 11, "list_none": 11}
+    assert {path.name: len(list(path.glob("[!.]*.csv"))) for path in tmp_path.iterdir()} == {
+        "list_..%2Fasia": 11,
+        "list_none": 11,
+    }
     assert rows_of(scan_gazetteer(spark, f"{tmp_path}/list_..%2Fasia")) == rows_of(kept.drop("list_name"))
 
 
 def test_built_dictionaries_serve_the_tagging_job(spark, frame, awkward_tables, tmp_path):
     run_build_job(Study(spark, awkward_tables).table("city_register"), str(tmp_path))
-    placed = load_delimited_resolver(spark, str(tmp_path)).attach_place(frame([("Austin, US",)], "user_location string"))
+    placed = load_delimited_resolver(spark, str(tmp_path)).attach_place(
+        frame([("Austin, US",)], "user_location string")
+    )
     assert placed.first().state_abbreviation == small_gazetteer.AUSTIN
 
 

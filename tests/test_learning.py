@@ -32,7 +32,10 @@ def held_out_labels(study):
 
 def test_the_country_model_is_accurate_saved_and_blind_to_held_out_labels(spark, study, tmp_path):
     labels = study.table("location_labels")
-    guesses = {row.user_location: row for row in locations.train_country_model(labels, study.messages, f"{tmp_path}/a").collect()}
+    guesses = {
+        row.user_location: row
+        for row in locations.train_country_model(labels, study.messages, f"{tmp_path}/a").collect()
+    }
     assert all(row.held_out == is_held_out(location) and 0 <= row.confidence <= 1 for location, row in guesses.items())
 
     tested = [label for label in held_out_labels(study) if label.is_place and label.country is not None]
@@ -51,9 +54,9 @@ def test_the_country_model_is_accurate_saved_and_blind_to_held_out_labels(spark,
 def test_places_score_higher_than_jokes(spark, study, tmp_path):
     result = locations.train_place_model(study.table("location_labels"), study.messages, str(tmp_path))
     scores = dict(result.select("user_location", "place_score").collect())
-    places, jokes = (
-        [scores[label.user_location] for label in held_out_labels(study) if label.is_place is kind] for kind in (True, False)
-    )
+    labels = held_out_labels(study)
+    places = [scores[label.user_location] for label in labels if label.is_place is True]
+    jokes = [scores[label.user_location] for label in labels if label.is_place is False]
     area = mean((place > joke) + (place == joke) / 2 for place in places for joke in jokes)
     assert area >= 0.75 and all(0 <= score <= 1 for score in scores.values())
     assert read_report(spark, str(tmp_path))["area_under_roc"] == pytest.approx(area, abs=0.01)
@@ -64,7 +67,9 @@ def test_models_cope_with_no_labels_or_one_class(frame, tmp_path, labels, guess)
     labels, messages = frame(labels, LABELS_SCHEMA), frame([("",), ("🙂",), ("Texas",), (None,)], "user_location string")
     guesses = locations.train_country_model(labels, messages, f"{tmp_path}/country")
     assert rows_of(guesses.select("predicted_country", "confidence")) == {guess: 3}
-    assert rows_of(locations.train_place_model(labels, messages, f"{tmp_path}/place").select("place_score")) == {(0.5,): 3}
+    assert rows_of(
+        locations.train_place_model(labels, messages, f"{tmp_path}/place").select("place_score")
+    ) == {(0.5,): 3}
 
 
 def test_the_user_model_beats_the_commonest_country_and_is_blind_to_held_out_users(spark, study, tmp_path):
@@ -82,14 +87,22 @@ def test_the_user_model_beats_the_commonest_country_and_is_blind_to_held_out_use
 @pytest.mark.parametrize(
     "query, subjects",
     [
-        (locations.learn_location_country, "SELECT user_location FROM messages UNION SELECT user_location FROM location_labels"),
-        (locations.learn_non_places, "SELECT user_location FROM messages UNION SELECT user_location FROM location_labels"),
+        (
+            locations.learn_location_country,
+            "SELECT user_location FROM messages UNION SELECT user_location FROM location_labels",
+        ),
+        (
+            locations.learn_non_places,
+            "SELECT user_location FROM messages UNION SELECT user_location FROM location_labels",
+        ),
         (users.learn_user_country_from_text, "SELECT DISTINCT user_id FROM messages"),
     ],
 )
 def test_every_location_or_user_gets_one_answer(spark, awkward_tables, query, subjects):
     result = query(spark, awkward_tables).collect()
-    assert sorted(row[0] for row in result) == sorted(row[0] for row in run_sql(awkward_tables, subjects)[1] if row[0] is not None)
+    assert sorted(row[0] for row in result) == sorted(
+        row[0] for row in run_sql(awkward_tables, subjects)[1] if row[0] is not None
+    )
     assert all(row[-1] is not None for row in result)
 
 

@@ -11,7 +11,9 @@ from tests.helpers import plan_of, rows_of
 @pytest.fixture
 def skewed_rows(spark):
     """A third of the rows have key 0 and a sixth have none."""
-    return spark.range(12_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, 0, if(id % 6 = 1, NULL, id % 5000 + 1)) AS key")
+    return spark.range(12_000, numPartitions=8).selectExpr(
+        "id", "if(id % 3 = 0, 0, if(id % 6 = 1, NULL, id % 5000 + 1)) AS key"
+    )
 
 
 @pytest.fixture

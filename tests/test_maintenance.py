@@ -34,7 +34,9 @@ def test_a_keyed_table_stays_right_while_its_layers_are_merged(spark, frame, tmp
     assert rows_of(table.read()) == dict.fromkeys(expected.items(), 1)
     layers = {path.split("/")[-2] for path in table.read().inputFiles()}
     assert len(layers) <= 3 and any(layer.startswith("v1-") for layer in layers)
-    assert {path.rpartition("/")[2] for path in table.unused_folders()} == {path.name for path in tmp_path.glob("v*")} - layers
+    assert {path.rpartition("/")[2] for path in table.unused_folders()} == {
+        path.name for path in tmp_path.glob("v*")
+    } - layers
 
 
 def test_a_second_writer_is_refused(spark, frame, tmp_path):
@@ -76,7 +78,13 @@ def test_the_cache_resolves_only_new_strings(spark, frame, delimited, tmp_path,
         return attach_place(rows, into)
 
     monkeypatch.setattr(delimited, "attach_place", record)
-    locations = [("2022_01", "India"), ("2022_01", "the moon"), ("2022_02", "India"), ("2022_02", "the moon"), ("2022_02", "Ohio")]
+    locations = [
+        ("2022_01", "India"),
+        ("2022_01", "the moon"),
+        ("2022_02", "India"),
+        ("2022_02", "the moon"),
+        ("2022_02", "Ohio"),
+    ]
     LocationCache(spark, str(tmp_path)).refresh(frame(locations, "period string, user_location string"), delimited)
     assert sorted(asked) == ["India", "Ohio", "the moon"]
 
@@ -89,7 +97,11 @@ def test_a_stop_during_deduplication_loses_no_month(spark, frame, tmp_path):
     assert rows_of(MonthlyTable(spark, str(tmp_path)).read()) == rows_of(posts)
 
     run_dedupe_job(MonthlyTable(spark, str(tmp_path)), ["2022_01"])
-    assert rows_of(MonthlyTable(spark, str(tmp_path)).read()) == {(1, "2022_01", None): 1, (1, "2022_01", ""): 1, (2, "2022_02", "x"): 2}
+    assert rows_of(MonthlyTable(spark, str(tmp_path)).read()) == {
+        (1, "2022_01", None): 1,
+        (1, "2022_01", ""): 1,
+        (2, "2022_02", "x"): 2,
+    }
 
 
 def test_large_months_are_deduplicated_and_committed_one_by_one(spark, frame, tmp_path):
@@ -100,7 +112,10 @@ def test_large_months_are_deduplicated_and_committed_one_by_one(spark, frame, tm
 
 
 def test_retagging_equals_a_full_run_and_leaves_other_months_alone(spark, frame, gazetteer, tmp_path):
-    posts = frame([(1, "2022_01", "India"), (2, "2022_02", "Ohio"), (3, "2022_03", "Texas"), (4, "2022_03", "India")], POSTS_SCHEMA)
+    posts = frame(
+        [(1, "2022_01", "India"), (2, "2022_02", "Ohio"), (3, "2022_03", "Texas"), (4, "2022_03", "India")],
+        POSTS_SCHEMA,
+    )
     old, new = (DelimitedResolver(gazetteer.where(F.col("name") != missing)) for missing in ("texas", "ohio"))
     table = MonthlyTable(spark, str(tmp_path))
     table.replace(old.tag(posts))

@@ -49,7 +49,7 @@ CASES = [
     ("SOUTH AFRICA", ",,,South Africa", None),
     ("MONTRÉAL", "Montréal,,Quebec,Canada", SAME),
     ("Mahé, India", INDIA, SAME),
-    ("\tIndia ", INDIA, SAME),
+    ("\tIndia\u00a0", INDIA, SAME),
     ("", None, SAME),
     ("!!!", None, SAME),
     (None, "None,Turin,Piedmont,Italy", SAME),
@@ -65,7 +65,9 @@ CASES = [
 @pytest.fixture(scope="module")
 def places(frame):
     def resolve(resolver, locations):
-        return dict(resolver.attach_place(frame([(location,) for location in locations], "user_location string")).collect())
+        return dict(
+            resolver.attach_place(frame([(location,) for location in locations], "user_location string")).collect()
+        )
 
     return resolve
 
@@ -127,7 +129,9 @@ def test_an_unknown_dictionary_in_the_order_is_refused(gazetteer):
 
 
 def test_mentions_keep_overlaps_and_repeats_but_not_contained_spans(frame):
-    entries = [("state_mapping", index, name, name.upper()) for index, name in enumerate(["a", "a b", "b", "b c", "a b c d"])]
+    entries = [
+        ("state_mapping", index, name, name.upper()) for index, name in enumerate(["a", "a b", "b", "b c", "a b c d"])
+    ]
     index = SpanIndex(frame(entries, "dictionary string, ord bigint, name string, mapped_data string"), FINEST_FIRST)
     texts = frame([(1, "a b c, b"), (1, "a b c, b"), (1, "a b c d"), (2, None)], "id int, text string")
     found = index.mentions(texts, "text", keep=["id"]).select("id", "first_word", "last_word", "place")

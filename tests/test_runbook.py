@@ -50,14 +50,18 @@ def test_monthly_tables_land_unchanged_and_a_rerun_replaces_them(spark, study, d
     messages = seed(database, study)
     for _ in range(2):
         counts = ingest.land_monthly_tables(database, str(tmp_path))
-    assert counts == {f"msgs_{period}.csv": count for period, count in {**count_by_period(messages), "2021_02": 0}.items()}
+    assert counts == {
+        f"msgs_{period}.csv": count for period, count in {**count_by_period(messages), "2021_02": 0}.items()
+    }
     assert sorted(path.name for path in tmp_path.glob("[!.]*")) == sorted(counts)
     assert rows_of(ingest.read_landed(spark, str(tmp_path))) == rows_of(messages.replace("", None))
 
 
 def test_one_query_lands_as_one_header_file(study, database, tmp_path):
     expected = seed(database, study).where("user_id = 1").select(F.col("message_id").cast("string"))
-    ingest.land_queries(database, {"one.csv": 'SELECT "message_id" FROM msgs_backup WHERE "user_id" = 1'}, str(tmp_path))
+    ingest.land_queries(
+        database, {"one.csv": 'SELECT "message_id" FROM msgs_backup WHERE "user_id" = 1'}, str(tmp_path)
+    )
     with open(tmp_path / "one.csv", newline="") as file:
         assert Counter((row["message_id"],) for row in csv.DictReader(file)) == rows_of(expected)
 
@@ -80,7 +84,9 @@ def test_export_makes_one_headerless_file_per_month_of_any_tagged_folder(spark,
 
     expected = {period: count_by_period(study.tagged)[period] for period in MONTHS}
     assert dict(report.select("period", "row_count").collect()) == expected
-    assert sorted(path.name for path in (tmp_path / "export").glob("[!.]*")) == [f"mapped_msgs_{month}.csv" for month in MONTHS]
+    assert sorted(path.name for path in (tmp_path / "export").glob("[!.]*")) == [
+        f"mapped_msgs_{month}.csv" for month in MONTHS
+    ]
     for period, count in expected.items():
         with open(tmp_path / "export" / f"mapped_msgs_{period}.csv", newline="", encoding="utf-8") as file:
             assert Counter((len(record), record[2]) for record in csv.reader(file)) == {(17, period): count}
@@ -105,9 +111,11 @@ def test_loading_again_or_after_a_stop_adds_no_copies(study, database, tmp_path)
 def test_rows_that_a_retried_task_inserts_twice_are_repaired(study, database, tmp_path, monkeypatch):
     exported = write_export(study.tagged, str(tmp_path), MONTHS).agg(F.sum("row_count")).first()[0]
     append, doubled = Database.append, iter([True])
-    monkeypatch.setattr(
-        Database, "append", lambda self, rows, *rest: append(self, rows.union(rows) if next(doubled, False) else rows, *rest)
-    )
+
+    def append_twice_at_first(self, rows, *rest):
+        append(self, rows.union(rows) if next(doubled, False) else rows, *rest)
+
+    monkeypatch.setattr(Database, "append", append_twice_at_first)
     run_load_job(database, str(tmp_path))
     assert loaded_count(database) == exported
 

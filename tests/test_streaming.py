@@ -58,7 +58,9 @@ def test_comma_based_tagging(spark, stream, study):
 
 def test_csv_files_are_tagged_by_a_job_that_keeps_running(spark, study, tmp_path):
     append_csv(study.messages.where(OUT_OF_ORDER[0]), f"{tmp_path}/in", lossless=True, header=True)
-    stream = MessageStream(spark, f"{tmp_path}/in", f"{tmp_path}/out", f"{tmp_path}/progress", MESSAGES_SCHEMA, "csv", "1 second")
+    stream = MessageStream(
+        spark, f"{tmp_path}/in", f"{tmp_path}/out", f"{tmp_path}/progress", MESSAGES_SCHEMA, "csv", "1 second"
+    )
     running = start_tagging(stream, study.delimited)
     try:
         running.processAllAvailable()
@@ -72,7 +74,9 @@ def test_csv_files_are_tagged_by_a_job_that_keeps_running(spark, study, tmp_path
 
 def test_routing_by_word_spans(spark, stream, study):
     feed(stream, study, OUT_OF_ORDER, lambda: start_routing(stream, study.spans))
-    routed = spark.read.parquet(stream.output_folder).select("message_id", "period", "user_location", "destination", *PLACE_COLUMNS)
+    routed = spark.read.parquet(stream.output_folder).select(
+        "message_id", "period", "user_location", "destination", *PLACE_COLUMNS
+    )
     assert_matches_sql(routed, study.folder, sql_spec("stream_tag_spans"))
 
 

@@ -12,7 +12,7 @@ from placetag.functions import text
 from placetag.functions.periods import period_of_file, period_range
 from placetag.functions.places import comma_suffixes
 
-ALPHABET = [*"aZ_9,,,  .-'\t\n\r\x1c\x85 　 ​éİΣςß²́한𝐀🙂K", "usa", "Dose", "kenya"]
+ALPHABET = [*"aZ_9,,,  .-'\t\n\r\x1c\x85 \u3000 \u200béİΣςß²\u0301한𝐀🙂K", "usa", "Dose", "kenya"]
 
 
 @pytest.fixture(scope="module")
@@ -65,7 +65,10 @@ def test_folding_drops_accents_case_and_punctuation(evaluate):
 
 def test_case_folding_restores_country_names_even_inside_words(frame):
     rows = frame([(["SOUTH", "AFRICAN", "Anti_KENYA"],), ([],)], "words array<string>")
-    assert [row[0] for row in rows.select(text.fold_case("words")).collect()] == [["South", "African", "anti_Kenya"], []]
+    assert [row[0] for row in rows.select(text.fold_case("words")).collect()] == [
+        ["South", "African", "anti_Kenya"],
+        [],
+    ]
 
 
 def test_a_long_run_of_punctuation_is_cleaned_in_linear_time(spark):
@@ -86,6 +89,11 @@ def test_period_range_crosses_years_and_rejects_nonsense():
 
 
 def test_only_an_exact_file_name_gives_a_period(frame):
-    expected = {"a/msgs_2022_01.csv": "2022_01", "xmsgs_2022_01.csv": None, "msgs_2022_01.csv\n": None, "msgs_2022_00.csv": None}
+    expected = {
+        "a/msgs_2022_01.csv": "2022_01",
+        "xmsgs_2022_01.csv": None,
+        "msgs_2022_01.csv\n": None,
+        "msgs_2022_00.csv": None,
+    }
     paths = frame([(path,) for path in expected], "path string")
     assert dict(paths.select("path", period_of_file("path")).collect()) == expected
