@@ -106,12 +106,20 @@ def keep_last(gazetteer: DataFrame) -> DataFrame:
     return project_entries(grouped.agg(F.expr("max(ord) AS ord"), F.expr("max_by(mapped_data, ord) AS mapped_data")))
 
 
-def normalize_keys(gazetteer: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+def normalize_keys(gazetteer: DataFrame) -> DataFrame:
     """Lower-case the keys and keep the first row of each, leaving out alias tables.
 
     Keys are never trimmed: a key of one space would then match every empty part of a location.
     """
-    return keep_first(skip_alias_tables(gazetteer).withColumn("name", F.lower("name")), within)
+    return keep_first(skip_alias_tables(gazetteer).withColumn("name", F.lower("name")))
+
+
+def as_if_normalized(gazetteer: DataFrame) -> DataFrame:
+    """Dictionaries that a resolver takes for the result of `normalize_keys`, at one shuffle less.
+
+    A resolver keeps the last row of a repeated key anyway, so it is enough to reverse the order.
+    """
+    return gazetteer.withColumns({"name": F.lower("name"), "ord": F.bitwise_not("ord")})
 
 
 def rank_dictionaries(gazetteer: DataFrame, order: Sequence[str]) -> DataFrame:

@@ -85,18 +85,22 @@ class Lookup:
         on: Sequence[str] | None = None,
         where: Column | None = None,
         hot_keys: bool = True,
+        usage: DataFrame | None = None,
     ) -> DataFrame:
         """Join ``rows`` to the table, adding its non-key columns. Null keys match each other.
 
         ``how`` is ``left``, ``inner``, ``semi`` or ``anti``. ``on`` names the key columns of ``rows`` if
-        they differ from the table's, and ``where`` is a further join condition. Where no key can be
-        frequent among ``rows``, turn off ``hot_keys`` to save the pass that looks for such keys.
+        they differ from the table's, and ``where`` is a further join condition. Finding the most used keys
+        takes a pass over ``rows``. To save it, turn off ``hot_keys`` where there can be none, or pass the
+        result of ``rows.groupBy(*on).count()`` as ``usage`` where it is at hand.
         """
         on = tuple(on or self.keys)
         if self.fits:
             return self._join(rows, F.broadcast(self.table), on, how, where)
         shuffled = self.table.hint("merge")
-        popular = self._popular_keys(rows, on) if hot_keys and not rows.isStreaming else None
+        popular = None
+        if hot_keys and not rows.isStreaming:
+            popular = self._popular_keys(rows.groupBy(*on).count() if usage is None else usage)
         if popular is None:
             return self._join(rows, shuffled, on, how, where)
         popular_entries = F.broadcast(self._join(self.table, popular, self.keys, "semi"))
@@ -104,16 +108,15 @@ class Lookup:
         tail = self._join(self._join(rows, popular, on, "anti"), shuffled, on, how, where)
         return head.union(tail)
 
-    def _popular_keys(self, rows: DataFrame, on: Sequence[str]) -> DataFrame | None:
-        """The keys whose share of ``rows`` is at least their entries' share of the budget, or None.
+    def _popular_keys(self, usage: DataFrame) -> DataFrame | None:
+        """The keys whose share of the rows is at least their entries' share of the budget, or None.
 
         Shares of rows add up to one, so these keys and their entries always fit the budget together.
         """
-        keys = rows.select(*on).toDF(*self.keys)
-        usage, observation = observed(keys.groupBy(*self.keys).agg(F.count("*").alias("_uses")), total=F.sum("_uses"))
+        usage, observation = observed(usage.toDF(*self.keys, "_uses"), total=F.sum("_uses"))
         repeated = checkpoint(usage.where("_uses > 1"))
         allowance = F.col("_uses") * (self.budget_bytes / (observation.get["total"] or 1))
-        sized = repeated.withColumns({"_key_bytes": _row_bytes(keys), "_allowance": allowance})
+        sized = repeated.withColumns({"_key_bytes": _row_bytes(repeated.drop("_uses")), "_allowance": allowance})
         candidates = sized.where("_key_bytes <= _allowance")
         entry_bytes = self.table.select(*self.keys, _row_bytes(self.table).alias("_entry_bytes"))
         popular = (

@@ -12,30 +12,35 @@ from placetag.functions.places import place_field
 from placetag.functions.text import as_term
 from placetag.model import LOCATION, PLACE, PLACE_FIELDS
 from placetag.operators.lookup import Lookup
+from placetag.session import checkpoint
 
 
 class Resolver(ABC):
-    """Finds the place that the free text in ``user_location`` names. All other columns pass through."""
+    """Finds the place that the free text in a column names. All other columns pass through."""
 
     @abstractmethod
-    def _match(self, rows: DataFrame, into: str) -> DataFrame: ...
+    def _match(self, rows: DataFrame, into: str) -> DataFrame:
+        """`match` for the column ``user_location``."""
 
-    def match(self, rows: DataFrame, into: str = "hit") -> DataFrame:
+    def match(self, rows: DataFrame, into: str = "hit", column: str = LOCATION) -> DataFrame:
         """Add the winning entry as a struct with ``dictionary``, ``matched_key`` and ``place``, or null.
 
         An entry without a place still wins, and so leaves its rows unresolved. One row out per row in.
         """
-        if LOCATION not in rows.columns:
-            raise ValueError(f"The input has no {LOCATION} column, only {rows.columns}")
-        return self._match(rows, into)
-
-    def attach_place(self, rows: DataFrame, into: str = PLACE) -> DataFrame:
+        if column not in rows.columns:
+            raise ValueError(f"The input has no {column} column, only {rows.columns}")
+        if column == LOCATION:
+            return self._match(rows, into)
+        matched = self._match(rows.withColumnsRenamed({LOCATION: "_set_aside", column: LOCATION}), into)
+        return matched.withColumnsRenamed({LOCATION: column, "_set_aside": LOCATION})
+
+    def attach_place(self, rows: DataFrame, into: str = PLACE, column: str = LOCATION) -> DataFrame:
         """Add each row's place, or null."""
-        return self.match(rows, "_winner").withColumn(into, F.col("_winner.place")).drop("_winner")
+        return self.match(rows, "_winner", column).withColumn(into, F.col("_winner.place")).drop("_winner")
 
-    def tag(self, rows: DataFrame) -> DataFrame:
+    def tag(self, rows: DataFrame, column: str = LOCATION) -> DataFrame:
         """Keep the rows that resolve, and add the five place columns."""
-        return split_place(keep_resolved(self.attach_place(rows)))
+        return split_place(keep_resolved(self.attach_place(rows, column=column)))
 
     def unresolved(self, rows: DataFrame) -> DataFrame:
         """The rows that `tag` drops."""
@@ -63,4 +68,5 @@ def count_locations(messages: DataFrame) -> DataFrame:
 
 def once_per_value(rows: DataFrame, columns: Sequence[str], work: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Apply ``work`` to the distinct values of ``columns`` and give every row the result for its value."""
-    return Lookup.of(work(rows.select(*columns).distinct()), *columns).join(rows)
+    usage = checkpoint(rows.groupBy(*columns).count())
+    return Lookup.of(work(usage.drop("count")), *columns).join(rows, usage=usage)

@@ -66,7 +66,7 @@ class SpanIndex:
         hits = self.find(texts.withColumn("words", words("_text")))
         hits = hits.withColumn("_text", F.unhex(F.sha2("_text", 256)))
         leftmost_then_longest = F.shiftleft(F.col("first_word").cast("long"), 32) - F.col("last_word")
-        before = Window.partitionBy("_split", "_text").orderBy(leftmost_then_longest)
+        before = Window.partitionBy("_text", "_split", *keep).orderBy(leftmost_then_longest)
         reach = F.max("last_word").over(before.rangeBetween(Window.unboundedPreceding, -1))
         maximal = hits.withColumn("_reach", reach).where("_reach IS NULL OR last_word > _reach")
         return maximal.select(*keep, "first_word", "last_word", "hit.matched_key", "hit.dictionary", "hit.place")

@@ -37,8 +37,10 @@ def run_dedupe_job(
     """
     for group in _month_groups(table, table.periods if periods is None else periods, group_bytes):
         distinct = table.read(group).groupBy(*table.schema.names).agg(F.count("*").alias("copies"))
-        # Grouping scatters every month over all tasks, which for small months would mean many tiny files.
-        table.replace(distinct.hint("rebalance", "period") if len(group) > 1 else distinct, notes=["copies"])
+        if len(group) > 1:
+            # Grouping scatters every month over all tasks, which for small months would mean many tiny files.
+            distinct = distinct.repartitionByRange("period", F.xxhash64(*distinct.columns))
+        table.replace(distinct, notes=["copies"])
     return table.read(periods, notes="copies bigint")
 
 

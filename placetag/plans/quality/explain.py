@@ -9,7 +9,7 @@ from placetag.functions.places import place_field
 from placetag.functions.text import is_filled, location_text, words
 from placetag.model import LOCATION
 from placetag.operators.delimited import MAX_PARTS, DelimitedResolver, DelimitedRules, attach_rival_places
-from placetag.operators.gazetteer import normalize_keys
+from placetag.operators.gazetteer import as_if_normalized
 from placetag.operators.ranking import top_per_group
 from placetag.plans.study import Study
 from placetag.session import checkpoint
@@ -61,9 +61,9 @@ def compare_resolvers(spark: SparkSession, sf_dir: str) -> DataFrame:
 def filter_side_effects(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The locations whose place the country filter changes, such as foreign ones that land on a namesake."""
     study = Study(spark, sf_dir)
-    rules = DelimitedRules()
-    dictionaries = {"study_place": study.prepared, "world_place": normalize_keys(study.gazetteer)}
-    both = attach_rival_places(study.locations, {name: rules.entries(table) for name, table in dictionaries.items()})
+    dictionaries = {"study_place": study.filtered, "world_place": study.gazetteer}
+    entries = {name: DelimitedRules().entries(as_if_normalized(raw)) for name, raw in dictionaries.items()}
+    both = attach_rival_places(study.locations, entries)
     effect = "CASE WHEN study_place IS NULL THEN 'dropped' WHEN world_place IS NULL THEN 'gained' ELSE 'moved' END"
     changed = both.where("study_place IS DISTINCT FROM world_place")
     return changed.selectExpr(LOCATION, *dictionaries, f"{effect} AS effect", "row_count")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from placetag.functions.periods import SOURCE_PREFIX, month_file_name, period_of_file, period_range
 from placetag.model import LOCATION, PLACE, PLACE_COLUMNS
-from placetag.operators.records import BROKEN, file_headers, parse_records
+from placetag.operators.records import BROKEN, parse_records
 from placetag.operators.resolver import Resolver, split_place
 from placetag.plans.runbook.dumps import DUMP_FIELDS, landed_dumps
 from placetag.plans.study import Study
@@ -83,7 +83,7 @@ def _fields(header_names: Iterable[str]) -> list[str]:
 
 def _tag_months(dumps: Dumps, table: MonthlyTable, months: Sequence[str], resolver: Resolver) -> list[MonthReport]:
     lines = dumps.lines([month_file_name(SOURCE_PREFIX, month) for month in months])
-    headers = file_headers(lines)
+    headers = dumps.headers(lines)
     usable, period = F.array_contains("names", LOCATION), period_of_file("file_path").alias("period")
 
     layouts = F.flatten(F.collect_set(F.when(usable, F.col("names"))))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from placetag.functions.periods import period_of_file
 from placetag.model import LOCATION
-from placetag.operators.records import BROKEN, OK, RAGGED, file_headers, parse_records
+from placetag.operators.records import BROKEN, OK, RAGGED, parse_records
 from placetag.session import new_work_folder
 from placetag.sources.lines import Dumps, DumpTable
 from placetag.sources.tables import read_table
@@ -31,7 +31,7 @@ def run_scan_job(
     ``destination=quarantine``. With ``multiline``, quoted fields may run over several lines.
     """
     lines = dumps.lines(pinned=multiline)
-    records = parse_records(lines, file_headers(lines), fields, multiline)
+    records = parse_records(lines, dumps.headers(lines), fields, multiline)
     routed = records.withColumn("destination", F.when(F.col("status") == BROKEN, "quarantine").otherwise("records"))
     routed.write.partitionBy("destination").parquet(output_folder)
     return dumps.spark.read.schema(routed.schema).parquet(output_folder).drop("destination")
@@ -40,7 +40,7 @@ def run_scan_job(
 def audit_dumps(dumps: Dumps) -> DataFrame:
     """One row per file: its month, its header and how that compares, and its lines counted by status."""
     lines = dumps.lines()
-    headers = file_headers(lines)
+    headers = dumps.headers(lines)
     counters = {f"{status}_lines": F.count_if(F.col("status") == status) for status in (OK, RAGGED, BROKEN)}
     counts = parse_records(lines, headers, fields=()).groupBy("file_path")
     usual = headers.table.groupBy("header").count().agg(F.expr("min_by(header, struct(-count, header))"))

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placetag.functions.periods import SOURCE_PREFIX, month_file_column, month_file_name, period_range
+from placetag.functions.periods import SOURCE_PREFIX, month_file_name, period_range
 from placetag.model import DICTIONARIES, MESSAGES_SCHEMA
 from placetag.operators.gazetteer import filter_by_countries
 from placetag.plans.gazetteer.prepare import publish_normalized
@@ -21,9 +21,8 @@ from placetag.plans.runbook.load import run_load_job
 from placetag.plans.study import STUDY_MONTHS, Study
 from placetag.plans.tagging.jobs import load_delimited_resolver
 from placetag.session import new_work_folder, small_frame
-from placetag.sources.csv_files import read_lossless
+from placetag.sources.csv_files import LOSSLESS_WRITE, read_lossless
 from placetag.sources.database import Database
-from placetag.sources.named_files import write_named_files
 from placetag.sources.storage import Storage
 from placetag.sources.stored_tables import MonthlyTable
 
@@ -77,7 +76,13 @@ class Runbook:
             landed = land_monthly_tables(self.source, self._folder("landed"), self.periods)
             return {period: landed.get(month_file_name(SOURCE_PREFIX, period), 0) for period in self.periods}
         messages = self.source.where(F.col("period").isin(*self.periods))
-        write_named_files(messages, self._folder("landed"), month_file_column(SOURCE_PREFIX), header=True)
+        storage = Storage(self.spark)
+        if not storage.exists(self._folder("landed")):
+            # Only the next stage reads these, so each month stays a folder of parts, which it can read in parallel.
+            with storage.staging(self.work_folder) as staging:
+                by_month = messages.withColumn("month", F.col("period")).write.partitionBy("month")
+                by_month.options(**LOSSLESS_WRITE).csv(f"{staging}/landed", header=True)
+                storage.move(f"{staging}/landed", self._folder("landed"))
         landed = count_by_period(self._landed_rows())
         reconcile("land", count_by_period(messages), landed)
         return landed
@@ -128,7 +133,7 @@ class Runbook:
 
     def _landed_rows(self) -> DataFrame:
         schema = MESSAGES_SCHEMA if isinstance(self.source, Database) else self.source.schema
-        paths = [self._folder(f"landed/{month_file_name(SOURCE_PREFIX, period)}") for period in self.periods]
+        paths = [month.path for month in Storage(self.spark).entries(self._folder("landed"))]
         return read_lossless(self.spark, paths, schema, header=True)
 
 

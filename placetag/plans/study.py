@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placetag.operators.delimited import DelimitedResolver
-from placetag.operators.gazetteer import filter_by_countries, normalize_keys, project_entries
+from placetag.operators.gazetteer import as_if_normalized, filter_by_countries, normalize_keys, project_entries
 from placetag.operators.resolver import count_locations
 from placetag.operators.spans import SpanResolver
 from placetag.sources.tables import read_table
@@ -59,7 +59,7 @@ class Study:
 
     @cached_property
     def delimited(self) -> DelimitedResolver:
-        return DelimitedResolver(self.prepared)
+        return DelimitedResolver(as_if_normalized(self.filtered))
 
     @cached_property
     def spans(self) -> SpanResolver:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from placetag.model import ALIAS_LOOKUPS, FINEST_FIRST, LOCATION, PLACE, PLACE_COLUMNS
 from placetag.operators.delimited import DelimitedResolver, DelimitedRules, attach_rival_places, tag_in_every_scope
-from placetag.operators.gazetteer import filter_by_countries, normalize_keys
+from placetag.operators.gazetteer import as_if_normalized, filter_by_countries
 from placetag.operators.resolver import Resolver, keep_resolved, split_place
 from placetag.operators.spans import SpanResolver
 from placetag.plans.study import Study
@@ -79,7 +79,7 @@ def scoped_dictionaries(gazetteer: DataFrame, country_lists: DataFrame, world: b
     scoped = filtered.withColumn("scope", F.concat(F.lit(LIST_SCOPE_PREFIX), "list_name")).drop("list_name")
     if world:
         scoped = scoped.unionByName(gazetteer.withColumn("scope", F.lit(WORLD_SCOPE)))
-    return normalize_keys(scoped, within=["scope"])
+    return as_if_normalized(scoped)
 
 
 def run_all_lists_job(

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from placetag.operators.records import file_headers, join_continued_lines, without_headers
-from placetag.sources.lines import read_lines
+from placetag.operators.records import join_continued_lines, without_headers
+from placetag.sources.lines import DumpFolder, read_lines
 from placetag.sources.storage import Storage
 
 _TIMESTAMPS = {
@@ -39,8 +39,9 @@ LOSSLESS_READ = {
     **_TIMESTAMPS,
 }
 
-# Spark's multi-line reader gives a file to one task. Larger files than this are read line by line in parallel.
-MAX_UNSPLIT_BYTES = 256 * 1024 * 1024
+# Spark's multi-line reader gives a whole file to one task. That is fine below the first of these sizes, never
+# above the second, and in between as long as there are enough other files to keep all cores busy meanwhile.
+_UNSPLIT_BYTES = (64 << 20, 2 << 30)
 
 
 def scan_messages(spark: SparkSession, path: str, file_format: str | None = None, lossless: bool = False) -> DataFrame:
@@ -69,14 +70,18 @@ def read_lossless(
     schema: StructType | str,
     header: bool,
     path_column: str | None = None,
-    max_unsplit_bytes: int = MAX_UNSPLIT_BYTES,
+    max_unsplit_bytes: int | None = None,
 ) -> DataFrame:
     """Read lossless CSV files of any size, or folders of them. A record that does not fit ``schema`` is an error.
 
-    ``path_column`` adds the path of each row's file under that name.
+    ``path_column`` adds the path of each row's file under that name. Files too large for one task are split
+    at lines, and their records put together again by `join_continued_lines`.
     """
     storage = Storage(spark)
     files = [entry for path in paths for entry in storage.entries(path)]
+    if max_unsplit_bytes is None:
+        fair_share = sum(file.size for file in files) // spark.sparkContext.defaultParallelism
+        max_unsplit_bytes = min(max(2 * fair_share, _UNSPLIT_BYTES[0]), _UNSPLIT_BYTES[1])
     small = [file.path for file in files if file.size <= max_unsplit_bytes]
     large = [file.path for file in files if file.size > max_unsplit_bytes]
     options = {**LOSSLESS_READ, "mode": "FAILFAST", "lineSep": "\n"}
@@ -85,7 +90,7 @@ def read_lossless(
     parts = [whole_files.selectExpr("*", "_metadata.file_path AS _path")]
     if large:
         lines = read_lines(spark, large, pinned=True, lineSep="\n")
-        records = join_continued_lines(without_headers(lines, file_headers(lines)) if header else lines)
+        records = join_continued_lines(without_headers(lines, DumpFolder.headers(lines)) if header else lines)
         parsed = records.select("file_path", F.from_csv("record", whole_files.schema.toDDL(), options).alias("row"))
         parts.append(parsed.selectExpr("row.*", "file_path AS _path"))
     rows = reduce(DataFrame.union, parts)

@@ -8,7 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placetag.session import store
+from placetag.operators.lookup import Lookup
+from placetag.operators.records import file_headers
+from placetag.session import STABLE_SPLITS_SETTING, store
 
 BLOCK_LINES = 16_384
 
@@ -16,8 +18,9 @@ BLOCK_LINES = 16_384
 def read_lines(spark: SparkSession, paths: Sequence[str], pinned: bool = False, **options: str) -> DataFrame:
     """The lines of text files. Each of Spark's file splits is a block.
 
-    Splits depend on the number of executors, so two scans may number the same line differently. Work that
-    compares positions between scans needs them ``pinned``, which stores the lines once.
+    Unless the session fixes their size, splits depend on the number of executors, and two scans may number
+    the same line differently. Work that compares positions between scans asks for them ``pinned``; the lines
+    are then stored once if need be.
     """
     lines = spark.read.options(**options).text(list(paths)).selectExpr(
         "_metadata.file_path AS file_path",
@@ -25,7 +28,7 @@ def read_lines(spark: SparkSession, paths: Sequence[str], pinned: bool = False,
         "monotonically_increasing_id() AS line_no",
         "value AS line_text",
     )
-    return store(lines) if pinned else lines
+    return store(lines) if pinned and not spark.conf.get(STABLE_SPLITS_SETTING, None) else lines
 
 
 @dataclass(frozen=True)
@@ -40,6 +43,11 @@ class DumpFolder:
         wanted = "*" if file_names is None else "{" + ",".join(file_names) + "}"
         return read_lines(self.spark, [self.folder], pinned, recursiveFileLookup="true", pathGlobFilter=wanted)
 
+    @staticmethod
+    def headers(lines: DataFrame) -> Lookup:
+        """The header of each file in a result of `lines`. It lies in the split that starts the file."""
+        return file_headers(lines.where("block = 0"))
+
 
 @dataclass(frozen=True)
 class DumpTable:
@@ -59,5 +67,10 @@ class DumpTable:
             return lines
         return lines.where(F.substring_index("file_path", "/", -1).isin(*file_names))
 
+    @staticmethod
+    def headers(lines: DataFrame) -> Lookup:
+        """The header of each file in a result of `lines`. Line numbers may start anywhere."""
+        return file_headers(lines)
+
 
 Dumps = DumpFolder | DumpTable

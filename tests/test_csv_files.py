@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from placetag.plans.tagging.jobs import load_delimited_resolver, load_span_resolver, run_tagging_job
-from placetag.sources.csv_files import MAX_UNSPLIT_BYTES, append_csv, read_lossless, scan_messages
+from placetag.sources.csv_files import append_csv, read_lossless, scan_messages
 from placetag.sources.named_files import copy_in_sequence, copy_to_offsets, write_named_files
 from placetag.sources.storage import Storage
 from tests import small_gazetteer
@@ -56,7 +56,7 @@ def test_part_files_read_back_unchanged(spark, garbled, tmp_path):
 
 
 @pytest.mark.parametrize("header", [False, True])
-@pytest.mark.parametrize("max_unsplit_bytes", [MAX_UNSPLIT_BYTES, 0])
+@pytest.mark.parametrize("max_unsplit_bytes", [None, 0])
 def test_named_files_read_back_unchanged_whole_or_in_splits(
     spark, garbled, tmp_path, small_splits, header, max_unsplit_bytes
 ):

@@ -118,6 +118,13 @@ def test_other_columns_and_repeats_pass_through(request, frame, resolver):
     assert rows_of(tagged) == {("p", "d", "India", "n", "w", INDIA, "", "", "", "India"): 3}
 
 
+@pytest.mark.parametrize("resolver", ["delimited", "spans"])
+def test_another_column_can_be_resolved(request, frame, resolver):
+    rows = frame([("India", "Texas")], "home string, user_location string")
+    placed = request.getfixturevalue(resolver).attach_place(rows, "place", column="home")
+    assert placed.first().asDict() == {"home": "India", "user_location": "Texas", "place": INDIA}
+
+
 def test_input_without_a_location_column_is_refused(frame, delimited):
     with pytest.raises(ValueError, match="no user_location"):
         delimited.tag(frame([("India",)], "profile_place string"))
