@@ -31,15 +31,18 @@ def _deciding_change() -> Column:
     return F.expr("max_by(struct(edit_kind, mapped_data, edit_id), struct(edited_at, edit_id, ord)) AS change")
 
 
-def apply_edits(dictionaries: DataFrame, edits: DataFrame) -> DataFrame:
-    """The entries after all edits: ``dictionary, name, mapped_data`` and the deciding ``edit_id``, if any.
+def deciding_changes(dictionaries: DataFrame, edits: DataFrame) -> DataFrame:
+    """Per ``dictionary, name``: the ``edit_kind``, ``mapped_data`` and ``edit_id`` that hold after all edits.
 
-    The latest edit of a key decides, and among simultaneous ones the highest id.
+    The latest edit of a key decides, and among simultaneous ones the highest id. An untouched entry has no id.
     """
-    decided = _changes(dictionaries, edits).groupBy("dictionary", "name").agg(_deciding_change())
-    return decided.where("change.edit_kind = 'put'").select(
-        "dictionary", "name", "change.mapped_data", "change.edit_id"
-    )
+    decided = _changes(dictionaries, edits).groupBy("name", "dictionary").agg(_deciding_change())
+    return decided.select("dictionary", "name", "change.*")
+
+
+def apply_edits(dictionaries: DataFrame, edits: DataFrame) -> DataFrame:
+    """The entries that remain after all edits: ``dictionary, name, mapped_data, edit_id``."""
+    return deciding_changes(dictionaries, edits).where("edit_kind = 'put'").drop("edit_kind")
 
 
 def entry_versions(dictionaries: DataFrame, edits: DataFrame, rules: DelimitedRules) -> DataFrame:

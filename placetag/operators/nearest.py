@@ -17,12 +17,14 @@ from placetag.model import LEVELS
 from placetag.operators.lookup import Lookup
 from placetag.session import checkpoint_and_measure, task_count
 
-# Each cut divides a cell into 4 x 4, starting from the two hemispheres. One job makes four cuts, and after
-# three jobs a cell is about a metre wide and is not cut further.
+# Each cut divides a cell into 4 x 4, starting from the two hemispheres. After twelve cuts a cell is about a
+# metre wide and is not cut further.
 _CUT = 4
-_CUTS_PER_JOB = 4
 _MAX_DEPTH = 12
 
+# For a register of up to this many cities, starting a job costs more than its work, so each makes more cuts.
+_SMALL_REGISTER = 10_000
+
 # A cell more than this many of its widths from every city is not cut further either. Along the line halfway
 # between two dense clusters, and around a pole, cutting would multiply the cells without shortening their lists.
 _REMOTE_WIDTHS = 4
@@ -85,14 +87,14 @@ def _thin_out(members: DataFrame, depth: int, cities_per_cell: int) -> DataFrame
     return kept.withColumn("crowded", F.expr(f"crowded AND {is_worth_cutting}")).select(*members.columns)
 
 
-def _final_cells(sites: DataFrame, cities_per_cell: int) -> tuple[DataFrame, list[int]]:
+def _final_cells(sites: DataFrame, cities_per_cell: int, cuts_per_job: int) -> tuple[DataFrame, list[int]]:
     """Cut the globe until no cell is crowded. Returns the ``_cell, site`` rows and the depths of their cells."""
     members = sites.selectExpr("site", "0L AS row", "explode(array(0L, 1L)) AS col").selectExpr(
         "*", "col AS _cell", "col AS region", "0 AS depth", "true AS crowded"
     )
     final, depths = [], []
-    for first_depth in range(1, _MAX_DEPTH + 1, _CUTS_PER_JOB):
-        for depth in range(first_depth, first_depth + _CUTS_PER_JOB):
+    for first_depth in range(1, _MAX_DEPTH + 1, cuts_per_job):
+        for depth in range(first_depth, first_depth + cuts_per_job):
             members = _cut(members, depth)
             if depth == first_depth:
                 # The further cuts of this job stay inside these regions, and so need no shuffle.
@@ -119,7 +121,9 @@ class NearestCityIndex:
         self._cities = Lookup.of(cities.select("_city.city_id", "_city"), "city_id")
 
         site = unit_vector("_city.latitude", "_city.longitude").withField("city_id", F.col("city_id"))
-        members, self._depths = _final_cells(self._cities.table.select(site.alias("site")), cities_per_cell)
+        sites = self._cities.table.select(site.alias("site"))
+        cuts_per_job = 4 if self._cities.row_count <= _SMALL_REGISTER else 2
+        members, self._depths = _final_cells(sites, cities_per_cell, cuts_per_job)
         nowhere = register.sparkSession.sql(f"SELECT {_NO_CELL}L AS _cell, NULL AS site")
         cells = members.union(nowhere).groupBy("_cell").agg(F.collect_list("site").alias("_sites"))
         self._cells = Lookup.of(cells, "_cell")

@@ -1,14 +1,16 @@
-"""Dictionary entries that are unused, overused or missing."""
+"""Dictionary entries that are unused, overused, missing or wrong."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from placetag.functions.geo import NEAR_KM, has_valid_point
 from placetag.functions.places import place_field
 from placetag.model import COARSEST_FIRST, KEY_LEVELS, LOCATION
 from placetag.operators.delimited import DelimitedResolver
 from placetag.operators.gazetteer import rank_dictionaries
+from placetag.operators.nearest import NearestCityIndex
 from placetag.plans.study import Study
 from placetag.session import checkpoint
 
@@ -55,3 +57,25 @@ def gazetteer_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
     losses = bare.groupBy("bare_name").agg(F.sum("row_count").alias("lost_rows"))
     gaps = places_without_bare_name(dictionaries)
     return gaps.join(losses, "bare_name", "left").select(*gaps.columns, "lost_rows").fillna(0)
+
+
+def misleading_entries(spark: SparkSession, sf_dir: str, min_users: int = 2) -> DataFrame:
+    """Entries that probably name the wrong namesake: most of their geotagging users never do so in that country.
+
+    ``suggested_country`` is the other country in which most of them do.
+    """
+    study = Study(spark, sf_dir)
+    geotagged = study.delimited.match(study.messages.where("user_id IS NOT NULL").where(has_valid_point()))
+    located = NearestCityIndex(study.table("city_register")).attach(geotagged.where("hit.place IS NOT NULL"))
+    visits = located.where(F.col("nearest.distance_km") <= NEAR_KM).selectExpr(
+        "hit.dictionary", "hit.matched_key AS name", "hit.place", "user_id", "nearest.country"
+    )
+    visits = checkpoint(visits.distinct().withColumn("agrees", F.expr("endswith(place, ',' || country)")))
+
+    entry = ["dictionary", "name", "place"]
+    users = visits.groupBy(*entry, "user_id").agg(F.bool_or("agrees").alias("agrees"))
+    tallies = users.groupBy(*entry).agg(F.count("*").alias("user_count"), F.count_if("agrees").alias("agreeing_users"))
+    doubtful = tallies.where((F.col("user_count") >= min_users) & (2 * F.col("agreeing_users") < F.col("user_count")))
+    abroad = visits.where("NOT agrees").groupBy(*entry, "country").count()
+    suggestions = abroad.groupBy(*entry).agg(F.expr("min_by(country, struct(-count, country)) AS suggested_country"))
+    return doubtful.join(suggestions, entry)

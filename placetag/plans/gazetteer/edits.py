@@ -1,4 +1,4 @@
-"""Publishing a corrected version of the dictionaries."""
+"""Trying out and publishing corrections to the dictionaries."""
 
 from __future__ import annotations
 
@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placetag.model import DICTIONARIES
-from placetag.operators.edits import apply_edits, is_valid_edit
+from placetag.operators.delimited import DelimitedResolver
+from placetag.operators.edits import apply_edits, deciding_changes, is_valid_edit
 from placetag.plans.study import Study
-from placetag.session import checkpoint_and_measure, new_work_folder
+from placetag.session import checkpoint, checkpoint_and_measure, new_work_folder
 from placetag.sources.dictionary_files import write_gazetteer
 from placetag.sources.named_files import write_single_file
 
@@ -30,3 +31,38 @@ def apply_gazetteer_edits(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish the study's dictionaries with all logged corrections applied."""
     study = Study(spark, sf_dir)
     return run_edit_job(study.prepared, study.table("gazetteer_edits"), new_work_folder(spark, "edited"))
+
+
+def measure_impact(locations: DataFrame, dictionaries: DataFrame, edits: DataFrame) -> DataFrame:
+    """For each deciding edit, the rows that gain, lose or change their place by it, from counted ``locations``.
+
+    A change is put down to the drop of the entry that used to win, or else to the put of the one that wins now.
+    """
+    dictionaries = checkpoint(dictionaries)
+    changes = checkpoint(deciding_changes(dictionaries, edits))
+    edited = changes.where("edit_kind = 'put'").withColumn("ord", F.lit(0))
+    both = DelimitedResolver(edited).match(DelimitedResolver(dictionaries).match(locations, "old"), "new")
+    shifts = both.where("old.place IS DISTINCT FROM new.place").groupBy("old", "new")
+
+    decided = changes.where("edit_id IS NOT NULL")
+    drops = decided.where("edit_kind = 'drop'").select("dictionary", "name")
+    blamed = (
+        shifts.agg(F.sum("row_count").alias("rows"))
+        .join(drops, F.expr("dictionary = old.dictionary AND name = old.matched_key"), "left")
+        .groupBy(
+            F.coalesce("dictionary", "new.dictionary").alias("dictionary"),
+            F.coalesce("name", "new.matched_key").alias("name"),
+        )
+        .agg(
+            F.expr("sum(if(old.place IS NULL, rows, 0)) AS gained_rows"),
+            F.expr("sum(if(new.place IS NULL, rows, 0)) AS lost_rows"),
+            F.expr("sum(if(old.place <> new.place, rows, 0)) AS moved_rows"),
+        )
+    )
+    return decided.join(blamed, ["dictionary", "name"], "left").fillna(0)
+
+
+def edit_impact(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A dry run of the logged corrections, which shows the ones that would retag many messages."""
+    study = Study(spark, sf_dir)
+    return measure_impact(study.locations, study.prepared, study.table("gazetteer_edits"))

@@ -26,3 +26,15 @@ def multi_country_locations(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sort_array(F.collect_set(country)).alias("countries"), F.count("*").cast("int").alias("mention_count")
     )
     return summary.where("size(countries) > 1").select(LOCATION, "countries", "mention_count", "row_count")
+
+
+def mention_flows(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which countries talk about which: messages and users by the author's country and that of a place named."""
+    study = Study(spark, sf_dir)
+    authored = study.tagged.where("user_country <> ''").withColumnRenamed("user_country", "from_country")
+    index = SpanIndex(study.filtered, FINEST_FIRST)
+    mentions = index.mentions(authored, "message", keep=["from_country", "message_id", "user_id"])
+    named = mentions.withColumn("to_country", place_field("place", "user_country")).where("to_country <> ''")
+    return named.groupBy("from_country", "to_country").agg(
+        F.count_distinct("message_id").alias("message_count"), F.count_distinct("user_id").alias("user_count")
+    )
