@@ -121,7 +121,6 @@ def folded_pieces(text: Column | str) -> Column:
     return F.array_remove(F.split(F.regexp_replace(F.trim(spaced), " ?, ?", ","), ","), "")
 
 
-def character_grams(text: Column, size: int) -> Column:
-    """Every run of ``size`` characters, or the whole text if it is shorter."""
-    starts = F.sequence(F.lit(1), F.greatest(F.length(text) - size + 1, F.lit(1)))
-    return F.transform(starts, lambda start: F.substring(text, start, size))
+def character_grams(text: Column | str, size: int) -> Column:
+    """Every run of ``size`` characters."""
+    return F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{size}}}))."), 1)

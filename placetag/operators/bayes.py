@@ -62,11 +62,11 @@ class NaiveBayes:
             unknown = ("cast(NULL AS string) AS label", "cast(NULL AS map<string, double>) AS probabilities")
             return features.select(item).distinct().selectExpr(item, *unknown)
         evidence = Lookup.of(self.weights, "feature").join(features)
-        scores = ", ".join(
-            f"({prior!r}D + coalesce(sum(weights[{index}]), 0)) / sqrt(greatest(count(weights), 1))"
-            for index, prior in enumerate(self.log_priors)
-        )
-        scored = evidence.groupBy(item).agg(F.expr(f"array({scores}) AS scores"))
+        sums = ", ".join(f"sum(weights[{index}])" for index in range(len(self.labels)))
+        summed = evidence.groupBy(item).agg(F.expr(f"array({sums}) AS sums"), F.count("weights").alias("known"))
+        temper = F.sqrt(F.greatest("known", F.lit(1)))
+        scores = F.zip_with("sums", F.lit(self.log_priors), lambda total, prior: (prior + F.zeroifnull(total)) / temper)
+        scored = summed.select(item, scores.alias("scores"))
         odds = scored.selectExpr("*", "array_max(scores) AS top").selectExpr(
             item, "array_position(scores, top) AS best", "transform(scores, score -> exp(score - top)) AS odds"
         )

@@ -62,9 +62,8 @@ class SpanIndex:
         Only the hits are shuffled, not the texts. Rows need no unique id: equal texts have equal mentions,
         so a digest of the text groups them, and the input partition splits up a mass of copies.
         """
-        texts = rows.select(*keep, F.col(text).alias("_text"), F.spark_partition_id().alias("_split"))
-        hits = self.find(texts.withColumn("words", words("_text")))
-        hits = hits.withColumn("_text", F.unhex(F.sha2("_text", 256)))
+        digest, split = F.unhex(F.sha2(text, 256)).alias("_text"), F.spark_partition_id().alias("_split")
+        hits = self.find(rows.select(*keep, digest, split, words(text).alias("words")))
         leftmost_then_longest = F.shiftleft(F.col("first_word").cast("long"), 32) - F.col("last_word")
         before = Window.partitionBy("_text", "_split", *keep).orderBy(leftmost_then_longest)
         reach = F.max("last_word").over(before.rangeBetween(Window.unboundedPreceding, -1))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from placetag.operators.lookup import Lookup
-from placetag.session import spread
+from placetag.session import spread, task_count
 
 
 def _with_deletions(rows: DataFrame, text: str, deletions: int) -> DataFrame:
@@ -37,19 +37,36 @@ def close_names(terms: DataFrame, names: DataFrame, max_distance: int) -> DataFr
     return pairs.withColumn("distance", F.levenshtein("term", "name", max_distance)).where("distance >= 0")
 
 
+def _gap_digests(terms: DataFrame) -> DataFrame:
+    """For each ``gap`` of each ``node``, a hash of the text before and after it, in time linear in the term's length.
+
+    Even gaps lie between letters and odd ones cover a letter. Letters before a gap are hashed with their
+    position from the start, those after it with their position from the end, and all is combined by xor.
+    """
+    spelled = terms.repartition(task_count(terms.sparkSession), "node").selectExpr("node", "split(term, '') AS letters")
+    letters = spelled.selectExpr("node", "size(letters) AS size", "posexplode_outer(letters) AS (index, letter)")
+    hashed = letters.selectExpr("*", "xxhash64(index, letter) AS front", "xxhash64(index - size, letter) AS back")
+    so_far = "OVER (PARTITION BY node ORDER BY index ROWS UNBOUNDED PRECEDING)"
+    around = hashed.selectExpr(
+        "*", f"bit_xor(front ^ back) {so_far} ^ front ^ bit_xor(back) OVER (PARTITION BY node) AS others"
+    )
+    before, over, after = "2 * index, others ^ back", "2 * index + 1, others", "2 * index + 2, others ^ front"
+    gaps = around.selectExpr("node", "index", f"stack(3, {before}, {over}, {after}) AS (gap, digest)")
+    return gaps.where("gap = 0 OR gap > 2 * index").drop("index")
+
+
 def one_edit_links(terms: DataFrame) -> DataFrame:
     """``node, neighbour`` links that connect the same distinct ``node, term`` rows as all pairs one edit apart.
 
     Two terms are one edit apart exactly if both are the same beginning and ending around at most one
     character. Such a group is linked to its least node instead of pair by pair.
     """
-    beginning, ending = "left(term, gap DIV 2)", "substring(term, (gap + 1) DIV 2 + 1)"
-    gaps = spread(terms, "node").selectExpr("node", "term", "explode(sequence(0, 2 * length(term))) AS gap")
-
     # Nearly all groups have one member. Finding the others by hash keeps the texts out of the big shuffle.
-    hashed = gaps.selectExpr("node", "gap", f"xxhash64({beginning}, {ending}) AS digest")
-    shared = hashed.withColumn("members", F.count("*").over(Window.partitionBy("digest"))).where("members > 1")
+    members = F.count("*").over(Window.partitionBy("digest"))
+    shared = _gap_digests(terms).withColumn("members", members).where("members > 1")
 
-    groups = shared.join(terms, "node").selectExpr("node", f"{beginning} AS beginning", f"{ending} AS ending")
+    groups = shared.join(terms, "node").selectExpr(
+        "node", "left(term, gap DIV 2) AS beginning", "substring(term, (gap + 1) DIV 2 + 1) AS ending"
+    )
     linked = groups.select("node", F.min("node").over(Window.partitionBy("beginning", "ending")).alias("neighbour"))
     return linked.where("node <> neighbour")

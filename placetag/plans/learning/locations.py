@@ -28,8 +28,9 @@ def is_held_out() -> Column:
 def location_features(rows: DataFrame) -> DataFrame:
     """One row per ``feature`` of each row's location: its folded words, and runs of four characters for typos."""
     folded = spread(rows, LOCATION).withColumn("_text", F.concat(F.lit(" "), fold_text(LOCATION), F.lit(" ")))
-    whole_words = F.expr("transform(split(trim(_text), ' '), word -> '#' || word)")
-    features = F.array_union(whole_words, character_grams(F.col("_text"), 4))
+    whole_words = F.regexp_extract_all("_text", F.lit("(?=( [^ ]+ )) "), 1)
+    # Every location has the empty feature, so that one without any word gets an answer too.
+    features = F.array_append(F.array_union(whole_words, character_grams("_text", 4)), "")
     return folded.withColumn("feature", F.explode(features)).drop("_text")
 
 

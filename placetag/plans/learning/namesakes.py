@@ -16,7 +16,7 @@ from placetag.functions.geo import EARTH_RADIUS_KM, has_valid_point, squared_cho
 from placetag.functions.places import place_field, place_of_levels
 from placetag.model import COARSEST_FIRST, LEVELS, LOCATION
 from placetag.operators.delimited import DelimitedResolver, DelimitedRules
-from placetag.operators.gazetteer import normalize_keys, rank_dictionaries
+from placetag.operators.gazetteer import as_if_normalized, rank_dictionaries
 from placetag.operators.graph import both_ways
 from placetag.operators.lookup import Lookup
 from placetag.plans.analysis.users import reply_links
@@ -63,7 +63,7 @@ def _namesakes(gazetteer: DataFrame, register: DataFrame) -> Lookup:
 
 def _profile_hits(messages: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """The names that each user's profile has hit, with the ``place`` given and the ``count`` of messages."""
-    resolver = DelimitedResolver(normalize_keys(gazetteer.dropna()), DelimitedRules(null_text=None))
+    resolver = DelimitedResolver(as_if_normalized(gazetteer.dropna()), DelimitedRules(null_text=None))
     hits = resolver.match(messages.groupBy("user_id", LOCATION).count()).selectExpr(
         "user_id", "count", "hit.dictionary", "hit.matched_key AS name", "hit.place"
     )

@@ -30,12 +30,14 @@ LOSSLESS_WRITE = {
     "ignoreTrailingWhiteSpace": "false",
     **_TIMESTAMPS,
 }
+
+# Unquoted empty fields are always null. A null marker that no text equals keeps quoted ones from being null too.
+NULL_MARKER = f"null_{uuid.uuid4().hex}"
 LOSSLESS_READ = {
     "escape": '"',
     # Left unset, this is the NUL character, which the parser then drops from quoted fields.
     "charToEscapeQuoteEscaping": '"',
-    # Unquoted empty fields are always null. A marker that no text equals keeps quoted ones from being null too.
-    "nullValue": uuid.uuid4().hex,
+    "nullValue": NULL_MARKER,
     **_TIMESTAMPS,
 }
 
@@ -56,7 +58,9 @@ def scan_messages(spark: SparkSession, path: str, file_format: str | None = None
     if file_format != "csv":
         return spark.read.format(file_format).load(path)
     options = {**LOSSLESS_READ, "multiLine": "true"} if lossless else {"escape": '"'}
-    return spark.read.options(**options).csv(path, header=True, enforceSchema=False)
+    # Comparing headers would also reject unnamed or repeated columns, and one file has nothing to be compared with.
+    is_one_file = len(Storage(spark).entries(path)) == 1
+    return spark.read.options(**options).csv(path, header=True, enforceSchema=is_one_file)
 
 
 def append_csv(rows: DataFrame, folder: str, lossless: bool = False, header: bool = False) -> None:

@@ -1,18 +1,23 @@
 """Dictionaries, city aliases and country lists as files.
 
-A dictionary is ``<dictionary>.csv`` with a header and the columns row index, key and place. Columns are
-bound by position, because the index is headed differently by different tools, or not at all.
+A dictionary is ``<dictionary>.csv`` with a header and the columns row index, ``name`` and ``mapped_data``.
+Other columns are ignored, and without an index the rows count in the order of the file.
 """
 
 from __future__ import annotations
 
+import csv
+from collections import defaultdict
 from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from placetag.sources.csv_files import LOSSLESS_READ
+from placetag.model import GAZETTEER_SCHEMA
+from placetag.session import small_frame
+from placetag.sources.csv_files import LOSSLESS_READ, NULL_MARKER
 from placetag.sources.named_files import write_header_only, write_named_files, write_single_file
 from placetag.sources.storage import Storage
 
@@ -21,22 +26,40 @@ CLEAN_ALIAS_HEADER = "city alias clean"
 
 _FILE_COLUMNS = ("ord", "name", "mapped_data")
 
+# What this library and pandas write above a row index.
+_INDEX_HEADERS = ("ord", "", "Unnamed: 0")
+
 
 def dictionary_names(spark: SparkSession, folder: str) -> list[str]:
     """The dictionaries in a folder. The city alias file has other columns and is not one of them."""
-    files = [entry.name for entry in Storage(spark).entries(folder)]
+    storage = Storage(spark)
+    if not storage.exists(folder):
+        raise FileNotFoundError(folder)
+    files = [entry.name for entry in storage.entries(folder)]
     return [name.removesuffix(".csv") for name in files if name.endswith(".csv") and name != ALIAS_FILE]
 
 
+def _scan_alike(spark: SparkSession, paths: Sequence[str], header: Sequence[str]) -> DataFrame:
+    """Read dictionary files that share a header. An alias table heads its key and value differently."""
+    schema = StructType([StructField(name or NULL_MARKER, StringType()) for name in header])
+    rows = spark.read.schema(schema).options(**LOSSLESS_READ).csv(list(paths), header=True, multiLine=True)
+    index = rows[0].cast("long") if header[0] in _INDEX_HEADERS else F.monotonically_increasing_id()
+    key, place = (rows.name, rows.mapped_data) if {"name", "mapped_data"} <= set(header) else (rows[-2], rows[-1])
+    file_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    dictionary = F.regexp_replace(file_name, r"\.csv\z", "")
+    return rows.select(dictionary, index, key, place).toDF("dictionary", *_FILE_COLUMNS)
+
+
 def scan_gazetteer(spark: SparkSession, folder: str, dictionaries: Sequence[str] | None = None) -> DataFrame:
     """Read the named dictionaries, which must exist, or else all in the folder, as one gazetteer."""
-    if dictionaries is None and not Storage(spark).exists(folder):
-        raise FileNotFoundError(folder)
-    names = dictionary_names(spark, folder) if dictionaries is None else dictionaries
-    reader = spark.read.schema("ord bigint, name string, mapped_data string").options(**LOSSLESS_READ)
-    entries = reader.csv([f"{folder}/{name}.csv" for name in names], header=True, multiLine=True)
-    file_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    return entries.select(F.regexp_replace(file_name, r"\.csv\z", "").alias("dictionary"), *_FILE_COLUMNS)
+    storage, by_header = Storage(spark), defaultdict(list)
+    for name in dictionary_names(spark, folder) if dictionaries is None else dictionaries:
+        path = f"{folder}/{name}.csv"
+        if not storage.exists(path):
+            raise FileNotFoundError(path)
+        by_header[tuple(next(csv.reader([storage.first_line(path)]))) or _FILE_COLUMNS].append(path)
+    scans = [_scan_alike(spark, paths, header) for header, paths in by_header.items()]
+    return reduce(DataFrame.union, scans) if scans else small_frame(spark, [], GAZETTEER_SCHEMA)
 
 
 def _file_name(dictionary: str) -> str:

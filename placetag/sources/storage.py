@@ -66,6 +66,15 @@ class Storage:
         finally:
             stream.close()
 
+    def first_line(self, path: str) -> str:
+        """A file's first line, if that is ASCII; other bytes come back as Latin-1."""
+        system, located = self._locate(path)
+        stream = system.open(located)
+        try:
+            return stream.readLine() or ""
+        finally:
+            stream.close()
+
     def write_text(self, path: str, text: str) -> None:
         """Write a small file. Readers see all of it or none."""
         draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"

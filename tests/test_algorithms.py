@@ -163,6 +163,12 @@ def test_clusters_are_the_chains_of_single_edits(frame, generator):
     )
 
 
+def test_very_long_terms_are_compared_in_full(frame, generator):
+    long = "".join(generator.choices("abcdé", k=100_000))
+    terms = frame([(long + "x", 1), (long + "y", 2), ("zz" + long, 3)], "term string, row_count bigint")
+    assert dict(cluster_terms(terms).select("row_count", "cluster_size").collect()) == {1: 2, 2: 2, 3: 1}
+
+
 def test_components_of_a_long_chain_a_hub_and_random_links(frame, generator):
     chain = generator.sample(range(300), 300)
     links = [*itertools.pairwise(chain), *((999, spoke) for spoke in range(400, 600))]

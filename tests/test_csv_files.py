@@ -94,6 +94,11 @@ def test_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
         scan_messages(spark, str(tmp_path)).collect()
 
 
+def test_a_file_may_have_an_unnamed_column(spark, tmp_path):
+    (tmp_path / "in.csv").write_text(",user_location\n0,India\n")
+    assert rows_of(scan_messages(spark, f"{tmp_path}/in.csv")) == {("0", "India"): 1}
+
+
 def test_the_comma_based_job_appends_headerless_rows(spark, tmp_path):
     (tmp_path / "in.csv").write_text(MESSAGES_CSV)
     resolver = load_delimited_resolver(spark, small_gazetteer.write_files(tmp_path / "dictionaries"))

@@ -5,7 +5,7 @@ import csv
 import pytest
 
 from placetag.model import COUNTRY_LISTS_SCHEMA, DICTIONARIES, GAZETTEER_SCHEMA
-from placetag.operators.gazetteer import filter_by_countries, filter_by_exact_countries
+from placetag.operators.gazetteer import filter_by_countries, filter_by_exact_countries, keep_last
 from placetag.plans.gazetteer.build import run_build_job
 from placetag.plans.gazetteer.edits import QUARANTINE_FILE, run_edit_job
 from placetag.plans.gazetteer.prepare import publish_per_list, run_filter_job, run_normalize_job, run_prepare_job
@@ -58,11 +58,23 @@ def test_the_exact_filter_keeps_no_country_that_merely_contains_a_listed_one(fra
     assert rows_of(filter_by_exact_countries(countries, lists).select("ord")) == {(2,): 1, (6,): 1}
 
 
-def test_files_of_another_tool_are_read_by_position_and_name(spark, raw_folder, gazetteer, aliases):
+def test_files_of_another_tool_are_read(spark, raw_folder, gazetteer, aliases):
     assert rows_of(scan_gazetteer(spark, raw_folder)) == rows_of(gazetteer)
     assert rows_of(scan_aliases(spark, f"{raw_folder}/{ALIAS_FILE}")) == rows_of(aliases)
 
 
+def test_dictionary_files_may_differ_in_their_columns(spark, tmp_path):
+    (tmp_path / "indexed.csv").write_text("Unnamed: 0,note,name,mapped_data\n7,x,a,A\n")
+    (tmp_path / "bare.csv").write_text("mapped_data,name\nfirst,b\nlast,b\n")
+    (tmp_path / "stateAlias2state.csv").write_text(",alias,state\n0,TX,Texas\n")
+    (tmp_path / "empty.csv").write_text("")
+    assert set(rows_of(keep_last(scan_gazetteer(spark, str(tmp_path))).drop("ord"))) == {
+        ("indexed", "a", "A"),
+        ("bare", "b", "last"),
+        ("stateAlias2state", "TX", "Texas"),
+    }
+
+
 def test_odd_keys_survive_a_round_trip(spark, frame, tmp_path):
     keys = [None, "", " ", " padded ", "NA", "nan", 'a "b", c', "two\r\nlines"]
     entries = frame([("a+b 100%", index, key, key) for index, key in enumerate(keys)], GAZETTEER_SCHEMA)
@@ -71,7 +83,7 @@ def test_odd_keys_survive_a_round_trip(spark, frame, tmp_path):
 
 
 def test_a_missing_dictionary_is_an_error(spark, tmp_path):
-    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+    with pytest.raises(FileNotFoundError, match="country_mapping.csv"):
         load_delimited_resolver(spark, str(tmp_path))
 
 

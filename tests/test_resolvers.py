@@ -145,6 +145,11 @@ def test_mentions_keep_overlaps_and_repeats_but_not_contained_spans(frame):
     assert rows_of(found) == {(1, 1, 2, "A B"): 2, (1, 2, 3, "B C"): 2, (1, 4, 4, "B"): 2, (1, 1, 4, "A B C D"): 1}
 
 
+def test_a_very_long_text_is_searched_in_full(frame, gazetteer):
+    mentions = SpanIndex(gazetteer, FINEST_FIRST).mentions(frame([("in ohio " * 100_000,)], "text string"), "text", [])
+    assert tuple(mentions.selectExpr("count(*)", "max(last_word)").first()) == (100_000, 200_000)
+
+
 def test_comma_based_tagging_neither_shuffles_nor_calls_python(spark, small_tables):
     plan = plan_of(Study(spark, small_tables).tagged)
     assert "BroadcastHashJoin" in plan
