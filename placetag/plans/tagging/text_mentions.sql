@@ -7,10 +7,17 @@ texts AS (
     SELECT text, md5(text) AS digest, regexp_extract_all(text, '[\p{L}\p{N}_]+') AS words
     FROM (SELECT message AS text FROM messages UNION SELECT user_location FROM messages)
 ),
+positions AS (SELECT digest, unnest(generate_series(1, len(words))) AS start, unnest(words) AS word FROM texts),
+windows AS (
+    SELECT digest, start, list(word) OVER (
+        PARTITION BY digest ORDER BY start
+        ROWS BETWEEN CURRENT ROW AND (SELECT coalesce(max(len(string_split(name, ' '))), 1) - 1 FROM entries) FOLLOWING
+    ) AS ahead
+    FROM positions
+),
 spans AS (
-    SELECT digest, size, unnest(generate_series(1, len(words) - size + 1)) AS start,
-        unnest([array_to_string(words[i:i + size - 1], ' ') FOR i IN generate_series(1, len(words) - size + 1)]) AS span
-    FROM texts, (SELECT DISTINCT len(string_split(name, ' ')) AS size FROM entries)
+    SELECT digest, start, size, array_to_string(ahead[1:size], ' ') AS span
+    FROM (SELECT *, unnest(generate_series(1, len(ahead))) AS size FROM windows)
 ),
 hits AS (
     SELECT digest, start::INTEGER AS first_word, (start + size - 1)::INTEGER AS last_word, name AS matched_key, dictionary, place

@@ -9,8 +9,11 @@ from __future__ import annotations
 import csv
 import io
 import itertools
-from collections.abc import Mapping, Sequence
+import shutil
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +22,9 @@ from placetag.sources.storage import Entry, Storage
 
 _LOCAL = "file:"
 
+# This keeps a part small enough for a task to hold, and large enough for a file to have few of them.
+_ROWS_PER_PART = 250_000
+
 
 def write_named_files(rows: DataFrame, folder: str, name: Column, header: bool, drop: Sequence[str] = ()) -> list[str]:
     """Write each row to the lossless CSV file ``<folder>/<name>``, replacing it, and return the names written.
@@ -29,7 +35,8 @@ def write_named_files(rows: DataFrame, folder: str, name: Column, header: bool,
     storage = Storage(spark)
     with storage.staging(folder) as staging:
         named = rows.withColumn("target_file", name).drop(*drop)
-        named.write.partitionBy("target_file").options(**LOSSLESS_WRITE).csv(staging, header=header)
+        writer = named.write.partitionBy("target_file").options(**LOSSLESS_WRITE, maxRecordsPerFile=_ROWS_PER_PART)
+        writer.csv(staging, header=header)
         parts = {file: storage.entries(path) for file, path in storage.partitions(staging).items()}
         for file, joined in join_parts(spark, storage, parts, header).items():
             storage.move(joined, f"{folder}/{file}")
@@ -79,8 +86,6 @@ def copy_to_offsets(spark: SparkSession, work: Mapping[str, Sequence[Entry]], he
         copies += zip(sources, skips, itertools.repeat(target), offsets)
 
     def copy(task: tuple[str, int, str, int]) -> None:
-        import shutil
-
         source, skip, target, offset = task
         with open(source, "rb") as reader, open(target, "r+b") as writer:
             reader.seek(skip)
@@ -92,24 +97,17 @@ def copy_to_offsets(spark: SparkSession, work: Mapping[str, Sequence[Entry]], he
 
 
 def copy_in_sequence(spark: SparkSession, work: Mapping[str, Sequence[Entry]], header: bool) -> None:
-    """Where a file can have only one writer, as on object stores, one task per file streams its parts' bytes."""
-
-    def copy(task: tuple[str, list[str]]) -> None:
-        import re
-
-        from pyarrow.fs import FileSystem
+    """Where a file can have only one writer, as on object stores, one task per file copies part after part."""
+    storage, context = Storage(spark), spark.sparkContext
 
-        def locate(path: str) -> tuple[FileSystem, str]:
-            return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path).replace("%", "%25").replace(" ", "%20"))
+    def without_repeated_header(index: int, contents: Iterable[str]) -> Iterator[str]:
+        bodies = (content.partition("\n")[2] if header and index else content for content in contents)
+        return (body.removesuffix("\n") for body in bodies if body)
 
-        system, target = locate(task[0])
-        with system.open_output_stream(target, compression=None) as writer:
-            for index, source in enumerate(task[1]):
-                with system.open_input_stream(locate(source)[1], compression=None) as reader:
-                    chunk = reader.read(1 << 22)
-                    writer.write(chunk.partition(b"\n")[2] if header and index else chunk)
-                    while chunk := reader.read(1 << 22):
-                        writer.write(chunk)
+    def copy(target: str) -> None:
+        contents = context.union([context.wholeTextFiles(piece.path, 1) for piece in work[target]]).values()
+        contents.mapPartitionsWithIndex(without_repeated_header).coalesce(1).saveAsTextFile(f"{target}.text")
+        storage.move(storage.entries(f"{target}.text")[0].path, target)
 
-    tasks = [(target, [piece.path for piece in pieces]) for target, pieces in work.items()]
-    spark.sparkContext.parallelize(tasks, len(tasks)).foreach(copy)
+    with ThreadPoolExecutor(context.defaultParallelism) as pool:
+        list(pool.map(inheritable_thread_target(spark)(copy), work))
