@@ -15,7 +15,8 @@ _FIELD = r',((?:"[^"]*")++|[^",]*)'
 
 def raw_fields(record: Column | str) -> Column:
     """The fields of a record, with their quotes still on."""
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD), 1)
+    by_pattern = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD), 1)
+    return F.when(F.contains(record, F.lit('"')), by_pattern).otherwise(F.split(record, ","))
 
 
 def is_well_formed(record: Column, fields: Column | str) -> Column:

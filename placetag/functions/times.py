@@ -13,6 +13,6 @@ def latest_first(moment: str) -> Column:
     return F.expr(f"{_EPOCH} - {moment}")
 
 
-def whole_units(moment: str, unit: str) -> Column:
-    """The whole hours, minutes or seconds from the start of 1970 to the value of a column."""
-    return F.expr(f"({moment} - {_EPOCH}) DIV INTERVAL 1 {unit}")
+def seconds(moment: str) -> Column:
+    """The seconds, with their fraction, from the start of 1970 to the value of a column."""
+    return F.expr(f"(({moment} - {_EPOCH}) DIV INTERVAL 1 MICROSECOND) / 1e6")

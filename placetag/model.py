@@ -12,6 +12,12 @@ PLACE = "state_abbreviation"
 PLACE_FIELDS = ("user_city", "user_admin2", "user_admin1", "user_country")
 PLACE_COLUMNS = (PLACE, *PLACE_FIELDS)
 
+# A state is identified by these two, since state names repeat between countries.
+STATE_COLUMNS = ("user_country", "user_admin1")
+
+# The message columns that row-level reports carry.
+MESSAGE_IDENTITY = ("message_id", "period", LOCATION)
+
 LEVELS = ("city", "admin2", "admin1", "country")
 
 # The levels that make up the keys of each dictionary, from the coarsest dictionary to the finest.

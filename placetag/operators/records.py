@@ -74,12 +74,12 @@ def parse_records(lines: DataFrame, headers: Lookup, fields: Sequence[str], mult
     quoted fields may hold line breaks and a quoted empty field stays empty text.
     """
     split = data_records(lines, headers, multiline).withColumn("raw", raw_fields("record"))
-    checked = split.withColumn("raw", F.when(is_well_formed(F.col("record"), "raw"), F.col("raw")))
-    broken = F.col("raw").isNull()
-    picked = checked.select(
+    values = F.transform("raw", lambda raw: field_value(raw, keep_quoted_empty=multiline))
+    checked = split.withColumn("values", F.when(is_well_formed(F.col("record"), "raw"), values))
+    broken = F.col("values").isNull()
+    return checked.select(
         "file_path",
-        F.when(broken, BROKEN).when(F.size("raw") != F.size("names"), RAGGED).otherwise(OK).alias("status"),
-        *(F.get("raw", F.array_position("names", name).cast("int") - 1).alias(name) for name in fields),
+        F.when(broken, BROKEN).when(F.size("values") != F.size("names"), RAGGED).otherwise(OK).alias("status"),
+        *(F.get("values", F.array_position("names", name).cast("int") - 1).alias(name) for name in fields),
         F.when(broken, F.col("record")).alias("raw_line"),
     )
-    return picked.withColumns({name: field_value(F.col(f"`{name}`"), keep_quoted_empty=multiline) for name in fields})

@@ -1,20 +1,39 @@
 """Per-key work in time order that stays parallel when one key holds a large share of the rows.
 
-A window over a whole key would sort that key's rows in one task. Here the windows cover one hour of one
-key, and what an hour needs to know of the others comes from a summary with one row per key and hour.
+A window over a whole key would sort that key's rows in one task. Here the windows cover one slice of time
+of one key, and what a slice needs to know of the others comes from a summary with one row per key and slice.
 """
 
 from __future__ import annotations
 
+from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from placetag.functions.times import whole_units
-from placetag.session import checkpoint
+from placetag.functions.times import seconds
+from placetag.session import store_and_measure, task_count
 
+_SLICES_PER_TASK = 16
+_MAX_SLICES = 50_000
 
-def _by_hour(observations: DataFrame, time: str) -> DataFrame:
-    return checkpoint(observations.withColumn("_hour", whole_units(time, "HOUR")))
+# As in Spark's range partitioning, the cuts are placed by looking at this many random times for each.
+_TIMES_PER_CUT = 100
+
+
+def in_time_slices(observations: DataFrame, time: str) -> DataFrame:
+    """Add ``_slice``, which rises with ``time``.
+
+    Slices are cut at quantiles, so each holds about as many rows as any other, even if one key has all its
+    rows within a second. Where exactly the cuts fall changes no result.
+    """
+    rows, totals = store_and_measure(observations, rows=F.count("*"))
+    timed = rows.withColumn("_seconds", seconds(time))
+    if not totals["rows"]:
+        return timed.withColumnRenamed("_seconds", "_slice")
+    slices = min(_SLICES_PER_TASK * task_count(rows.sparkSession), _MAX_SLICES)
+    cutter = QuantileDiscretizer(numBuckets=slices, relativeError=0.5 / slices, inputCol="_seconds", outputCol="_slice")
+    cuts = cutter.fit(timed.sample(fraction=min(_TIMES_PER_CUT * slices / totals["rows"], 1.0), seed=0))
+    return cuts.transform(timed).withColumn("_slice", F.col("_slice").cast("int")).drop("_seconds")
 
 
 def with_previous(observations: DataFrame, key: str, time: str, value: str) -> DataFrame:
@@ -22,16 +41,16 @@ def with_previous(observations: DataFrame, key: str, time: str, value: str) -> D
 
     ``observations`` has one row per key and time, and neither is null.
     """
-    rows = _by_hour(observations, time)
+    rows = in_time_slices(observations, time)
     known = F.when(F.col(value).isNotNull(), F.struct(time, value))
 
-    earlier_hours = Window.partitionBy(key).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
-    hours = rows.groupBy(key, "_hour").agg(F.max(known).alias("closing"))
-    carried = hours.select(key, "_hour", F.last("closing", ignorenulls=True).over(earlier_hours).alias("_carried"))
+    earlier_slices = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    slices = rows.groupBy(key, "_slice").agg(F.max(known).alias("closing"))
+    carried = slices.select(key, "_slice", F.last("closing", ignorenulls=True).over(earlier_slices).alias("_carried"))
 
-    earlier_in_hour = Window.partitionBy(key, "_hour").orderBy(time).rowsBetween(Window.unboundedPreceding, -1)
-    previous = F.coalesce(F.last(known, ignorenulls=True).over(earlier_in_hour), "_carried")
-    return rows.join(carried, [key, "_hour"]).withColumn("previous", previous).drop("_hour", "_carried")
+    earlier_in_slice = Window.partitionBy(key, "_slice").orderBy(time).rowsBetween(Window.unboundedPreceding, -1)
+    previous = F.coalesce(F.last(known, ignorenulls=True).over(earlier_in_slice), "_carried")
+    return rows.join(carried, [key, "_slice"]).withColumn("previous", previous).drop("_slice", "_carried")
 
 
 def spells(observations: DataFrame, key: str, time: str, value: str) -> DataFrame:
@@ -40,36 +59,36 @@ def spells(observations: DataFrame, key: str, time: str, value: str) -> DataFram
     ``observations`` has one row per key and time, and no nulls. The result has ``spell_no`` (from 1),
     ``valid_from``, ``valid_to`` (the next spell's start, or null) and the number of ``observations``.
     """
-    rows = _by_hour(observations, time)
-    in_hour = Window.partitionBy(key, "_hour").orderBy(time)
+    rows = in_time_slices(observations, time)
+    in_slice = Window.partitionBy(key, "_slice").orderBy(time)
     changed = rows.withColumns(
-        {"_changed": F.col(value) != F.lag(value).over(in_hour), "_next": F.lead(time).over(in_hour)}
+        {"_changed": F.col(value) != F.lag(value).over(in_slice), "_next": F.lead(time).over(in_slice)}
     )
-    numbered = changed.withColumn("_run", F.count_if("_changed").over(in_hour))
+    numbered = changed.withColumn("_run", F.count_if("_changed").over(in_slice))
 
-    hours = numbered.groupBy(key, "_hour").agg(
+    slices = numbered.groupBy(key, "_slice").agg(
         F.min(time).alias("start"),
         F.min_by(value, time).alias("opening"),
         F.max_by(value, time).alias("closing"),
         F.max("_run").alias("changes"),
     )
-    in_key = Window.partitionBy(key).orderBy("_hour")
+    in_key = Window.partitionBy(key).orderBy("_slice")
     continues = F.col("opening").eqNullSafe(F.lag("closing").over(in_key))
-    started = hours.withColumn("started", F.col("changes") + F.when(continues, 0).otherwise(1))
+    started = slices.withColumn("started", F.col("changes") + F.when(continues, 0).otherwise(1))
     carried = started.select(
         key,
-        "_hour",
+        "_slice",
         (F.sum("started").over(in_key) - F.col("changes")).alias("_opening_spell"),
-        F.lead("start").over(in_key).alias("_next_hour"),
+        F.lead("start").over(in_key).alias("_next_slice"),
     )
 
     spell_no = (F.col("_opening_spell") + F.col("_run")).cast("int").alias("spell_no")
     return (
-        numbered.join(carried, [key, "_hour"])
+        numbered.join(carried, [key, "_slice"])
         .groupBy(key, spell_no, value)
         .agg(
             F.min(time).alias("valid_from"),
-            F.max_by(F.coalesce("_next", "_next_hour"), time).alias("valid_to"),
+            F.max_by(F.coalesce("_next", "_next_slice"), time).alias("valid_to"),
             F.count("*").alias("observations"),
         )
     )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placetag.functions.text import lower_words, uses_any_word
+from placetag.model import STATE_COLUMNS
 from placetag.operators.lookup import Lookup
 from placetag.plans.analysis.users import home_places
 from placetag.plans.study import Study
@@ -16,15 +17,14 @@ from placetag.session import store
 # The words that mark the study's topic.
 KEYWORDS = ("vaccine", "vaccines", "booster", "dose")
 
-_STATE = ("user_country", "user_admin1")
 _HAS_STATE = "user_country <> '' AND user_admin1 <> ''"
 
 
 def keyword_share(tagged: DataFrame, keywords: Sequence[str]) -> DataFrame:
     """Per month and state, the share of messages that use one of the keywords as a whole word, in any case."""
-    uses_one = uses_any_word("message", keywords)
-    messages = tagged.where(_HAS_STATE).groupBy("period", *_STATE, "message_id").agg(F.bool_or(uses_one).alias("uses"))
-    states = messages.groupBy("period", *_STATE).agg(
+    copies = tagged.where(_HAS_STATE).groupBy("period", *STATE_COLUMNS, "message_id")
+    messages = copies.agg(F.bool_or(uses_any_word("message", keywords)).alias("uses"))
+    states = messages.groupBy("period", *STATE_COLUMNS).agg(
         F.count("*").alias("message_count"), F.count_if("uses").alias("keyword_messages")
     )
     return states.selectExpr("*", "keyword_messages / message_count AS share")
@@ -37,21 +37,21 @@ def keyword_share_by_state(spark: SparkSession, sf_dir: str, keywords: Sequence[
 
 def word_frequencies(messages: DataFrame, homes: DataFrame) -> DataFrame:
     """Each word's frequency among a user's words, averaged over the users at home in a state."""
-    residents = Lookup.of(homes.where(_HAS_STATE).select("user_id", *_STATE), "user_id")
+    residents = Lookup.of(homes.where(_HAS_STATE).select("user_id", *STATE_COLUMNS), "user_id")
     texts = residents.join(messages.select("user_id", "message_id", "message"), "semi").distinct()
     occurrences = texts.select("user_id", F.explode(lower_words("message")).alias("word"))
     uses = store(occurrences.groupBy("user_id", "word").count())
 
     totals = uses.groupBy("user_id").agg(F.sum("count").alias("total"))
     writers = Lookup.of(residents.join(totals, "inner", hot_keys=False), "user_id")
-    states = Lookup.of(writers.table.groupBy(*_STATE).agg(F.count("*").alias("writers")), *_STATE)
+    states = Lookup.of(writers.table.groupBy(*STATE_COLUMNS).agg(F.count("*").alias("writers")), *STATE_COLUMNS)
     summed = (
         writers.join(uses, "inner")
-        .groupBy(*_STATE, "word")
+        .groupBy(*STATE_COLUMNS, "word")
         .agg(F.count("*").alias("user_count"), F.expr("sum(count / total) AS frequency"))
     )
     return states.join(summed, "inner").selectExpr(
-        *_STATE, "word", "user_count", "frequency / writers AS mean_frequency"
+        *STATE_COLUMNS, "word", "user_count", "frequency / writers AS mean_frequency"
     )
 
 

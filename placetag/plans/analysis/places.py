@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from placetag.functions.places import comma_suffixes
-from placetag.model import LEVELS, PLACE, PLACE_FIELDS
+from placetag.model import LEVELS, PLACE, PLACE_FIELDS, STATE_COLUMNS
 from placetag.operators.ranking import top_per_group
 from placetag.operators.resolver import split_place
 from placetag.plans.analysis.users import home_places
@@ -17,7 +17,6 @@ from placetag.session import new_work_folder
 from placetag.sources.stored_tables import MonthlyTable
 
 _COARSE_TO_FINE = PLACE_FIELDS[::-1]
-_STATE = ("user_country", "user_admin1")
 
 # A sketch of 2**15 registers takes about 16 KB and has a standard error of 0.6 percent.
 SKETCH_PRECISION = 15
@@ -105,14 +104,15 @@ def users_per_capita(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def store_user_sketches(tagged: DataFrame, table: MonthlyTable) -> None:
     """Keep a sketch of each state's users for the months in ``tagged``. Other months stay as they are."""
-    states = tagged.where("user_id IS NOT NULL").fillna("", list(_STATE)).groupBy(*_STATE, "period")
+    states = tagged.where("user_id IS NOT NULL").fillna("", list(STATE_COLUMNS)).groupBy(*STATE_COLUMNS, "period")
     table.replace(states.agg(F.hll_sketch_agg("user_id", SKETCH_PRECISION).alias("users")).repartition("period"))
 
 
 def estimate_users(sketches: DataFrame) -> DataFrame:
     """Distinct users per state in each month, and in ``all`` months together, from the sketches alone."""
     spans = sketches.withColumn("period", F.explode(F.array("period", F.lit("all"))))
-    return spans.groupBy(*_STATE, "period").agg(F.hll_sketch_estimate(F.hll_union_agg("users")).alias("user_estimate"))
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("users"))
+    return spans.groupBy(*STATE_COLUMNS, "period").agg(estimate.alias("user_estimate"))
 
 
 def approx_users_per_place(spark: SparkSession, sf_dir: str) -> DataFrame:

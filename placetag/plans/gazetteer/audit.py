@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placetag.functions.text import is_filled, strip, words
-from placetag.model import CITY_DICTIONARY, COARSEST_FIRST, DICTIONARIES, LOCATION
+from placetag.model import CITY_DICTIONARY, COARSEST_FIRST, DICTIONARIES
 from placetag.operators.gazetteer import alias_entries, keep_last, rank_dictionaries
 from placetag.operators.graph import follow_links
 from placetag.operators.lookup import Lookup
@@ -78,7 +78,7 @@ def audit_aliases(spark: SparkSession, sf_dir: str) -> DataFrame:
     in_force = _alias_links(aliases).select("ord", F.lit(True).alias("in_force"))
     cities = study.filtered.where(F.col("dictionary") == CITY_DICTIONARY).selectExpr("name AS city", "true AS known")
 
-    matched = SpanResolver(study.filtered).match(aliases.withColumn(LOCATION, F.col("city_alias")))
+    matched = SpanResolver(study.filtered).match(aliases, column="city_alias")
     checked = Lookup.of(cities.distinct(), "city").join(matched).join(in_force, "ord", "left")
     alias = F.col("city_alias")
     status = (

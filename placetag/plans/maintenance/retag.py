@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from placetag.model import MESSAGE_IDENTITY
 from placetag.operators.delimited import DelimitedResolver, attach_rival_places
 from placetag.operators.edits import apply_edits
 from placetag.plans.maintenance.batches import periods_in
 from placetag.plans.study import Study
-from placetag.plans.tagging.variants import IDENTITY
 from placetag.session import checkpoint, checkpoint_and_measure, new_work_folder
 from placetag.sources.stored_tables import MonthlyTable
 
@@ -26,7 +26,7 @@ def run_retag_job(
         raise ValueError("The two resolvers may differ only in their dictionaries")
     messages = messages.where(F.col("period").isin(*table.finished.union(table.periods)))
     rivals = {"old_place": old.entries.table, "new_place": new.entries.table}
-    both = attach_rival_places(messages.select(*IDENTITY), rivals, new.rules)
+    both = attach_rival_places(messages.select(*MESSAGE_IDENTITY), rivals, new.rules)
     effect = F.expr("CASE WHEN old_place IS NULL THEN 'gained' WHEN new_place IS NULL THEN 'lost' ELSE 'moved' END")
     changes, found = checkpoint_and_measure(
         both.where("old_place IS DISTINCT FROM new_place").withColumn("effect", effect), periods=F.collect_set("period")
@@ -39,7 +39,7 @@ def run_retag_job(
 def retag_after_edits(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the tagged messages, update them for the logged corrections, and report every row that changes."""
     study, table = Study(spark, sf_dir), MonthlyTable(spark, new_work_folder(spark, "tagged"))
-    messages, dictionaries = study.messages.select(*IDENTITY), checkpoint(study.prepared)
+    messages, dictionaries = study.messages.select(*MESSAGE_IDENTITY), checkpoint(study.prepared)
     edited = apply_edits(dictionaries, study.table("gazetteer_edits")).withColumn("ord", F.lit(0))
     old, new = DelimitedResolver(dictionaries), DelimitedResolver(edited)
     table.replace(old.tag(messages), finished=periods_in(messages))

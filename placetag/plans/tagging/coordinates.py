@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from placetag.functions.geo import NEAR_KM, has_valid_point
 from placetag.functions.places import place_field
-from placetag.model import LEVELS, PLACE_FIELDS
+from placetag.model import LEVELS, MESSAGE_IDENTITY, PLACE_FIELDS
 from placetag.operators.nearest import NearestCityIndex
 from placetag.operators.resolver import Resolver
 from placetag.plans.study import Study
-from placetag.plans.tagging.variants import IDENTITY
 from placetag.session import new_work_folder
 
 
@@ -62,7 +61,7 @@ def tag_coordinates_first(
     """The messages tagged by their coordinates where those are usable, and by their profile otherwise."""
     study = Study(spark, sf_dir)
     return run_coordinates_job(
-        study.messages.select(*IDENTITY, "latitude", "longitude"),
+        study.messages.select(*MESSAGE_IDENTITY, "latitude", "longitude"),
         new_work_folder(spark, "coordinates-first"),
         cities=None if profile_only else NearestCityIndex(study.table("city_register")),
         resolver=None if coordinates_only else study.delimited,

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placetag.model import ALIAS_LOOKUPS, FINEST_FIRST, LOCATION, PLACE, PLACE_COLUMNS
+from placetag.model import ALIAS_LOOKUPS, FINEST_FIRST, MESSAGE_IDENTITY, PLACE, PLACE_COLUMNS
 from placetag.operators.delimited import DelimitedResolver, DelimitedRules, attach_rival_places, tag_in_every_scope
 from placetag.operators.gazetteer import as_if_normalized, filter_by_countries
 from placetag.operators.resolver import Resolver, keep_resolved, split_place
@@ -15,15 +15,12 @@ from placetag.operators.spans import SpanResolver
 from placetag.plans.study import Study
 from placetag.session import checkpoint, new_work_folder
 
-# The message columns that the queries of this module return.
-IDENTITY = ("message_id", "period", LOCATION)
-
 WORLD_SCOPE = "world"
 LIST_SCOPE_PREFIX = "list_"
 
 
 def _tag_with(study: Study, rules: DelimitedRules) -> DataFrame:
-    return DelimitedResolver(study.prepared, rules).tag(study.messages.select(*IDENTITY))
+    return DelimitedResolver(study.prepared, rules).tag(study.messages.select(*MESSAGE_IDENTITY))
 
 
 def tag_keep_commas(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -44,7 +41,7 @@ def tag_finest_first(spark: SparkSession, sf_dir: str, order: Sequence[str] = FI
         PLACE: DelimitedRules(order=order).entries(dictionaries),
         "usual_place": DelimitedRules().entries(dictionaries),
     }
-    tagged = split_place(keep_resolved(attach_rival_places(study.messages.select(*IDENTITY), rivals)))
+    tagged = split_place(keep_resolved(attach_rival_places(study.messages.select(*MESSAGE_IDENTITY), rivals)))
     return tagged.withColumn("differs", ~F.col(PLACE).eqNullSafe(F.col("usual_place"))).drop("usual_place")
 
 
@@ -54,7 +51,7 @@ def tag_alias_cities(spark: SparkSession, sf_dir: str) -> DataFrame:
     resolver = SpanResolver(study.filtered, study.table("city_aliases"), alias_cities=True)
     placed = resolver.match(study.messages).withColumn(PLACE, F.col("hit.place"))
     via_alias = F.col("hit.dictionary").isin(*ALIAS_LOOKUPS).alias("via_alias")
-    return split_place(keep_resolved(placed)).select(*IDENTITY, *PLACE_COLUMNS, via_alias)
+    return split_place(keep_resolved(placed)).select(*MESSAGE_IDENTITY, *PLACE_COLUMNS, via_alias)
 
 
 def first_answer(rows: DataFrame, resolvers: Mapping[str, Resolver]) -> DataFrame:
@@ -70,7 +67,7 @@ def first_answer(rows: DataFrame, resolvers: Mapping[str, Resolver]) -> DataFram
 def tag_with_fallback(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every message, placed by commas where possible and by word spans otherwise."""
     study = Study(spark, sf_dir)
-    return first_answer(study.messages.select(*IDENTITY), {"delimited": study.delimited, "spans": study.spans})
+    return first_answer(study.messages.select(*MESSAGE_IDENTITY), {"delimited": study.delimited, "spans": study.spans})
 
 
 def scoped_dictionaries(gazetteer: DataFrame, country_lists: DataFrame, world: bool) -> DataFrame:
@@ -99,5 +96,5 @@ def run_all_lists_job(
 def tag_all_lists(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The messages tagged for every country list and for the whole world, with one output each."""
     study = Study(spark, sf_dir)
-    messages, folder = study.messages.select(*IDENTITY), new_work_folder(spark, "all-lists")
+    messages, folder = study.messages.select(*MESSAGE_IDENTITY), new_work_folder(spark, "all-lists")
     return run_all_lists_job(messages, study.gazetteer, study.table("country_lists"), folder)

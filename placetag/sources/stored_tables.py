@@ -8,6 +8,7 @@ lists what can go once no reader needs it. A table takes one writer at a time.
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -50,9 +51,10 @@ class _CommittedTable:
         return self._state.get("folders", {})
 
     def unused_folders(self) -> list[str]:
-        """Data that only earlier versions or unfinished writes refer to."""
+        """The table's data folders that only earlier versions or unfinished writes refer to."""
         used = {path.partition("/")[0] for path in self._folders.values()}
-        return [entry.path for entry in self._storage.entries(self.folder) if entry.name not in used]
+        own = [entry for entry in self._storage.entries(self.folder) if re.fullmatch(r"v\d+-[0-9a-f]{12}", entry.name)]
+        return [entry.path for entry in own if entry.name not in used]
 
     def _new_folder(self) -> str:
         return f"v{self.version + 1}-{uuid.uuid4().hex[:12]}"
@@ -109,8 +111,9 @@ class MonthlyTable(_CommittedTable):
     ) -> None:
         """Replace, all at once, the months that occur in ``rows``; other months in ``periods`` become empty.
 
-        Rows for which ``quarantine`` holds go to their month's quarantine in the same pass. New columns join
-        the table's schema and are null in other months, except ``notes``, which are stored but not declared.
+        Rows for which ``quarantine`` holds replace their month's quarantine in the same pass; without that
+        condition, quarantines stay. New columns join the table's schema and are null in other months, except
+        ``notes``, which are stored but not declared.
         """
         kind = F.lit(self._ROWS) if quarantine is None else F.when(quarantine, self._QUARANTINE).otherwise(self._ROWS)
         fresh = self._new_folder()
@@ -122,8 +125,10 @@ class MonthlyTable(_CommittedTable):
             for stored_as, parent in self._storage.partitions(f"{self.folder}/{fresh}").items()
             for period, path in self._storage.partitions(parent).items()
         }
-        replaced = {*periods, *(name.partition("/")[2] for name in written)}
-        kept = {name: path for name, path in self._folders.items() if name.partition("/")[2] not in replaced}
+        months = {*periods, *(name.partition("/")[2] for name in written)}
+        kinds = [self._ROWS] if quarantine is None else [self._ROWS, self._QUARANTINE]
+        replaced = {f"{stored_as}/{period}" for stored_as in kinds for period in months}
+        kept = {name: path for name, path in self._folders.items() if name not in replaced}
         columns = {column.name: column for column in (*(self.schema if kept else ()), *rows.drop(*notes).schema)}
         self._commit(StructType(list(columns.values())), kept | written, finished)
 

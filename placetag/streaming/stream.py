@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from placetag.functions.times import whole_units
+from placetag.functions.times import seconds
 from placetag.model import MESSAGES_SCHEMA
 from placetag.session import new_work_folder
 from placetag.sources.csv_files import LOSSLESS_READ
@@ -59,7 +59,7 @@ def replay(messages: DataFrame, start: Callable[[MessageStream], StreamingQuery]
     storage, work = Storage(spark), new_work_folder(spark, "stream")
     stream = MessageStream(spark, f"{work}/input", f"{work}/output", f"{work}/progress", messages.schema.toDDL())
 
-    second = whole_units("collected_at", "SECOND")
+    second = seconds("collected_at")
     first, last = messages.agg(F.zeroifnull(F.min(second)), F.zeroifnull(F.max(second))).first()
     delivery = F.floor((second - first) * batches / (last - first + 1))
     messages.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(f"{work}/deliveries")

@@ -14,7 +14,7 @@ from placetag.model import REGISTER_SCHEMA
 from placetag.operators.graph import connected_components, follow_links, spread_labels
 from placetag.operators.ranking import exact_quantiles
 from placetag.operators.spelling import close_names
-from placetag.operators.timeline import spells, with_previous
+from placetag.operators.timeline import in_time_slices, spells, with_previous
 from placetag.plans.analysis.users import propagate_home_country
 from placetag.plans.curation.spellings import cluster_terms
 from tests.helpers import rows_of, run_sql, spec_rows
@@ -118,7 +118,7 @@ def test_quantiles_are_exact_after_many_narrowing_passes(frame, generator):
     }
 
 
-def test_timelines_continue_across_hours(frame, generator):
+def test_timelines_continue_across_slices(frame, generator):
     timelines = {
         key: [
             (datetime(2021, 1, 1) + timedelta(minutes=minute), generator.choice("aaab"))
@@ -143,6 +143,12 @@ def test_timelines_continue_across_hours(frame, generator):
     )
 
 
+def test_a_burst_within_one_second_is_cut_into_many_slices(spark):
+    offset = "if(id % 3 = 0, id * INTERVAL 1 MICROSECOND, id * INTERVAL 10 MINUTE)"
+    rows = spark.range(90_000).selectExpr(f"TIMESTAMP_NTZ '2021-01-01 00:00:00' + {offset} AS at")
+    assert max(row["count"] for row in in_time_slices(rows, "at").groupBy("_slice").count().collect()) < 90_000 / 50
+
+
 def test_close_names_finds_every_pair_and_no_other(frame, generator):
     terms, names = (
         {"".join(generator.choices("abé𝐀", k=generator.randint(0, 8))) for _ in range(200)} for _ in range(2)

@@ -104,6 +104,15 @@ def test_a_stop_during_deduplication_loses_no_month(spark, frame, tmp_path):
     }
 
 
+def test_deduplication_keeps_the_quarantine(spark, frame, tmp_path):
+    table = MonthlyTable(spark, str(tmp_path))
+    posts = frame([(1, "2022_01", "x"), (1, "2022_01", "x"), (2, "2022_01", None)], POSTS_SCHEMA)
+    table.replace(posts, quarantine=F.col("user_location").isNull())
+    run_dedupe_job(table)
+    assert rows_of(table.read()) == {(1, "2022_01", "x"): 1}
+    assert rows_of(table.read_quarantine()) == {(2, "2022_01", None): 1}
+
+
 def test_large_months_are_deduplicated_and_committed_one_by_one(spark, frame, tmp_path):
     table = MonthlyTable(spark, str(tmp_path))
     table.replace(frame([(1, "2022_01", None)] * 3 + [(2, "2022_02", "x")] * 2, POSTS_SCHEMA))
