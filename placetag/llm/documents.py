@@ -8,16 +8,21 @@ input column of the same name.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placetag.operators.lookup import Lookup
+from placetag.session import task_count
 from placetag.sources.tables import table_path
 
 DOCUMENTS_SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
 WORD = r"[^\x20\x09-\x0D]+"
 
+_REPEATS_PER_TASK = 1024
+
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(DOCUMENTS_SCHEMA).parquet(table_path(folder, "documents"))
@@ -40,6 +45,11 @@ def word_count(text: Column) -> Column:
     return F.regexp_count(text, F.lit(WORD)).cast("long")
 
 
+def given(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once rather than for every element that a lambda in ``use`` visits."""
+    return F.transform(F.array(value), lambda bound: use(bound))[0]
+
+
 def document_key(*columns: str) -> Column:
     """What tells rows apart: their id, a hash of their text, and the given columns. Keys sort by id, null first."""
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(whole_text()).alias("text_hash"), *columns)
@@ -59,3 +69,20 @@ def attach(rows: DataFrame, key: Column, facts: DataFrame, how: str = "left") ->
     """
     name, added = unused_name(rows, "fact_key"), facts.columns[1:]
     return Lookup.of(facts.toDF(name, *added), name).join(rows.withColumn(name, key).drop(*added), how).drop(name)
+
+
+def repeat_rows(rows: DataFrame, count: str) -> DataFrame:
+    """Each row as often as its positive column ``count`` says, which then numbers the repeats from zero.
+
+    The repeats of one row are made by many tasks if there are many.
+    """
+    block, last = unused_name(rows, "block"), F.col(count) - 1
+    blocks = rows.withColumn(block, F.explode(F.sequence(F.lit(0), last, F.lit(_REPEATS_PER_TASK))))
+    numbers = F.sequence(block, F.least(F.col(block) + _REPEATS_PER_TASK - 1, last))
+    dealt = blocks.repartition(task_count(rows.sparkSession), "doc_id", block)
+    return dealt.withColumn(count, F.explode(numbers)).drop(block)
+
+
+def number_repeats(rows: DataFrame, into: str) -> DataFrame:
+    """Tell equal rows apart by a number from zero, the same way in every run."""
+    return repeat_rows(rows.groupBy(*rows.columns).agg(F.count("*").alias(into)), into)

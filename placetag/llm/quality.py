@@ -8,13 +8,12 @@ nothing from a group that has no outliers.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placetag.llm.documents import WORD, attach, document_key, read_documents, whole_text, words
+from placetag.llm.documents import WORD, attach, document_key, given, read_documents, whole_text, words
 from placetag.operators.lookup import Lookup
 from placetag.session import store
 
@@ -63,11 +62,6 @@ class QualityRules:
     )
 
 
-def _given(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with the value computed once rather than for every element that a lambda in ``use`` visits."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
-
-
 def _words_in_repeats(windows: Column) -> Column:
     """How many words lie in those of a text's windows that occur twice. Sorting makes equal windows neighbours."""
 
@@ -82,7 +76,7 @@ def _words_in_repeats(windows: Column) -> Column:
         return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
 
     entries = F.transform(windows, lambda window, start: F.struct(window.alias("window"), start.alias("start")))
-    in_repeats = _given(_given(F.sort_array(entries), repeated_starts), covered)
+    in_repeats = given(given(F.sort_array(entries), repeated_starts), covered)
     return F.when(F.size(F.array_distinct(windows)) < F.size(windows), in_repeats).otherwise(0)
 
 
@@ -94,7 +88,7 @@ def _word_counts(found: Column) -> Column:
     return F.struct(
         F.size(found).alias("n_words"),
         F.length(F.concat_ws("", found)).alias("word_chars"),
-        F.when(F.size(found) > REPEAT_WINDOW, _given(windows, _words_in_repeats)).otherwise(0).alias("n_repeat_words"),
+        F.when(F.size(found) > REPEAT_WINDOW, given(windows, _words_in_repeats)).otherwise(0).alias("n_repeat_words"),
         F.size(F.filter(found, lambda word, at: word == F.get(found, at - 1))).alias("n_stutter_words"),
     )
 
@@ -115,8 +109,8 @@ def measure(documents: DataFrame, rules: QualityRules = QualityRules()) -> DataF
     counted = documents.select(
         document_key(*GROUP).alias("document"),
         F.regexp_count(text, F.lit(SYMBOL)).alias("n_symbols"),
-        _given(words(text), _word_counts).alias("of_words"),
-        _given(lines, _line_counts).alias("of_lines"),
+        given(words(text), _word_counts).alias("of_words"),
+        given(lines, _line_counts).alias("of_lines"),
     ).select("document", "n_symbols", "of_words.*", "of_lines.*")
     counts = (F.col(name).cast("long") for name in counted.columns[1:])
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
