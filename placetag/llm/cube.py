@@ -24,8 +24,11 @@ def fly(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator, lea
 
     Three open chances at a time move along the null space of the two constraints until one of them reaches a face
     of the cube (Chauvet and Tillé, "A Fast Algorithm for Balanced Sampling", 2006), so the time is linear.
+    Most of those left are the largest documents, because only they can make up for one another in the landing.
     """
-    waiting, moving = np.flatnonzero(is_open(chances)).tolist(), []
+    units = np.flatnonzero(is_open(chances))
+    largest = np.argsort(-sizes[units], kind="stable")[: leave * 3 // 4]
+    waiting, moving = [*units[largest].tolist(), *np.delete(units, largest).tolist()], []
     chances, sizes = chances.tolist(), sizes.tolist()
     while len(waiting) + len(moving) > max(leave, 2):
         while len(moving) < 3:

@@ -40,8 +40,8 @@ WEIGHT_CYCLE = (5, 2, 1)
 class MixRules:
     """The mix holds ``share`` times the words of the corpus, and no document more than ``max_repeats`` times.
 
-    A task flies about ``block_size`` documents at a time. The last ``landing_size`` of each source are rounded for
-    the best balance rather than by chance; all others keep their inclusion probabilities exactly.
+    A task flies about ``block_size`` documents at a time. In each source, ``landing_size`` mostly large ones are
+    rounded for the best balance rather than by chance, which bends their inclusion probabilities.
     """
 
     share: float = 1.5
