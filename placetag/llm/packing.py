@@ -2,7 +2,7 @@
 
 Only documents longer than a sequence are cut (Ding et al., "Fewer Truncations Improve Language Modeling", 2024).
 The pieces are dealt to shards by hash, whatever their source or cluster, so no task gets more than a shard of a hot
-one. Each shard is packed longest piece first. Its open bins are kept in order of the room that they have left and
+one. Each shard is packed hardest piece first. Its open bins are kept in order of the room that they have left and
 carry bitmaps of their sources and duplicate clusters; a piece goes to the first from its own length upwards whose
 bitmaps do not conflict with it, which is the tightest bin that may take it.
 """
@@ -10,6 +10,7 @@ bitmaps do not conflict with it, which is the tightest bin that may take it.
 from __future__ import annotations
 
 from bisect import bisect_left, insort
+from collections import Counter
 from collections.abc import Collection, Hashable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -21,6 +22,9 @@ from pyspark.sql import functions as F
 from placetag.llm.documents import number_repeats, read_documents, whole_text, word_count
 from placetag.session import store_and_measure
 
+# A piece that conflicts with something in every bin is as hard to place as one longer by this share of a bin.
+_CONFLICT_WEIGHT = 0.25
+
 
 @dataclass(frozen=True)
 class PackingRules:
@@ -53,6 +57,21 @@ def _bits(values: Sequence[Hashable]) -> dict[Hashable, int]:
     return {value: 1 << index for index, value in enumerate(dict.fromkeys(values))} | {None: 0}
 
 
+def hardest_first(
+    lengths: Sequence[int], sources: Sequence[str | None], clusters: Sequence[Hashable], rules: PackingRules
+) -> list[int]:
+    """The order in which to place pieces: by length plus a weight for their conflicts (Muritiba et al., 2010).
+
+    By length alone, the short pieces of a hot source would come last and each need a bin of its own.
+    """
+    per_source, per_cluster = Counter(sources if rules.distinct_sources else ()), Counter(clusters)
+    del per_source[None], per_cluster[None]
+    per_conflict = _CONFLICT_WEIGHT * rules.capacity**2 / sum(lengths)
+    conflicts = (max(per_source[source], per_cluster[cluster]) for source, cluster in zip(sources, clusters))
+    hardness = [length + per_conflict * count for length, count in zip(lengths, conflicts)]
+    return sorted(range(len(lengths)), key=hardness.__getitem__, reverse=True)
+
+
 def best_fit(
     lengths: Sequence[int], sources: Sequence[str | None], clusters: Sequence[Hashable], rules: PackingRules
 ) -> list[tuple[int, int]]:
@@ -107,9 +126,13 @@ def pack(
     length = F.least(F.col("size") - F.col("start"), F.lit(rules.capacity)).alias("length")
     pieces, counted = store_and_measure(cut.select(*identity, length), pieces=F.count("*"))
 
+    def described(shard: pa.Table) -> list[list]:
+        return [shard[name].to_pylist() for name in ("length", "source", "cluster")]
+
     def pack_shard(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by([("length", "descending"), *((name, "ascending") for name in identity)])
-        bins, offsets = zip(*best_fit(*(shard[name].to_pylist() for name in ("length", "source", "cluster")), rules))
+        shard = shard.sort_by([(name, "ascending") for name in identity])
+        shard = shard.take(hardest_first(*described(shard), rules))
+        bins, offsets = zip(*best_fit(*described(shard), rules))
         return shard.append_column("bin_no", pa.array(bins)).append_column("bin_offset", pa.array(offsets))
 
     n_shards = counted["pieces"] // rules.shard_size + 1
