@@ -83,13 +83,13 @@ def _social_security(cipher: Feistel, value: str) -> str | None:
 
 
 def _phone(cipher: Feistel, value: str) -> str | None:
-    """A number without a calling code is North American; there, neither area nor exchange starts with 0 or 1."""
+    """A number without a calling code must be North American, where no area or exchange starts with 0 or 1."""
     code = CALLING_CODE.match(_digits(value))[0] if value.startswith("+") else ""
     national = _digits(value)[len(code) :]
     choices = [digits] * len(national)
     if code in ("", "1"):
-        choices[0] = choices[3] = digits[2:]
-    if not all(digit in choice for digit, choice in zip(national, choices)):
+        choices[0], choices[3] = (digits[:2] if national[at] in "01" else digits[2:] for at in (0, 3))
+    if not code and digits[:2] in choices:
         return None
     return _refill(value, r"\d", [*code, *cipher.permute_fields(national, choices, f"phone {code or 1}")])
 
@@ -152,7 +152,7 @@ FORMATS = {
         _secret,
     ),
     "iban": Format(r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7} [A-Z\d]{1,4})\b", _iban),
-    "card": Format(r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})\b", _card),
+    "card": Format(r"[2-9]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})\b", _card),
     "social_security": Format(r"\d{3}-\d\d-\d{4}\b", _social_security),
     "phone": Format(
         r"(?:(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}|\+1(?: ?\d){10}|\+[2-9](?:[ -]?\d){7,14})\b", _phone
