@@ -4,15 +4,27 @@ import pytest
 
 from placetag import DelimitedResolver, SpanResolver, build_session
 from placetag.model import ALIASES_SCHEMA, GAZETTEER_SCHEMA
-from placetag.operators.lookup import BUDGET_SETTING
-from placetag.session import small_frame
+from placetag.session import CHECKPOINT_SETTING, small_frame
 from tests import awkward_study
+from tests.helpers import TINY_BUDGET, changed_settings
 from tests.small_gazetteer import ALIASES, ENTRIES
 
 
+def study_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
-def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"}
+def spark(tmp_path_factory):
+    settings = {
+        "spark.driver.memory": "4g",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared")),
+    }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
@@ -26,17 +38,17 @@ def frame(spark):
 
 @pytest.fixture(scope="session")
 def small_tables():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return study_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_tables():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return study_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_tables():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return study_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -66,7 +78,5 @@ def spans(gazetteer, aliases):
 
 @pytest.fixture
 def tiny_budget(spark):
-    """Make even the smallest tables too large to broadcast whole."""
-    spark.conf.set(BUDGET_SETTING, "1500")
-    yield
-    spark.conf.unset(BUDGET_SETTING)
+    with changed_settings(spark, TINY_BUDGET):
+        yield

@@ -3,13 +3,17 @@
 import contextlib
 import io
 from collections import Counter
+from pathlib import Path
 
 import duckdb
 import pytest
 
-from placetag.sources.tables import SCHEMAS, table_path
+from placetag.operators.lookup import BUDGET_SETTING
 from placetag.sql_specs import sql_spec
 
+# Even the smallest tables are too large to broadcast whole, and their shuffles stay in many partitions.
+TINY_BUDGET = {BUDGET_SETTING: "1500", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 
 def rows_of(result):
     """A DataFrame's rows as a multiset of tuples."""
@@ -21,8 +25,8 @@ def rows_of(result):
 def run_sql(folder, statement):
     """The column names and rows of a DuckDB statement over the tables in a folder."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{table_path(folder, name)}'")
+        for table in Path(folder).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM '{table}'")
         cursor = connection.execute(statement)
         return [column[0] for column in cursor.description], cursor.fetchall()
 
@@ -58,6 +62,22 @@ def plan_of(result):
     return printed.getvalue()
 
 
+@contextlib.contextmanager
+def changed_settings(spark, settings):
+    """Run the enclosed code under other session settings."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 class Stopped(Exception):
     """Stands for a job being killed."""
 
