@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-import tempfile
+import re
 import uuid
 from collections.abc import Sequence
 from typing import Any
 from urllib.parse import urlparse
 
 import pyarrow
+from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -41,16 +42,17 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a single-machine session may go without the setting; it gets a temporary folder.
+    Only a single-process session may go without the setting. It uses Spark's own folder for the application, which
+    Spark removes when the session stops.
     """
     context = spark.sparkContext
     named, in_use = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
     if named and urlparse(named).path.rstrip("/") + "/" not in (in_use or ""):
         context.setCheckpointDir(named)
     elif not in_use:
-        if not context.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder on storage that the whole cluster shares")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="placetag-"))
+        context.setCheckpointDir(f"file:{SparkFiles.getRootDirectory()}/placetag")
     return context.getCheckpointDir()
 
 
@@ -91,6 +93,12 @@ def store_and_measure(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame
     return store(rows), observation.get
 
 
+def content_digest(rows: DataFrame) -> str:
+    """A short text that changes whenever the rows do, whatever their order."""
+    hashes = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38, 0)")
+    return "{}:{}".format(*rows.agg(F.count("*"), F.sum(hashes)).first())
+
+
 def small_frame(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: str) -> DataFrame:
     """A few rows, such as a job's report, as a DataFrame. Going through Arrow spares starting Python workers."""
     columns = StructType.fromDDL(schema)
