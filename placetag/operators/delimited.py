@@ -19,7 +19,7 @@ from placetag.model import COARSEST_FIRST, LOCATION, NULL_TEXT, PLACE
 from placetag.operators.gazetteer import best_entries, keep_first, rank_dictionaries
 from placetag.operators.lookup import Lookup
 from placetag.operators.resolver import Resolver, keep_resolved, once_per_value, split_place
-from placetag.session import checkpoint
+from placetag.session import checkpoint, content_digest
 
 # The numbers of trailing parts to try, in order.
 ARITIES = (3, 2, 1)
@@ -55,6 +55,10 @@ class DelimitedRules:
             return text.folded_pieces(location)
         return text.split_pieces(location, self.keep_commas)
 
+    def part_before(self, arity: Column) -> Column:
+        """The part before the last ``arity`` ones, in the form in which it is looked up; null if there is none."""
+        return text.expand_abbreviation(F.trim(F.try_element_at(self.pieces(), -arity - 1)), self.abbreviations)
+
     def with_keys(self, rows: DataFrame, names: Mapping[int, str]) -> DataFrame:
         """Add the key of each arity under its name in ``names``; null where there is none to try."""
         # Each step is a projection of its own, so that the next can use its result twice at no cost.
@@ -96,14 +100,15 @@ def probe_suffixes(rows: DataFrame, entries: Lookup, rules: DelimitedRules, at:
         probes = {key: F.expr(f"concat({arity}, {key})") for arity, key in _KEYS.items()}
         subjects = rules.with_keys(subjects, _KEYS).withColumns(probes)
         for arity, hit in _HITS.items():
-            if not entries.fits and not subjects.isStreaming:
+            if not entries.fits:
                 subjects = checkpoint(subjects)
             in_force = F.expr(f"({at} < {hit}.valid_from OR {at} >= {hit}.valid_to) IS NOT TRUE") if at else None
             renamed = entries.reshaped(entries.table.withColumnRenamed("hit", hit))
             subjects = renamed.join(subjects, on=[_KEYS[arity]], where=in_force)
         return subjects.drop(*_KEYS.values())
 
-    if entries.fits or rows.isStreaming:
+    # Folding is costly and keeps filters from reaching the scan, so it too is done once per distinct location.
+    if entries.fits and not rules.fold:
         return probe(rows)
     return once_per_value(rows, [LOCATION, at] if at else [LOCATION], probe)
 
@@ -114,12 +119,15 @@ def longest_hit(probed: DataFrame, into: str) -> DataFrame:
 
 
 class DelimitedResolver(Resolver):
-    """Resolves against dictionaries with lower-case keys. Works on batches and on streams."""
+    """Resolves against dictionaries with lower-case keys."""
 
     def __init__(self, dictionaries: DataFrame, rules: DelimitedRules | None = None):
         self.rules = rules or DelimitedRules()
         self.entries = Lookup.of(self.rules.entries(dictionaries), "probe")
 
+    def version(self) -> str:
+        return repr((content_digest(self.entries.table), self.rules))
+
     def _match(self, rows: DataFrame, into: str) -> DataFrame:
         return longest_hit(probe_suffixes(rows, self.entries, self.rules), into)
 

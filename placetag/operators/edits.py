@@ -9,6 +9,7 @@ from placetag.operators.delimited import DelimitedRules, entry_probe, longest_hi
 from placetag.operators.gazetteer import rank_dictionaries
 from placetag.operators.lookup import Lookup
 from placetag.operators.resolver import Resolver
+from placetag.session import content_digest
 
 
 def is_valid_edit() -> Column:
@@ -79,5 +80,8 @@ class VersionedResolver(Resolver):
         self.at, self.rules = at, DelimitedRules()
         self.entries = Lookup.of(entry_versions(dictionaries, edits, self.rules), "probe")
 
+    def version(self) -> str:
+        return repr((content_digest(self.entries.table), self.rules))
+
     def _match(self, rows: DataFrame, into: str) -> DataFrame:
         return longest_hit(probe_suffixes(rows, self.entries, self.rules, self.at), into)

@@ -46,7 +46,8 @@ class Lookup:
 
     Within the broadcast budget, the table is broadcast and the other side does not move. Beyond it, only
     the entries of the most used keys are broadcast. Rows with those keys stay where they are, so they
-    cannot pile up in one task, and just the long tail is shuffled. The result is the same either way.
+    cannot pile up in one task, and just the long tail is shuffled. Those two parts each evaluate the other
+    side, which must therefore hold no column that depends on chance or on its partitioning.
     """
 
     table: DataFrame
@@ -99,7 +100,7 @@ class Lookup:
             return self._join(rows, F.broadcast(self.table), on, how, where)
         shuffled = self.table.hint("merge")
         popular = None
-        if hot_keys and not rows.isStreaming:
+        if hot_keys:
             popular = self._popular_keys(rows.groupBy(*on).count() if usage is None else usage)
         if popular is None:
             return self._join(rows, shuffled, on, how, where)

@@ -18,6 +18,10 @@ from placetag.session import checkpoint
 class Resolver(ABC):
     """Finds the place that the free text in a column names. All other columns pass through."""
 
+    @abstractmethod
+    def version(self) -> str:
+        """A text that is the same for two resolvers only if they give the same answers."""
+
     @abstractmethod
     def _match(self, rows: DataFrame, into: str) -> DataFrame:
         """`match` for the column ``user_location``."""

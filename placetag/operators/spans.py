@@ -15,6 +15,7 @@ from placetag.model import ALIAS_LOOKUPS, CITY_DICTIONARY, FINEST_FIRST, LOCATIO
 from placetag.operators.gazetteer import alias_entries, best_entries, project_entries, rank_dictionaries
 from placetag.operators.lookup import Lookup
 from placetag.operators.resolver import Resolver, once_per_value
+from placetag.session import content_digest, store
 
 # Sort keys that put the preferred one of several spans first.
 _RIGHTMOST_LONGEST = "array(-last_word, first_word)"
@@ -59,15 +60,15 @@ class SpanIndex:
     def mentions(self, rows: DataFrame, text: str, keep: Sequence[str]) -> DataFrame:
         """The hits among the typed words of column ``text`` that lie inside no longer hit, with the ``keep`` columns.
 
-        Only the hits are shuffled, not the texts. Rows need no unique id: equal texts have equal mentions,
-        so a digest of the text groups them, and the input partition splits up a mass of copies.
+        Only the hits are shuffled, not the texts. Rows need no unique id: equal texts have equal mentions, so the
+        enclosed hits are found once per digest of a text, and a mass of copies stays spread over its tasks.
         """
-        digest, split = F.unhex(F.sha2(text, 256)).alias("_text"), F.spark_partition_id().alias("_split")
-        hits = self.find(rows.select(*keep, digest, split, words(text).alias("words")))
-        leftmost_then_longest = F.shiftleft(F.col("first_word").cast("long"), 32) - F.col("last_word")
-        before = Window.partitionBy("_text", "_split", *keep).orderBy(leftmost_then_longest)
-        reach = F.max("last_word").over(before.rangeBetween(Window.unboundedPreceding, -1))
-        maximal = hits.withColumn("_reach", reach).where("_reach IS NULL OR last_word > _reach")
+        digest, position = F.unhex(F.sha2(text, 256)).alias("_text"), ("_text", "first_word", "last_word")
+        hits = store(self.find(rows.select(*keep, digest, words(text).alias("words"))))
+        leftmost_then_longest = Window.partitionBy("_text").orderBy("first_word", F.desc("last_word"))
+        reach = F.max("last_word").over(leftmost_then_longest.rowsBetween(Window.unboundedPreceding, -1))
+        enclosed = hits.select(*position).distinct().withColumn("_reach", reach).where("last_word <= _reach")
+        maximal = Lookup.of(enclosed.drop("_reach"), *position).join(hits, "anti")
         return maximal.select(*keep, "first_word", "last_word", "hit.matched_key", "hit.dictionary", "hit.place")
 
 
@@ -97,6 +98,10 @@ class SpanResolver(Resolver):
         self.index = SpanIndex(entries, (*order, *ALIAS_LOOKUPS), apart=ALIAS_LOOKUPS if alias_cities else ())
         self._alias_places = self._places_of_alias_cities(dictionaries) if alias_cities else None
 
+    def version(self) -> str:
+        tables = [content_digest(lookup.table) for lookup in (self.index.entries, self._alias_places) if lookup]
+        return repr((tables, self.capitalised, self.null_text))
+
     def _match(self, rows: DataFrame, into: str) -> DataFrame:
         return once_per_value(rows, [LOCATION], lambda locations: self.best_hits(locations, into))
 

@@ -160,3 +160,10 @@ def test_filters_and_column_choices_reach_the_scan(spark, small_tables):
     plan = plan_of(Study(spark, small_tables).tagged.where("period = '2021_01'").select("user_country"))
     assert "EqualTo(period,2021_01)" in plan
     assert "ReadSchema: struct<period:string,user_location:string>" in plan
+
+
+def test_enclosed_spans_are_no_mentions_however_the_lookup_is_joined(spark, gazetteer, tiny_budget):
+    # The inner key is popular enough to be broadcast and the outer one is not, so their hits take different routes.
+    texts = spark.range(3000).selectExpr("if(id % 100 = 0, 'Papua New Guinea ', 'Guinea ') || id AS text").distinct()
+    mentions = SpanIndex(gazetteer, FINEST_FIRST).mentions(texts, "text", keep=[])
+    assert rows_of(mentions.select("matched_key")) == {("Papua New Guinea",): 30, ("Guinea",): 2970}
