@@ -17,7 +17,7 @@ from placetag.sources.stored_tables import KeyedTable
 
 
 class LocationCache:
-    """Places, including misses, and usage counts by location. It holds for one version of the dictionaries."""
+    """Places, including misses, and usage counts by location."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.table = KeyedTable(spark, folder, [LOCATION])
@@ -26,13 +26,21 @@ class LocationCache:
         return self.table.read()
 
     def refresh(self, messages: DataFrame, resolver: Resolver, batch_count: int | None = None) -> None:
-        """Add the whole months of ``messages`` that the cache has not seen, resolving only new strings."""
+        """Add the whole months of ``messages`` that the cache has not seen, resolving only new strings.
+
+        If the dictionaries or rules differ from those of the last refresh, all cached strings are resolved again first.
+        """
+        version = resolver.version()
+        if self.table.exists and self.table.basis != version:
+            again = resolver.attach_place(self.read().withColumnRenamed("place", "old_place"), "place")
+            changed = again.where("place IS DISTINCT FROM old_place").select(*self.table.schema.names)
+            self.table.upsert(changed, basis=version)
         for periods in pending_batches(messages, self.table.finished, batch_count):
-            self._add(messages.where(F.col("period").isin(*periods)), resolver, periods)
+            self._add(messages.where(F.col("period").isin(*periods)), resolver, periods, version)
         if not self.table.exists:
-            self._add(messages, resolver, ())
+            self._add(messages, resolver, (), version)
 
-    def _add(self, batch: DataFrame, resolver: Resolver, periods: Sequence[str]) -> None:
+    def _add(self, batch: DataFrame, resolver: Resolver, periods: Sequence[str], version: str) -> None:
         usage = batch.dropna(subset=[LOCATION]).groupBy(LOCATION).agg(
             F.min("period").alias("first_period"),
             F.max("period").alias("last_period"),
@@ -53,7 +61,7 @@ class LocationCache:
             changed = known.unionByName(resolver.attach_place(seen.table.join(cached, LOCATION, "anti"), "place"))
         else:
             changed = resolver.attach_place(usage, "place")
-        self.table.upsert(changed.select(LOCATION, "place", *usage.columns[1:]), periods)
+        self.table.upsert(changed.select(LOCATION, "place", *usage.columns[1:]), periods, basis=version)
 
 
 def refresh_location_cache(spark: SparkSession, sf_dir: str) -> DataFrame:

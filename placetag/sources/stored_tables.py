@@ -80,6 +80,9 @@ class MonthlyTable(_CommittedTable):
 
     _ROWS, _QUARANTINE = "rows", "quarantine"
 
+    # The partition columns, whose names no stored column may have.
+    RESERVED = ("stored_as", "stored_month")
+
     def _names(self, kind: str, periods: Sequence[str] | None) -> list[str]:
         names = [name for name in self._folders if name.startswith(f"{kind}/")]
         return sorted(name for name in names if periods is None or name.partition("/")[2] in periods)
@@ -117,8 +120,8 @@ class MonthlyTable(_CommittedTable):
         """
         kind = F.lit(self._ROWS) if quarantine is None else F.when(quarantine, self._QUARANTINE).otherwise(self._ROWS)
         fresh = self._new_folder()
-        divided = rows.withColumns({"stored_as": kind, "stored_month": F.col("period")})
-        divided.write.partitionBy("stored_as", "stored_month").parquet(f"{self.folder}/{fresh}")
+        divided = rows.withColumns(dict(zip(self.RESERVED, (kind, F.col("period")))))
+        divided.write.partitionBy(*self.RESERVED).parquet(f"{self.folder}/{fresh}")
 
         written = {
             f"{stored_as}/{period}": "/".join(path.split("/")[-3:])
@@ -129,7 +132,8 @@ class MonthlyTable(_CommittedTable):
         kinds = [self._ROWS] if quarantine is None else [self._ROWS, self._QUARANTINE]
         replaced = {f"{stored_as}/{period}" for stored_as in kinds for period in months}
         kept = {name: path for name, path in self._folders.items() if name not in replaced}
-        columns = {column.name: column for column in (*(self.schema if kept else ()), *rows.drop(*notes).schema)}
+        declared = (*(self.schema if kept else ()), *rows.drop(*notes).schema)
+        columns = {column.name.lower(): column for column in declared}
         self._commit(StructType(list(columns.values())), kept | written, finished)
 
 
@@ -153,6 +157,11 @@ class KeyedTable(_CommittedTable):
         """The id of the last streaming batch that was upserted, or -1."""
         return self._state.get("last_batch", -1)
 
+    @property
+    def basis(self) -> str | None:
+        """What a writer last named as the version of the inputs from which the rows follow."""
+        return self._state.get("basis")
+
     def read(self) -> DataFrame:
         return self._newest(self._layers())
 
@@ -164,11 +173,13 @@ class KeyedTable(_CommittedTable):
         """The current rows of the keys in ``wanted``. Other rows are dropped at the scan, before any shuffle."""
         return self._newest(self._layers(), wanted)
 
-    def upsert(self, changed: DataFrame, finished: Sequence[str] = (), batch_id: int | None = None) -> None:
+    def upsert(
+        self, changed: DataFrame, finished: Sequence[str] = (), batch_id: int | None = None, basis: str | None = None
+    ) -> None:
         """Insert or replace the rows, which must have distinct keys."""
         if len(self._layers()) >= self.max_layers:
             self._compact()
-        progress = {} if batch_id is None else {"last_batch": batch_id}
+        progress = {name: value for name, value in (("last_batch", batch_id), ("basis", basis)) if value is not None}
         self._add_layer(changed, self._layers(), finished, **progress)
 
     def _layers(self) -> list[str]:

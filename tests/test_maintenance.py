@@ -89,6 +89,18 @@ def test_the_cache_resolves_only_new_strings(spark, frame, delimited, tmp_path,
     assert sorted(asked) == ["India", "Ohio", "the moon"]
 
 
+def test_the_cache_follows_a_change_of_the_dictionaries(spark, frame, gazetteer, delimited, tmp_path):
+    messages = frame([("2022_01", name) for name in ("India", "Ohio", "Tejas")], "period string, user_location string")
+    LocationCache(spark, str(tmp_path)).refresh(messages, delimited)
+    cache = LocationCache(spark, str(tmp_path))
+    cache.refresh(messages, DelimitedResolver(gazetteer.replace("ohio", "tejas")))
+    assert rows_of(cache.read().select("user_location", "place", "row_count")) == {
+        ("India", ",,,India", 1): 1,
+        ("Ohio", None, 1): 1,
+        ("Tejas", ",,Ohio,United States", 1): 1,
+    }
+
+
 def test_a_stop_during_deduplication_loses_no_month(spark, frame, tmp_path):
     posts = frame([(1, "2022_01", None)] * 3 + [(1, "2022_01", "")] + [(2, "2022_02", "x")] * 2, POSTS_SCHEMA)
     MonthlyTable(spark, str(tmp_path)).replace(posts)
