@@ -1,90 +1,84 @@
 """A naive Bayes classifier over rows of ``item, feature``.
 
-Training is one aggregation and scoring one join and one aggregation. Unlike a vector-based model it needs
-no bound on the vocabulary and never gathers an item's features in one row, which matters when the item is
-an account with millions of messages.
+Training is one aggregation and scoring one join and one aggregation. The model is a table of the feature and label
+pairs that were seen, so it needs no bound on the vocabulary or the labels. An item's features are never gathered in
+one row, which matters when the item is an account with millions of messages.
 """
 
 from __future__ import annotations
 
-import json
-import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from placetag.operators.lookup import Lookup
-from placetag.session import checkpoint_and_measure, small_frame
-from placetag.sources.storage import Storage
+from placetag.session import checkpoint, checkpoint_and_measure
 
-# Every feature carries one weight per label, so labels must be few: countries, not cities.
-MAX_LABELS = 1000
+_LABELS_SCHEMA = "label string, log_prior double, log_unseen double"
+_WEIGHTS_SCHEMA = "feature string, label string, weight double, is_first boolean"
 
-_WEIGHTS_SCHEMA = "feature string, weights array<double>"
+# Weights are multiples of this, so their sums are exact and do not depend on the order of the rows.
+_WEIGHT_STEP = 2.0**-20
 
 
 @dataclass(frozen=True)
 class NaiveBayes:
-    """``weights`` holds each feature's log-likelihoods, in the order of ``labels`` like ``log_priors``."""
+    """A feature's log-likelihood under a label is that label's ``log_unseen`` plus the ``weight`` of the pair, if any.
 
-    labels: list[str]
-    log_priors: list[float]
+    ``is_first`` marks one row of each feature.
+    """
+
+    labels: DataFrame
     weights: DataFrame
 
     @classmethod
     def train(cls, examples: DataFrame, features: DataFrame, smoothing: float = 0.1) -> NaiveBayes:
         """Learn from ``label, count`` rows of equal examples, and the same rows once per ``feature`` that they have."""
-        sizes = dict(sorted(examples.groupBy("label").sum("count").take(MAX_LABELS + 1)))
-        if len(sizes) > MAX_LABELS:
-            raise ValueError(f"More than {MAX_LABELS} distinct labels")
-        if not sizes:
-            return cls([], [], small_frame(examples.sparkSession, [], _WEIGHTS_SCHEMA))
-
-        per_label = F.array(*(F.sum(F.when(F.col("label") == label, F.col("count")).otherwise(0)) for label in sizes))
-        counts, totals = checkpoint_and_measure(
-            features.groupBy("feature").agg(per_label.alias("counts")),
-            vocabulary=F.count("*"),
-            masses=F.array(*(F.expr(f"coalesce(sum(counts[{index}]), 0)") for index in range(len(sizes)))),
+        pairs = features.groupBy("feature", "label").agg(F.sum("count").alias("count"))
+        is_first = F.row_number().over(Window.partitionBy("feature").orderBy("label")) == 1
+        pairs, found = checkpoint_and_measure(pairs.withColumn("is_first", is_first), vocabulary=F.count_if("is_first"))
+
+        sizes = examples.selectExpr("label", "count AS size", "0 AS mass")
+        tallies = sizes.union(pairs.selectExpr("label", "0 AS size", "count AS mass"))
+        labels = tallies.groupBy("label").agg(
+            F.log(F.sum("size")).alias("log_prior"),
+            (-F.log(F.sum("mass") / smoothing + max(found["vocabulary"], 1))).alias("log_unseen"),
         )
-        masses = F.lit([mass + smoothing * totals["vocabulary"] for mass in totals["masses"]])
-        weights = F.zip_with("counts", masses, lambda count, mass: F.log((count + smoothing) / mass))
-        log_priors = [math.log(size / sum(sizes.values())) for size in sizes.values()]
-        return cls(list(sizes), log_priors, counts.select("feature", weights.alias("weights")))
+        weight = F.rint(F.log1p(F.col("count") / smoothing) / _WEIGHT_STEP) * _WEIGHT_STEP
+        return cls(checkpoint(labels), pairs.select("feature", "label", weight.alias("weight"), "is_first"))
 
-    def predict(self, features: DataFrame, item: str) -> DataFrame:
-        """Per ``item``: the likeliest ``label``, and ``probabilities`` as a map from every label.
+    def posteriors(self, features: DataFrame, item: str) -> DataFrame:
+        """``item, label, probability`` for the labels that were seen with any of the item's features.
 
-        Unknown and null features say nothing. Features overlap, so the plain posterior would be almost
-        certain of everything; it is tempered by the root of their number, which keeps the order of labels.
+        An unknown or null feature says nothing, but lets the commonest label compete; without any labels, both
+        values are null. Features overlap, so the plain posterior would be almost certain of everything; it is
+        tempered by the root of their number, which keeps the order of labels.
         """
-        if not self.labels:
-            unknown = ("cast(NULL AS string) AS label", "cast(NULL AS map<string, double>) AS probabilities")
-            return features.select(item).distinct().selectExpr(item, *unknown)
-        evidence = Lookup.of(self.weights, "feature").join(features)
-        sums = ", ".join(f"sum(weights[{index}])" for index in range(len(self.labels)))
-        summed = evidence.groupBy(item).agg(F.expr(f"array({sums}) AS sums"), F.count("weights").alias("known"))
-        temper = F.sqrt(F.greatest("known", F.lit(1)))
-        scores = F.zip_with("sums", F.lit(self.log_priors), lambda total, prior: (prior + F.zeroifnull(total)) / temper)
-        scored = summed.select(item, scores.alias("scores"))
-        odds = scored.selectExpr("*", "array_max(scores) AS top").selectExpr(
-            item, "array_position(scores, top) AS best", "transform(scores, score -> exp(score - top)) AS odds"
-        )
-        labels = F.lit(self.labels)
-        return odds.selectExpr("*", "aggregate(odds, 0D, (total, part) -> total + part) AS total").select(
-            item,
-            F.element_at(labels, F.col("best").cast("int")).alias("label"),
-            F.map_from_arrays(labels, F.expr("transform(odds, part -> part / total)")).alias("probabilities"),
+        labels = Lookup.of(self.labels, "label", commonest=F.expr("min_by(label, struct(-log_prior, label))"))
+        label = F.coalesce("label", F.lit(labels.measures["commonest"])).alias("label")
+        evidence = Lookup.of(self.weights, "feature").join(features.select(item, "feature")).groupBy(item, label)
+        summed = evidence.agg(F.zeroifnull(F.sum("weight")).alias("weight"), F.count_if("is_first").alias("firsts"))
+
+        per_item = Window.partitionBy(item)
+        score = F.expr("(log_prior + known * log_unseen + weight) / sqrt(greatest(known, 1))")
+        scored = labels.join(summed).withColumn("known", F.sum("firsts").over(per_item))
+        odds = scored.withColumn("odds", F.exp(score - F.max(score).over(per_item)))
+        return odds.select(item, "label", (F.col("odds") / F.sum("odds").over(per_item)).alias("probability"))
+
+    def predict(self, features: DataFrame, item: str) -> DataFrame:
+        """Per ``item``, the likeliest of its `posteriors`; of equally likely labels the least."""
+        return self.posteriors(features, item).groupBy(item).agg(
+            F.expr("min_by(label, struct(-probability, label)) AS label"), F.max("probability").alias("probability")
         )
 
     def save(self, folder: str) -> None:
         """Write the model to a new folder."""
+        self.labels.write.parquet(f"{folder}/labels")
         self.weights.write.parquet(f"{folder}/weights")
-        description = json.dumps({"labels": self.labels, "log_priors": self.log_priors})
-        Storage(self.weights.sparkSession).write_text(f"{folder}/labels.json", description)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> NaiveBayes:
         """Read a model that `save` wrote."""
-        description = json.loads(Storage(spark).read_text(f"{folder}/labels.json"))
-        return cls(weights=spark.read.schema(_WEIGHTS_SCHEMA).parquet(f"{folder}/weights"), **description)
+        labels = spark.read.schema(_LABELS_SCHEMA).parquet(f"{folder}/labels")
+        return cls(labels, spark.read.schema(_WEIGHTS_SCHEMA).parquet(f"{folder}/weights"))

@@ -5,7 +5,7 @@ A quarter of all strings is held out by its digest, so every label of a string f
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from placetag.functions.text import character_grams, fold_text
@@ -17,7 +17,7 @@ from placetag.sources.tables import read_table
 
 _PLACE, _NOT_A_PLACE = "place", "not a place"
 
-# Scores are compared in this many steps when pairs of labels are counted.
+# Pairs of labels are counted within this many ranges of scores, and then between the ranges.
 _SCORE_STEPS = 10_000
 
 
@@ -45,9 +45,8 @@ def _all_locations(labels: DataFrame, messages: DataFrame) -> DataFrame:
     return labels.select(LOCATION).union(messages.select(LOCATION))
 
 
-def _classify(model: NaiveBayes, rows: DataFrame) -> DataFrame:
-    locations = rows.select(LOCATION).dropna().distinct()
-    return model.predict(location_features(locations), LOCATION).withColumn("held_out", is_held_out())
+def _distinct_features(rows: DataFrame) -> DataFrame:
+    return location_features(rows.select(LOCATION).dropna().distinct())
 
 
 def _held_out_counts(examples: DataFrame, predictions: DataFrame) -> DataFrame:
@@ -57,15 +56,15 @@ def _held_out_counts(examples: DataFrame, predictions: DataFrame) -> DataFrame:
 
 def guess_countries(model: NaiveBayes, rows: DataFrame) -> DataFrame:
     """A country model's guess and its confidence for each distinct location in ``rows``."""
-    return _classify(model, rows).selectExpr(
-        LOCATION, "held_out", "label AS predicted_country", "probabilities[label] AS confidence"
-    )
+    guesses = model.predict(_distinct_features(rows), LOCATION).withColumn("held_out", is_held_out())
+    return guesses.selectExpr(LOCATION, "held_out", "label AS predicted_country", "probability AS confidence")
 
 
 def score_places(model: NaiveBayes, rows: DataFrame) -> DataFrame:
     """A place model's score, from 0 for a joke to 1 for a real place, for each distinct location in ``rows``."""
-    score = F.col("probabilities")[_PLACE] if len(model.labels) == 2 else F.lit(0.5)
-    return _classify(model, rows).select(LOCATION, "held_out", score.alias("place_score"))
+    score = F.expr(f"if(count(label) = 2, max(if(label = '{_PLACE}', probability, 0)), 0.5D) AS place_score")
+    scores = model.posteriors(_distinct_features(rows), LOCATION).groupBy(LOCATION).agg(score)
+    return scores.select(LOCATION, is_held_out().alias("held_out"), "place_score")
 
 
 def train_country_model(labels: DataFrame, messages: DataFrame, model_folder: str) -> DataFrame:
@@ -88,11 +87,16 @@ def train_place_model(labels: DataFrame, messages: DataFrame, model_folder: str)
     examples = decided.select(LOCATION, F.when(F.col("is_place"), _PLACE).otherwise(_NOT_A_PLACE).alias("label"))
     scores = checkpoint(score_places(_train(examples, model_folder), _all_locations(labels, messages)))
 
-    steps = _held_out_counts(examples, scores).groupBy(F.floor(F.col("place_score") * _SCORE_STEPS).alias("step"))
-    histogram = steps.agg(*(F.expr(f"sum(if(label = '{label}', count, 0))") for label in (_PLACE, _NOT_A_PLACE)))
+    tallies = _held_out_counts(examples, scores).groupBy("place_score").agg(
+        F.expr(f"sum(if(label = '{_PLACE}', count, 0)) AS places"),
+        F.expr(f"sum(if(label = '{_NOT_A_PLACE}', count, 0)) AS others"),
+    )
+    step = F.floor(F.col("place_score") * _SCORE_STEPS)
+    beaten = F.sum("others").over(Window.partitionBy(step).orderBy("place_score")) - F.col("others") / 2
+    histogram = tallies.withColumn("won", F.col("places") * beaten).groupBy(step).sum("places", "others", "won")
     places = others = pairs_won = 0
-    for _, step_places, step_others in sorted(histogram.collect()):
-        pairs_won += step_places * (others + step_others / 2)
+    for _, step_places, step_others, won_within in sorted(histogram.collect()):
+        pairs_won += step_places * others + won_within
         places, others = places + step_places, others + step_others
     area = pairs_won / (places * others) if places and others else None
     write_report(labels.sparkSession, model_folder, {"labels": places + others, "area_under_roc": area})

@@ -88,7 +88,8 @@ def _country_evidence(messages: DataFrame, certain: DataFrame, askers: Lookup) -
 
     spoken = messages.dropna(subset=["lang"]).groupBy("user_id", "lang").count()
     spoken = checkpoint(spoken.select("user_id", "lang", share("user_id").alias("use")))
-    located = countries.join(spoken, "inner", hot_keys=False)
+    # Held-out users must not teach the model which countries their own languages are typical of.
+    located = countries.join(spoken.where(~is_held_out_user()), "inner", hot_keys=False)
     speakers = located.groupBy("lang", "country").agg(F.sum("use").alias("count"))
     origins = Lookup.of(speakers.select("lang", "country", share("lang").alias("origin")), "lang")
     by_language = origins.join(askers.join(spoken, "semi", hot_keys=False), "inner").selectExpr(

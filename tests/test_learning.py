@@ -59,7 +59,7 @@ def test_places_score_higher_than_jokes(spark, study, tmp_path):
     jokes = [scores[label.user_location] for label in labels if label.is_place is False]
     area = mean((place > joke) + (place == joke) / 2 for place in places for joke in jokes)
     assert area >= 0.75 and all(0 <= score <= 1 for score in scores.values())
-    assert read_report(spark, str(tmp_path))["area_under_roc"] == pytest.approx(area, abs=0.01)
+    assert read_report(spark, str(tmp_path))["area_under_roc"] == pytest.approx(area)
 
 
 @pytest.mark.parametrize("labels, guess", [([], (None, None)), ([(1, "Texas", "rater", True, "USA")], ("USA", 1.0))])
@@ -72,6 +72,13 @@ def test_models_cope_with_no_labels_or_one_class(frame, tmp_path, labels, guess)
     ) == {(0.5,): 3}
 
 
+def test_two_thousand_labels_train_and_predict(spark):
+    examples = spark.range(2000).selectExpr("id", "'label ' || id AS label", "1 AS count")
+    features = examples.withColumn("feature", F.expr("explode(array('own ' || id, 'shared ' || id % 50))"))
+    guesses = NaiveBayes.train(examples, features).predict(features, "id").collect()
+    assert {row.id: row.label for row in guesses} == {number: f"label {number}" for number in range(2000)}
+
+
 def test_the_user_model_beats_the_commonest_country_and_is_blind_to_held_out_users(spark, study, tmp_path):
     known = home_countries(study.tagged)
     result = users.train_user_model(study.messages, known, f"{tmp_path}/a")
@@ -114,6 +121,16 @@ def test_the_namesake_model_beats_taking_the_first_place(spark, large_tables, tm
     assert report["accuracy"] >= max(report["first_place_accuracy"] + 0.05, 0.7)
 
 
+def test_held_out_users_do_not_teach_the_namesake_model_their_language(frame, gazetteer, study):
+    def language_fits(teacher):
+        rows = [(user, "qaa", location, None, None, None) for user, location in [(teacher, "Ohio"), (1, "Paris")]]
+        schema = "user_id long, lang string, user_location string, latitude real, longitude real, reply_to_user_id long"
+        candidates = namesakes.candidate_features(frame(rows, schema), gazetteer, study.table("city_register"))
+        return sorted(row.language_fit for row in candidates.collect())
+
+    assert (language_fits(teacher=5), language_fits(teacher=4)) == ([0, 1], [0, 0])
+
+
 def test_namesake_choices_are_among_the_places_of_their_name(spark, awkward_tables):
     meanings = {(row["arity"], row["name"]): row for row in spec_rows(awkward_tables, "ambiguous_keys")}
     choices = namesakes.learn_namesake_choice(spark, awkward_tables).collect()
