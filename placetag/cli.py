@@ -21,7 +21,7 @@ from placetag.operators.edits import VersionedResolver
 from placetag.operators.nearest import NearestCityIndex
 from placetag.plans.gazetteer.build import run_build_job
 from placetag.plans.gazetteer.edits import run_edit_job
-from placetag.plans.gazetteer.prepare import run_filter_job, run_normalize_job, run_prepare_job
+from placetag.plans.gazetteer.folders import run_filter_job, run_normalize_job, run_prepare_job
 from placetag.plans.learning.locations import guess_countries, score_places
 from placetag.plans.learning.users import guess_user_countries, user_features
 from placetag.plans.maintenance.cache import LocationCache
@@ -29,6 +29,7 @@ from placetag.plans.maintenance.dedupe import run_dedupe_job
 from placetag.plans.maintenance.retag import run_retag_job
 from placetag.plans.maintenance.upsert import CurrentMessages
 from placetag.plans.runbook.backfill import run_backfill_job
+from placetag.plans.runbook.countries import run_publish_job
 from placetag.plans.runbook.dumps import DUMP_FIELDS, audit_dumps, run_scan_job
 from placetag.plans.runbook.export import run_export_job
 from placetag.plans.runbook.ingest import land_monthly_tables, land_queries
@@ -80,9 +81,9 @@ def normalize(spark, source_folder, target_folder):
 
 
 @command
-def prepare(spark, country_file, source_folder, target_folder, exact=False):
+def prepare(spark, country_file, source_folder, target_folder, exact=False, filtered_folder=None):
     """Filter and normalise the dictionary files in one pass."""
-    run_prepare_job(spark, country_file, source_folder, target_folder, exact)
+    run_prepare_job(spark, country_file, source_folder, target_folder, exact, filtered_folder)
 
 
 @command
@@ -183,6 +184,14 @@ def export(spark, tagged_folder, export_folder, first_month, last_month):
     _show(run_export_job(spark, tagged_folder, export_folder, first_month, last_month).orderBy("period"))
 
 
+@command
+def publish_countries(spark, tagged_folder, country_file, target_folder):
+    """Split stored or Parquet tagged messages into one table per listed country, and a remainder."""
+    stored = MonthlyTable(spark, tagged_folder)
+    tagged = stored.read() if stored.exists else spark.read.parquet(tagged_folder)
+    run_publish_job(tagged, scan_country_list(spark, country_file), target_folder)
+
+
 @command
 def load(spark, export_folder, url, properties_file=None, table=TARGET_TABLE, schema=TAGGED_SCHEMA):
     """Load the exported months into a database, replacing those it already has."""

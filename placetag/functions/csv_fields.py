@@ -31,6 +31,11 @@ def field_value(raw: Column, keep_quoted_empty: bool) -> Column:
     return F.when(is_quoted, unquoted).when(~raw.isin("", '""'), raw)
 
 
+def text_fields(record: Column | str) -> Column:
+    """The values of a well-formed record, with empty text for nulls."""
+    return F.transform(raw_fields(record), lambda raw: F.coalesce(field_value(raw, keep_quoted_empty=True), F.lit("")))
+
+
 def quote_parity(line: Column | str) -> Column:
     """1 if the line opens or closes a quoted field without doing the other, otherwise 0."""
     return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2

@@ -36,16 +36,10 @@ def skip_alias_tables(gazetteer: DataFrame) -> DataFrame:
     return gazetteer.where(~F.col("dictionary").contains(ALIAS_MARK))
 
 
-def _line() -> Column:
-    return F.expr("concat_ws(',', ord, coalesce(name, ''), coalesce(mapped_data, ''))")
-
-
-def _names_any(countries: Sequence[str]) -> Column:
-    if not countries:
-        return F.lit(False)
+def _names_any(line: Column, countries: Sequence[str]) -> Column:
     # Most kept rows end in a listed country, which is much cheaper to test than the pattern.
-    ends_in_one = F.substring_index("mapped_data", ",", -1).isin(*countries)
-    return ends_in_one | _line().rlike(f"(?:^|{NON_WORD})(?:{'|'.join(map(re.escape, countries))})(?!{WORD_CHAR})")
+    ends_in_one = F.substring_index(line, ",", -1).isin(*countries)
+    return ends_in_one | line.rlike(f"(?:^|{NON_WORD})(?:{'|'.join(map(re.escape, countries))})(?!{WORD_CHAR})")
 
 
 def _short_lists(country_lists: DataFrame, max_terms: int) -> dict[str, list[str]] | None:
@@ -58,7 +52,7 @@ def _short_lists(country_lists: DataFrame, max_terms: int) -> dict[str, list[str
     return lists
 
 
-def _filter_by_join(gazetteer: DataFrame, country_lists: DataFrame) -> DataFrame:
+def _filter_by_join(rows: DataFrame, line: Column, country_lists: DataFrame) -> DataFrame:
     """Where a country stands in a line as a whole word, its first word is one of the line's words."""
     literal = F.regexp_replace("country", NON_WORD, r"\\$0")
     terms = country_lists.where("country <> ''").select(
@@ -66,31 +60,41 @@ def _filter_by_join(gazetteer: DataFrame, country_lists: DataFrame) -> DataFrame
         F.regexp_extract("country", f"{WORD_CHAR}+", 0).alias("word"),
         F.concat(F.lit(f"(?:^|{NON_WORD})"), literal, F.lit(f"(?!{WORD_CHAR})")).alias("pattern"),
     )
-    by_word = gazetteer.withColumn("word", F.explode(F.array_union(words(_line()), F.array(F.lit("")))))
-    matches = Lookup.of(terms.distinct(), "word").join(by_word, "inner", where=F.regexp_like(_line(), "pattern"))
-    return matches.select("list_name", *ENTRY_COLUMNS).distinct()
+    by_word = rows.withColumn("word", F.explode(F.array_union(words(line), F.array(F.lit("")))))
+    matches = Lookup.of(terms.distinct(), "word").join(by_word, "inner", where=F.regexp_like(line, "pattern"))
+    return matches.select("list_name", *rows.columns).distinct()
 
 
-def filter_by_countries(
-    gazetteer: DataFrame, country_lists: DataFrame, max_pattern_terms: int = MAX_PATTERN_TERMS
+def filter_lines(
+    rows: DataFrame, line: Column, country_lists: DataFrame, max_pattern_terms: int = MAX_PATTERN_TERMS
 ) -> DataFrame:
-    """For each ``list_name``, the rows in whose index, key or place one of its countries stands as a whole word.
+    """For each ``list_name``, those of the distinct rows in whose ``line`` one of its countries stands as a whole word.
 
     The search is literal and case-sensitive. "Guinea" keeps "Guinea-Bissau", but "India" not "Indiana".
     """
     lists = _short_lists(country_lists, max_pattern_terms)
     if lists is None:
-        return _filter_by_join(gazetteer, country_lists)
-    keeping = [F.when(_names_any(countries), list_name) for list_name, countries in lists.items()]
-    listed = gazetteer.select(F.explode(F.array(*keeping).cast("array<string>")).alias("list_name"), *ENTRY_COLUMNS)
-    return listed.where("list_name IS NOT NULL")
+        return _filter_by_join(rows, line, country_lists)
+    keeping = [F.when(_names_any(F.col("_line"), countries), list_name) for list_name, countries in lists.items()]
+    list_name = F.explode(F.array(*keeping).cast("array<string>")).alias("list_name")
+    return rows.withColumn("_line", line).select(list_name, *rows.columns).where("list_name IS NOT NULL")
+
 
+def filter_by_countries(
+    gazetteer: DataFrame, country_lists: DataFrame, max_pattern_terms: int = MAX_PATTERN_TERMS
+) -> DataFrame:
+    """`filter_lines` for entries, whose line is their index, key and place."""
+    line = F.expr("concat_ws(',', ord, coalesce(name, ''), coalesce(mapped_data, ''))")
+    return filter_lines(project_entries(gazetteer), line, country_lists, max_pattern_terms)
 
-def filter_by_exact_countries(gazetteer: DataFrame, country_lists: DataFrame) -> DataFrame:
-    """For each ``list_name``, the rows whose place ends in exactly one of its countries."""
+
+def filter_by_exact_countries(
+    rows: DataFrame, country_lists: DataFrame, place: Column | str = "mapped_data"
+) -> DataFrame:
+    """For each ``list_name``, those of the distinct rows whose ``place`` ends in exactly one of its countries."""
     countries = Lookup.of(country_lists.select("list_name", "country").where("country <> ''").distinct(), "country")
-    endings = gazetteer.withColumn("country", F.explode(comma_suffixes("mapped_data")))
-    return countries.join(endings, "inner").select("list_name", *ENTRY_COLUMNS).distinct()
+    endings = rows.withColumn("_ending", F.explode(comma_suffixes(place)))
+    return countries.join(endings, "inner", on=["_ending"]).select("list_name", *rows.columns).distinct()
 
 
 def keep_first(gazetteer: DataFrame, within: Sequence[str] = ()) -> DataFrame:

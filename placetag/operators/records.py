@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from placetag.functions.csv_fields import field_value, is_well_formed, quote_parity, raw_fields
@@ -17,57 +17,68 @@ from placetag.operators.lookup import Lookup
 OK, RAGGED, BROKEN = "ok", "ragged", "broken"
 
 
-def file_headers(lines: DataFrame) -> Lookup:
-    """Each file's first line as ``header``, with its position and its comma-separated ``names``."""
-    first = lines.groupBy("file_path").agg(F.expr("min(struct(block, line_no, line_text)) AS first"))
-    headers = first.selectExpr(
-        "file_path",
-        "struct(first.block, first.line_no) AS header_at",
-        "first.line_text AS header",
-        "split(first.line_text, ',') AS names",
-    )
-    return Lookup.of(headers, "file_path")
+def header_lookup(first_lines: DataFrame) -> Lookup:
+    """From rows of ``file_path, header``, a lookup that also has each header's comma-separated ``names``."""
+    return Lookup.of(first_lines.withColumn("names", F.split("header", ",")), "file_path")
+
+
+def _before(amount: Column | str, window: WindowSpec) -> Column:
+    return F.zeroifnull(F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, -1)))
+
 
+def _in_file() -> WindowSpec:
+    return Window.partitionBy("file_path").orderBy("block")
 
-def without_headers(lines: DataFrame, headers: Lookup) -> DataFrame:
-    """The lines after the first of each file in ``headers``."""
-    return headers.join(lines, "semi", where=F.expr("struct(block, line_no) <> header_at"))
 
+def _in_block() -> WindowSpec:
+    return Window.partitionBy("file_path", "block").orderBy("line_no")
 
-def join_continued_lines(lines: DataFrame) -> DataFrame:
-    """``file_path, record``: the lines, with those inside an open quote joined by line feeds.
+
+def join_continued_lines(lines: DataFrame, headers: Lookup | None = None, line_end: str = "\n") -> DataFrame:
+    """``file_path, block, line_no, record``: the lines, with those inside an open quote joined by ``line_end``.
 
     A line with an odd number of quotes opens or closes a record. Whether a line lies in an open one
     follows from the number of such lines before it: those of its own block plus a total for the earlier
     blocks. No task sees more of a file than a block, or one record if that is longer.
+
+    With ``headers``, only their files are read, and each first line is left out along with its quotes.
     """
     lines = lines.withColumn("turn", quote_parity("line_text"))
     blocks = lines.groupBy("file_path", "block").agg(F.sum("turn").alias("turns"))
-    earlier = F.sum("turns").over(Window.partitionBy("file_path").orderBy("block")) - F.col("turns")
-    carried = blocks.select("file_path", "block", earlier.alias("carried"))
-
-    in_block = F.sum("turn").over(Window.partitionBy("file_path", "block").orderBy("line_no")) - F.col("turn")
-    counted = lines.withColumn("in_block", in_block).join(carried, ["file_path", "block"])
+    carried, skipped = _before("turns", _in_file()), F.lit(0)
+    if headers is not None:
+        blocks = headers.join(blocks, "inner", hot_keys=False)
+        carried, skipped = carried - quote_parity("header"), (F.row_number().over(_in_file()) == 1).cast("int")
+    blocks = blocks.select("file_path", "block", carried.alias("carried"), skipped.alias("skipped"))
+
+    counted = lines.withColumns({"in_block": _before("turn", _in_block()), "nth": F.row_number().over(_in_block())})
+    counted = counted.join(blocks, ["file_path", "block"]).where("nth > skipped")
     counted = counted.withColumn("before", F.expr("carried + in_block"))
 
     stands_alone = F.expr("turn = 0 AND before % 2 = 0")
-    single = counted.where(stands_alone).selectExpr("file_path", "line_text AS record")
-    in_order = "array_join(sort_array(collect_list(struct(block, line_no, line_text))).line_text, '\\n') AS record"
-    joined = counted.where(~stands_alone).groupBy("file_path", F.expr("before DIV 2")).agg(F.expr(in_order))
-    return single.unionByName(joined.select("file_path", "record"))
+    single = counted.where(stands_alone).selectExpr("file_path", "block", "line_no", "line_text AS record")
+    in_order = F.expr("sort_array(collect_list(struct(block, line_no, line_text))) AS parts")
+    joined = counted.where(~stands_alone).groupBy("file_path", F.expr("before DIV 2")).agg(in_order)
+    first, record = F.col("parts")[0], F.array_join("parts.line_text", line_end)
+    return single.union(joined.select("file_path", first.block, first.line_no, record))
+
+
+def number_records(records: DataFrame) -> DataFrame:
+    """``file_path, row_no, record``: the result of `join_continued_lines`, numbered from zero in each file."""
+    blocks = records.groupBy("file_path", "block").count().withColumn("earlier", _before("count", _in_file()))
+    counted = records.withColumn("nth", F.row_number().over(_in_block())).join(blocks, ["file_path", "block"])
+    return counted.selectExpr("file_path", "earlier + nth - 1 AS row_no", "record")
 
 
 def data_records(lines: DataFrame, headers: Lookup, multiline: bool) -> DataFrame:
     """The records of the files in ``headers`` with their header, less blank records and repeated headers."""
-    if multiline:
-        records = join_continued_lines(without_headers(lines, headers))
-    else:
-        records = lines.selectExpr("file_path", "line_text AS record")
-    return headers.join(records.where("trim(record) <> ''"), "inner", where=F.expr("record <> header"))
+    records = join_continued_lines(lines, headers) if multiline else lines.withColumnRenamed("line_text", "record")
+    filled = records.select("file_path", "record").where("trim(record) <> ''")
+    return headers.join(filled, "inner", where=F.expr("record <> header"))
 
 
 def parse_records(lines: DataFrame, headers: Lookup, fields: Sequence[str], multiline: bool = False) -> DataFrame:
-    """Read ``fields`` from each record by its own file's header: ``file_path, status``, the fields, ``raw_line``.
+    """Read ``fields`` from each record by its file's header: ``file_path, header, status``, the fields, ``raw_line``.
 
     A record is ``broken`` if its quoting is invalid; it then has only ``raw_line``. It is ``ragged`` if it
     has more or fewer fields than the header. A field that is absent or empty is null. With ``multiline``,
@@ -79,6 +90,7 @@ def parse_records(lines: DataFrame, headers: Lookup, fields: Sequence[str], mult
     broken = F.col("values").isNull()
     return checked.select(
         "file_path",
+        "header",
         F.when(broken, BROKEN).when(F.size("values") != F.size("names"), RAGGED).otherwise(OK).alias("status"),
         *(F.get("values", F.array_position("names", name).cast("int") - 1).alias(name) for name in fields),
         F.when(broken, F.col("record")).alias("raw_line"),

@@ -11,16 +11,7 @@ from pyspark.sql import functions as F
 from placetag.operators.gazetteer import ALIAS_MARK, filter_by_countries, filter_by_exact_countries, normalize_keys
 from placetag.plans.study import Study
 from placetag.session import checkpoint, new_work_folder
-from placetag.sources.dictionary_files import (
-    ALIAS_FILE,
-    dictionary_names,
-    scan_aliases,
-    scan_country_list,
-    scan_gazetteer,
-    write_aliases,
-    write_gazetteer,
-)
-from placetag.sources.storage import Storage
+from placetag.sources.dictionary_files import scan_gazetteer, write_gazetteer
 
 
 def _file_names(rows: DataFrame, column: str) -> list[str]:
@@ -28,11 +19,6 @@ def _file_names(rows: DataFrame, column: str) -> list[str]:
     return sorted(row[0] for row in rows.select(column).distinct().collect())
 
 
-def _filtered_files(spark: SparkSession, country_file: str, folder: str, exact: bool) -> DataFrame:
-    cut = filter_by_exact_countries if exact else filter_by_countries
-    return cut(scan_gazetteer(spark, folder), scan_country_list(spark, country_file))
-
-
 def publish_normalized(gazetteer: DataFrame, dictionaries: Sequence[str], folder: str) -> DataFrame:
     """Normalise the keys, replace the files of ``dictionaries`` other than alias tables, and read them back."""
     published = [name for name in dictionaries if ALIAS_MARK not in name]
@@ -50,36 +36,6 @@ def publish_per_list(gazetteer: DataFrame, country_lists: DataFrame, folder: str
     return kept
 
 
-def run_filter_job(
-    spark: SparkSession, country_file: str, source_folder: str, target_folder: str, exact: bool = False
-) -> None:
-    """Cut every dictionary file down to the listed countries, ready for the word-span job.
-
-    City aliases name no country, so their file is passed on whole.
-    """
-    kept = _filtered_files(spark, country_file, source_folder, exact)
-    write_gazetteer(kept, target_folder, dictionary_names(spark, source_folder))
-    if Storage(spark).exists(f"{source_folder}/{ALIAS_FILE}"):
-        write_aliases(scan_aliases(spark, f"{source_folder}/{ALIAS_FILE}"), target_folder)
-
-
-def run_normalize_job(spark: SparkSession, source_folder: str, target_folder: str) -> DataFrame:
-    """Lower-case and de-duplicate the keys of every dictionary file, ready for the comma-based job."""
-    names = dictionary_names(spark, source_folder)
-    return publish_normalized(scan_gazetteer(spark, source_folder), names, target_folder)
-
-
-def run_prepare_job(
-    spark: SparkSession, country_file: str, source_folder: str, target_folder: str, exact: bool = False
-) -> DataFrame:
-    """Filter and normalise the dictionary files in one pass.
-
-    Filtering comes first, so a name that several countries share goes to one of the listed ones.
-    """
-    kept = _filtered_files(spark, country_file, source_folder, exact)
-    return publish_normalized(kept, dictionary_names(spark, source_folder), target_folder)
-
-
 def filter_gazetteer(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish, for each country list, the dictionary rows that name one of its countries as a whole word."""
     study = Study(spark, sf_dir)

@@ -7,6 +7,7 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from placetag.functions.names import quoted
 from placetag.model import LOCATION, PLACE
 from placetag.plans.study import Study
 from placetag.session import new_work_folder
@@ -36,10 +37,10 @@ def run_dedupe_job(
     A month's old rows stay current until its new ones are complete, so a stop loses nothing.
     """
     for group in _month_groups(table, table.periods if periods is None else periods, group_bytes):
-        distinct = table.read(group).groupBy(*table.schema.names).agg(F.count("*").alias("copies"))
+        distinct = table.read(group).groupBy(*map(quoted, table.schema.names)).agg(F.count("*").alias("copies"))
         if len(group) > 1:
             # Grouping scatters every month over all tasks, which for small months would mean many tiny files.
-            distinct = distinct.repartitionByRange("period", F.xxhash64(*distinct.columns))
+            distinct = distinct.repartitionByRange("period", F.xxhash64(*map(quoted, distinct.columns)))
         table.replace(distinct, notes=["copies"])
     return table.read(periods, notes="copies bigint")
 

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import logging
-import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
@@ -12,8 +11,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from placetag.functions.names import distinct_name, quoted
 from placetag.functions.periods import SOURCE_PREFIX, month_file_name, period_of_file, period_range
 from placetag.model import LOCATION, PLACE, PLACE_COLUMNS
+from placetag.operators.lookup import Lookup
 from placetag.operators.records import BROKEN, parse_records
 from placetag.operators.resolver import Resolver, split_place
 from placetag.plans.runbook.dumps import DUMP_FIELDS, landed_dumps
@@ -29,6 +30,10 @@ BACKFILL_MONTHS = ("2022_01", "2022_11")
 # The status under which a file without a location column is quarantined, with its header as the raw line.
 REJECTED_FILE = "rejected_file"
 
+# The columns that the job stores beside those of the dumps.
+FILE_HEADER, LINE_STATUS = "file_header", "line_status"
+_OWN_COLUMNS = ("period", "file_path", FILE_HEADER, LINE_STATUS, "raw_line", *PLACE_COLUMNS, *MonthlyTable.RESERVED)
+
 
 class MonthReport(NamedTuple):
     """``outcome`` is ``done``, ``skipped`` (finished earlier), ``no_input`` (no usable file yet) or ``failed``."""
@@ -52,6 +57,7 @@ def run_backfill_job(
     """Tag the files named ``msgs_<period>.csv`` into a `MonthlyTable`, and report on every month.
 
     Months that are finished are skipped unless ``redo``; months outside the range are never touched.
+    Every column of every file is stored, under its name in `column_names`.
     Broken lines and rejected files go to the month's quarantine. Small months are best taken several per
     commit; if such a group fails, its months are tried singly, so that one bad month holds up no other.
     """
@@ -75,45 +81,79 @@ def run_backfill_job(
     return sorted(reports)
 
 
-def _fields(header_names: Iterable[str]) -> list[str]:
-    """The usual fields, then every other header name that is a plain column name and not one that the job adds."""
-    taken = {*DUMP_FIELDS, "period", "file_path", "status", "raw_line", *PLACE_COLUMNS}
-    return [*DUMP_FIELDS, *sorted(name for name in set(header_names) - taken if re.fullmatch("[a-z][a-z0-9_]*", name))]
+def column_names(header: str) -> list[str]:
+    """The names under which a file's columns are stored: their own, numbered if they are blank or already taken."""
+    names = []
+    for name in header.split(","):
+        is_usual = name in DUMP_FIELDS and name not in names
+        names.append(name if is_usual else distinct_name(name or "unnamed", [*_OWN_COLUMNS, *DUMP_FIELDS, *names]))
+    return names
+
+
+def rows_by_layout(stored: DataFrame, *keep: str) -> list[DataFrame]:
+    """For each header among stored rows, its rows with the columns in its order, then the place and ``keep``."""
+    headers = sorted(row[0] for row in stored.select(FILE_HEADER).distinct().collect())
+    return [
+        stored.where(F.col(FILE_HEADER) == header).select(*map(quoted, column_names(header)), *PLACE_COLUMNS, *keep)
+        for header in headers
+    ]
+
+
+def _tag_lines(lines: DataFrame, headers: Lookup, layouts: Collection[str], resolver: Resolver) -> DataFrame:
+    """The broken lines and those that resolve, with the usual fields and all columns of the header ``layouts``."""
+    columns = {name.lower(): name for layout in sorted(layouts) for name in column_names(layout)}
+    # Until the end, other columns go by numbers, so that no name can get in the way of the job's own.
+    numbered = {key: f"column{number}" for number, key in enumerate(columns)} | {name: name for name in DUMP_FIELDS}
+    names = F.when(F.lit(False), F.col("names"))
+    for layout in layouts:
+        names = names.when(F.col("header") == layout, F.lit([numbered[name.lower()] for name in column_names(layout)]))
+    usable = headers.reshaped(headers.table.withColumn("names", names).where("names IS NOT NULL"))
+
+    is_broken = F.col("status") == BROKEN
+    placed = resolver.attach_place(parse_records(lines, usable, list(numbered.values())))
+    kept = placed.where(is_broken | F.col(PLACE).isNotNull())
+    tagged = split_place(kept.withColumn(PLACE, F.when(~is_broken, F.col(PLACE))))
+    final = {"header": FILE_HEADER, "status": LINE_STATUS} | {numbered[key]: name for key, name in columns.items()}
+    return tagged.toDF(*(final.get(name, name) for name in tagged.columns))
 
 
 def _tag_months(dumps: Dumps, table: MonthlyTable, months: Sequence[str], resolver: Resolver) -> list[MonthReport]:
-    lines = dumps.lines([month_file_name(SOURCE_PREFIX, month) for month in months])
-    headers = dumps.headers(lines)
+    file_names = [month_file_name(SOURCE_PREFIX, month) for month in months]
+    lines, headers = dumps.lines(file_names), dumps.headers(file_names)
     usable, period = F.array_contains("names", LOCATION), period_of_file("file_path").alias("period")
 
-    layouts = F.flatten(F.collect_set(F.when(usable, F.col("names"))))
-    per_month = headers.table.groupBy(period).agg(F.count("*"), F.count_if(~usable), layouts)
-    reports, header_names = {month: MonthReport(month, "no_input") for month in months}, set()
-    for month, files, rejected, names in per_month.collect():
+    per_month = headers.table.groupBy(period).agg(
+        F.count("*"), F.count_if(~usable), F.collect_set(F.when(usable, F.col("header")))
+    )
+    reports, layouts = {month: MonthReport(month, "no_input") for month in months}, set()
+    for month, files, rejected, its_layouts in per_month.collect():
         reports[month] = MonthReport(month, "done" if files > rejected else "no_input", files, rejected)
-        header_names.update(names)
+        layouts.update(its_layouts)
 
-    set_aside = F.col("status").isin(BROKEN, REJECTED_FILE)
-    records = parse_records(lines, headers.reshaped(headers.table.where(usable)), _fields(header_names))
-    kept = resolver.attach_place(records).where(set_aside | F.col(PLACE).isNotNull())
-    tagged = split_place(kept.withColumn(PLACE, F.when(~set_aside, F.col(PLACE))))
     rejections = headers.table.where(~usable).select(
-        "file_path", F.lit(REJECTED_FILE).alias("status"), F.col("header").alias("raw_line")
+        "file_path", F.lit(REJECTED_FILE).alias(LINE_STATUS), F.col("header").alias("raw_line")
     )
-    rows = tagged.unionByName(rejections, allowMissingColumns=True).select(period, "*")
+    rows = _tag_lines(lines, headers, layouts, resolver).unionByName(rejections, allowMissingColumns=True)
 
     # A finished month whose files have gone keeps its output.
     done = [month for month in months if reports[month].outcome == "done"]
     untouched = table.finished.intersection(months).difference(done)
-    table.replace(rows.where(~F.col("period").isin(*untouched)), done, quarantine=set_aside, finished=done)
+    rows = rows.select(period, "*").where(~F.col("period").isin(*untouched))
+    table.replace(rows, done, quarantine=F.col(LINE_STATUS).isin(BROKEN, REJECTED_FILE), finished=done)
     return list(reports.values())
 
 
-def backfill_months(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Tag the dumps of January to November 2022 and return the stored output."""
+def backfill_study(spark: SparkSession, study_folder: str, first: str, last: str) -> MonthlyTable:
+    """Tag a range of a study's dumps into a new work folder, or fail."""
     folder = new_work_folder(spark, "backfill")
-    dumps, resolver = landed_dumps(spark, sf_dir), Study(spark, sf_dir).delimited
-    reports = run_backfill_job(dumps, folder, *BACKFILL_MONTHS, resolver, months_per_commit=12)
+    dumps, resolver = landed_dumps(spark, study_folder), Study(spark, study_folder).delimited
+    reports = run_backfill_job(dumps, folder, first, last, resolver, months_per_commit=24)
     if failures := [report for report in reports if report.error]:
         raise RuntimeError(f"The backfill is incomplete: {failures}")
-    return MonthlyTable(spark, folder).read().select("period", "file_path", "message_id", LOCATION, *PLACE_COLUMNS)
+    return MonthlyTable(spark, folder)
+
+
+def backfill_months(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Tag the dumps of January to November 2022 and return the stored output."""
+    stored = backfill_study(spark, sf_dir, *BACKFILL_MONTHS).read()
+    return stored.select("period", "file_path", "message_id", LOCATION, *PLACE_COLUMNS)

@@ -1,25 +1,2 @@
--- needs: scan_message_files, audit_message_files, dictionary_orders, prepare_gazetteer, place_columns
-WITH scanned AS (
-    SELECT period, file_path, message_id, user_location, coalesce(user_location, 'None') AS text
-    FROM scan_message_files JOIN audit_message_files USING (file_path)
-    WHERE status <> 'broken' AND has_location AND period BETWEEN '2022_01' AND '2022_11'
-),
-stripped AS (
-    SELECT DISTINCT text, [
-        regexp_replace(piece, '^[\p{Z}\t-\r\x1C-\x1F\x85]+|[\p{Z}\t-\r\x1C-\x1F\x85]+$', '', 'g')
-        FOR piece IN string_split(lower(regexp_replace(text, '[^\p{L}\p{N}_]+,', ' ', 'g')), ',')
-    ] AS parts
-    FROM scanned
-),
-probes AS (
-    SELECT text, dictionary_orders.*, array_to_string([
-        CASE part WHEN 'usa' THEN 'united states' WHEN 'uk' THEN 'united kingdom' ELSE part END FOR part IN parts[-arity:]
-    ], ' ') AS name
-    FROM stripped JOIN dictionary_orders ON len(parts) BETWEEN arity AND 3
-),
-hits AS (
-    SELECT text, mapped_data FROM probes JOIN prepare_gazetteer USING (dictionary, name)
-    QUALIFY row_number() OVER (PARTITION BY text ORDER BY arity DESC, coarse_rank) = 1
-)
-SELECT period, file_path, message_id, user_location, place_columns.*
-FROM scanned JOIN hits USING (text) JOIN place_columns ON state_abbreviation = mapped_data
+-- needs: tagged_dump_lines
+SELECT * EXCLUDE (all_fields) FROM tagged_dump_lines WHERE period BETWEEN '2022_01' AND '2022_11'

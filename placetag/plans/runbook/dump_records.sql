@@ -25,7 +25,7 @@ split AS (
     FROM records JOIN dump_headers USING (file_path)
     WHERE replace(record, ' ', '') <> '' AND record <> header
 )
-SELECT multiline, file_path,
+SELECT multiline, file_path, list_resize(fields, len(names)) AS all_fields,
     CASE WHEN fields IS NULL THEN 'broken' WHEN len(fields) <> len(names) THEN 'ragged' ELSE 'ok' END AS status,
     fields[list_position(names, 'message_id')] AS message_id,
     fields[list_position(names, 'user_id')] AS user_id,

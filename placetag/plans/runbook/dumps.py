@@ -30,8 +30,7 @@ def run_scan_job(
     Readable records go to ``destination=records``, and broken ones with their file's path to
     ``destination=quarantine``. With ``multiline``, quoted fields may run over several lines.
     """
-    lines = dumps.lines(pinned=multiline)
-    records = parse_records(lines, dumps.headers(lines), fields, multiline)
+    records = parse_records(dumps.lines(pinned=multiline), dumps.headers(), fields, multiline).drop("header")
     routed = records.withColumn("destination", F.when(F.col("status") == BROKEN, "quarantine").otherwise("records"))
     routed.write.partitionBy("destination").parquet(output_folder)
     return dumps.spark.read.schema(routed.schema).parquet(output_folder).drop("destination")
@@ -39,8 +38,7 @@ def run_scan_job(
 
 def audit_dumps(dumps: Dumps) -> DataFrame:
     """One row per file: its month, its header and how that compares, and its lines counted by status."""
-    lines = dumps.lines()
-    headers = dumps.headers(lines)
+    lines, headers = dumps.lines(), dumps.headers()
     counters = {f"{status}_lines": F.count_if(F.col("status") == status) for status in (OK, RAGGED, BROKEN)}
     counts = parse_records(lines, headers, fields=()).groupBy("file_path")
     usual = headers.table.groupBy("header").count().agg(F.expr("min_by(header, struct(-count, header))"))

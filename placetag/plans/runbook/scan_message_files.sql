@@ -1,2 +1,2 @@
 -- needs: dump_records
-SELECT * EXCLUDE (multiline) FROM dump_records WHERE NOT multiline
+SELECT * EXCLUDE (multiline, all_fields) FROM dump_records WHERE NOT multiline

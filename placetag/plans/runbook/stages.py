@@ -6,6 +6,7 @@ import json
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,14 +16,15 @@ from placetag.model import DICTIONARIES, MESSAGES_SCHEMA
 from placetag.operators.gazetteer import filter_by_countries
 from placetag.plans.gazetteer.prepare import publish_normalized
 from placetag.plans.runbook.counts import Counts, count_by_period, reconcile
-from placetag.plans.runbook.export import read_export, run_export_job
+from placetag.plans.runbook.export import run_export_job
 from placetag.plans.runbook.ingest import land_monthly_tables
 from placetag.plans.runbook.load import run_load_job
 from placetag.plans.study import STUDY_MONTHS, Study
 from placetag.plans.tagging.jobs import load_delimited_resolver
-from placetag.session import new_work_folder, small_frame
+from placetag.session import content_digest, new_work_folder, small_frame
 from placetag.sources.csv_files import LOSSLESS_WRITE, read_lossless
 from placetag.sources.database import Database
+from placetag.sources.export_files import MONTH, ExportFolder
 from placetag.sources.storage import Storage
 from placetag.sources.stored_tables import MonthlyTable
 
@@ -59,6 +61,12 @@ class Runbook:
     def periods(self) -> list[str]:
         return period_range(self.first, self.last)
 
+    @cached_property
+    def _inputs(self) -> dict[str, object]:
+        """What a restart must share with the run that it resumes."""
+        countries = content_digest(self.countries.select("country").distinct())
+        return {"months": self.periods, "countries": countries, "dictionaries": content_digest(self.gazetteer)}
+
     def run(self) -> DataFrame:
         """Run the stages that have not finished yet, and return each month's counts."""
         landed = self._once("land", self.land)
@@ -102,11 +110,10 @@ class Runbook:
         return dict(files.select("period", "row_count").collect())
 
     def load(self) -> Counts:
-        schema = self._table("tagged").schema
         if self.target is not None:
-            return run_load_job(self.target, self._folder("export"), self.periods, schema=schema)
+            return run_load_job(self.target, self._folder("export"), self.periods)
         table = self._table("loaded")
-        table.replace(read_export(self.spark, self._folder("export"), self.periods, schema), self.periods)
+        table.replace(ExportFolder(self.spark, self._folder("export")).read(self.periods).drop(MONTH), self.periods)
         return count_by_period(table.read())
 
     def _once(self, name: str, stage: Callable[[], Counts], expected: Counts | None = None) -> Counts:
@@ -114,15 +121,15 @@ class Runbook:
         storage, receipt = Storage(self.spark), self._folder(f"receipts/{name}.json")
         if storage.exists(receipt):
             recorded = json.loads(storage.read_text(receipt))
-            if recorded["periods"] != self.periods:
-                raise ValueError(f"{self.work_folder} holds a run for other months")
+            if changed := [name for name, value in self._inputs.items() if recorded.get(name) != value]:
+                raise ValueError(f"{self.work_folder} holds a run for other {' and '.join(changed)}")
             log.info("Stage %s has already finished", name)
             return recorded["counts"]
         log.info("Running stage %s", name)
         counts = stage()
         if expected is not None:
             reconcile(name, expected, counts)
-        storage.write_text(receipt, json.dumps({"periods": self.periods, "counts": counts}))
+        storage.write_text(receipt, json.dumps({**self._inputs, "counts": counts}))
         return counts
 
     def _folder(self, name: str) -> str:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from placetag.functions.periods import EXPORT_PREFIX, period_of_name
 from placetag.model import DICTIONARIES
 from placetag.operators.delimited import DelimitedResolver, DelimitedRules
 from placetag.operators.resolver import Resolver
@@ -12,6 +13,7 @@ from placetag.plans.study import Study
 from placetag.session import new_work_folder
 from placetag.sources.csv_files import append_csv, scan_messages
 from placetag.sources.dictionary_files import ALIAS_FILE, scan_aliases, scan_gazetteer, write_aliases, write_gazetteer
+from placetag.sources.storage import Storage
 from placetag.sources.tables import table_path
 
 
@@ -38,10 +40,14 @@ def run_tagging_job(
     """Tag the messages at ``input_path``, append them to ``output_folder`` as headerless CSV, and return them.
 
     The input needs a ``user_location`` column; all its columns pass through, followed by the five place
-    columns. ``lossless`` selects that CSV dialect for input and output.
+    columns. ``lossless`` selects that CSV dialect for input and output. Rows without a ``period`` can be exported
+    if the output is named ``mapped_msgs_<period>.csv``, or else the input ``msgs_<period>.csv``.
     """
     tagged = resolver.tag(scan_messages(spark, input_path, input_format, lossless))
-    append_csv(tagged, output_folder, lossless)
+    files = [] if input_format == "table" else Storage(spark).entries(input_path)
+    named = {period_of_name(input_path) or period_of_name(file.name) for file in files}
+    period = period_of_name(output_folder, EXPORT_PREFIX) or (named.pop() if len(named) == 1 else None)
+    append_csv(tagged, output_folder, lossless, period=period)
     return tagged
 
 

@@ -7,16 +7,17 @@ breaks, and writes null as nothing and empty text as ``""``, so every value read
 
 from __future__ import annotations
 
+import json
 import uuid
+from collections import defaultdict
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from placetag.operators.records import join_continued_lines, without_headers
-from placetag.sources.lines import DumpFolder, read_lines
+from placetag.operators.records import join_continued_lines
+from placetag.sources.lines import read_headers, read_lines
 from placetag.sources.storage import Storage
 
 _TIMESTAMPS = {
@@ -40,6 +41,10 @@ LOSSLESS_READ = {
     "nullValue": NULL_MARKER,
     **_TIMESTAMPS,
 }
+_PLAIN_READ = {"nullValue": NULL_MARKER, "multiLine": "true", "lineSep": "\n", "mode": "FAILFAST"}
+
+# The hidden folder in which each append of headerless parts leaves a note of their columns and dialect.
+_LAYOUTS = "_layouts"
 
 # Spark's multi-line reader gives a whole file to one task. That is fine below the first of these sizes, never
 # above the second, and in between as long as there are enough other files to keep all cores busy meanwhile.
@@ -57,15 +62,63 @@ def scan_messages(spark: SparkSession, path: str, file_format: str | None = None
         return spark.read.table(path)
     if file_format != "csv":
         return spark.read.format(file_format).load(path)
-    options = {**LOSSLESS_READ, "multiLine": "true"} if lossless else {"escape": '"'}
-    # Comparing headers would also reject unnamed or repeated columns, and one file has nothing to be compared with.
-    is_one_file = len(Storage(spark).entries(path)) == 1
-    return spark.read.options(**options).csv(path, header=True, enforceSchema=is_one_file)
+    storage = Storage(spark)
+    if not lossless:
+        # Comparing headers would also reject unnamed or repeated columns, and one file has none to be compared with.
+        return spark.read.csv(path, header=True, escape='"', enforceSchema=len(storage.entries(path)) == 1)
+    named = spark.read.options(**LOSSLESS_READ).csv(path, header=True, recursiveFileLookup=True)
+    files = list(storage.scanned_files(named))
+    headers = set(storage.first_lines(files)) - {""}
+    if len(headers) != 1:
+        raise ValueError(f"The files at {path} must share one header, but have {sorted(headers)}")
+    line_end = "\r\n" if headers.pop().endswith("\r\n") else "\n"
+    return read_lossless(spark, files, named.schema, header=True, line_end=line_end)
+
+
+def append_csv(
+    rows: DataFrame, folder: str, lossless: bool = False, header: bool = False, period: str | None = None
+) -> None:
+    """Add the rows to a folder as CSV part files. Appending the same rows twice leaves them there twice.
+
+    Headerless parts get a note, for `read_appended`, of their columns, their dialect and the ``period`` they are of.
+    """
+    storage = Storage(rows.sparkSession)
+    earlier = set(storage.entries(folder))
+    rows.write.options(**(LOSSLESS_WRITE if lossless else {})).csv(folder, mode="append", header=header)
+    if not header:
+        parts = [entry.name for entry in storage.entries(folder) if entry not in earlier]
+        note = {"schema": rows.schema.jsonValue(), "lossless": lossless, "period": period, "parts": parts}
+        storage.write_text(f"{folder}/{_LAYOUTS}/{uuid.uuid4().hex}.json", json.dumps(note))
 
 
-def append_csv(rows: DataFrame, folder: str, lossless: bool = False, header: bool = False) -> None:
-    """Add the rows to a folder as CSV part files. Appending the same rows twice leaves them there twice."""
-    rows.write.options(**(LOSSLESS_WRITE if lossless else {})).csv(folder, mode="append", header=header)
+def read_appended(spark: SparkSession, folder: str) -> list[tuple[DataFrame, str | None]]:
+    """The headerless rows that `append_csv` added to a folder, apart by layout and period. Other files are an error."""
+    storage, layouts, groups = Storage(spark), {}, defaultdict(list)
+    for note in (json.loads(storage.read_text(entry.path)) for entry in storage.entries(f"{folder}/{_LAYOUTS}")):
+        layouts |= dict.fromkeys(note["parts"], (StructType.fromJson(note["schema"]), note["lossless"], note["period"]))
+    for part in storage.entries(folder):
+        if part.name not in layouts:
+            raise ValueError(f"The layout of {part.path} is unknown: no tagging job has finished writing it")
+        groups[layouts[part.name]].append(part.path)
+
+    def read(paths: list[str], schema: StructType, lossless: bool) -> DataFrame:
+        if lossless:
+            return read_lossless(spark, paths, schema, header=False)
+        return spark.read.schema(schema).options(**_PLAIN_READ).csv(paths)
+
+    return [(read(paths, schema, lossless), period) for (schema, lossless, period), paths in groups.items()]
+
+
+def read_records(spark: SparkSession, files: Sequence[str], header: bool = False, line_end: str = "\n") -> DataFrame:
+    """The unparsed records of lossless CSV files, each read by many tasks; with ``header``, all but the first."""
+    headers = read_headers(read_lines(spark, files)) if header else None
+    return join_continued_lines(read_lines(spark, files, pinned=True, lineSep=line_end), headers, line_end)
+
+
+def parse_lossless(records: DataFrame, schema: StructType, path_column: str) -> DataFrame:
+    """The columns of each of `read_records`, and its file's path. A record that does not fit is an error."""
+    row = F.from_csv("record", schema.toDDL(), {**LOSSLESS_READ, "mode": "FAILFAST", "lineSep": "\n"})
+    return records.select("file_path", row.alias("row")).select("row.*", F.col("file_path").alias(path_column))
 
 
 def read_lossless(
@@ -75,6 +128,7 @@ def read_lossless(
     header: bool,
     path_column: str | None = None,
     max_unsplit_bytes: int | None = None,
+    line_end: str = "\n",
 ) -> DataFrame:
     """Read lossless CSV files of any size, or folders of them. A record that does not fit ``schema`` is an error.
 
@@ -88,14 +142,10 @@ def read_lossless(
         max_unsplit_bytes = min(max(2 * fair_share, _UNSPLIT_BYTES[0]), _UNSPLIT_BYTES[1])
     small = [file.path for file in files if file.size <= max_unsplit_bytes]
     large = [file.path for file in files if file.size > max_unsplit_bytes]
-    options = {**LOSSLESS_READ, "mode": "FAILFAST", "lineSep": "\n"}
 
-    whole_files = spark.read.schema(schema).options(**options).csv(small, header=header, multiLine=True)
-    parts = [whole_files.selectExpr("*", "_metadata.file_path AS _path")]
+    reader = spark.read.schema(schema).options(**LOSSLESS_READ)
+    whole_files = reader.csv(small, header=header, multiLine=True, mode="FAILFAST", lineSep=line_end)
+    rows = whole_files.selectExpr("*", "_metadata.file_path AS _path")
     if large:
-        lines = read_lines(spark, large, pinned=True, lineSep="\n")
-        records = join_continued_lines(without_headers(lines, DumpFolder.headers(lines)) if header else lines)
-        parsed = records.select("file_path", F.from_csv("record", whole_files.schema.toDDL(), options).alias("row"))
-        parts.append(parsed.selectExpr("row.*", "file_path AS _path"))
-    rows = reduce(DataFrame.union, parts)
+        rows = rows.union(parse_lossless(read_records(spark, large, header, line_end), whole_files.schema, "_path"))
     return rows.withColumnRenamed("_path", path_column) if path_column else rows.drop("_path")

@@ -1,63 +1,90 @@
 """Dictionaries, city aliases and country lists as files.
 
 A dictionary is ``<dictionary>.csv`` with a header and the columns row index, ``name`` and ``mapped_data``.
-Other columns are ignored, and without an index the rows count in the order of the file.
+A resolver needs no other columns, and without an index the rows count in the order of the file.
 """
 
 from __future__ import annotations
 
 import csv
+import logging
 from collections import defaultdict
 from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from placetag.model import GAZETTEER_SCHEMA
+from placetag.functions.names import distinct_name
+from placetag.model import DICTIONARIES, GAZETTEER_SCHEMA
 from placetag.session import small_frame
 from placetag.sources.csv_files import LOSSLESS_READ, NULL_MARKER
-from placetag.sources.named_files import write_header_only, write_named_files, write_single_file
+from placetag.sources.named_files import assemble_files, csv_line, csv_parts, write_single_file
 from placetag.sources.storage import Storage
 
+log = logging.getLogger(__name__)
+
 ALIAS_FILE = "cityAlias2city.csv"
 CLEAN_ALIAS_HEADER = "city alias clean"
 
 _FILE_COLUMNS = ("ord", "name", "mapped_data")
 
 # What this library and pandas write above a row index.
-_INDEX_HEADERS = ("ord", "", "Unnamed: 0")
+UNNAMED_INDEX = "Unnamed: 0"
+_INDEX_HEADERS = ("ord", "", UNNAMED_INDEX)
 
 
-def dictionary_names(spark: SparkSession, folder: str) -> list[str]:
-    """The dictionaries in a folder. The city alias file has other columns and is not one of them."""
+def csv_file_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the CSV files in a folder, which must exist."""
     storage = Storage(spark)
     if not storage.exists(folder):
         raise FileNotFoundError(folder)
-    files = [entry.name for entry in storage.entries(folder)]
-    return [name.removesuffix(".csv") for name in files if name.endswith(".csv") and name != ALIAS_FILE]
+    return [entry.name for entry in storage.entries(folder) if entry.name.endswith(".csv")]
+
+
+def decoded_file_name(file_path: str) -> Column:
+    """The plain name of the file at a path that a scan reports."""
+    return F.url_decode(F.replace(F.substring_index(file_path, "/", -1), F.lit("+"), F.lit("%2B")))
+
+
+def _entry_positions(header: Sequence[str]) -> tuple[int, int] | None:
+    """Where a file has its key and its value. An alias table heads them differently, but has only an index besides."""
+    if {"name", "mapped_data"} <= set(header):
+        return header.index("name"), header.index("mapped_data")
+    return (1, 2) if len(header) == 3 and header[0] in _INDEX_HEADERS else None
 
 
 def _scan_alike(spark: SparkSession, paths: Sequence[str], header: Sequence[str]) -> DataFrame:
-    """Read dictionary files that share a header. An alias table heads its key and value differently."""
-    schema = StructType([StructField(name or NULL_MARKER, StringType()) for name in header])
+    """Read dictionary files that share a header."""
+    schema = StructType()
+    for name in header:
+        schema.add(distinct_name(name or NULL_MARKER, schema.names), "string")
     rows = spark.read.schema(schema).options(**LOSSLESS_READ).csv(list(paths), header=True, multiLine=True)
     index = rows[0].cast("long") if header[0] in _INDEX_HEADERS else F.monotonically_increasing_id()
-    key, place = (rows.name, rows.mapped_data) if {"name", "mapped_data"} <= set(header) else (rows[-2], rows[-1])
-    file_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    dictionary = F.regexp_replace(file_name, r"\.csv\z", "")
-    return rows.select(dictionary, index, key, place).toDF("dictionary", *_FILE_COLUMNS)
+    dictionary = F.regexp_replace(decoded_file_name("_metadata.file_name"), r"\.csv\z", "")
+    key, value = _entry_positions(header)
+    return rows.select(dictionary, index, rows[key], rows[value]).toDF("dictionary", *_FILE_COLUMNS)
 
 
 def scan_gazetteer(spark: SparkSession, folder: str, dictionaries: Sequence[str] | None = None) -> DataFrame:
-    """Read the named dictionaries, which must exist, or else all in the folder, as one gazetteer."""
+    """Read the named dictionaries, which must exist, or else all in the folder, as one gazetteer.
+
+    A file without a key and a value is an error if it is named or a resolver uses it, and is otherwise left out.
+    """
     storage, by_header = Storage(spark), defaultdict(list)
-    for name in dictionary_names(spark, folder) if dictionaries is None else dictionaries:
+    present = [name.removesuffix(".csv") for name in csv_file_names(spark, folder)] if dictionaries is None else []
+    for name in dictionaries or present:
         path = f"{folder}/{name}.csv"
         if not storage.exists(path):
             raise FileNotFoundError(path)
-        by_header[tuple(next(csv.reader([storage.first_line(path)]))) or _FILE_COLUMNS].append(path)
+        header = tuple(next(csv.reader([storage.first_line(path)]))) or _FILE_COLUMNS
+        if _entry_positions(header):
+            by_header[header].append(path)
+        elif name in (dictionaries or DICTIONARIES):
+            raise ValueError(f"{path} lacks the columns name and mapped_data")
+        else:
+            log.info("%s holds no dictionary", path)
     scans = [_scan_alike(spark, paths, header) for header, paths in by_header.items()]
     return reduce(DataFrame.union, scans) if scans else small_frame(spark, [], GAZETTEER_SCHEMA)
 
@@ -83,9 +110,8 @@ def write_gazetteer(
     parent = F.lit(".") if subfolder is None else subfolder
     entries = gazetteer.select(F.format_string("%s/%s.csv", parent, "dictionary").alias("file"), *_FILE_COLUMNS)
     entries = entries.where(F.col("file").isin(*expected)).hint("rebalance", "file").sortWithinPartitions("file", "ord")
-    written = write_named_files(entries, folder, F.col("file"), header=True, drop=["file"])
-    for file in sorted(expected.difference(written)):
-        write_header_only(gazetteer.sparkSession, _FILE_COLUMNS, f"{folder}/{file}")
+    writer, headers = csv_parts(entries, F.col("file"), drop=["file"]), dict.fromkeys(expected, csv_line(_FILE_COLUMNS))
+    assemble_files(gazetteer.sparkSession, folder, [writer], headers)
 
 
 def scan_aliases(spark: SparkSession, path: str) -> DataFrame:

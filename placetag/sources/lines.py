@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placetag.operators.lookup import Lookup
-from placetag.operators.records import file_headers
-from placetag.session import STABLE_SPLITS_SETTING, store
+from placetag.operators.records import header_lookup
+from placetag.session import STABLE_SPLITS_SETTING, small_frame, store
+from placetag.sources.storage import Storage
 
 BLOCK_LINES = 16_384
 
@@ -31,6 +32,14 @@ def read_lines(spark: SparkSession, paths: Sequence[str], pinned: bool = False,
     return store(lines) if pinned and not spark.conf.get(STABLE_SPLITS_SETTING, None) else lines
 
 
+def read_headers(scan: DataFrame) -> Lookup:
+    """The header of each file that ``scan`` reads. Only the first bytes of a file are fetched for it."""
+    storage = Storage(scan.sparkSession)
+    files = storage.scanned_files(scan)
+    rows = [(file, line.rstrip("\r\n")) for file, line in zip(files.values(), storage.first_lines(files)) if line]
+    return header_lookup(small_frame(scan.sparkSession, rows, "file_path string, header string"))
+
+
 @dataclass(frozen=True)
 class DumpFolder:
     """Dumps that are files at any depth below a folder."""
@@ -43,10 +52,9 @@ class DumpFolder:
         wanted = "*" if file_names is None else "{" + ",".join(file_names) + "}"
         return read_lines(self.spark, [self.folder], pinned, recursiveFileLookup="true", pathGlobFilter=wanted)
 
-    @staticmethod
-    def headers(lines: DataFrame) -> Lookup:
-        """The header of each file in a result of `lines`. It lies in the split that starts the file."""
-        return file_headers(lines.where("block = 0"))
+    def headers(self, file_names: Sequence[str] | None = None) -> Lookup:
+        """The header of each file that `lines` reads."""
+        return read_headers(self.lines(file_names))
 
 
 @dataclass(frozen=True)
@@ -67,10 +75,16 @@ class DumpTable:
             return lines
         return lines.where(F.substring_index("file_path", "/", -1).isin(*file_names))
 
-    @staticmethod
-    def headers(lines: DataFrame) -> Lookup:
-        """The header of each file in a result of `lines`. Line numbers may start anywhere."""
-        return file_headers(lines)
+    def headers(self, file_names: Sequence[str] | None = None) -> Lookup:
+        """The lowest-numbered line of each file that `lines` reads.
+
+        The numbers are found without reading any text, and the highest of them lets the scan skip most of the rest.
+        """
+        lines = self.lines(file_names)
+        lowest = lines.groupBy("file_path").agg(F.min("line_no").alias("line_no"))
+        firsts = Lookup.of(lowest, "file_path", "line_no", highest=F.max("line_no"))
+        found = firsts.join(lines.where(F.col("line_no") <= firsts.measures["highest"]), "semi", hot_keys=False)
+        return header_lookup(found.selectExpr("file_path", "line_text AS header"))
 
 
 Dumps = DumpFolder | DumpTable

@@ -1,7 +1,8 @@
-"""Writing rows to single, named CSV files without funnelling them through one task.
+"""Writing rows to single, named CSV files without formatting them in one task.
 
-Tasks format their rows as part files wherever they are, with no shuffle. The parts of each file are then
-joined as bytes, and the finished file is renamed into place, so readers never see half of it.
+Tasks write their rows as part files wherever they are, with no shuffle. The parts of each file, of which a header
+is the first, are then joined as bytes. Only when all files are complete are they renamed into place, so readers
+never see half a file and a failure leaves the earlier ones as they were.
 """
 
 from __future__ import annotations
@@ -9,86 +10,106 @@ from __future__ import annotations
 import csv
 import io
 import itertools
+import os
 import shutil
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from placetag.sources.csv_files import LOSSLESS_WRITE
 from placetag.sources.storage import Entry, Storage
 
-_LOCAL = "file:"
+_MOUNTED = "file:"
 
 # This keeps a part small enough for a task to hold, and large enough for a file to have few of them.
 _ROWS_PER_PART = 250_000
 
+# Parts of up to this size in all are joined sooner than a job for them would start.
+_SMALL_BYTES = 32 << 20
 
-def write_named_files(rows: DataFrame, folder: str, name: Column, header: bool, drop: Sequence[str] = ()) -> list[str]:
-    """Write each row to the lossless CSV file ``<folder>/<name>``, replacing it, and return the names written.
 
-    The ``drop`` columns may take part in ``name`` but are not written.
+def csv_line(values: Sequence[str]) -> str:
+    """One record with doubled quotes, without its line end."""
+    line = io.StringIO()
+    csv.writer(line).writerow(values)
+    return line.getvalue().removesuffix("\r\n")
+
+
+def csv_parts(rows: DataFrame, name: Column, drop: Sequence[str] = ()) -> DataFrameWriter:
+    """For `assemble_files`: each row as lossless CSV for the file ``name``, without the ``drop`` columns."""
+    named = rows.withColumn("target_file", name).drop(*drop)
+    return named.write.partitionBy("target_file").format("csv").options(**LOSSLESS_WRITE)
+
+
+def ordered_parts(records: DataFrame) -> DataFrameWriter:
+    """For `assemble_files`: each finished ``record`` for its ``file``, in the order of ``row_no``."""
+    ordered = records.withColumnRenamed("file", "target_file").orderBy("target_file", "row_no")
+    return ordered.select("target_file", "record").write.partitionBy("target_file").format("text")
+
+
+def assemble_files(
+    spark: SparkSession, folder: str, writers: Sequence[DataFrameWriter], headers: Mapping[str, str] | None = None
+) -> list[str]:
+    """Run the writers one after the other, replace the files that they name in ``folder``, and return the names.
+
+    A file in ``headers`` starts with that line, and is written even if it gets no rows.
     """
-    spark = rows.sparkSession
-    storage = Storage(spark)
+    storage, parts = Storage(spark), defaultdict(list)
     with storage.staging(folder) as staging:
-        named = rows.withColumn("target_file", name).drop(*drop)
-        writer = named.write.partitionBy("target_file").options(**LOSSLESS_WRITE, maxRecordsPerFile=_ROWS_PER_PART)
-        writer.csv(staging, header=header)
-        parts = {file: storage.entries(path) for file, path in storage.partitions(staging).items()}
-        for file, joined in join_parts(spark, storage, parts, header).items():
-            storage.move(joined, f"{folder}/{file}")
+        header_parts = {}
+        for file, header in (headers or {}).items():
+            if header not in header_parts:
+                path = f"{staging}/header-{len(header_parts)}"
+                storage.write_text(path, header + "\n")
+                header_parts[header] = storage.entries(path)
+            parts[file] += header_parts[header]
+        for number, writer in enumerate(writers):
+            writer.option("maxRecordsPerFile", _ROWS_PER_PART).save(f"{staging}/rows-{number}")
+            for file, path in storage.partitions(f"{staging}/rows-{number}").items():
+                parts[file] += storage.entries(path)
+
+        joined = {file: f"{storage.qualified(staging)}/joined-{number}" for number, file in enumerate(parts)}
+        join_parts(spark, storage, {joined[file]: pieces for file, pieces in parts.items()})
+        for file, path in joined.items():
+            storage.move(path, f"{folder}/{file}")
     return sorted(parts)
 
 
 def write_single_file(rows: DataFrame, path: str) -> None:
     """Replace one lossless header CSV file, also if there are no rows."""
     folder, _, name = path.rpartition("/")
-    if not write_named_files(rows, folder, F.lit(name), header=True):
-        write_header_only(rows.sparkSession, rows.columns, path)
+    assemble_files(rows.sparkSession, folder, [csv_parts(rows, F.lit(name))], {name: csv_line(rows.columns)})
 
 
-def write_header_only(spark: SparkSession, columns: Sequence[str], path: str) -> None:
-    """Replace a CSV file by one without rows."""
-    line = io.StringIO()
-    csv.writer(line, lineterminator="\n").writerow(columns)
-    Storage(spark).write_text(path, line.getvalue())
-
-
-def join_parts(
-    spark: SparkSession, storage: Storage, parts: Mapping[str, Sequence[Entry]], header: bool
-) -> dict[str, str]:
-    """Join each list of parts into one file beside them and return its path. Only the first header is kept."""
-    joined = {file: pieces[0].path + (".joined" if len(pieces) > 1 else "") for file, pieces in parts.items()}
-    work = {joined[file]: pieces for file, pieces in parts.items() if len(pieces) > 1}
-    if not work:
-        return joined
-    if all(target.startswith(_LOCAL) for target in work):
-        copy_to_offsets(spark, work, header)
-    elif not header and storage.can_concatenate(next(iter(work))):
-        for target, pieces in work.items():
-            storage.concatenate([piece.path for piece in pieces], target)
+def join_parts(spark: SparkSession, storage: Storage, work: Mapping[str, Sequence[Entry]]) -> None:
+    """Make each new file of ``work`` from its parts, in the cheapest way that the file system allows."""
+    if sum(piece.size for pieces in work.values() for piece in pieces) <= _SMALL_BYTES:
+        join = storage.copy_together
+    elif storage.can_concatenate(next(iter(work))):
+        join = storage.concatenate
     else:
-        copy_in_sequence(spark, work, header)
-    return joined
+        in_tasks = copy_to_offsets if next(iter(work)).startswith(_MOUNTED) else copy_in_sequence
+        return in_tasks(spark, work)
+    for target, pieces in work.items():
+        join([piece.path for piece in pieces], target)
 
 
-def copy_to_offsets(spark: SparkSession, work: Mapping[str, Sequence[Entry]], header: bool) -> None:
-    """On a mounted file system, one task per part writes it at its offset. A retry writes the same bytes again."""
-    copies = []
-    for target, pieces in work.items():
-        target, sources = target.removeprefix(_LOCAL), [piece.path.removeprefix(_LOCAL) for piece in pieces]
-        with open(sources[0], "rb") as first, open(target, "xb"):
-            skips = [0] + [len(first.readline()) if header else 0] * (len(pieces) - 1)
-        offsets = itertools.accumulate((piece.size - skip for piece, skip in zip(pieces, skips)), initial=0)
-        copies += zip(sources, skips, itertools.repeat(target), offsets)
-
-    def copy(task: tuple[str, int, str, int]) -> None:
-        source, skip, target, offset = task
-        with open(source, "rb") as reader, open(target, "r+b") as writer:
-            reader.seek(skip)
+def copy_to_offsets(spark: SparkSession, work: Mapping[str, Sequence[Entry]]) -> None:
+    """On a mount that all executors share, one task per part writes it at its offset. A retry writes the same bytes."""
+    copies = [
+        (piece.path.removeprefix(_MOUNTED), target.removeprefix(_MOUNTED), offset)
+        for target, pieces in work.items()
+        for piece, offset in zip(pieces, itertools.accumulate((piece.size for piece in pieces), initial=0))
+    ]
+
+    def copy(task: tuple[str, str, int]) -> None:
+        source, target, offset = task
+        with open(source, "rb") as reader, open(os.open(target, os.O_WRONLY | os.O_CREAT, 0o666), "wb") as writer:
             writer.seek(offset)
             shutil.copyfileobj(reader, writer, 1 << 22)
 
@@ -96,18 +117,15 @@ def copy_to_offsets(spark: SparkSession, work: Mapping[str, Sequence[Entry]], he
     context.parallelize(copies, min(len(copies), context.defaultParallelism)).foreach(copy)
 
 
-def copy_in_sequence(spark: SparkSession, work: Mapping[str, Sequence[Entry]], header: bool) -> None:
-    """Where a file can have only one writer, as on object stores, one task per file copies part after part."""
-    storage, context = Storage(spark), spark.sparkContext
-
-    def without_repeated_header(index: int, contents: Iterable[str]) -> Iterator[str]:
-        bodies = (content.partition("\n")[2] if header and index else content for content in contents)
-        return (body.removesuffix("\n") for body in bodies if body)
+def copy_in_sequence(spark: SparkSession, work: Mapping[str, Sequence[Entry]]) -> None:
+    """Where a file can have only one writer, as on object stores, one JVM task per file copies part after part."""
+    storage = Storage(spark)
 
     def copy(target: str) -> None:
-        contents = context.union([context.wholeTextFiles(piece.path, 1) for piece in work[target]]).values()
-        contents.mapPartitionsWithIndex(without_repeated_header).coalesce(1).saveAsTextFile(f"{target}.text")
+        contents = reduce(DataFrame.union, (spark.read.text(piece.path, wholetext=True) for piece in work[target]))
+        bodies = contents.where("value <> ''").selectExpr("left(value, length(value) - 1)")
+        bodies.coalesce(1).write.text(f"{target}.text")
         storage.move(storage.entries(f"{target}.text")[0].path, target)
 
-    with ThreadPoolExecutor(context.defaultParallelism) as pool:
+    with ThreadPoolExecutor(spark.sparkContext.defaultParallelism) as pool:
         list(pool.map(inheritable_thread_target(spark)(copy), work))

@@ -1,14 +1,19 @@
-"""Listing, renaming and small control files on any file system that Spark can reach. No rows pass through here."""
+"""Listing, renaming and small files on any file system that Spark can reach."""
 
 from __future__ import annotations
 
+import re
 import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing, contextmanager
+from functools import cached_property
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+_PARALLEL_READS = 16
 
 
 class Entry(NamedTuple):
@@ -23,6 +28,7 @@ class Storage:
     """Hadoop's file system interface, configured like the session."""
 
     def __init__(self, spark: SparkSession):
+        self._jvm = spark._jvm
         self._hadoop = spark._jvm.org.apache.hadoop.fs
         self._path = self._hadoop.Path
         self._gateway = spark.sparkContext._gateway
@@ -32,6 +38,21 @@ class Storage:
         located = self._path(path)
         return located.getFileSystem(self._settings), located
 
+    @cached_property
+    def _codecs(self):
+        return self._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(self._settings)
+
+    def qualified(self, path: str) -> str:
+        """The absolute path, with its file system."""
+        system, located = self._locate(path)
+        return system.makeQualified(located).toString()
+
+    def scanned_files(self, scan: DataFrame) -> dict[str, str]:
+        """The path of each file that a scan reads, and how the scan's ``_metadata.file_path`` spells it."""
+        uri = self._jvm.java.net.URI
+        paths = sorted(self._path(uri(file)).toString() for file in scan.inputFiles())
+        return {path: self._path(path).toUri().toString() for path in paths}
+
     def exists(self, path: str) -> bool:
         system, located = self._locate(path)
         return system.exists(located)
@@ -60,30 +81,28 @@ class Storage:
 
     def read_text(self, path: str) -> str:
         system, located = self._locate(path)
-        stream = system.open(located)
-        try:
+        with closing(system.open(located)) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def first_line(self, path: str) -> str:
-        """A file's first line, if that is ASCII; other bytes come back as Latin-1."""
+        """The first line of a UTF-8 file, which may be compressed, with its line end but no byte-order mark."""
         system, located = self._locate(path)
-        stream = system.open(located)
-        try:
-            return stream.readLine() or ""
-        finally:
-            stream.close()
+        codec, head = self._codecs.getCodec(located), b""
+        with closing(codec.createInputStream(system.open(located)) if codec else system.open(located)) as stream:
+            while not re.search(rb"(?s)\n|\r.", head) and (more := stream.readNBytes(max(len(head), 1024))):
+                head += more
+        return re.match(rb"[^\r\n]*\r?\n?", head)[0].decode("utf-8-sig", "replace")
+
+    def first_lines(self, paths: Iterable[str]) -> list[str]:
+        with ThreadPoolExecutor(_PARALLEL_READS) as pool:
+            return list(pool.map(self.first_line, paths))
 
     def write_text(self, path: str, text: str) -> None:
         """Write a small file. Readers see all of it or none."""
         draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
         system, located = self._locate(draft)
-        stream = system.create(located)
-        try:
+        with closing(system.create(located)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
         self.move(draft, path)
 
     def move(self, source: str, target: str) -> None:
@@ -100,18 +119,35 @@ class Storage:
             context = self._hadoop.FileContext.getFileContext(system.getUri(), self._settings)
             context.rename(self._path(source), to, options)
 
+    def withdraw(self, path: str) -> None:
+        """Take a superseded result out of sight. It is kept in the hidden folder ``_withdrawn`` beside it."""
+        parent, _, name = path.rpartition("/")
+        self.move(path, f"{parent}/_withdrawn/{uuid.uuid4().hex}/{name}")
+
+    def copy_together(self, sources: Sequence[str], target: str) -> None:
+        """Copy small files, end to end, into a new one."""
+        system, located = self._locate(target)
+        with closing(system.create(located)) as joined:
+            for source in sources:
+                with closing(system.open(self._path(source))) as stream:
+                    stream.transferTo(joined)
+
     def can_concatenate(self, path: str) -> bool:
         """Whether the file system can join files without copying their bytes, as HDFS can."""
         system, located = self._locate(path)
         return system.hasPathCapability(located, "fs.capability.paths.concat")
 
     def concatenate(self, sources: Sequence[str], target: str) -> None:
-        """Join files of one folder into a new file there."""
+        """Join staged files into a new one. The first may be a shared header, so it alone is not used up."""
         system, located = self._locate(target)
-        system.create(located).close()
         pieces = self._gateway.new_array(self._path, len(sources))
+        # HDFS joins only files of one folder.
+        self.copy_together(sources[:1], f"{target}-0")
         for index, source in enumerate(sources):
-            pieces[index] = self._path(source)
+            if index:
+                self.move(source, f"{target}-{index}")
+            pieces[index] = self._path(f"{target}-{index}")
+        system.create(located).close()
         system.concat(located, pieces)
 
     @contextmanager

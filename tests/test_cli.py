@@ -1,10 +1,13 @@
 """The commands, run as a user would run them."""
 
+import csv
+from collections import Counter
 from pathlib import Path
 
 import pytest
 
 from placetag.cli import COMMANDS, main
+from placetag.model import MESSAGES_SCHEMA, PLACE_COLUMNS
 from placetag.plans.learning.locations import train_country_model
 from placetag.plans.maintenance.cache import LocationCache
 from placetag.plans.maintenance.upsert import CurrentMessages
@@ -59,11 +62,58 @@ def test_backfilling_deduplicating_and_exporting(spark, run, tmp_path, capsys):
     run("backfill @in @tagged @prepared 2022_01 2022_02 --months-per-commit 2")
     run("dedupe @tagged")
     run("export @tagged @export 2022_01 2022_02")
+    run("publish-countries @tagged @lists/study.txt @countries")
+    assert spark.read.parquet(f"{tmp_path}/countries/table_country=India").count() == 1
     assert "outcome='no_input'" in capsys.readouterr().out
     assert spark.read.parquet(f"{tmp_path}/scanned").count() == 4
     assert len((tmp_path / "export/mapped_msgs_2022_01.csv").read_text().splitlines()) == 1
 
 
+SIX_COLUMNS = ["message_id", "user_id", "created_at", "message", "lang", "user_location"]
+TWELVE_COLUMNS = [column.split()[0] for column in MESSAGES_SCHEMA.split(", ")]
+
+
+@pytest.mark.parametrize(
+    "tagging",
+    [
+        ["tag @dumps/0/msgs_2022_01.csv @tagged @raw", "tag @dumps/1 @tagged @raw", "tag @dumps/2 @tagged @raw"],
+        [f"tag @dumps/{at} @tagged/mapped_msgs_2022_0{month}.csv @raw" for at, month in enumerate("122")],
+        ["backfill @dumps @tagged @raw 2022_01 2022_03"],
+    ],
+    ids=["one folder", "folder per month", "backfill"],
+)
+def test_dumps_of_any_layout_reach_the_database_unchanged(spark, run, tmp_path, tagging):
+    expected = []
+    unusual = ["user_location", "User Name", "message"]
+    layouts = [("2022_01", SIX_COLUMNS), ("2022_02", TWELVE_COLUMNS), ("2022_02", unusual)]
+    for number, (period, columns) in enumerate(layouts):
+        (tmp_path / f"dumps/{number}").mkdir(parents=True)
+        with open(tmp_path / f"dumps/{number}/msgs_{period}.csv", "w", newline="", encoding="utf-8") as file:
+            csv.writer(file).writerow(columns)
+            for message in ('say "hi" now', 'say "hi", ok', "né,\\"):
+                known = {"message": message, "user_location": "Texas, United States", "period": period}
+                record = {name: known.get(name, f"{name} {number}") for name in columns}
+                csv.writer(file).writerow(record.values())
+                place = [small_gazetteer.TEXAS, *small_gazetteer.TEXAS.split(",")]
+                expected.append((period, record | dict(zip(PLACE_COLUMNS, place))))
+
+    for line in [*tagging, "export @tagged @export 2022_01 2022_03"]:
+        run(line)
+    files = {path.name: path.read_text(encoding="utf-8").splitlines() for path in (tmp_path / "export").glob("*.csv")}
+    exported = Counter((name, *record) for name, lines in files.items() for record in csv.reader(lines))
+    assert exported == Counter((f"mapped_msgs_{period}.csv", *record.values()) for period, record in expected)
+
+    with embedded_database(spark) as database:
+        run(f"load @export {database.url}")
+        [rows], _ = database.read_in_waves("SELECT * FROM mapped_msgs", split_on="period")
+        loaded = [{name: value for name, value in row.asDict().items() if value is not None} for row in rows.collect()]
+    assert len(loaded) == len(expected)
+    for period, record in expected:
+        # A backfill takes the month from the file's name, and keeps a column of that name beside it.
+        displaced = {"period_2": period} if "period" in record and tagging[0].startswith("backfill") else {}
+        assert record | displaced | {"period": period} in loaded
+
+
 def test_the_routine_and_a_later_correction(spark, run, tmp_path):
     run("run %messages.parquet @raw @lists/study.txt 2020_12 2021_01 @work")
     run("apply-edits @work/dictionaries %gazetteer_edits.parquet @edited")

@@ -10,11 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from placetag.plans.tagging.jobs import load_delimited_resolver, load_span_resolver, run_tagging_job
-from placetag.sources.csv_files import append_csv, read_lossless, scan_messages
-from placetag.sources.named_files import copy_in_sequence, copy_to_offsets, write_named_files
+from placetag.sources import csv_files
+from placetag.sources.csv_files import append_csv, read_appended, read_lossless, scan_messages
+from placetag.sources.named_files import assemble_files, copy_in_sequence, copy_to_offsets, csv_line, csv_parts
 from placetag.sources.storage import Storage
 from tests import small_gazetteer
-from tests.helpers import rows_of
+from tests.helpers import TINY_BUDGET, changed_settings, rows_of
 
 SCHEMA = "first string, id bigint, at timestamp_ntz, number double, last string"
 MESSAGES_CSV = 'id,text,user_location\n1,"say ""hi"", ok","Texas, USA"\n2,"two\nlines",Bombay\n3, x ,the moon\n'
@@ -61,21 +62,48 @@ def test_named_files_read_back_unchanged_whole_or_in_splits(
     spark, garbled, tmp_path, small_splits, header, max_unsplit_bytes
 ):
     name = F.when(F.col("id") % 3 == 0, "some = rows.csv").otherwise("others.csv")
+    files = ["others.csv", "some = rows.csv"]
+    headers = dict.fromkeys(files if header else (), csv_line(garbled.columns))
     for _ in range(2):
-        assert write_named_files(garbled, str(tmp_path), name, header) == ["others.csv", "some = rows.csv"]
-    assert sorted(path.name for path in tmp_path.glob("[!.]*")) == ["others.csv", "some = rows.csv"]
+        assert assemble_files(spark, str(tmp_path), [csv_parts(garbled, name)], headers) == files
+    assert sorted(path.name for path in tmp_path.glob("[!.]*")) == files
     assert rows_of(
         read_lossless(spark, [str(tmp_path)], SCHEMA, header, max_unsplit_bytes=max_unsplit_bytes)
     ) == rows_of(garbled)
 
 
 @pytest.mark.parametrize("copy", [copy_to_offsets, copy_in_sequence])
-@pytest.mark.parametrize("header, expected", [(True, "h\n1\n2\n3\n"), (False, "h\n1\nh\nh\n2\n3\n")])
-def test_parts_are_joined_in_order(spark, tmp_path, copy, header, expected):
-    for index, content in enumerate(["h\n1\n", "h\n", "h\n2\n3\n"]):
-        (tmp_path / f"part {index}").write_text(content)
-    copy(spark, {f"file:{tmp_path}/joined": Storage(spark).entries(str(tmp_path))}, header)
-    assert (tmp_path / "joined").read_text() == expected
+def test_parts_are_joined_in_order(spark, tmp_path, copy):
+    contents = ["h\n", "", "\ufeffé\r\n\n", "2\n3\n" * 50]
+    for index, content in enumerate(contents):
+        (tmp_path / f"part {index}").write_bytes(content.encode())
+    copy(spark, {f"file:{tmp_path}/joined": Storage(spark).entries(str(tmp_path))})
+    assert (tmp_path / "joined").read_bytes() == "".join(contents).encode()
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_large_lossless_file_is_scanned_by_many_tasks(spark, tmp_path, small_splits, monkeypatch, line_end):
+    header, body = MESSAGES_CSV.split("\n", 1)
+    (tmp_path / "in.csv").write_text(f"\ufeff{header}\n{body * 4000}", newline=line_end)
+    whole = rows_of(scan_messages(spark, f"{tmp_path}/in.csv", lossless=True))
+    assert whole[("2", f"two{line_end}lines", "Bombay")] == 4000
+    monkeypatch.setattr(csv_files, "_UNSPLIT_BYTES", (0, 0))
+    # Spark is kept from treating the file as the small one that it really is.
+    as_if_large = {**TINY_BUDGET, "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with changed_settings(spark, as_if_large):
+        split = scan_messages(spark, f"{tmp_path}/in.csv", lossless=True)
+        assert (split.columns, rows_of(split)) == (header.split(","), whole)
+        assert max(rows_of(split.select(F.spark_partition_id())).values()) < 4000
+
+
+def test_appended_parts_read_back_by_their_own_layout_and_dialect(spark, frame, tmp_path):
+    texts = [None, "", 'say "hi" now', 'say "hi", ok', "back\\", "a,\\", '\\"', "two\r\nlines"]
+    rows = frame(enumerate(texts), "id long, text string")
+    append_csv(rows, str(tmp_path), period="2022_01")
+    append_csv(rows.select("text", "id"), str(tmp_path), lossless=True)
+    appended = read_appended(spark, str(tmp_path))
+    found = {period: (part.columns, rows_of(part.select("id", "text"))) for part, period in appended}
+    assert found == {"2022_01": (["id", "text"], rows_of(rows)), None: (["text", "id"], rows_of(rows))}
 
 
 def test_a_line_break_splits_a_record_only_in_the_plain_dialect(spark, tmp_path):
@@ -92,6 +120,8 @@ def test_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
     (tmp_path / "b.csv").write_text("user_location,id\nIndia,2\n")
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         scan_messages(spark, str(tmp_path)).collect()
+    with pytest.raises(ValueError, match="one header"):
+        scan_messages(spark, str(tmp_path), lossless=True)
 
 
 def test_a_file_may_have_an_unnamed_column(spark, tmp_path):

@@ -77,12 +77,32 @@ def test_backfill_tags_quarantines_and_reports(spark, dumps, delimited, tmp_path
         ("2022_03", "no_input", 0, 0),
     ]
     assert stored(spark, f"{tmp_path}/out") == TAGGED
-    assert rows_of(MonthlyTable(spark, f"{tmp_path}/out").read_quarantine().select("period", "status", "raw_line")) == {
+    quarantine = MonthlyTable(spark, f"{tmp_path}/out").read_quarantine()
+    assert rows_of(quarantine.select("period", "line_status", "raw_line")) == {
         ("2022_01", "broken", '3,"cut off'): 1,
         ("2022_02", REJECTED_FILE, "message_id,profile_place"): 1,
     }
 
 
+def test_backfill_keeps_every_column_whatever_its_name(spark, delimited, tmp_path):
+    header = "retweetCount,User Name,status,period,User_Location,user_location,a.b,,a.b"
+    write_files(tmp_path / "in put", {"msgs_2022_01.csv": f"\ufeff{header}\n1,2,3,4,5,India,7,8,9\n"})
+    run_backfill_job(DumpFolder(spark, f"{tmp_path}/in put"), f"{tmp_path}/out", "2022_01", "2022_01", delimited)
+    [row] = MonthlyTable(spark, f"{tmp_path}/out").read().collect()
+    names = "retweetCount,User Name,status,period_2,User_Location_2,user_location,a.b,unnamed,a.b_2,period,user_country"
+    assert [row[name] for name in names.split(",")] == [*"12345", "India", *"789", "2022_01", "India"]
+
+
+def test_headers_are_found_without_reading_the_files(spark, tmp_path):
+    def bytes_read():
+        return sum(counts.getBytesRead() for counts in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+
+    write_files(tmp_path, {"big.csv": "id,user_location\n" + "1,India\n" * 1_000_000, "empty.csv": ""})
+    before = bytes_read()
+    assert [row.header for row in DumpFolder(spark, str(tmp_path)).headers().table.collect()] == ["id,user_location"]
+    assert bytes_read() - before < 100_000
+
+
 def test_a_restart_skips_finished_months_and_redoes_the_unfinished_one(spark, dumps, delimited, tmp_path):
     output = f"{tmp_path}/out"
     with stopped_at(Storage, "write_text", call=2):

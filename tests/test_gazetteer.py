@@ -8,7 +8,8 @@ from placetag.model import COUNTRY_LISTS_SCHEMA, DICTIONARIES, GAZETTEER_SCHEMA
 from placetag.operators.gazetteer import filter_by_countries, filter_by_exact_countries, keep_last
 from placetag.plans.gazetteer.build import run_build_job
 from placetag.plans.gazetteer.edits import QUARANTINE_FILE, run_edit_job
-from placetag.plans.gazetteer.prepare import publish_per_list, run_filter_job, run_normalize_job, run_prepare_job
+from placetag.plans.gazetteer.folders import run_filter_job, run_normalize_job, run_prepare_job
+from placetag.plans.gazetteer.prepare import publish_per_list
 from placetag.plans.study import Study
 from placetag.plans.tagging.jobs import load_delimited_resolver
 from placetag.sources.dictionary_files import ALIAS_FILE, scan_aliases, scan_gazetteer, write_gazetteer
@@ -97,7 +98,7 @@ def test_filtering_comes_first_and_a_rerun_replaces_every_file(spark, raw_folder
         ("city_mapping_overall", 24, "paris", "Paris,Paris,Ile-de-France,France"): 1
     }
     assert sorted(path.name for path in target.glob("[!.]*")) == sorted(f"{name}.csv" for name in DICTIONARIES)
-    assert (target / "state_mapping.csv").read_text() == "ord,name,mapped_data\n"
+    assert (target / "state_mapping.csv").read_text() == "Unnamed: 0,name,mapped_data\n"
 
 
 def test_filtering_and_then_normalising_equals_preparing_and_is_idempotent(spark, raw_folder, tmp_path, aliases):
@@ -109,6 +110,30 @@ def test_filtering_and_then_normalising_equals_preparing_and_is_idempotent(spark
     assert rows_of(scan_aliases(spark, f"{tmp_path}/filtered/{ALIAS_FILE}")) == rows_of(aliases)
 
 
+def test_files_keep_their_own_header_columns_and_row_order(spark, tmp_path):
+    sources = {
+        "stateAlias2state.csv": ",alias,state,country\n7,MH,Maharashtra,India\n8,TX,Texas,United States\n",
+        "marked.csv": (
+            '﻿,name,mapped_data,population\r\n92,Goa,",,Goa,India",5\r\n\r\n12,"GOA","x\r\ny,India",6\r\n'
+        ),
+        "notes.csv": "topic,remark\nIndia,same\nIndia,same\n",
+    }
+    for name, content in sources.items():
+        (tmp_path / name).write_bytes(content.encode())
+    run_filter_job(spark, country_file(tmp_path, "India"), str(tmp_path), f"{tmp_path}/filtered")
+    run_normalize_job(spark, f"{tmp_path}/filtered", f"{tmp_path}/normalized")
+    assert {str(path.relative_to(tmp_path)): path.read_bytes().decode() for path in tmp_path.glob("*/*.csv")} == {
+        "filtered/stateAlias2state.csv": ",alias,state,country\n7,MH,Maharashtra,India\n",
+        "filtered/marked.csv": ',name,mapped_data,population\n92,Goa,",,Goa,India",5\n12,"GOA","x\r\ny,India",6\n',
+        "filtered/notes.csv": sources["notes.csv"],
+        "normalized/marked.csv": 'Unnamed: 0,name,mapped_data,population\n92,goa,",,Goa,India",5\n',
+        "normalized/notes.csv": sources["notes.csv"],
+    }
+    assert rows_of(scan_gazetteer(spark, str(tmp_path)).select("ord", "name")) == {(92, "Goa"): 1, (12, "GOA"): 1}
+    with pytest.raises(ValueError, match="lacks the columns"):
+        scan_gazetteer(spark, str(tmp_path), ["stateAlias2state"])
+
+
 def test_each_list_gets_a_folder_with_every_dictionary(spark, frame, gazetteer, tmp_path):
     kept = publish_per_list(gazetteer, frame([("../asia", "India"), ("none", "")], COUNTRY_LISTS_SCHEMA), str(tmp_path))
     assert {path.name: len(list(path.glob("[!.]*.csv"))) for path in tmp_path.iterdir()} == {

@@ -1,13 +1,16 @@
 """Landing, exporting, loading and the whole routine, with stops and reruns."""
 
 import csv
+import math
 from collections import Counter
 from dataclasses import replace
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from placetag.plans.runbook import ingest
+from placetag.plans.runbook.countries import run_publish_job
 from placetag.plans.runbook.counts import CountMismatch, count_by_period
 from placetag.plans.runbook.export import run_export_job, write_export
 from placetag.plans.runbook.load import TARGET_TABLE, run_load_job
@@ -29,7 +32,7 @@ def study(spark, awkward_tables):
 @pytest.fixture
 def database(spark):
     with embedded_database(spark) as embedded:
-        yield replace(embedded, rows_per_task=50)
+        yield replace(embedded, rows_per_task=50, max_connections=2)
 
 
 def seed(database, study):
@@ -68,8 +71,8 @@ def test_one_query_lands_as_one_header_file(study, database, tmp_path):
 
 def test_landing_fails_if_rows_go_missing(study, database, tmp_path, monkeypatch):
     seed(database, study)
-    write = ingest.write_named_files
-    monkeypatch.setattr(ingest, "write_named_files", lambda rows, *rest, **more: write(rows.distinct(), *rest, **more))
+    write = ingest.csv_parts
+    monkeypatch.setattr(ingest, "csv_parts", lambda rows, *rest, **more: write(rows.distinct(), *rest, **more))
     with pytest.raises(CountMismatch):
         ingest.land_monthly_tables(database, str(tmp_path))
 
@@ -84,7 +87,7 @@ def test_export_makes_one_headerless_file_per_month_of_any_tagged_folder(spark,
 
     expected = {period: count_by_period(study.tagged)[period] for period in MONTHS}
     assert dict(report.select("period", "row_count").collect()) == expected
-    assert sorted(path.name for path in (tmp_path / "export").glob("[!.]*")) == [
+    assert sorted(path.name for path in (tmp_path / "export").glob("[!._]*")) == [
         f"mapped_msgs_{month}.csv" for month in MONTHS
     ]
     for period, count in expected.items():
@@ -96,7 +99,56 @@ def test_a_repeated_export_leaves_no_old_rows(study, tmp_path):
     write_export(study.tagged, str(tmp_path), MONTHS)
     report = write_export(study.tagged.where("period = '2021_01'"), str(tmp_path), MONTHS)
     assert [row.period for row in report.collect()] == ["2021_01"]
-    assert (tmp_path / "mapped_msgs_2020_12.csv").read_text() == ""
+    assert [path.name for path in tmp_path.glob("*.csv")] == ["mapped_msgs_2021_01.csv"]
+    assert [path.name for path in tmp_path.glob("_withdrawn/*/*.csv")] == ["mapped_msgs_2020_12.csv"]
+
+
+@pytest.mark.parametrize("fault, message", [("foreign part", "layout .* is unknown"), ("no month", "have no month")])
+def test_an_export_of_what_it_does_not_understand_fails_and_changes_nothing(spark, study, tmp_path, fault, message):
+    write_export(study.tagged, f"{tmp_path}/export", MONTHS)
+    before = {path: path.read_bytes() for path in (tmp_path / "export").iterdir()}
+    append_csv(study.tagged.drop("period"), f"{tmp_path}/tagged")
+    if fault == "foreign part":
+        (tmp_path / "tagged/part-other.csv").write_text("1,2,2020_12\n")
+    with pytest.raises(ValueError, match=message):
+        run_export_job(spark, f"{tmp_path}/tagged", f"{tmp_path}/export", *MONTHS)
+    assert {path: path.read_bytes() for path in (tmp_path / "export").iterdir()} == before
+
+
+def test_reads_have_more_tasks_for_more_rows_but_no_more_at_a_time(study, database):
+    messages = seed(database, study)
+    waves, count = database.read_in_waves("SELECT * FROM msgs_backup", "message_id")
+    tasks = [wave.rdd.getNumPartitions() for wave in waves]
+    assert (sum(tasks), max(tasks)) == (math.ceil(count / database.rows_per_task), database.max_connections)
+    assert sum(map(rows_of, waves), Counter()) == rows_of(messages)
+
+
+def test_a_stop_in_mid_load_leaves_the_old_month_whole(study, database, tmp_path, caplog):
+    write_export(study.tagged, str(tmp_path), MONTHS[:1])
+    [old_count] = run_load_job(database, str(tmp_path)).values()
+    assert "NaN or infinite numbers of 2020_12 are loaded as null" in caplog.text
+
+    write_export(study.tagged.where("user_id = 1"), str(tmp_path), MONTHS[:1])
+    for method in ("append", "replace_rows"):
+        with stopped_at(Database, method):
+            run_load_job(database, str(tmp_path))
+    with pytest.raises(Py4JJavaError):
+        database.execute(f"DELETE FROM {TARGET_TABLE}", "INSERT INTO missing VALUES (1)")
+    assert (loaded_count(database), database.table_names()) == (old_count, [TARGET_TABLE.upper()])
+
+
+def test_country_tables_stand_alone_and_are_replaced(spark, frame, tmp_path):
+    places = [",,,Korea, South", ",,D.C.,Oskel", ",,,Upper Oskel", ",,,A/B: 1"]
+    tagged = frame([(place,) for place in places], "state_abbreviation string")
+
+    def publish(*countries):
+        return dict(run_publish_job(tagged, frame(zip(countries), "country string"), str(tmp_path)).collect())
+
+    expected = dict(zip(places, ["Korea, South", "Oskel", None, "A/B: 1"]))
+    assert publish(" South", "Korea, South", "Oskel", "Oskel", "", "A/B: 1") == expected
+    assert rows_of(spark.read.parquet(f"{tmp_path}/table_country=Oskel")) == {(",,D.C.,Oskel",): 1}
+    assert publish("Elsewhere") == dict.fromkeys(places)
+    assert [path.name for path in tmp_path.glob("[!_]*")] == ["remainder"]
 
 
 def test_loading_again_or_after_a_stop_adds_no_copies(study, database, tmp_path):
@@ -110,12 +162,12 @@ def test_loading_again_or_after_a_stop_adds_no_copies(study, database, tmp_path)
 
 def test_rows_that_a_retried_task_inserts_twice_are_repaired(study, database, tmp_path, monkeypatch):
     exported = write_export(study.tagged, str(tmp_path), MONTHS).agg(F.sum("row_count")).first()[0]
-    append, doubled = Database.append, iter([True])
+    append, doubled = Database.append_in_waves, iter([True])
 
     def append_twice_at_first(self, rows, *rest):
         append(self, rows.union(rows) if next(doubled, False) else rows, *rest)
 
-    monkeypatch.setattr(Database, "append", append_twice_at_first)
+    monkeypatch.setattr(Database, "append_in_waves", append_twice_at_first)
     run_load_job(database, str(tmp_path))
     assert loaded_count(database) == exported
 
@@ -130,6 +182,10 @@ def test_the_routine_resumes_after_a_stop_before_each_stage(study, awkward_table
     assert_matches_sql(runbook.run(), awkward_tables, sql_spec("run_all_stages"))
     with pytest.raises(ValueError, match="other months"):
         replace(runbook, last="2021_01").run()
+    with pytest.raises(ValueError, match="other countries"):
+        replace(runbook, countries=study.countries.where("country <> 'India'")).run()
+    with pytest.raises(ValueError, match="other dictionaries"):
+        replace(runbook, gazetteer=study.gazetteer.replace("texas", "tejas")).run()
 
 
 def test_the_routine_fails_if_stages_disagree(study, tmp_path, monkeypatch):

@@ -1,7 +1,10 @@
 """File system operations, including those that only some file systems need."""
 
+import gzip
+
 import pytest
 
+from placetag.sources import named_files
 from placetag.sources.storage import Storage
 
 
@@ -63,3 +66,18 @@ def test_files_are_joined_by_the_file_system_where_it_can(storage, joining_stora
     assert joining_storage.can_concatenate(str(tmp_path)) and not storage.can_concatenate(str(tmp_path))
     joining_storage.concatenate([f"{tmp_path}/a", f"{tmp_path}/b"], f"{tmp_path}/joined")
     assert (tmp_path / "joined").read_text() == "ab"
+
+
+def test_large_header_files_are_joined_by_the_file_system_too(frame, joining_storage, tmp_path, monkeypatch):
+    monkeypatch.setattr(named_files, "Storage", lambda spark: joining_storage)
+    monkeypatch.setattr(named_files, "_SMALL_BYTES", 0)
+    monkeypatch.delattr(named_files, "copy_to_offsets")
+    named_files.write_single_file(frame([(1,), (2,), (3,)], "`a, b` int"), f"{tmp_path}/file.csv")
+    assert (tmp_path / "file.csv").read_text() == '"a, b"\n1\n2\n3\n'
+
+
+def test_a_first_line_is_read_as_utf8_without_its_mark_also_from_a_compressed_file(storage, tmp_path):
+    content = ("\ufeff" + "é" * 3000 + "\r\nrest").encode()
+    (tmp_path / "plain").write_bytes(content)
+    (tmp_path / "packed.gz").write_bytes(gzip.compress(content))
+    assert storage.first_lines([f"{tmp_path}/plain", f"{tmp_path}/packed.gz"]) == ["é" * 3000 + "\r\n"] * 2
