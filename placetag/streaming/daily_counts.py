@@ -79,7 +79,7 @@ def start_daily_counts(stream: MessageStream, resolver: Resolver, max_delay_days
     def count(batch: DataFrame, batch_id: int) -> None:
         counts.add(batch, batch_id, resolver, max_delay_days)
 
-    return stream.start(stream.read().writeStream.foreachBatch(count))
+    return stream.start(count)
 
 
 def stream_daily_country_counts(spark: SparkSession, sf_dir: str) -> DataFrame:

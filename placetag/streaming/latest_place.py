@@ -8,7 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from placetag.functions.times import latest_first
 from placetag.model import LOCATION, PLACE
-from placetag.operators.delimited import DelimitedResolver
+from placetag.operators.lookup import Lookup
+from placetag.operators.resolver import Resolver
 from placetag.plans.study import Study
 from placetag.sources.stored_tables import KeyedTable
 from placetag.streaming.stream import MessageStream, replay
@@ -21,25 +22,36 @@ def users_table(stream: MessageStream) -> KeyedTable:
     return KeyedTable(stream.spark, stream.output_folder, ["user_id"], _SCHEMA)
 
 
-def start_latest_places(stream: MessageStream, resolver: DelimitedResolver) -> StreamingQuery:
-    """Keep one row per user, in whatever order their messages arrive.
-
-    Spark's state holds the running aggregates, and each batch upserts just the users that it changes. With
-    many millions of users, configure the RocksDB state store.
-    """
-    users = resolver.tag(stream.read().where("user_id IS NOT NULL")).groupBy("user_id")
-    latest = users.agg(
-        F.min_by(PLACE, F.struct(latest_first("collected_at"), PLACE)).alias("place"),
-        F.min("collected_at").alias("first_seen"),
-        F.max("collected_at").alias("last_seen"),
-        F.count("*").alias("tagged_rows"),
+def _per_user(sightings: DataFrame) -> DataFrame:
+    """Combine rows in the table's columns, each of which stands for one message or for many."""
+    return sightings.groupBy("user_id").agg(
+        F.min_by("place", F.struct(latest_first("last_seen"), "place")).alias("place"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        F.sum("tagged_rows").alias("tagged_rows"),
     )
 
-    def upsert(changed: DataFrame, batch_id: int) -> None:
-        # A repeated batch has to be computed again for Spark's state, and yields the same rows again.
-        users_table(stream).upsert(changed, batch_id=batch_id)
 
-    return stream.start(latest.writeStream.outputMode("update").foreachBatch(upsert))
+def start_latest_places(stream: MessageStream, resolver: Resolver) -> StreamingQuery:
+    """Keep one row per user, in whatever order their messages arrive.
+
+    The table is the only state: each batch is summed up by user and merged with just those users' rows.
+    """
+    table = users_table(stream)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        if table.last_batch < batch_id:
+            sightings = resolver.tag(batch.where("user_id IS NOT NULL")).selectExpr(
+                "user_id",
+                f"{PLACE} AS place",
+                "collected_at AS first_seen",
+                "collected_at AS last_seen",
+                "1L AS tagged_rows",
+            )
+            seen = Lookup.of(_per_user(sightings), "user_id")
+            table.upsert(_per_user(seen.table.unionByName(table.rows_for(seen))), batch_id=batch_id)
+
+    return stream.start(merge)
 
 
 def stream_user_latest_place(spark: SparkSession, sf_dir: str) -> DataFrame:

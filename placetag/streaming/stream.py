@@ -7,14 +7,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from placetag.functions.times import seconds
 from placetag.model import MESSAGES_SCHEMA
 from placetag.session import new_work_folder
-from placetag.sources.csv_files import LOSSLESS_READ
+from placetag.sources.csv_files import read_lossless
 from placetag.sources.storage import Storage
 
+_FILES_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 @dataclass(frozen=True)
 class MessageStream:
@@ -35,16 +37,28 @@ class MessageStream:
     interval: str | None = None
     max_batch_bytes: int = 1 << 40
 
-    def read(self) -> DataFrame:
-        options = {**LOSSLESS_READ, "header": True, "multiLine": True} if self.file_format == "csv" else {}
-        reader = self.spark.readStream.schema(self.schema).format(self.file_format).options(**options)
-        return reader.load(self.input_folder, recursiveFileLookup=True, maxBytesPerTrigger=self.max_batch_bytes)
-
     def output(self, name: str) -> str:
         """The folder of one of several outputs."""
         return f"{self.output_folder}/{name}"
 
-    def start(self, writer: DataStreamWriter) -> StreamingQuery:
+    def start(self, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
+        """Call ``handle`` with the rows and the id of each batch; after a stop, perhaps again with the last.
+
+        Each batch is a plain table, so joins can measure it and split its hot keys. Of CSV files the stream yields
+        only the paths, because its own reader would give a file with line breaks in its fields to a single task.
+        """
+        reader = self.spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=self.max_batch_bytes)
+
+        def read_and_handle(files: DataFrame, batch_id: int) -> None:
+            paths = [file.path for file in files.collect()]
+            handle(read_lossless(self.spark, paths, self.schema, header=True), batch_id)
+
+        if self.file_format == "csv":
+            files = reader.schema(_FILES_SCHEMA).format("binaryFile").load(self.input_folder).select("path")
+            writer = files.writeStream.foreachBatch(read_and_handle)
+        else:
+            rows = reader.schema(self.schema).format(self.file_format).load(self.input_folder)
+            writer = rows.writeStream.foreachBatch(handle)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return writer.option("checkpointLocation", self.progress_folder).trigger(**trigger).start()
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from placetag.model import LOCATION, PLACE, PLACE_COLUMNS, PLACE_SCHEMA
-from placetag.operators.delimited import DelimitedResolver
 from placetag.operators.edits import VersionedResolver
 from placetag.operators.resolver import Resolver, keep_resolved, split_place
 from placetag.plans.study import Study
@@ -15,16 +14,16 @@ from placetag.sources.stored_tables import BatchFolder
 from placetag.streaming.stream import MessageStream, replay
 
 
-def start_tagging(stream: MessageStream, resolver: DelimitedResolver) -> StreamingQuery:
-    """Append the arriving messages that resolve to a Parquet table divided by month."""
-    tagged = resolver.tag(stream.read())
-    return stream.start(tagged.writeStream.format("parquet").partitionBy("period").option("path", stream.output_folder))
+def start_tagging(stream: MessageStream, resolver: Resolver) -> StreamingQuery:
+    """Append the arriving messages that resolve to a `BatchFolder` divided by month."""
+    output = BatchFolder(stream.spark, stream.output_folder)
+    return stream.start(lambda batch, batch_id: output.append(resolver.tag(batch), batch_id, partition_by=["period"]))
 
 
 def start_routing(stream: MessageStream, resolver: Resolver) -> StreamingQuery:
     """Append every arriving message to ``destination=tagged`` or ``destination=unresolved`` of a `BatchFolder`.
 
-    It takes any resolver, since each batch is resolved like a table. Both outputs appear in one step.
+    Both outputs appear in one step.
     """
     output = BatchFolder(stream.spark, stream.output_folder)
 
@@ -33,14 +32,18 @@ def start_routing(stream: MessageStream, resolver: Resolver) -> StreamingQuery:
         routed = split_place(resolver.attach_place(batch)).withColumn("destination", destination)
         output.append(routed, batch_id, partition_by=["destination"])
 
-    return stream.start(stream.read().writeStream.foreachBatch(route))
+    return stream.start(route)
 
 
 def start_versioned_tagging(stream: MessageStream, resolver: VersionedResolver) -> StreamingQuery:
     """Append the messages that resolved when they were collected, with the ``edit_id`` behind their place."""
-    matched = resolver.match(stream.read()).withColumns({PLACE: F.col("hit.place"), "edit_id": F.col("hit.edit_id")})
-    tagged = keep_resolved(matched.drop("hit"))
-    return stream.start(tagged.writeStream.format("parquet").option("path", stream.output_folder))
+    output = BatchFolder(stream.spark, stream.output_folder)
+
+    def tag(batch: DataFrame, batch_id: int) -> None:
+        matched = resolver.match(batch).withColumns({PLACE: F.col("hit.place"), "edit_id": F.col("hit.edit_id")})
+        output.append(keep_resolved(matched.drop("hit")), batch_id)
+
+    return stream.start(tag)
 
 
 def stream_tag_delimited(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -48,7 +51,7 @@ def stream_tag_delimited(spark: SparkSession, sf_dir: str) -> DataFrame:
     study = Study(spark, sf_dir)
     messages = study.messages.select("message_id", "user_id", "period", "collected_at", LOCATION)
     done = replay(messages, lambda stream: start_tagging(stream, study.delimited))
-    tagged = spark.read.schema(f"{done.schema}, {PLACE_SCHEMA}").parquet(done.output_folder)
+    tagged = BatchFolder(spark, done.output_folder).read(f"{done.schema}, {PLACE_SCHEMA}")
     return tagged.select(*messages.columns, *PLACE_COLUMNS)
 
 
@@ -67,4 +70,4 @@ def stream_tag_with_edits(spark: SparkSession, sf_dir: str) -> DataFrame:
     resolver = VersionedResolver(study.prepared, study.table("gazetteer_edits"))
     messages = study.messages.select("message_id", "collected_at", LOCATION)
     done = replay(messages, lambda stream: start_versioned_tagging(stream, resolver))
-    return spark.read.schema(f"{done.schema}, {PLACE} string, edit_id bigint").parquet(done.output_folder)
+    return BatchFolder(spark, done.output_folder).read(f"{done.schema}, {PLACE} string, edit_id long").drop("batch_id")

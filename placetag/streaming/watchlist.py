@@ -57,7 +57,7 @@ def start_watchlist(stream: MessageStream, resolver: Resolver, users: int = 3) -
         raised = completed.select("term", times[0].alias("first_seen"), times[users - 1].alias("alerted_at"))
         alerts.append(raised, batch_id)
 
-    return stream.start(stream.read().writeStream.foreachBatch(watch))
+    return stream.start(watch)
 
 
 def stream_unresolved_watchlist(spark: SparkSession, sf_dir: str) -> DataFrame:

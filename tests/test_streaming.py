@@ -17,7 +17,7 @@ from placetag.streaming.latest_place import start_latest_places, users_table
 from placetag.streaming.stream import MessageStream
 from placetag.streaming.tagging import start_routing, start_tagging, start_versioned_tagging
 from placetag.streaming.watchlist import read_alerts, start_watchlist
-from tests.helpers import assert_matches_sql, stopped_at
+from tests.helpers import assert_matches_sql, rows_of, stopped_at
 
 UPSERT, APPEND = (KeyedTable, "upsert"), (BatchFolder, "append")
 
@@ -53,7 +53,7 @@ def test_comma_based_tagging(spark, stream, study):
     feed(stream, study, OUT_OF_ORDER, lambda: start_tagging(stream, study.delimited))
     tagged = spark.read.parquet(stream.output_folder).select(*study.tagged.columns)
     assert_matches_sql(tagged, study.folder, sql_spec("tag_delimited"))
-    assert Path(stream.output_folder, "period=2020_12").is_dir()
+    assert Path(stream.output_folder, "batch_id=0/period=2020_12").is_dir()
 
 
 def test_csv_files_are_tagged_by_a_job_that_keeps_running(spark, study, tmp_path):
@@ -72,6 +72,15 @@ def test_csv_files_are_tagged_by_a_job_that_keeps_running(spark, study, tmp_path
     assert_matches_sql(tagged, study.folder, sql_spec("tag_delimited"))
 
 
+def test_a_batch_of_one_part_locations_stays_spread_beyond_the_broadcast_budget(spark, stream, delimited, tiny_budget):
+    location = "if(id % 3 = 0, 'India', element_at(array('Texas', 'Ohio'), int(id % 2) + 1)) AS user_location"
+    spark.range(8000, numPartitions=8).selectExpr("'2022_01' AS period", location).write.parquet(stream.input_folder)
+    assert not delimited.entries.fits
+    start_tagging(stream, delimited).awaitTermination()
+    rows_per_task = rows_of(spark.read.parquet(stream.output_folder).select(F.input_file_name()))
+    assert sum(rows_per_task.values()) == 8000 and max(rows_per_task.values()) <= 2000
+
+
 def test_routing_by_word_spans(spark, stream, study):
     feed(stream, study, OUT_OF_ORDER, lambda: start_routing(stream, study.spans))
     routed = spark.read.parquet(stream.output_folder).select(
