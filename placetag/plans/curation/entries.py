@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placetag.functions.geo import NEAR_KM, has_valid_point
-from placetag.functions.places import place_field
+from placetag.functions.places import comma_suffixes, place_field, place_of_levels
 from placetag.model import COARSEST_FIRST, KEY_LEVELS, LOCATION
 from placetag.operators.delimited import DelimitedResolver
 from placetag.operators.gazetteer import rank_dictionaries
+from placetag.operators.lookup import Lookup
 from placetag.operators.nearest import NearestCityIndex
 from placetag.plans.study import Study
 from placetag.session import checkpoint
@@ -59,6 +60,30 @@ def gazetteer_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
     return gaps.join(losses, "bare_name", "left").select(*gaps.columns, "lost_rows").fillna(0)
 
 
+def mine_missing_places(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The parts that the comma-based resolver skipped on its way to a coarser place, and the city probably meant.
+
+    "Nashik, India" gives just India if no dictionary has Nashik. The candidates for such a ``term`` are the
+    register's cities of that name within the ``parent_place``, and the most populous is suggested.
+    """
+    study, pair = Study(spark, sf_dir), ("term", "parent_place")
+    hits = study.delimited.match(study.messages).select(LOCATION, "user_id", "hit.dictionary", "hit.place")
+    term = study.delimited.rules.part_before(F.col("arity")).alias("term")
+    skipped = rank_dictionaries(hits, COARSEST_FIRST).select(term, F.col("place").alias("parent_place"), "user_id")
+    usage = skipped.where("term <> '' AND parent_place IS NOT NULL").groupBy(*pair)
+    usage = usage.agg(F.count("*").alias("row_count"), F.count_distinct("user_id").alias("user_count"))
+
+    cities = study.table("city_register").withColumn("suggested_place", place_of_levels())
+    by_parent = cities.withColumn("parent", F.explode(comma_suffixes("suggested_place")))
+    candidates = by_parent.groupBy(F.lower("city").alias("term"), "parent").agg(
+        F.count("*").alias("candidates"),
+        F.expr("max_by(struct(city_id, suggested_place), struct(population, ~city_id)) AS best"),
+    )
+    asked = usage.withColumn("parent", F.ltrim("parent_place", F.lit(",")))
+    answered = Lookup.of(candidates, "term", "parent").join(asked, hot_keys=False)
+    return answered.select(*usage.columns, F.zeroifnull("candidates").alias("candidate_count"), "best.*")
+
+
 def misleading_entries(spark: SparkSession, sf_dir: str, min_users: int = 2) -> DataFrame:
     """Entries that probably name the wrong namesake: most of their geotagging users never do so in that country.
 
