@@ -93,7 +93,8 @@ def close_links(fingerprints: DataFrame, max_distance: int, key_blocks: int = 3,
         oversized = keyed.groupBy("mask", "key").count().where(F.col("count") > bucket_size)
         crowded = Lookup.of(oversized.withColumn("finer", _finer_masks(F.col("mask"), max_distance)), "mask", "key")
         buckets = crowded.join(keyed, "anti").groupBy("mask", "key").agg(F.collect_list("fingerprint").alias("members"))
-        links.append(buckets.where("size(members) > 1").select("members").mapInArrow(verify, "node long, neighbour long"))
+        shared = buckets.where("size(members) > 1").select("members")
+        links.append(shared.mapInArrow(verify, "node long, neighbour long"))
         if not crowded.row_count:
             return reduce(DataFrame.union, links)
         pending = store(crowded.join(keyed, "inner").select("fingerprint", F.explode("finer").alias("mask")).distinct())

@@ -58,7 +58,8 @@ class MixRules:
 def cyclic_weights(documents: DataFrame, cycle: Sequence[float] = WEIGHT_CYCLE) -> DataFrame:
     """``source, weight``: the weights of ``cycle`` dealt out in turn to the sources by code point, null last."""
     order = F.asc_nulls_last("source")
-    sources = store(documents.select("source").distinct().repartitionByRange(order).withColumn("part", F.spark_partition_id()))
+    ranged = documents.select("source").distinct().repartitionByRange(order)
+    sources = store(ranged.withColumn("part", F.spark_partition_id()))
     # This window sees one row per partition of the sources.
     earlier = F.sum("count").over(Window.orderBy("part")) - F.col("count")
     offsets = sources.groupBy("part").count().select("part", earlier.alias("earlier"))
@@ -129,7 +130,8 @@ def plan_mix(documents: DataFrame, weights: DataFrame, rules: MixRules = MixRule
     expected = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     draw = F.xxhash64(F.lit(rules.seed), "text_hash", "repeat_no", "doc_id")
     units = Lookup.of(sources, "source").join(sized).withColumns({"copies": expected, "draw": draw})
-    return _round_copies(units, rules).select("doc_id", "text_hash", "source", "size", "source_size", "target", "copies")
+    planned = _round_copies(units, rules)
+    return planned.select("doc_id", "text_hash", "source", "size", "source_size", "target", "copies")
 
 
 def mix_sources(documents: DataFrame, weights: DataFrame, rules: MixRules = MixRules()) -> DataFrame:

@@ -96,7 +96,8 @@ def best_fit(
             n_bins += 1
         placements.append((number, rules.capacity - room))
         if room > length:
-            insort(open_bins, _Bin(room - length, number, held_sources | source_bit[source], held_clusters | bad_clusters))
+            held = held_sources | source_bit[source], held_clusters | cluster_bit[cluster]
+            insort(open_bins, _Bin(room - length, number, *held))
     return placements
 
 

@@ -84,7 +84,8 @@ def pseudonymise(
     # Texts in which no format can match stay in the JVM.
     name = unused_name(documents, "rewritten")
     rewritten = documents.withColumn(name, rewrite(F.when(F.col("text").rlike(TELLTALE), F.make_valid_utf8("text"))))
-    return rewritten.withColumns({"text": F.coalesce(f"{name}.text", "text"), "pseudonyms": F.col(name).spans}).drop(name)
+    results = {"text": F.coalesce(f"{name}.text", "text"), "pseudonyms": F.col(name).spans}
+    return rewritten.withColumns(results).drop(name)
 
 
 def pseudonymise_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -24,6 +24,8 @@ from placetag.session import store
 # A task sorts suffixes of about so many bytes at a time.
 _RUN_BYTES = 1 << 21
 
+_RANGES_SCHEMA = "doc_id long, text_hash long, start int, end int"
+
 
 def _sorted_with_common_prefixes(strings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The rank of each row of bytes, and by rank how many leading bytes a row shares with the one before."""
@@ -80,9 +82,10 @@ def lone_windows(texts: DataFrame, length: int, depth: int, group_size: int) ->
         distinct = store(suffixes.groupBy("bytes", "lead").agg(F.sum("copies").alias("copies"), *places))
         headed = distinct.withColumn("head", F.substring("bytes", F.col("lead") + 1, depth))
         crowded = Lookup.of(headed.groupBy("head").count().where(F.col("count") > group_size), "head")
-        groups = crowded.join(headed, "anti").groupBy("head").agg(F.collect_list(F.struct(*distinct.columns)).alias("suffixes"))
+        gathered = F.collect_list(F.struct(*distinct.columns)).alias("suffixes")
+        groups = crowded.join(headed, "anti").groupBy("head").agg(gathered)
         undecided = groups.where("array_min(suffixes.copies) = 1").select("suffixes")
-        found.append(undecided.mapInArrow(partial(_extend, length=length), "doc_id long, text_hash long, start int, end int"))
+        found.append(undecided.mapInArrow(partial(_extend, length=length), _RANGES_SCHEMA))
         if not crowded.row_count:
             return reduce(DataFrame.union, found)
         texts, depth = crowded.join(headed, "semi"), min(2 * depth, length)
