@@ -16,7 +16,9 @@ from placetag.llm.mixing import cyclic_weights, mix_sources
 from placetag.llm.packing import pack
 from placetag.llm.quality import filter_by_quality
 from placetag.llm.simhash import drop_near_duplicates
-from placetag.session import store
+from placetag.session import build_session, new_work_folder
+from placetag.sources.storage import Storage
+from placetag.sources.tables import table_path
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -58,9 +60,40 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents in ``sf_dir``. Each result is written to the shared folder and read again."""
+def _claim(storage: Storage, output_folder: str, documents_path: str) -> None:
+    """Record which documents a folder's results are of, so that a run on others does not take them for its own."""
+    note, source = f"{output_folder}/_input", f"{storage.qualified(documents_path)} {storage.size(documents_path)}"
+    if not storage.exists(note):
+        storage.write_text(note, source)
+    elif storage.read_text(note) != source:
+        raise ValueError(f"{output_folder} holds a run for other documents")
+
+
+def run(spark: SparkSession, sf_dir: str, output_folder: str | None = None) -> DataFrame:
+    """Apply the stages to the documents in ``sf_dir``, and return the last result.
+
+    Each stage's result is written as Parquet under its name in ``output_folder``, by default a new work folder, and
+    read again for the next. A run that stopped resumes at its first unfinished stage.
+    """
+    storage, output_folder = Storage(spark), output_folder or new_work_folder(spark, "corpus")
     docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+    _claim(storage, output_folder, table_path(sf_dir, "documents"))
+    for name, stage in STAGES:
+        if not storage.exists(f"{output_folder}/{name}"):
+            with storage.staging(output_folder) as staging:
+                stage(spark, docs, sf_dir).write.parquet(f"{staging}/{name}")
+                storage.move(f"{staging}/{name}", f"{output_folder}/{name}")
+        docs = spark.read.parquet(f"{output_folder}/{name}")
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Filter, de-duplicate, mix and pack a table of documents.")
+    parser.add_argument("tables_folder", help="the folder that holds documents.parquet")
+    parser.add_argument("output_folder", help="gets one Parquet table per stage; finished stages are not run again")
+    options = parser.parse_args()
+    run(build_session(), options.tables_folder, options.output_folder)
+
+
+if __name__ == "__main__":
+    main()

@@ -1,8 +1,11 @@
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from placetag.llm.documents import DOCUMENTS_SCHEMA
 from placetag.session import store
+from tests.helpers import stopped_at
 from tests.llm.corpus import prose
 from tests.llm.test_packing import checked_bins, expected_pieces
 
@@ -32,10 +35,16 @@ def test_every_stage_takes_effect(spark, corpus):
     assert Counter((piece.doc_id, piece.start, piece.length) for piece in packed) == expected_pieces(mixed)
 
 
-def test_run_packs_the_study(spark, small_tables, study_documents):
-    pieces = corpus_pipeline.run(spark, small_tables).collect()
+def test_run_packs_the_study_and_resumes_after_a_stop(spark, small_tables, medium_tables, study_documents, tmp_path):
+    with stopped_at(corpus_pipeline, "mix_sources"):
+        corpus_pipeline.run(spark, small_tables, str(tmp_path))
+    assert sorted(path.name for path in tmp_path.glob("[!._]*")) == ["line_dedup", "quality_rules", "simhash_dedup"]
+
+    pieces = corpus_pipeline.run(spark, small_tables, str(tmp_path)).collect()
     checked_bins(pieces)
     assert len(study_documents) / 2 < len({piece.doc_id for piece in pieces}) < len(study_documents)
+    with pytest.raises(ValueError, match="other documents"):
+        corpus_pipeline.run(spark, medium_tables, str(tmp_path))
 
 
 def test_odd_rows(spark, odd):
