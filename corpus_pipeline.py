@@ -7,6 +7,8 @@ treated as the docstring of each stage's operator says.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
