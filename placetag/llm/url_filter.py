@@ -109,10 +109,13 @@ def judge_captures(captures: DataFrame, entries: DataFrame, slice_days: int = SL
     probes = _covering_patterns(visits, intervals.measures["labels"] or 1, intervals.measures["segments"] or 0)
     probes = probes.withColumn("slice", _slice("fetched_at", slice_days))
 
-    # Each interval is filed under those of its slices in which its pattern was visited.
-    last_slice = F.coalesce(_slice("valid_to", slice_days), F.col("slice"))
-    overlaps = F.col("slice").between(_slice("valid_from", slice_days), last_slice)
-    filed = intervals.join(probes.select("pattern", "slice").distinct(), "inner", where=overlaps)
+    # An interval is filed under the slice in which it starts. Only one per list, pattern and slice can last beyond
+    # it, and is carried into those later slices in which its pattern was visited.
+    first_slice, last_slice = _slice("valid_from", slice_days), _slice("valid_to", slice_days)
+    lasting = intervals.reshaped(intervals.table.where(~last_slice.eqNullSafe(first_slice)))
+    reaches = F.col("slice").between(first_slice + 1, F.coalesce(last_slice, "slice"))
+    carried = lasting.join(probes.select("pattern", "slice").distinct(), "inner", where=reaches)
+    filed = intervals.table.withColumn("slice", first_slice).unionByName(carried)
     in_force = F.expr("valid_from <= fetched_at AND (valid_to IS NULL OR fetched_at < valid_to)")
     hits = Lookup.of(filed, "pattern", "slice").join(probes, "inner", where=in_force)
 
