@@ -2,7 +2,7 @@
 
 Equal lines are combined first. Every distinct line that can have a neighbour then emits all its variants with up to
 k words deleted, as hashed keys. Lines with equal variants are joined, their edit distance is verified on the words
-themselves, and the later one goes. A line is paired only with the earliest line of each way to reach a variant, so
+themselves, and the later one goes. A variant is paired only with the earliest lines that it puts within the bound, so
 a template with a million fillings gives a million pairs, not their square.
 """
 
@@ -104,9 +104,18 @@ def _near_repeats(candidates: DataFrame, max_edits: int) -> DataFrame:
     """The ``place`` of each of the distinct lines that has an earlier neighbour, and that of the ``earliest``."""
     emit = partial(_emit_variants, max_edits=max_edits)
     variants = store(_with_shared(candidates.mapInArrow(emit, f"{_PLACE}, variant long, gaps array<int>"), "variant"))
-    leaders = variants.groupBy("variant", F.col("gaps").alias("its_gaps")).agg(F.min("place").alias("earliest"))
-    in_reach = F.expr(f"earliest < place AND size(array_union(gaps, its_gaps)) <= {max_edits}")
-    pairs = Lookup.of(leaders, "variant").join(variants, "inner", where=in_reach)
+
+    # Lines meet on a variant and on each subset of its gaps that they might share, so a key has at most k + 1 leaders.
+    subsets = variants.withColumn("subset", F.expr("explode(sequence(0, shiftleft(1, size(gaps)) - 1))"))
+    keyed = subsets.selectExpr(
+        "place",
+        "xxhash64(variant, filter(gaps, (gap, at) -> getbit(subset, at) = 1)) AS key",
+        "size(gaps) AS n_gaps",
+        "size(gaps) - bit_count(subset) AS n_unshared",
+    )
+    leaders = keyed.groupBy("key", F.col("n_gaps").alias("its_gaps")).agg(F.min("place").alias("earliest"))
+    in_reach = F.expr(f"earliest < place AND n_unshared + its_gaps <= {max_edits}")
+    pairs = Lookup.of(leaders, "key").join(keyed, "inner", where=in_reach)
     pairs = store(pairs.select("place", "earliest").distinct())
 
     @F.arrow_udf("boolean")

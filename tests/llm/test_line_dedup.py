@@ -68,6 +68,11 @@ def test_each_line_names_its_earliest_match(corpus):
     assert rows_of(found) == Counter([(1, 1, 0, 0, False), (1, 3, 0, 0, True), (2, 0, 1, 1, False)])
 
 
+def test_long_lines_of_one_repeated_word_cost_no_more_than_others(corpus):
+    texts = ["la " * 40_000, "la " * 40_001, "la " * 20_000 + "di " + "la " * 19_999, "di di " + "la " * 39_998]
+    assert rows_of(repeated_lines(corpus(texts)).select("place.document.doc_id")) == Counter([(1,), (2,)])
+
+
 def test_query_matches_brute_force(spark, small_tables, study_documents):
     ids, texts = zip(*sorted(row[:2] for row in study_documents))
     assert rows_of(dedupe_lines(spark, small_tables).select("doc_id", "text")) == Counter(zip(ids, brute_force(texts)))
