@@ -13,7 +13,6 @@ from placetag.plans.study import Study
 from placetag.session import new_work_folder
 from placetag.sources.csv_files import append_csv, scan_messages
 from placetag.sources.dictionary_files import ALIAS_FILE, scan_aliases, scan_gazetteer, write_aliases, write_gazetteer
-from placetag.sources.storage import Storage
 from placetag.sources.tables import table_path
 
 
@@ -43,10 +42,11 @@ def run_tagging_job(
     columns. ``lossless`` selects that CSV dialect for input and output. Rows without a ``period`` can be exported
     if the output is named ``mapped_msgs_<period>.csv``, or else the input ``msgs_<period>.csv``.
     """
-    tagged = resolver.tag(scan_messages(spark, input_path, input_format, lossless))
-    files = [] if input_format == "table" else Storage(spark).entries(input_path)
-    named = {period_of_name(input_path) or period_of_name(file.name) for file in files}
-    period = period_of_name(output_folder, EXPORT_PREFIX) or (named.pop() if len(named) == 1 else None)
+    messages = scan_messages(spark, input_path, input_format, lossless)
+    period = period_of_name(output_folder, EXPORT_PREFIX) or period_of_name(input_path)
+    if not period and len(named := set(map(period_of_name, messages.inputFiles()))) == 1:
+        [period] = named
+    tagged = resolver.tag(messages)
     append_csv(tagged, output_folder, lossless, period=period)
     return tagged
 

@@ -67,12 +67,17 @@ def scan_messages(spark: SparkSession, path: str, file_format: str | None = None
         # Comparing headers would also reject unnamed or repeated columns, and one file has none to be compared with.
         return spark.read.csv(path, header=True, escape='"', enforceSchema=len(storage.entries(path)) == 1)
     named = spark.read.options(**LOSSLESS_READ).csv(path, header=True, recursiveFileLookup=True)
-    files = list(storage.scanned_files(named))
-    headers = set(storage.first_lines(files)) - {""}
-    if len(headers) != 1:
-        raise ValueError(f"The files at {path} must share one header, but have {sorted(headers)}")
-    line_end = "\r\n" if headers.pop().endswith("\r\n") else "\n"
-    return read_lossless(spark, files, named.schema, header=True, line_end=line_end)
+    return read_header_files(spark, list(storage.scanned_files(named)), named.schema)
+
+
+def read_header_files(spark: SparkSession, files: Sequence[str], schema: StructType | str) -> DataFrame:
+    """`read_lossless` for files from any tool. They must share one header, whose line end is that of its file."""
+    first_lines = dict(zip(files, Storage(spark).first_lines(files)))
+    if len(headers := {line.rstrip("\r\n") for line in first_lines.values() if line}) > 1:
+        raise ValueError(f"Files that are read together must share one header, but have {sorted(headers)}")
+    with_return = [file for file, line in first_lines.items() if line.endswith("\r\n")]
+    rows = read_lossless(spark, sorted(set(files).difference(with_return)), schema, header=True)
+    return rows.union(read_lossless(spark, with_return, schema, header=True, line_end="\r\n")) if with_return else rows
 
 
 def append_csv(

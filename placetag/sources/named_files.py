@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from placetag.sources.csv_files import LOSSLESS_WRITE
-from placetag.sources.storage import Entry, Storage
+from placetag.sources.storage import Entry, Storage, in_parallel
 
 _MOUNTED = "file:"
 
@@ -70,13 +70,19 @@ def assemble_files(
             parts[file] += header_parts[header]
         for number, writer in enumerate(writers):
             writer.option("maxRecordsPerFile", _ROWS_PER_PART).save(f"{staging}/rows-{number}")
-            for file, path in storage.partitions(f"{staging}/rows-{number}").items():
-                parts[file] += storage.entries(path)
-
-        joined = {file: f"{storage.qualified(staging)}/joined-{number}" for number, file in enumerate(parts)}
-        join_parts(spark, storage, {joined[file]: pieces for file, pieces in parts.items()})
-        for file, path in joined.items():
-            storage.move(path, f"{folder}/{file}")
+            written = storage.partitions(f"{staging}/rows-{number}")
+            for file, pieces in zip(written, in_parallel(storage.entries, written.values())):
+                parts[file] += pieces
+
+        joined, work, beside = {}, {}, storage.qualified(staging)
+        for number, (file, pieces) in enumerate(parts.items()):
+            if len(pieces) == 1 and file not in (headers or {}):
+                joined[file] = pieces[0].path
+            else:
+                joined[file] = f"{beside}/joined-{number}"
+                work[joined[file]] = pieces
+        join_parts(spark, storage, work)
+        in_parallel(storage.move, joined.values(), (f"{folder}/{file}" for file in joined))
     return sorted(parts)
 
 
@@ -95,8 +101,7 @@ def join_parts(spark: SparkSession, storage: Storage, work: Mapping[str, Sequenc
     else:
         in_tasks = copy_to_offsets if next(iter(work)).startswith(_MOUNTED) else copy_in_sequence
         return in_tasks(spark, work)
-    for target, pieces in work.items():
-        join([piece.path for piece in pieces], target)
+    in_parallel(join, ([piece.path for piece in pieces] for pieces in work.values()), work)
 
 
 def copy_to_offsets(spark: SparkSession, work: Mapping[str, Sequence[Entry]]) -> None:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing, contextmanager
 from functools import cached_property
@@ -13,7 +13,13 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-_PARALLEL_READS = 16
+_PARALLEL_CALLS = 8
+
+
+def in_parallel(call: Callable, *arguments: Iterable) -> list:
+    """Like ``map``, for calls that mostly wait for the file system."""
+    with ThreadPoolExecutor(_PARALLEL_CALLS) as pool:
+        return list(pool.map(call, *arguments))
 
 
 class Entry(NamedTuple):
@@ -94,8 +100,7 @@ class Storage:
         return re.match(rb"[^\r\n]*\r?\n?", head)[0].decode("utf-8-sig", "replace")
 
     def first_lines(self, paths: Iterable[str]) -> list[str]:
-        with ThreadPoolExecutor(_PARALLEL_READS) as pool:
-            return list(pool.map(self.first_line, paths))
+        return in_parallel(self.first_line, paths)
 
     def write_text(self, path: str, text: str) -> None:
         """Write a small file. Readers see all of it or none."""

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from placetag.functions.times import seconds
 from placetag.model import MESSAGES_SCHEMA
 from placetag.session import new_work_folder
-from placetag.sources.csv_files import read_lossless
+from placetag.sources.csv_files import read_header_files
 from placetag.sources.storage import Storage
 
 _FILES_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -50,8 +50,7 @@ class MessageStream:
         reader = self.spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=self.max_batch_bytes)
 
         def read_and_handle(files: DataFrame, batch_id: int) -> None:
-            paths = [file.path for file in files.collect()]
-            handle(read_lossless(self.spark, paths, self.schema, header=True), batch_id)
+            handle(read_header_files(self.spark, [file.path for file in files.collect()], self.schema), batch_id)
 
         if self.file_format == "csv":
             files = reader.schema(_FILES_SCHEMA).format("binaryFile").load(self.input_folder).select("path")
