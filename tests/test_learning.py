@@ -115,11 +115,19 @@ def test_every_location_or_user_gets_one_answer(spark, awkward_tables, query, su
 
 def test_the_namesake_model_beats_taking_the_first_place(spark, large_tables, tmp_path):
     study = Study(spark, large_tables)
-    namesakes.train_namesake_model(study.messages, study.gazetteer, study.table("city_register"), str(tmp_path))
+    register = study.table("city_register")
+    choices = namesakes.train_namesake_model(study.messages, study.gazetteer, register, str(tmp_path)).collect()
     report = read_report(spark, str(tmp_path))
     assert report["questions"] >= 100
     assert report["accuracy"] >= max(report["first_place_accuracy"] + 0.05, 0.7)
 
+    # Where users say that they live is evidence which the model has never seen.
+    stated = set(run_sql(large_tables, "SELECT user_id, stated_place FROM user_survey")[1])
+    changed = [row for row in choices if row.chosen_place != row.first_place]
+    gained = sum((row.user_id, row.chosen_place) in stated for row in changed)
+    lost = sum((row.user_id, row.first_place) in stated for row in changed)
+    assert gained > 2 * lost
+
 
 def test_held_out_users_do_not_teach_the_namesake_model_their_language(frame, gazetteer, study):
     def language_fits(teacher):
