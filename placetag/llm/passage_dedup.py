@@ -7,12 +7,10 @@ again, to extend the matches to their exact ends.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import reduce
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from placetag.llm.documents import attach, document_key, read_documents, text_bytes, unused_name
@@ -24,61 +22,63 @@ from placetag.session import store
 MIN_BYTES = 200
 SORT_DEPTH = 32
 
-_RANGES_TYPE = "array<struct<start: int, end: int>>"
 
+def _covered(ranges: DataFrame, widen: int = 0) -> DataFrame:
+    """Per ``document``, the maximal ``ranges`` left after adding up its ``start, end, sign`` rows and widening them.
 
-def _odd_cover(ranges: DataFrame, widen: int = 0) -> DataFrame:
-    """Per ``document``, the maximal ``ranges`` that an odd number of its ranges cover, lengthened by ``widen``."""
-
-    def combine(edges: np.ndarray) -> list[tuple[int, int]]:
-        places, counts = np.unique(edges, return_counts=True)
-        starts, ends = places[counts % 2 == 1].reshape(-1, 2).T
-        bridged = np.flatnonzero(ends[:-1] + widen >= starts[1:])
-        return [*zip(np.delete(starts, bridged + 1).tolist(), (np.delete(ends, bridged) + widen).tolist())]
-
-    @F.arrow_udf(_RANGES_TYPE)
-    def cover(edges: pa.Array) -> pa.Array:
-        kind = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
-        return pa.array([combine(own.values.to_numpy()) for own in edges], kind)
-
-    edges = F.concat(F.collect_list("start"), F.collect_list("end")).alias("edges")
-    gathered = ranges.groupBy("doc_id", "text_hash").agg(edges)
-    return gathered.select(F.struct("doc_id", "text_hash").alias("document"), cover("edges").alias("ranges"))
+    The sum must be zero or one everywhere. Edges that cancel do so before the rest are gathered, so a long repeat
+    takes two numbers however it was cut up.
+    """
+    keyed = ranges.withColumn("document", F.struct("doc_id", "text_hash"))
+    edges = keyed.selectExpr("document", "stack(2, start, sign, end, -sign) AS (at, step)")
+    steps = edges.groupBy("document", "at").agg(F.sum("step").alias("step")).where("step <> 0")
+    in_order, at, opens = Window.partitionBy("document").orderBy("at"), F.col("at"), F.col("step") > 0
+    gap = F.when(opens, at - F.lag(at).over(in_order)).otherwise(F.lead(at).over(in_order) - at)
+    outer = steps.withColumn("gap", gap).where(F.isnull("gap") | (F.col("gap") > widen))
+    sides = outer.groupBy("document").agg(
+        F.sort_array(F.collect_list(F.when(opens, at))).alias("start"),
+        F.sort_array(F.collect_list(F.when(~opens, at + widen))).alias("end"),
+    )
+    return sides.select("document", F.arrays_zip("start", "end").alias("ranges"))
 
 
 def repeated_spans(
-    batches: Sequence[DataFrame], min_bytes: int = MIN_BYTES, depth: int = SORT_DEPTH, group_size: int = 4096
+    documents: DataFrame,
+    min_bytes: int = MIN_BYTES,
+    batches: int = 4,
+    batch_by: str = "doc_id",
+    depth: int = SORT_DEPTH,
+    group_size: int = 4096,
 ) -> DataFrame:
     """``document, removed``: the maximal runs of bytes that strings of ``min_bytes`` which occur twice cover.
 
-    Texts are taken as UTF-8, and a run is a ``start`` from zero and an exclusive ``end``. A string may recur in any
-    of the batches, in its own document, or overlapping itself, but never crosses documents; every occurrence counts.
-    Repeated rows are copies of each other. Documents without repeats have no row. Neither the division into batches,
-    nor the sort ``depth``, nor the ``group_size`` of `lone_windows` changes the result.
+    Texts are taken as UTF-8, and a run is a ``start`` from zero and an exclusive ``end``. A string may recur in another
+    document, in its own, or overlapping itself, but never crosses documents; every occurrence counts. Repeated rows
+    are copies of each other. Documents without repeats have no row.
+
+    A hash of the column ``batch_by`` deals the rows to the ``batches``; name a partition column, and each batch reads
+    only its own files. The result depends neither on that, nor on the sort ``depth``, nor on ``group_size``.
     """
-    depth = min(depth, min_bytes)
-    with SuffixIndex(batches[0].sparkSession, min_bytes, depth) as index:
-        matched = reduce(DataFrame.union, [index.add(batch) for batch in batches])
-    matched = matched.selectExpr("doc_id", "text_hash", "first AS start", "first + n_windows AS end")
-    suspects = store(_odd_cover(matched.distinct()))
+    depth, batch_of = min(depth, min_bytes), F.pmod(F.xxhash64(batch_by), batches)
+    with SuffixIndex(documents.sparkSession, min_bytes, depth) as index:
+        matched = reduce(DataFrame.union, [index.add(documents.where(batch_of == each)) for each in range(batches)])
+    windows = matched.selectExpr("doc_id", "text_hash", "first AS start", "first + n_windows AS end", "1 AS sign")
+    suspects = store(_covered(windows.distinct()))
 
-    documents = reduce(DataFrame.union, (batch.select("doc_id", "text") for batch in batches))
-    texts = stretches(attach(documents, document_key(), suspects, "inner"), F.col("ranges"), min_bytes)
-    cleared = lone_windows(texts, min_bytes, depth, group_size)
-    # Cleared windows are suspects too, so those covered once are the repeated ones.
-    spans = _odd_cover(suspects.select("document.*", F.inline("ranges")).union(cleared), widen=min_bytes - 1)
-    return store(spans).where("size(ranges) > 0").withColumnRenamed("ranges", "removed")
+    marked = attach(documents.select("doc_id", "text"), document_key(), suspects, "inner")
+    cleared = lone_windows(stretches(marked, F.col("ranges"), min_bytes), min_bytes, depth, group_size)
+    suspected = suspects.select("document.*", F.inline("ranges"), F.lit(1).alias("sign"))
+    spans = _covered(suspected.union(cleared.withColumn("sign", F.lit(-1))), widen=min_bytes - 1)
+    return spans.withColumnRenamed("ranges", "removed")
 
 
-def drop_repeated_passages(documents: DataFrame, batches: int = 4, **settings: int) -> DataFrame:
+def drop_repeated_passages(documents: DataFrame, **settings: int | str) -> DataFrame:
     """Cut the `repeated_spans` out of ``text``. Add them as ``removed``, and what is left as ``kept_bytes``.
 
-    The rows are indexed in so many ``batches``. A cut may fall inside a character, whose remains are in
-    ``kept_bytes`` but not in ``text``. Null and empty texts stay so and keep no bytes. Every row comes back with its
-    other columns, and an empty table gives no rows.
+    A cut may fall inside a character, whose remains are in ``kept_bytes`` but not in ``text``. Null and empty texts
+    stay so and keep no bytes. Every row comes back with its other columns, and an empty table gives no rows.
     """
-    batch_of = F.pmod(F.xxhash64("doc_id"), batches)
-    spans = repeated_spans([documents.where(batch_of == number) for number in range(batches)], **settings)
+    spans = repeated_spans(documents, **settings)
 
     def remains(text: bytes | None, removed: list[dict] | None) -> tuple[str, bytes] | None:
         if removed is None:

@@ -70,16 +70,20 @@ class SuffixIndex:
     def add(self, batch: DataFrame) -> DataFrame:
         """Index a batch of documents, and return the places of the suffixes that thereby come to match another.
 
-        Those are suffixes of this batch, and suffixes of earlier batches that had matched nothing until now.
+        Those are suffixes of this batch, and suffixes of earlier batches that are alone in their level. One that
+        matches in several levels is returned for each.
         """
-        suffixes = sparse_suffixes(whole_stretches(batch, self.length), self.length, self.depth)
-        combined = (F.sum("copies").alias("copies"), *(F.min(name).alias(name) for name in PLACE))
-        older, newest = list(self.levels), self._write(suffixes.groupBy("head").agg(*combined), 1)
-        self.levels.append(newest)
-
-        shared = Lookup.of(newest.suffixes.where("copies > 1").select("head", "copies"), "head")
-        within = shared.join(suffixes, "semi", usage=shared.table).select(*PLACE)
-        matched = store(reduce(DataFrame.union, (self._scan(newest, level) for level in older), within))
+        chosen = sparse_suffixes(whole_stretches(batch, self.length), self.length, self.depth)
+        with Storage(self.spark).staging(shared_folder(self.spark)) as folder:
+            chosen.write.parquet(f"{folder}/suffixes")
+            suffixes = self.spark.read.schema(chosen.schema).parquet(f"{folder}/suffixes")
+            combined = (F.sum("copies").alias("copies"), *(F.min(name).alias(name) for name in PLACE))
+            older, newest = list(self.levels), self._write(suffixes.groupBy("head").agg(*combined), 1)
+            self.levels.append(newest)
+
+            shared = Lookup.of(newest.suffixes.where("copies > 1").select("head", "copies"), "head")
+            within = shared.join(suffixes, "semi", usage=shared.table).select(*PLACE)
+            matched = store(reduce(DataFrame.union, (self._scan(newest, level) for level in older), within))
 
         while len(self.levels) > 1 and self.levels[-1].batches == self.levels[-2].batches:
             halves = self.levels[-2:]

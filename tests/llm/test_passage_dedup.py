@@ -40,7 +40,7 @@ def test_crowded_heads_are_split_without_losing_a_repeat(corpus, tiny_budget):
     choose = random.Random(5)
     texts = ["".join(choose.choices("abé", [6, 6, 1], k=choose.randrange(70))) for _ in range(150)]
     documents = corpus([*texts, "c" * 14, "d" * 15, *["the same in a third of all rows"] * 70])
-    result = drop_repeated_passages(documents, batches=2, min_bytes=14, depth=4, group_size=5)
+    result = drop_repeated_passages(documents, batches=4, min_bytes=14, depth=4, group_size=5)
     assert_matches_brute_force(result, documents.collect(), 14)
 
 
