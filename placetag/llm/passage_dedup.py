@@ -21,6 +21,7 @@ from placetag.session import store
 
 MIN_BYTES = 200
 SORT_DEPTH = 32
+GROUP_SIZE = 4096
 
 
 def _covered(ranges: DataFrame, widen: int = 0) -> DataFrame:
@@ -42,13 +43,31 @@ def _covered(ranges: DataFrame, widen: int = 0) -> DataFrame:
     return sides.select("document", F.arrays_zip("start", "end").alias("ranges"))
 
 
+def extend_matches(
+    documents: DataFrame,
+    matched: DataFrame,
+    min_bytes: int = MIN_BYTES,
+    depth: int = SORT_DEPTH,
+    group_size: int = GROUP_SIZE,
+) -> DataFrame:
+    """The `repeated_spans` of the documents in a `SuffixIndex`, from all that its ``add`` has returned so far."""
+    windows = matched.selectExpr("doc_id", "text_hash", "first AS start", "first + n_windows AS end", "1 AS sign")
+    suspects = store(_covered(windows.distinct()))
+
+    marked = attach(documents.select("doc_id", "text"), document_key(), suspects, "inner")
+    cleared = lone_windows(stretches(marked, F.col("ranges"), min_bytes), min_bytes, depth, group_size)
+    suspected = suspects.select("document.*", F.inline("ranges"), F.lit(1).alias("sign"))
+    spans = _covered(suspected.union(cleared.withColumn("sign", F.lit(-1))), widen=min_bytes - 1)
+    return spans.withColumnRenamed("ranges", "removed")
+
+
 def repeated_spans(
     documents: DataFrame,
     min_bytes: int = MIN_BYTES,
     batches: int = 4,
     batch_by: str = "doc_id",
     depth: int = SORT_DEPTH,
-    group_size: int = 4096,
+    group_size: int = GROUP_SIZE,
 ) -> DataFrame:
     """``document, removed``: the maximal runs of bytes that strings of ``min_bytes`` which occur twice cover.
 
@@ -62,14 +81,7 @@ def repeated_spans(
     depth, batch_of = min(depth, min_bytes), F.pmod(F.xxhash64(batch_by), batches)
     with SuffixIndex(documents.sparkSession, min_bytes, depth) as index:
         matched = reduce(DataFrame.union, [index.add(documents.where(batch_of == each)) for each in range(batches)])
-    windows = matched.selectExpr("doc_id", "text_hash", "first AS start", "first + n_windows AS end", "1 AS sign")
-    suspects = store(_covered(windows.distinct()))
-
-    marked = attach(documents.select("doc_id", "text"), document_key(), suspects, "inner")
-    cleared = lone_windows(stretches(marked, F.col("ranges"), min_bytes), min_bytes, depth, group_size)
-    suspected = suspects.select("document.*", F.inline("ranges"), F.lit(1).alias("sign"))
-    spans = _covered(suspected.union(cleared.withColumn("sign", F.lit(-1))), widen=min_bytes - 1)
-    return spans.withColumnRenamed("ranges", "removed")
+    return extend_matches(documents, matched, min_bytes, depth, group_size)
 
 
 def drop_repeated_passages(documents: DataFrame, **settings: int | str) -> DataFrame:
