@@ -142,6 +142,8 @@ def with_token_counts(documents: DataFrame, tokenizer_file: str, batch_bytes: in
 
     @F.arrow_udf("long")
     def token_count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # A task has one core, on which the library's own threads would only get in each other's way.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         counter = TokenCounter(model.value, suffix, batch_bytes)
         return (pa.array(counter.count(texts)) for texts in batches)
 
