@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from placetag.llm.batches import balanced_runs, offsets_of
 from placetag.operators.lookup import Lookup
-from placetag.session import store
+from placetag.session import spread, store
 
 BITS = 64
 
@@ -86,7 +86,7 @@ def close_links(fingerprints: DataFrame, max_distance: int, key_blocks: int = 3,
     if not (0 <= max_distance < max_distance + key_blocks <= BITS and bucket_size >= 2**max_distance):
         raise ValueError("The blocks must fit in 64 bits, and a bucket must hold 2 ** max_distance fingerprints")
     masks = F.array(*(F.lit(mask).cast("long") for mask in block_masks(max_distance + key_blocks, max_distance)))
-    pending, links = fingerprints.select("fingerprint", F.explode(masks).alias("mask")), []
+    pending, links = spread(fingerprints, "fingerprint").select("fingerprint", F.explode(masks).alias("mask")), []
     verify = partial(_verify_buckets, max_distance=max_distance)
     while True:
         keyed = pending.withColumn("key", F.expr("fingerprint & mask"))
