@@ -23,7 +23,9 @@ from placetag.session import small_frame
 from placetag.sources.storage import Storage
 
 
-class _CommittedTable:
+class CommittedTable:
+    """Named data folders, and the commit file that says which of them are current."""
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
         self._storage = Storage(spark)
@@ -75,7 +77,7 @@ class _CommittedTable:
         return self.spark.read.schema(schema).parquet(*map(self._path, names))
 
 
-class MonthlyTable(_CommittedTable):
+class MonthlyTable(CommittedTable):
     """Rows stored by their ``period``, of which whole months are replaced. A month may have a quarantine too."""
 
     _ROWS, _QUARANTINE = "rows", "quarantine"
@@ -137,7 +139,7 @@ class MonthlyTable(_CommittedTable):
         self._commit(StructType(list(columns.values())), kept | written, finished)
 
 
-class KeyedTable(_CommittedTable):
+class KeyedTable(CommittedTable):
     """One row per key, changed by upserts whose cost follows the size of the change, not of the table.
 
     An upsert stores just the changed rows as a new layer, and readers take each key from its newest layer.
