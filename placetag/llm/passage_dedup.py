@@ -84,13 +84,12 @@ def repeated_spans(
     return extend_matches(documents, matched, min_bytes, depth, group_size)
 
 
-def drop_repeated_passages(documents: DataFrame, **settings: int | str) -> DataFrame:
-    """Cut the `repeated_spans` out of ``text``. Add them as ``removed``, and what is left as ``kept_bytes``.
+def cut_spans(documents: DataFrame, spans: DataFrame) -> DataFrame:
+    """Cut each document's ``spans`` out of ``text``. Add them as ``removed``, and what is left as ``kept_bytes``.
 
     A cut may fall inside a character, whose remains are in ``kept_bytes`` but not in ``text``. Null and empty texts
     stay so and keep no bytes. Every row comes back with its other columns, and an empty table gives no rows.
     """
-    spans = repeated_spans(documents, **settings)
 
     def remains(text: bytes | None, removed: list[dict] | None) -> tuple[str, bytes] | None:
         if removed is None:
@@ -116,6 +115,11 @@ def drop_repeated_passages(documents: DataFrame, **settings: int | str) -> DataF
     return marked.withColumns(results).drop(rest)
 
 
+def drop_repeated_passages(documents: DataFrame, **settings: int | str) -> DataFrame:
+    """Every row without its `repeated_spans`. `cut_spans` says what is added, and what becomes of odd rows."""
+    return cut_spans(documents, repeated_spans(documents, **settings))
+
+
 def dedupe_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many bytes and runs of every document lie in repeats of 200 bytes, and the SHA-256 of the rest."""
     n_removed = F.expr("aggregate(removed, 0L, (total, span) -> total + span.end - span.start)")

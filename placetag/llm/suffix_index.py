@@ -25,6 +25,7 @@ from placetag.sources.storage import Storage
 
 # Where a suffix lies, and which windows chose it.
 PLACE = ("doc_id", "text_hash", "first", "n_windows", "lead")
+PLACE_SCHEMA = "doc_id long, text_hash long, first int, n_windows int, lead int"
 
 
 class Level(NamedTuple):
@@ -49,16 +50,17 @@ class SuffixIndex:
 
     Suffixes are sorted by their first ``depth`` bytes. A greater depth makes the levels larger and chance matches
     rarer, but changes no repeat that is found. The levels are tables of the current database with their files in
-    the shared folder; use the index in a ``with`` block, which drops them.
+    the shared folder; use the index in a ``with`` block, which drops them. `StoredSuffixIndex` keeps them instead.
     """
 
-    def __init__(self, spark: SparkSession, length: int, depth: int):
+    def __init__(self, spark: SparkSession, length: int, depth: int, buckets: int | None = None):
         if not 0 < depth <= length:
             raise ValueError("depth must lie between 1 and length")
         self.spark, self.length, self.depth = spark, length, depth
         self.levels: list[Level] = []
-        # As many buckets as a grouping has tasks, so that each task writes whole buckets.
-        self._buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        # By default as many buckets as a grouping has tasks, so that each task writes whole buckets.
+        self._tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.buckets = buckets or self._tasks
 
     def __enter__(self) -> SuffixIndex:
         return self
@@ -67,18 +69,36 @@ class SuffixIndex:
         while self.levels:
             self.levels.pop().resources.close()
 
-    def add(self, batch: DataFrame) -> DataFrame:
+    def resume(self, path: str, batches: int) -> None:
+        """Take up, oldest first, a level that an index with the same settings has kept. Its files are only read."""
+        with ExitStack() as resources:
+            table = self._new_table(resources)
+            self.spark.sql(
+                f"CREATE TABLE {table} (head binary, copies long, {PLACE_SCHEMA}) USING parquet "
+                f"CLUSTERED BY (head) SORTED BY (head) INTO {self.buckets} BUCKETS LOCATION {{path}}",
+                path=Storage(self.spark).qualified(path),
+            )
+            self.levels.append(Level(self.spark.table(table), batches, resources.pop_all()))
+
+    def add(self, batch: DataFrame, keep_in: str | None = None) -> DataFrame:
         """Index a batch of documents, and return the places of the suffixes that thereby come to match another.
 
         Those are suffixes of this batch, and suffixes of earlier batches that are alone in their level. One that
-        matches in several levels is returned for each.
+        matches in several levels is returned for each. With ``keep_in``, an unused path, the level in which the
+        batch ends up is written there and outlasts the index.
         """
+        # The n-th batch ends up in a level whose size is the lowest set bit of n.
+        number = sum(level.batches for level in self.levels) + 1
+        kept_paths = {number & -number: keep_in}
         chosen = sparse_suffixes(whole_stretches(batch, self.length), self.length, self.depth)
         with Storage(self.spark).staging(shared_folder(self.spark)) as folder:
             chosen.write.parquet(f"{folder}/suffixes")
             suffixes = self.spark.read.schema(chosen.schema).parquet(f"{folder}/suffixes")
             combined = (F.sum("copies").alias("copies"), *(F.min(name).alias(name) for name in PLACE))
-            older, newest = list(self.levels), self._write(suffixes.groupBy("head").agg(*combined), 1)
+            heads = suffixes.groupBy("head").agg(*combined)
+            if self.buckets != self._tasks:
+                heads = heads.repartition(self.buckets, "head")
+            older, newest = list(self.levels), self._write(heads, 1, kept_paths.get(1))
             self.levels.append(newest)
 
             shared = Lookup.of(newest.suffixes.where("copies > 1").select("head", "copies"), "head")
@@ -87,7 +107,7 @@ class SuffixIndex:
 
         while len(self.levels) > 1 and self.levels[-1].batches == self.levels[-2].batches:
             halves = self.levels[-2:]
-            self.levels[-2:] = [self._merge(*halves)]
+            self.levels[-2:] = [self._merge(*halves, kept_paths.get(2 * halves[0].batches))]
             for level in halves:
                 level.resources.close()
         return matched
@@ -96,17 +116,23 @@ class SuffixIndex:
         matches = new.beside(old, "inner")
         return matches.select(F.inline(F.array("ours", "theirs"))).where("copies = 1").select(*PLACE)
 
-    def _merge(self, left: Level, right: Level) -> Level:
+    def _merge(self, left: Level, right: Level, path: str | None) -> Level:
         copies = F.expr("coalesce(ours.copies, 0) + coalesce(theirs.copies, 0) AS copies")
         place = (F.coalesce("ours", "theirs")[name].alias(name) for name in PLACE)
         merged = left.beside(right, "full").select("head", copies, *place)
-        return self._write(merged, left.batches + right.batches)
+        return self._write(merged, left.batches + right.batches, path)
 
-    def _write(self, suffixes: DataFrame, batches: int) -> Level:
+    def _new_table(self, resources: ExitStack) -> str:
+        """A name for an external table, which leaves the catalog along with ``resources``."""
         table = f"suffix_level_{uuid.uuid4().hex}"
+        resources.callback(self.spark.sql, f"DROP TABLE IF EXISTS {table}")
+        return table
+
+    def _write(self, suffixes: DataFrame, batches: int, path: str | None) -> Level:
+        storage = Storage(self.spark)
         with ExitStack() as resources:
-            folder = resources.enter_context(Storage(self.spark).staging(shared_folder(self.spark)))
-            resources.callback(self.spark.sql, f"DROP TABLE IF EXISTS {table}")
-            writer = suffixes.write.bucketBy(self._buckets, "head").sortBy("head")
-            writer.saveAsTable(table, format="parquet", path=f"{folder}/level", compression="zstd")
+            path = path or resources.enter_context(storage.staging(shared_folder(self.spark))) + "/level"
+            table = self._new_table(resources)
+            writer = suffixes.write.bucketBy(self.buckets, "head").sortBy("head")
+            writer.saveAsTable(table, format="parquet", path=storage.qualified(path), compression="zstd")
             return Level(self.spark.table(table), batches, resources.pop_all())

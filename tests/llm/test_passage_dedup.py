@@ -3,9 +3,12 @@ import random
 import re
 from collections import Counter
 
-from placetag.llm.passage_dedup import dedupe_passages, drop_repeated_passages
+import pytest
+
+from placetag.llm.passage_dedup import cut_spans, dedupe_passages, drop_repeated_passages, extend_matches
+from placetag.llm.stored_index import StoredSuffixIndex
 from placetag.llm.suffix_index import SuffixIndex
-from tests.helpers import plan_of, rows_of
+from tests.helpers import changed_settings, plan_of, rows_of
 from tests.llm.corpus import prose
 
 
@@ -67,6 +70,38 @@ def test_levels_merge_like_a_binary_counter_and_scan_without_a_shuffle(spark, co
     assert not spark.catalog.listTables(pattern="suffix_level_*")
 
 
+def test_stored_index_finds_repeats_across_runs_despite_a_stop_and_a_redelivery(spark, corpus, tmp_path, monkeypatch):
+    documents = corpus([prose(0, 100), prose(1, 100), None, f"{prose(3, 50)} {prose(0, 70)}", prose(1, 60)])
+    folder = str(tmp_path / "the crawl's index")
+
+    def deliver(doc_id):
+        StoredSuffixIndex(spark, folder, 200, 32).add(f"day {doc_id}", documents.where(f"doc_id = {doc_id}"))
+
+    def stop(*args, **kwargs):
+        raise InterruptedError
+
+    deliver(0)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(StoredSuffixIndex, "_commit", stop)
+        deliver(1)
+    with changed_settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        for doc_id in (1, 2, 3, 3, 4):
+            deliver(doc_id)
+
+    index = StoredSuffixIndex(spark, folder, 200, 32)
+    assert index.levels == [4, 1]
+    # Three merged levels, and the level and the matches of the run that stopped.
+    assert len(index.unused_folders()) == 5
+    assert not spark.catalog.listTables(pattern="suffix_level_*")
+    assert_matches_brute_force(cut_spans(documents, extend_matches(documents, index.matches())), documents.collect())
+    with pytest.raises(ValueError, match="was built with"):
+        StoredSuffixIndex(spark, folder, 100, 32)
+
+
+def test_stored_index_without_batches_has_no_matches(spark, tmp_path):
+    assert StoredSuffixIndex(spark, str(tmp_path), 200, 32).matches().collect() == []
+
+
 def test_odd_rows(odd):
     result = drop_repeated_passages(odd, batches=2)
     assert result.columns == [*(name for name in odd.columns if name != "removed"), "removed", "kept_bytes"]
