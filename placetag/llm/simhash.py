@@ -56,8 +56,9 @@ def near_duplicate_groups(
     """Each row's ``document`` key, ``fingerprint``, the least key of its group as ``keeper``, and ``group_size``.
 
     A group is all that can be reached in steps of at most ``max_distance`` differing bits. Null, empty and blank
-    texts have fingerprint zero and group like any other. A null id is the least, and repeated rows get the same
-    answer. Other columns are ignored, and an empty table gives no rows. ``tuning`` is passed to `close_links`.
+    texts have fingerprint zero and group like any other. A row without an id is the keeper only if no row of its
+    group has one, and repeated rows get the same answer. Other columns are ignored, and an empty table gives no
+    rows. ``tuning`` is passed to `close_links`.
     """
     prints = store(documents.select(document_key().alias("document"), _fingerprint(shingle_words).alias("fingerprint")))
     links = close_links(store(prints.select("fingerprint").distinct()), max_distance, **tuning)
@@ -65,7 +66,8 @@ def near_duplicate_groups(
 
     group = F.coalesce("component", "fingerprint").alias("group")
     members = store(in_component.join(prints, on=["fingerprint"]).select("document", "fingerprint", group))
-    groups = members.groupBy("group").agg(F.min("document").alias("keeper"), F.count("*").alias("group_size"))
+    keeper = F.coalesce(F.min(F.when(F.isnotnull("document.doc_id"), F.col("document"))), F.min("document"))
+    groups = members.groupBy("group").agg(keeper.alias("keeper"), F.count("*").alias("group_size"))
     return Lookup.of(groups.where("group_size > 1"), "group").join(members).selectExpr(
         "document", "fingerprint", "coalesce(keeper, document) AS keeper", "coalesce(group_size, 1) AS group_size"
     )

@@ -5,7 +5,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from placetag.llm.hamming import close_links
-from placetag.llm.simhash import drop_near_duplicates, find_near_copies, simhash
+from placetag.llm.simhash import drop_near_duplicates, find_near_copies, near_duplicate_groups, simhash
 from tests.helpers import rows_of
 from tests.llm.corpus import prose
 
@@ -64,11 +64,18 @@ def test_chain_of_near_copies_keeps_its_first_document(corpus, tiny_budget):
     assert {row.doc_id for row in drop_near_duplicates(corpus(texts)).collect()} == set(map(min, groups))
 
 
+def test_rows_without_an_id_do_not_give_different_groups_one_name(frame):
+    rows = [(None, prose(1, 50)), (5, prose(1, 50)), (None, prose(2, 50)), (6, prose(2, 50)), (None, prose(3, 50))]
+    groups = near_duplicate_groups(frame(rows, "doc_id long, text string"))
+    found = groups.selectExpr("document.doc_id", "keeper.doc_id AS keeper")
+    assert rows_of(found) == Counter([(None, 5), (5, 5), (None, 6), (6, 6), (None, None)])
+
+
 def test_odd_rows(odd):
     rows = odd.collect()
     prints = {row.text: plain_fingerprint(row.text) for row in rows}
     groups = groups_of(rows, lambda one, other: within(3)(prints[one.text], prints[other.text]))
-    keepers = [min(group, key=lambda row: (row.doc_id is not None, row.doc_id)) for group in groups]
+    keepers = [min(group, key=lambda row: (row.doc_id is None, row.doc_id)) for group in groups]
     assert rows_of(drop_near_duplicates(odd)) == Counter(map(tuple, keepers))
 
 
