@@ -32,8 +32,12 @@ _REMEMBERED_PIECES, _REMEMBERED_LENGTH = 400_000, 32
 # A vocabulary entry that runs on into the next word. Vocabularies write a space in one of these three ways.
 _CROSSES_WORDS = re.compile("[!-~][ Ġ▁]")
 
+# The same for a break, which is a tab or a line end: as itself, or as byte-level vocabularies write it.
+_CROSSES_BREAKS = re.compile("[!-~][\t\n\rĉĊč]")
+
 # Words whose pairs show how a tokenizer treats a space: letters, digits, marks, contractions and other white space.
 _PROBE_WORDS = ("The", "cat", "12345", "...", "it's", "'s", "é", "́x", "ΟΔΟΣ", "漢字", "a\nb", "\xa0x", "x \t y")
+_PROBE_BREAKS = ("\t", "\n", "\r\n", "\n\n", "\n ")
 
 Lengths = Callable[[list[str]], list[int]]
 
@@ -59,30 +63,40 @@ def _load_sentencepiece(model: bytes) -> tuple[Lengths, list[str], list[str]]:
 _LOADERS = {".json": _load_json, ".model": _load_sentencepiece}
 
 
-def safe_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def safe_cuts(data: np.ndarray, offsets: np.ndarray, at_breaks: bool) -> np.ndarray:
     """The positions of the single spaces that stand between two words of one text, in UTF-8 laid end to end.
 
-    A space after a character that starts with byte C2 or E1 to E3 does not count: all other white space is there.
+    With ``at_breaks``, so are the tabs and line ends that follow a word. Nothing counts after U+3000 or after a
+    character that starts with byte C2, E1 or E2: all other white space is there.
     """
-    spaces = np.flatnonzero((data[1:-1] == 0x20) & (data[:-2] > 0x20) & (data[2:] > 0x20)) + 1
-    two_back, three_back = (data.take(spaces - back, mode="clip") for back in (2, 3))
+    inner = data[1:-1]
+    is_gap = (inner == 0x20) & (data[2:] > 0x20)
+    if at_breaks:
+        is_gap |= (inner == 0x09) | (inner == 0x0A) | (inner == 0x0D)
+    gaps = np.flatnonzero(is_gap & (data[:-2] > 0x20)) + 1
+    one_back, two_back, three_back = (data.take(gaps - back, mode="clip") for back in (1, 2, 3))
     is_edge = np.zeros(len(data) + 1, bool)
     is_edge[offsets] = True
-    after_word = (two_back != 0xC2) & ((three_back < 0xE1) | (three_back > 0xE3))
-    return spaces[after_word & ~is_edge[spaces] & ~is_edge[spaces + 1]]
+    after_wide_space = (three_back == 0xE3) & (two_back == 0x80) & (one_back == 0x80)
+    after_word = (two_back != 0xC2) & (three_back != 0xE1) & (three_back != 0xE2) & ~after_wide_space
+    return gaps[after_word & ~is_edge[gaps] & ~is_edge[gaps + 1]]
 
 
 class TokenCounter:
     """Counts the tokens of Arrow columns of text with one tokenizer.
 
     Texts are cut only if no vocabulary entry runs on into a next word and probe texts count the same cut as whole.
-    Any other tokenizer gets whole texts, still in batches balanced by bytes.
+    That is settled for spaces, and then for tabs and line ends, which are all that lists, tables and Chinese or
+    Japanese prose offer. Any other tokenizer gets whole texts, still in batches balanced by bytes.
     """
 
     def __init__(self, model: bytes, suffix: str, batch_bytes: int = BATCH_BYTES):
         self._lengths, vocabulary, special = _LOADERS[suffix](model)
         self._batch_bytes = batch_bytes
-        self.cuts_texts = not any(map(_CROSSES_WORDS.search, vocabulary)) and self._passes_probe(special)
+        choices = (False,) if any(map(_CROSSES_BREAKS.search, vocabulary)) else (True, False)
+        self.cuts_texts = not any(map(_CROSSES_WORDS.search, vocabulary)) and any(
+            self._passes_probe(special, at_breaks) for at_breaks in choices
+        )
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens in each of the non-null ``texts``."""
@@ -91,18 +105,19 @@ class TokenCounter:
             counts[run] = self._count_cut(texts[run]) if self.cuts_texts else self._lengths(texts[run].to_pylist())
         return counts
 
-    def _passes_probe(self, special: list[str]) -> bool:
+    def _passes_probe(self, special: list[str], at_breaks: bool) -> bool:
         """Settle whether a piece is encoded without its leading space, which some tokenizers put back themselves."""
-        probes = [*map(" ".join, product(_PROBE_WORDS, repeat=2)), *(f"It {token} 12345 x" for token in special)]
+        phrases = [*product(_PROBE_WORDS, repeat=2), *(("It", token, "12345", "x") for token in special)]
+        probes = [gap.join(phrase) for gap in (" ", *(_PROBE_BREAKS if at_breaks else ())) for phrase in phrases]
         for skipped in (1, 0):
-            self._skipped, self._known = skipped, {}
+            self._at_breaks, self._skipped, self._known = at_breaks, skipped, {}
             if self._count_cut(pa.array(probes)).tolist() == self._lengths(probes):
                 return True
         return False
 
     def _count_cut(self, texts: pa.Array) -> np.ndarray:
         data, offsets = flat_bytes(texts)
-        cuts = safe_cuts(data, offsets)
+        cuts = safe_cuts(data, offsets, self._at_breaks)
         cuts_before = np.searchsorted(cuts, offsets)
         bounds = np.insert(cuts, cuts_before, offsets)
         pieces = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data))
@@ -117,7 +132,7 @@ class TokenCounter:
         return np.add.reduceat(lengths, firsts)
 
     def _count_pieces(self, pieces: pa.Array) -> np.ndarray:
-        """The lengths of pieces that start with a space."""
+        """The lengths of pieces that start with a space or a break."""
         encoded = pieces.dictionary_encode()
         distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
         lengths = np.array([self._known.get(piece, -1) for piece in distinct], np.int64)

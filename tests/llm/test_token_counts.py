@@ -17,7 +17,7 @@ from tests.llm.corpus import prose
 FRAGMENTS = (
     *" " * 8,
     *"\n\t\r\x0b\x1c\x00\x85\xa0   　▁́.,'-1Σßİ漢😀",
-    *("the", "Word", "'s", "'ll", "été", "слово", "2024", "<|endoftext|>", "<|startoftext|>", "<s>", "</s>"),
+    *("the", "Word", "'s", "'ll", "été", "слово", "です。", "2024", "<|endoftext|>", "<|startoftext|>", "<s>", "</s>"),
 )
 
 
@@ -51,6 +51,27 @@ def test_tokenizer_with_tokens_across_words_gets_whole_texts():
     assert counter.count(pa.array(["New York", ""])).tolist() == [1, 0]
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_long_texts_without_spaces_reach_the_tokenizer_in_short_pieces(name):
+    texts = [
+        "\n\n".join(f"これは{number}番目の段落です。" for number in range(3000)),
+        "\r\n".join(f"{number}\t{word}" for number, word in enumerate(prose(1, 3000).split())),
+    ]
+    counter = TokenCounter(Path(tokenizer_file(name)).read_bytes(), ".json")
+    encode, pieces = counter._lengths, []
+    counter._lengths = lambda batch: pieces.extend(batch) or encode(batch)
+    assert counter.count(pa.array(texts)).tolist() == [*map(whole_text_counter(name), texts)]
+    assert max(map(len, pieces)) < 20
+
+
+def test_tokenizer_with_tokens_across_lines_is_cut_at_spaces_only():
+    tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    tokenizer.add_tokens([";\n"])
+    counter, text = TokenCounter(tokenizer.to_str().encode(), ".json"), "a = 1;\nb = 2;\nc"
+    assert counter.cuts_texts
+    assert counter.count(pa.array([text])).tolist() == [len(tokenizer.encode(text))]
+
+
 def test_runs_are_balanced_by_bytes():
     lengths = np.array([0, 0, 900, *[10] * 300, 0])
     runs = list(balanced_runs(offsets_of(lengths), 1000))
