@@ -30,8 +30,15 @@ def _labels(url: str) -> Column:
     return F.array_remove(F.split(F.lower(F.regexp_extract(url, _URL, 1)), r"\."), "")
 
 
+def _unescaped(segment: Column) -> Column:
+    """One spelling for all percent-encodings of a path segment. One that is not validly encoded UTF-8 stays."""
+    decoded = F.try_url_decode(F.replace(segment, F.lit("+"), F.lit("%2B")))
+    unambiguous = F.replace(F.replace(decoded, F.lit("%"), F.lit("%25")), F.lit("/"), F.lit("%2F"))
+    return F.when(segment.contains("%") & ~decoded.contains("\ufffd"), unambiguous).otherwise(segment)
+
+
 def _segments(url: str) -> Column:
-    return F.array_remove(F.split(F.regexp_extract(url, _URL, 2), "/"), "")
+    return F.transform(F.array_remove(F.split(F.regexp_extract(url, _URL, 2), "/"), ""), _unescaped)
 
 
 def _pattern(labels: Column, segments: Column) -> Column:
@@ -99,8 +106,9 @@ def judge_captures(captures: DataFrame, entries: DataFrame, slice_days: int = SL
 
     Adds ``list_name, pattern, action, valid_from, valid_to`` of the deciding entry, ``n_entries`` in force, and
     ``kept``. The entry with the longest domain decides, then the longest path, then a block, then the last list
-    by name. Scheme, user, port, query, fragment and the case of the host do not matter. A capture that no entry
-    covers is kept, as is one without a URL or a time. Every row comes back once, with its other columns.
+    by name. Scheme, user, port, query, fragment, the case of the host and the percent-encoding of the path do not
+    matter. A capture that no entry covers is kept, as is one without a URL or a time. Every row comes back once,
+    with its other columns.
     """
     intervals = Lookup.of(
         validity_intervals(entries, slice_days), "pattern", labels=F.max("n_labels"), segments=F.max("n_segments")

@@ -68,6 +68,15 @@ def test_random_histories_match_a_replay(frame, request, budget):
     assert not any(node in plan_of(judged) for node in ("Python", "NestedLoop", "Cartesian"))
 
 
+def test_percent_encoding_does_not_hide_a_path(frame):
+    entries = [entry(f"a.test/{path}", "block", 0) for path in ("café", "%7Eme", "c++", "x%2fy", "%E9")]
+    blocked = ["caf%C3%A9", "caf%c3%a9/%zz", "%63afé/menu", "~me", "%7eme", "c%2B+", "x%2Fy", "%E9"]
+    kept = ["caf%25C3%25A9", "c%20%20", "x/y", "x%252Fy", "café%2Fmenu", "%E8", "%"]
+    captures = frame([(f"a.test/{path}", day(1)) for path in blocked + kept], CAPTURES)
+    judged = judge_captures(captures, frame(entries, ENTRIES)).select("url", "kept")
+    assert rows_of(judged) == Counter((f"a.test/{path}", path in kept) for path in blocked + kept)
+
+
 def test_odd_rows(frame):
     # The user name and password are made up for the test.
     blocked = ["HTTPS://me:pw@WWW.A.test.:8080/x?y#z", "a.test", " //a.test?q=/", "a.test", "a.test" + "/x" * 50_000]
