@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date
+from ipaddress import IPv6Address
 from string import ascii_lowercase, ascii_uppercase, digits
 from typing import NamedTuple
 
@@ -24,12 +25,35 @@ SOCIAL_SECURITY_FIELDS = ([area for area in range(1, 900) if area != 666], range
 # The values of an IPv4 octet of one, two and three digits.
 OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 
+# The values of an IPv6 group of one to four significant digits.
+HEXTETS = {size: range(16 ** (size - 1), 16**size) for size in range(1, 5)}
+
+# By length, the countries whose IBANs end in a full group of four, so that a next word could pass for one more group.
+FULL_GROUP_IBANS = {
+    16: "BE",
+    20: "AT BA EE KZ LT LU MN XK",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    32: "LC",
+}
+
+# The accented letters of Latin-1 that have a capital there.
+ACCENTED = "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ"
+
 # Country calling codes: those of one digit, those of two, and the rest.
 CALLING_CODE = re.compile(r"[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}")
 
+# How many digits a phone number has, with its calling code.
+PHONE_DIGITS = range(8, 16)
+
 # Characters stay within these classes, so hexadecimal and base-32 secrets remain so.
 SECRET_CLASSES = ("0189", "234567", "abcdef", ascii_lowercase[6:], "ABCDEF", ascii_uppercase[6:])
 
+_MONTH_NAMES = "|".join([*MONTHS, "Sept", *(name[:3] for name in MONTHS)])
+_MONTH = f"(?:{_MONTH_NAMES}|{_MONTH_NAMES.upper()})"
+_ORDINAL = "(?:st|nd|rd|th)"
+_DATE_FIELD = rf"\d+|{_MONTH}"
+
 
 def _digits(value: str) -> str:
     return re.sub(r"\D", "", value)
@@ -83,15 +107,22 @@ def _social_security(cipher: Feistel, value: str) -> str | None:
 
 
 def _phone(cipher: Feistel, value: str) -> str | None:
-    """A number without a calling code must be North American, where no area or exchange starts with 0 or 1."""
-    code = CALLING_CODE.match(_digits(value))[0] if value.startswith("+") else ""
-    national = _digits(value)[len(code) :]
+    """A number without a calling code must be North American, where no area or exchange starts with 0 or 1.
+
+    A trunk prefix written "(0)" is no part of the number, and stays.
+    """
+    dialled = r"(?!(?<=\()0\))\d"
+    number = "".join(re.findall(dialled, value))
+    if len(number) not in PHONE_DIGITS:
+        return None
+    code = CALLING_CODE.match(number)[0] if value.startswith("+") else ""
+    national = number[len(code) :]
     choices = [digits] * len(national)
     if code in ("", "1"):
         choices[0], choices[3] = (digits[:2] if national[at] in "01" else digits[2:] for at in (0, 3))
     if not code and digits[:2] in choices:
         return None
-    return _refill(value, r"\d", [*code, *cipher.permute_fields(national, choices, f"phone {code or 1}")])
+    return _refill(value, dialled, [*code, *cipher.permute_fields(national, choices, f"phone {code or 1}")])
 
 
 def _ip_address(cipher: Feistel, value: str) -> str | None:
@@ -101,33 +132,64 @@ def _ip_address(cipher: Feistel, value: str) -> str | None:
     return ".".join(map(str, cipher.permute_fields(octets, choices, "ip address")))
 
 
-def _date_order(value: str, fields: Sequence[str]) -> str:
-    """With slashes the month is first, as in the US, unless the first number is too large for one."""
-    if fields[0].isalpha() or "/" in value and int(fields[0]) <= 12:
+def _ipv6_address(cipher: Feistel, value: str) -> str | None:
+    """The first group, which tells the kind of address, stays. So do groups of zeros, which "::" may stand for."""
+    try:
+        IPv6Address(value)
+    except ValueError:
+        return None
+    prefix, rest, nonzero = value[:4], value[4:], r"0*[^0:]\w*"
+    written = re.findall(nonzero, rest)
+    if len(written) < 2:
+        return None
+    choices = [HEXTETS[len(group.lstrip("0"))] for group in written]
+    groups = cipher.permute_fields([int(group, 16) for group in written], choices, f"ipv6 {prefix.lower()}")
+    new = prefix + _refill(rest, nonzero, (f"{group:0{len(old)}x}" for group, old in zip(groups, written)))
+    return new.upper() if value.isupper() else new
+
+
+def _date_order(value: str) -> str:
+    """With slashes or hyphens and the year last, the month is first, as in the US, unless it is too large for one."""
+    first, second, _ = re.findall(_DATE_FIELD, value)
+    if first.isalpha():
         return "mdy"
-    return "ymd" if len(fields[0]) == 4 else "dmy"
+    if len(first) == 4:
+        return "ymd"
+    return "dmy" if second.isalpha() or "." in value or int(first) > 12 else "mdy"
+
+
+def _ordinal_suffix(day: int) -> str:
+    return "th" if day in (11, 12, 13) else {1: "st", 2: "nd", 3: "rd"}.get(day % 10, "th")
+
+
+def _spell_date(day: date, value: str, old: dict[str, str]) -> str:
+    """Write ``day`` like ``value``, whose fields are ``old``, but month first if it would be read that way."""
+    new = {name: str(number).zfill(len(old[name])) for name, number in zip("ymd", (day.year, day.month, day.day))}
+    if old["m"].isalpha():
+        in_full = old["m"].title() in MONTHS and not re.search("(?i:-may|may[.])", value)
+        name = MONTHS[day.month - 1][: None if in_full else 3]
+        new["m"] = name.upper() if old["m"].isupper() else name
+        if not (old["d"].startswith("0") or "-" in value):
+            new["d"] = str(day.day)
+    layout = re.sub(rf"(?<=\d){_ORDINAL}", _ordinal_suffix(day.day), value)
+    alike = _refill(layout, _DATE_FIELD, map(new.get, old))
+    return _refill(layout, _DATE_FIELD, map(new.get, _date_order(alike)))
 
 
 def _date(cipher: Feistel, value: str) -> str | None:
-    fields = re.findall(r"\w+", value)
-    old = dict(zip(_date_order(value, fields), fields))
-    names = MONTHS if old["m"] in MONTHS else [name[:3] for name in MONTHS]
+    old = dict(zip(_date_order(value), re.findall(_DATE_FIELD, value)))
+    month = int(old["m"]) if old["m"].isdigit() else [name[:3] for name in MONTHS].index(old["m"][:3].title()) + 1
     try:
-        month = int(old["m"]) if old["m"].isdigit() else names.index(old["m"]) + 1
         index = DAYS.index(date(int(old["y"]), month, int(old["d"])).toordinal())
     except ValueError:
         return None
-    day = date.fromordinal(DAYS[cipher.permute(index, len(DAYS), "date")])
-    new = {name: str(number).zfill(len(old[name])) for name, number in zip("ymd", (day.year, day.month, day.day))}
-    if old["m"].isalpha():
-        new |= {"m": names[day.month - 1], "d": str(day.day)}
-    return _refill(value, r"\w+", (new[name] for name in old))
+    return _spell_date(date.fromordinal(DAYS[cipher.permute(index, len(DAYS), "date")]), value, old)
 
 
 def _email(cipher: Feistel, value: str) -> str:
     """The domain stays. Addresses that differ only in case stay linked."""
     mailbox, _, domain = value.partition("@")
-    new = _within_classes(cipher, mailbox.lower(), [digits, ascii_lowercase], f"email {domain.lower()}")
+    new = _within_classes(cipher, mailbox.lower(), [digits, ascii_lowercase, ACCENTED], f"email {domain.lower()}")
     return "".join(ours.upper() if theirs.isupper() else ours for ours, theirs in zip(new, mailbox)) + "@" + domain
 
 
@@ -141,27 +203,58 @@ class Format(NamedTuple):
     pseudonym: Callable[[Feistel, str], str | None]
 
 
-_MONTH = "(?:" + "|".join(f"{name}|{name[:3]}" for name in MONTHS) + ")"
+# Unlike a word boundary, this also ends a value before an underscore, as in a file name.
+_END = r"(?![A-Za-z\d])"
+_IN_MAILBOX = rf"\wß{ACCENTED}{ACCENTED.upper()}"
+_FULL_GROUP_IBAN = "|".join(
+    rf"(?:{'|'.join(countries.split())})\d\d(?: [A-Z\d]{{4}}){{{length // 4 - 1}}}"
+    for length, countries in FULL_GROUP_IBANS.items()
+)
+
+
+def _any_of(*spellings: str) -> str:
+    return f"(?:{'|'.join(spellings)}){_END}"
+
 
 # Where several formats match at one place, the first that validates wins.
 FORMATS = {
-    "email": Format(r"\w[\w.%+-]{0,63}@(?:[A-Za-z\d-]{1,63}\.){1,127}[A-Za-z]{2,63}\b", _email),
+    "email": Format(
+        _any_of(rf"[{_IN_MAILBOX}][{_IN_MAILBOX}.%+'-]{{0,63}}@(?:[A-Za-z\d-]{{1,63}}\.){{1,127}}[A-Za-z]{{2,63}}"),
+        _email,
+    ),
     "secret": Format(
-        r"A[KS]IA[A-Z\d]{16}\b"
-        r"""|(?i:password|passwd|secret|token|api[_-]?key)(?: ?= ?["']?|"?: ?["'])[\w+/-]{8,4096}""",
+        rf"A[KS]IA[A-Z\d]{{16}}{_END}"
+        r"|(?i:password|passwd|secret|token|api[_-]?key)"
+        r"""(?: ?= ?["']?|"?: ?["']|: ?(?=[A-Za-z_+/-]{0,64}\d))[\w+/-]{8,4096}""",
         _secret,
     ),
-    "iban": Format(r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7} [A-Z\d]{1,4})\b", _iban),
-    "card": Format(r"[2-9]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})\b", _card),
-    "social_security": Format(r"\d{3}-\d\d-\d{4}\b", _social_security),
+    "iban": Format(
+        _any_of(_FULL_GROUP_IBAN, r"[A-Z]{2}\d\d[A-Z\d]{11,30}", r"[A-Z]{2}\d\d(?: [A-Z\d]{4}){2,7} [A-Z\d]{1,4}"),
+        _iban,
+    ),
+    "card": Format(_any_of(r"[2-9]\d{12,18}", r"[2-9]\d{3}(?:[ -]\d{4}){3}", r"[2-9]\d{3}[ -]\d{6}[ -]\d{4,5}"), _card),
+    "social_security": Format(_any_of(r"\d{3}-\d\d-\d{4}"), _social_security),
     "phone": Format(
-        r"(?:(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}|\+1(?: ?\d){10}|\+[2-9](?:[ -]?\d){7,14})\b", _phone
+        _any_of(
+            r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}",
+            r"\+1(?:[ -]?\d){10}",
+            r"\+[2-9](?:[ -]?\d){7,14}",
+            r"\+[2-9]\d{0,2} ?\((?:0|\d{2,4})\)(?:[ -]?\d){5,11}",
+            r"\+[2-9]\d{0,2}(?:\.\d{1,4}){3,6}",
+        ),
+        _phone,
     ),
-    "ip_address": Format(r"(?<!\d\.)\d{1,3}(?:\.\d{1,3}){3}\b(?!\.\d)", _ip_address),
+    "ip_address": Format(_any_of(r"(?<!\d\.)\d{1,3}(?:\.\d{1,3}){3}(?!\.\d)"), _ip_address),
+    "ipv6_address": Format(_any_of(r"(?i:(?:[23][\da-f]|f[cde])[\da-f]{2}(?:::?[\da-f]{1,4}){2,7})"), _ipv6_address),
     "date": Format(
-        r"\d{4}(?:-\d\d-|/\d\d/)\d\d(?:\b|(?=T\d))"
-        r"|\d\d?(?:/\d\d?/|\.\d\d?\.)\d{4}\b"
-        rf"|(?:{_MONTH} \d\d?,|\d\d? {_MONTH}) \d{{4}}\b",
+        r"\d{4}(?:-\d\d-|/\d\d/)\d\d(?=T\d)|"
+        + _any_of(
+            r"\d{4}(?:-\d\d?-|/\d\d?/)\d\d?",
+            r"\d\d?(?:/\d\d?/|-\d\d?-|\.\d\d?\.)\d{4}",
+            rf"{_MONTH}\.? \d\d?{_ORDINAL}?,? \d{{4}}",
+            rf"\d\d?(?:{_ORDINAL}(?: of)?)? {_MONTH}\.?,? \d{{4}}",
+            rf"\d\d?-{_MONTH}-\d{{4}}",
+        ),
         _date,
     ),
 }

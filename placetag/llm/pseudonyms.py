@@ -69,8 +69,8 @@ def pseudonymise(
 
     Positions count characters from zero, and ``end`` is exclusive. Look-alikes that fail validation stay as they
     are. Null and empty texts stay so and have no pseudonyms. Every row is rewritten by itself, whatever its length,
-    and keeps its other columns. With ``reverse``, the holder of the key gets the original values back, but for a
-    day-first date with slashes whose pseudonym also reads as month-first.
+    and keeps its other columns. With ``reverse``, the holder of the key gets the original values back, though a
+    date may return in another spelling, such as "March" for "Mar" if its pseudonym fell in May.
     """
     if len(key) < MIN_KEY_BYTES:
         raise ValueError(f"The key needs at least {MIN_KEY_BYTES} bytes")
