@@ -14,12 +14,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placetag.operators.lookup import Lookup
-from placetag.session import task_count
+from placetag.session import store, task_count
 from placetag.sources.tables import table_path
 
 DOCUMENTS_SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
 WORD = r"[^\x20\x09-\x0D]+"
+SPACE = r"[\x20\x09-\x0D]+"
 
 _REPEATS_PER_TASK = 1024
 
@@ -71,6 +72,23 @@ def attach(rows: DataFrame, key: Column, facts: DataFrame, how: str = "left") ->
     return Lookup.of(facts.toDF(name, *added), name).join(rows.withColumn(name, key).drop(*added), how).drop(name)
 
 
+def one_per_key(rows: DataFrame, key: Column) -> DataFrame:
+    """Any one of the rows with each value of ``key``."""
+    name = unused_name(rows, "row_key")
+    return rows.withColumn(name, key).dropDuplicates([name]).drop(name)
+
+
+def keep_once(rows: DataFrame, key: Column, verdicts: DataFrame) -> DataFrame:
+    """Carry out ``verdicts``, which hold the ``key`` of each row that has a duplicate, and whether it is kept.
+
+    Rows without a verdict stay, and so does one of the kept rows with each key.
+    """
+    counted = store(verdicts.toDF("key", "kept").groupBy("key", "kept").count())
+    single = attach(rows, key, counted.where("NOT kept OR count > 1").select("key"), "anti")
+    repeated = attach(rows, key, counted.where("kept AND count > 1").select("key"), "semi")
+    return single.union(one_per_key(repeated, key))
+
+
 def repeat_rows(rows: DataFrame, count: str) -> DataFrame:
     """Each row as often as its positive column ``count`` says, which then numbers the repeats from zero.
 

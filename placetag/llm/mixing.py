@@ -24,6 +24,7 @@ from placetag.llm.documents import (
     attach,
     document_key,
     number_repeats,
+    one_per_key,
     read_documents,
     repeat_rows,
     unused_name,
@@ -144,7 +145,7 @@ def mix_sources(documents: DataFrame, weights: DataFrame, rules: MixRules = MixR
 
     # Repeated rows cannot be told apart, so one of them supplies the copies that do not divide among them.
     odd = taken.select("key", F.expr("copies % rows").alias(times)).where(F.col(times) > 0)
-    rest = repeat_rows(attach(documents, key, odd, "inner").dropDuplicates(["doc_id", "text", "source"]), times)
+    rest = repeat_rows(one_per_key(attach(documents, key, odd, "inner"), key), times)
     return evenly.union(rest).drop(times)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from placetag.llm.documents import attach, document_key, read_documents, text_bytes
+from placetag.llm.documents import document_key, keep_once, read_documents, text_bytes
 from placetag.llm.hamming import BITS, close_links
 from placetag.operators.graph import connected_components
 from placetag.operators.lookup import Lookup
@@ -78,11 +78,8 @@ def drop_near_duplicates(documents: DataFrame, **settings: int) -> DataFrame:
 
     Of rows that repeat the keeper's id and text, any one stays.
     """
-    verdicts = near_duplicate_groups(documents, **settings).where("group_size > 1")
-    verdicts = store(verdicts.groupBy("document", F.expr("document = keeper AS kept")).count())
-    single = attach(documents, document_key(), verdicts.where("NOT kept OR count > 1").select("document"), "anti")
-    repeated = attach(documents, document_key(), verdicts.where("kept AND count > 1").select("document"), "semi")
-    return single.union(repeated.dropDuplicates(["doc_id", "text"]))
+    grouped = near_duplicate_groups(documents, **settings).where("group_size > 1")
+    return keep_once(documents, document_key(), grouped.selectExpr("document", "document = keeper"))
 
 
 def find_near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:

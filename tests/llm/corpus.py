@@ -9,7 +9,7 @@ VOCABULARY = [first + second + third for first in "bdklmnrst" for second in "aei
 # Names that operators use for their own columns, and one that needs quoting.
 CLASHING = (
     "document key fact_key _lookup_fact_key times block rest rewritten count copies size kept digest content salt "
-    "fingerprint place wanted ranges removed removed_lines n_tokens pseudonyms cluster length start bytes a.b"
+    "fingerprint place wanted ranges removed removed_lines n_tokens pseudonyms cluster length start bytes row_key a.b"
 ).split()
 ODD_SCHEMA = DOCUMENTS_SCHEMA + "".join(f", `{name}` string" for name in CLASHING)
 

@@ -7,6 +7,7 @@ from placetag.llm.cube import fly, is_open, land
 from placetag.llm.documents import DOCUMENTS_SCHEMA
 from placetag.llm.mixing import MixRules, cyclic_weights, mix_documents, mix_sources, plan_mix, source_targets
 from tests.helpers import rows_of
+from tests.llm.corpus import as_documents
 
 WEIGHTS = "source string, weight double"
 
@@ -92,5 +93,10 @@ def test_repeated_rows_are_sampled_one_by_one(frame):
     assert mix_sources(documents, frame([("web", 1.0)], WEIGHTS)).count() == 4500
 
 
+def test_null_and_empty_text_with_one_id_are_taken_as_often_as_planned(frame):
+    documents = frame([(1, None, "en", "web", 0), (1, "", "en", "web", 0), *as_documents("ab")], DOCUMENTS_SCHEMA)
+    assert mix_sources(documents, frame([("web", 1.0)], WEIGHTS)).count() == 6
+
+
 def test_empty_table(empty):
     assert mix_sources(empty, cyclic_weights(empty)).collect() == []

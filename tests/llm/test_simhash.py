@@ -71,6 +71,10 @@ def test_rows_without_an_id_do_not_give_different_groups_one_name(frame):
     assert rows_of(found) == Counter([(None, 5), (5, 5), (None, 6), (6, 6), (None, None)])
 
 
+def test_one_row_stays_of_a_null_and_an_empty_text_with_one_id(frame):
+    assert drop_near_duplicates(frame([(1, None), (1, ""), (2, " ")], "doc_id long, text string")).count() == 1
+
+
 def test_odd_rows(odd):
     rows = odd.collect()
     prints = {row.text: plain_fingerprint(row.text) for row in rows}
