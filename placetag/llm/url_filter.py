@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from placetag.llm.documents import attach
+from placetag.llm.documents import attach, given
 from placetag.operators.lookup import Lookup
 from placetag.session import store
 
@@ -25,20 +25,40 @@ SLICE_DAYS = 30
 _URL = r"^\s*(?:(?:[A-Za-z][A-Za-z\d+.-]*:)?//)?(?:[^/?#]*@)?(\[[^\]/]*\]|[^/?#:\s]*)[^/?#]*([^?#\s]*)"
 _ENTRY = ("list_name", "pattern")
 
+# What separates the labels of a host: the full stop, and its ideographic, full-width and half-width forms.
+_FULL_STOPS = "[.。．｡]"
 
-def _labels(url: str) -> Column:
-    return F.array_remove(F.split(F.lower(F.regexp_extract(url, _URL, 1)), r"\."), "")
+
+def _part(url: str, group: int) -> Column:
+    """The host or the path. Browsers read a backslash as a slash."""
+    return F.regexp_extract(F.replace(url, F.lit("\\"), F.lit("/")), _URL, group)
 
 
-def _unescaped(segment: Column) -> Column:
-    """One spelling for all percent-encodings of a path segment. One that is not validly encoded UTF-8 stays."""
-    decoded = F.try_url_decode(F.replace(segment, F.lit("+"), F.lit("%2B")))
+def _unescaped(name: Column) -> Column:
+    """One spelling for all percent-encodings of a host or path segment. One that is not validly encoded UTF-8 stays."""
+    decoded = F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
     unambiguous = F.replace(F.replace(decoded, F.lit("%"), F.lit("%25")), F.lit("/"), F.lit("%2F"))
-    return F.when(segment.contains("%") & ~decoded.contains("\ufffd"), unambiguous).otherwise(segment)
+    return F.when(name.contains("%") & ~decoded.contains("\ufffd"), unambiguous).otherwise(name)
+
+
+def _labels(url: str) -> Column:
+    return F.array_remove(F.split(F.lower(given(_part(url, 1), _unescaped)), _FULL_STOPS), "")
+
+
+def _climbed(segments: Column) -> Column:
+    """The segments that are left once each ".." has taken away the one before it, if there is any."""
+
+    def step(path: Column, segment: Column) -> Column:
+        parent = F.slice(path, 1, F.greatest(F.size(path) - 1, F.lit(0)))
+        return F.when(segment == "..", parent).otherwise(F.concat(path, F.array(segment)))
+
+    climbed = F.aggregate(segments, F.array().cast("array<string>"), step)
+    return F.when(F.array_contains(segments, ".."), climbed).otherwise(segments)
 
 
 def _segments(url: str) -> Column:
-    return F.transform(F.array_remove(F.split(F.regexp_extract(url, _URL, 2), "/"), ""), _unescaped)
+    written = F.transform(F.split(_part(url, 2), "/"), _unescaped)
+    return given(F.filter(written, lambda segment: ~segment.isin("", ".")), _climbed)
 
 
 def _pattern(labels: Column, segments: Column) -> Column:
@@ -106,9 +126,9 @@ def judge_captures(captures: DataFrame, entries: DataFrame, slice_days: int = SL
 
     Adds ``list_name, pattern, action, valid_from, valid_to`` of the deciding entry, ``n_entries`` in force, and
     ``kept``. The entry with the longest domain decides, then the longest path, then a block, then the last list
-    by name. Scheme, user, port, query, fragment, the case of the host and the percent-encoding of the path do not
-    matter. A capture that no entry covers is kept, as is one without a URL or a time. Every row comes back once,
-    with its other columns.
+    by name. Scheme, user, port, query, fragment, the case of the host and percent-encoding do not matter, and "."
+    and ".." in a path are resolved. A capture that no entry covers is kept, as is one without a URL or a time.
+    Every row comes back once, with its other columns.
     """
     intervals = Lookup.of(
         validity_intervals(entries, slice_days), "pattern", labels=F.max("n_labels"), segments=F.max("n_segments")

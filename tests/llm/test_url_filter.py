@@ -1,6 +1,9 @@
+import posixpath
 import random
 from collections import Counter
 from datetime import datetime, timedelta
+from itertools import product
+from urllib.parse import unquote
 
 import pytest
 
@@ -77,6 +80,22 @@ def test_percent_encoding_does_not_hide_a_path(frame):
     assert rows_of(judged) == Counter((f"a.test/{path}", path in kept) for path in blocked + kept)
 
 
+def test_dot_segments_resolve_as_in_a_file_path(frame):
+    paths = ["/".join(parts) for size in range(5) for parts in product(["p", "q", ".", "..", "%2e%2E"], repeat=size)]
+    captures = frame([(f"a.test/{path}", day(1)) for path in paths], CAPTURES)
+    judged = judge_captures(captures, frame([entry("a.test/x/../p/q", "block", 0)], ENTRIES)).select("url", "kept")
+    resolved = {f"a.test/{path}": posixpath.normpath(unquote(f"/{path}")) for path in paths}
+    assert rows_of(judged) == Counter((url, not path.startswith("/p/q")) for url, path in resolved.items())
+
+
+def test_host_is_the_one_that_a_browser_would_visit(frame):
+    blocked = ["http://%41.te%73t/p", "http://www%2Ea.test/p", "http://a。test/p", r"http:\\a.test\p\@b.test"]
+    kept = [r"http://b.test\@a.test/p", "http://a.test%2Fp", "http://a%252Etest/p", "http://a.test%/p"]
+    captures = frame([(url, day(1)) for url in blocked + kept], CAPTURES)
+    judged = judge_captures(captures, frame([entry("a.test/p", "block", 0)], ENTRIES)).select("url", "kept")
+    assert rows_of(judged) == Counter((url, url in kept) for url in blocked + kept)
+
+
 def test_odd_rows(frame):
     # The user name and password are made up for the test.
     blocked = ["HTTPS://me:pw@WWW.A.test.:8080/x?y#z", "a.test", " //a.test?q=/", "a.test", "a.test" + "/x" * 50_000]
