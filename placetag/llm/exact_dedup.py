@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from placetag.llm.documents import read_documents, whole_text
+from placetag.llm.documents import keep_once, read_documents, whole_text
 from placetag.operators.lookup import Lookup
 from placetag.session import store, task_count
 
@@ -63,6 +63,16 @@ def exact_duplicates(
     return alone.union(grouped).selectExpr("doc_id", "keep_id", "group_size", "doc_id <=> keep_id AS kept", "digest")
 
 
+def drop_exact_duplicates(documents: DataFrame, normalise: Callable[[Column], Column] = lower_ascii) -> DataFrame:
+    """Exactly one row of each group of `exact_duplicates`, that with the largest id, with all its columns unchanged.
+
+    Of equal rows that all have that id, any one stays.
+    """
+    grouped = exact_duplicates(documents, normalise).where("group_size > 1")
+    key = F.struct("doc_id", sha256(normalise(whole_text())).alias("digest"))
+    return keep_once(documents, key, grouped.select(F.struct("doc_id", "digest"), "kept"))
+
+
 def find_exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every document, the newest one with the same text but for the case of A to Z, and the text's SHA-256."""
     return exact_duplicates(read_documents(spark, sf_dir)).withColumnRenamed("digest", "text_sha256")

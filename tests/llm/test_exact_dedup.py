@@ -3,7 +3,7 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
-from placetag.llm.exact_dedup import exact_duplicates, find_exact_copies
+from placetag.llm.exact_dedup import drop_exact_duplicates, exact_duplicates, find_exact_copies
 from placetag.sql_specs import sql_spec
 from tests.helpers import assert_matches_sql, plan_of, rows_of
 
@@ -29,6 +29,18 @@ def test_odd_rows(odd):
     assert rows_of(exact_duplicates(odd)) == brute_force(odd.collect())
 
 
+def test_one_whole_row_of_each_text_stays(odd):
+    rows = sorted(odd.collect(), key=lambda row: (row.doc_id is not None, row.doc_id))
+    newest = {(row.text or "").encode().lower(): tuple(row) for row in rows}
+    assert rows_of(drop_exact_duplicates(odd)) == Counter(newest.values())
+
+
+def test_one_row_stays_of_equal_texts_with_one_id(frame):
+    documents = frame([(1, "ab"), (1, "AB"), (0, "Ab"), (1, None), (1, ""), (1, "cd")], "doc_id long, text string")
+    kept = drop_exact_duplicates(documents).collect()
+    assert sorted((row.doc_id, (row.text or "").lower()) for row in kept) == [(1, ""), (1, "ab"), (1, "cd")]
+
+
 def test_colliding_digests_merge_nothing(corpus):
     documents = corpus(["ab", "AB", "cd", "Éa", "éa", "cd", "xyz"])
     found = {row.doc_id: row.keep_id for row in exact_duplicates(documents, digest=F.length).collect()}
@@ -41,4 +53,4 @@ def test_hot_group_is_combined_across_salts_beyond_the_broadcast_budget(corpus,
 
 
 def test_empty_table(empty):
-    assert exact_duplicates(empty).collect() == []
+    assert exact_duplicates(empty).collect() == drop_exact_duplicates(empty).collect() == []
