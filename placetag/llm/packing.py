@@ -19,8 +19,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placetag.llm.documents import number_repeats, read_documents, whole_text, word_count
-from placetag.session import store_and_measure
+from placetag.llm.documents import SPACE, WORD, number_repeats, read_documents, whole_text, word_count
+from placetag.operators.lookup import Lookup
+from placetag.session import store, store_and_measure
 
 # A piece that conflicts with something in every bin is as hard to place as one longer by this share of a bin.
 _CONFLICT_WEIGHT = 0.25
@@ -106,6 +107,7 @@ def pack(
     rules: PackingRules = PackingRules(),
     size: Column | None = None,
     cluster: Column | None = None,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """One row per piece: ``doc_id, copy_no, source, cluster, start, length``, its ``bin_id`` and ``bin_offset``.
 
@@ -113,17 +115,19 @@ def pack(
     duplicate cluster, by default a hash of the text. ``start`` is the piece's offset in its document. A null source
     or cluster conflicts with nothing. A row of no or null size gives one piece of length zero without a bin.
     Repeated rows are numbered by ``copy_no`` and all packed. The result does not depend on the order or partitioning
-    of the rows. Other columns are ignored, and an empty table gives no rows.
+    of the rows. The columns in ``carry`` tell rows apart too, and come back with their pieces. Other columns are
+    ignored, and an empty table gives no rows.
     """
     items = documents.select(
         "doc_id",
         "source",
+        *carry,
         (F.xxhash64(whole_text()) if cluster is None else cluster).alias("cluster"),
         F.greatest(word_count(whole_text()) if size is None else size, F.lit(0)).cast("long").alias("size"),
     )
     starts = F.sequence(F.lit(0), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(rules.capacity))
     cut = number_repeats(items, "copy_no").withColumn("start", F.explode(starts))
-    identity = ["doc_id", "copy_no", "source", "cluster", "start"]
+    identity = ["doc_id", "copy_no", "source", "cluster", *carry, "start"]
     length = F.least(F.col("size") - F.col("start"), F.lit(rules.capacity)).alias("length")
     pieces, counted = store_and_measure(cut.select(*identity, length), pieces=F.count("*"))
 
@@ -144,6 +148,29 @@ def pack(
     return placed.unionByName(pieces.where("length = 0"), allowMissingColumns=True)
 
 
+def packed_sequences(
+    documents: DataFrame, rules: PackingRules = PackingRules(), cluster: Column | None = None
+) -> DataFrame:
+    """`pack` by words, and fill the bins: ``bin_id, n_words`` and ``pieces`` of ``bin_offset, doc_id, start, text``.
+
+    The pieces are in order. Each runs from its first word to its last, with the white space between them unchanged.
+    Rows without words are in no sequence.
+    """
+    text_hash = F.xxhash64(whole_text())
+    keyed = documents.withColumns({"text_hash": text_hash, "cluster": text_hash if cluster is None else cluster})
+    pieces = store(pack(keyed, rules, cluster=F.col("cluster"), carry=["text_hash"]))
+
+    # A possessive repeat needs no stack, however large the capacity.
+    stretches = F.regexp_extract_all("text", F.lit(f"{WORD}(?:{SPACE}{WORD}){{0,{rules.capacity - 1}}}+"), 0)
+    texts = keyed.select("doc_id", "text_hash", F.posexplode(stretches).alias("start", "text")).distinct()
+    texts = texts.withColumn("start", F.col("start").cast("long") * rules.capacity)
+    filled = Lookup.of(texts, "doc_id", "text_hash", "start", stored=True).join(pieces, "inner")
+    return filled.groupBy("bin_id").agg(
+        F.sum("length").alias("n_words"),
+        F.sort_array(F.collect_list(F.struct("bin_offset", "doc_id", "start", "text"))).alias("pieces"),
+    )
+
+
 def pack_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where every document lies in sequences of 1,024 words, none of which holds a source or a text twice."""
     return pack(read_documents(spark, sf_dir))

@@ -1,10 +1,13 @@
 import random
+import re
 from collections import Counter, defaultdict
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
 
-from placetag.llm.packing import PackingRules, best_fit, pack, pack_documents
+from placetag.llm.documents import WORD
+from placetag.llm.packing import PackingRules, best_fit, pack, pack_documents, packed_sequences
 from tests.helpers import rows_of
 
 
@@ -74,5 +77,27 @@ def test_odd_rows(odd):
     assert sorted(piece.copy_no for piece in pieces if piece.doc_id == 7) == [0, 0, 1, 2]
 
 
+@pytest.mark.parametrize("budget, capacity", [("spark", 32_768), ("tiny_budget", 100)])
+def test_sequences_hold_every_word_of_the_odd_rows_in_its_place(odd, request, budget, capacity):
+    request.getfixturevalue(budget)
+    expected = Counter()
+    for row in odd.collect():
+        words = list(re.finditer(WORD, row.text or ""))
+        for start in range(0, len(words), capacity):
+            expected[row.doc_id, start, row.text[words[start].start() : words[: start + capacity][-1].end()]] += 1
+    sequences = packed_sequences(odd, PackingRules(capacity)).collect()
+    assert Counter(tuple(piece)[1:] for sequence in sequences for piece in sequence.pieces) == expected
+    for sequence in sequences:
+        offsets = [0, *accumulate(len(piece.text.encode().split()) for piece in sequence.pieces)]
+        assert offsets == [*(piece.bin_offset for piece in sequence.pieces), sequence.n_words]
+        assert sequence.n_words <= capacity
+
+
+def test_sequences_keep_the_callers_clusters_apart(corpus):
+    rules = PackingRules(distinct_sources=False)
+    sequences = packed_sequences(corpus(["a 1", "a 2", "b 1", "b 2"]), rules, F.substring("text", 1, 1)).collect()
+    assert [sorted(piece.text[0] for piece in sequence.pieces) for sequence in sequences] == [["a", "b"]] * 2
+
+
 def test_empty_table(empty):
-    assert pack(empty).collect() == []
+    assert pack(empty).collect() == packed_sequences(empty).collect() == []
