@@ -6,6 +6,8 @@ documents, and the sum of their sizes.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 
 # A probability this near to zero or one is decided.
@@ -19,6 +21,15 @@ def is_open(chances: np.ndarray | float) -> np.ndarray | bool:
     return (chances > TOLERANCE) & (chances < 1 - TOLERANCE)
 
 
+def _move(chances: list[float], units: Sequence[int], direction: Sequence[int], random: np.random.Generator) -> None:
+    """Move the chances of ``units`` back or forth to a face of the cube, at odds that keep their expected values."""
+    bounds = [(-chances[unit] / step, (1 - chances[unit]) / step) for unit, step in zip(units, direction) if step]
+    back, forth = max(map(min, bounds)), min(map(max, bounds))
+    distance = back if random.random() * (forth - back) < forth else forth
+    for unit, step in zip(units, direction):
+        chances[unit] += distance * step
+
+
 def fly(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator, leave: int = 2) -> np.ndarray:
     """Decide all but at most ``leave`` chances, changing neither total nor the expected value of any chance.
 
@@ -34,12 +45,7 @@ def fly(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator, lea
         while len(moving) < 3:
             moving.append(waiting.pop())
         a, b, c = (sizes[unit] for unit in moving)
-        direction = (1, -1, 0) if a == b == c else (b - c, c - a, a - b)
-        bounds = [(-chances[unit] / step, (1 - chances[unit]) / step) for unit, step in zip(moving, direction) if step]
-        back, forth = max(map(min, bounds)), min(map(max, bounds))
-        distance = back if random.random() * (forth - back) < forth else forth
-        for unit, step in zip(moving, direction):
-            chances[unit] += distance * step
+        _move(chances, moving, (1, -1, 0) if a == b == c else (b - c, c - a, a - b), random)
         moving = [unit for unit in moving if is_open(chances[unit])]
     chances = np.array(chances)
     return np.where(is_open(chances), chances, chances.round())
@@ -54,3 +60,16 @@ def land(chances: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     landed = chances.round()
     landed[units] = roundings[costs.argmin()]
     return landed
+
+
+def land_unbiased(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """Decide the open chances without changing the expected value of any, giving up first the count, then the size.
+
+    The size is missed by less than one document, which may be the largest, and the count by less than two.
+    """
+    chances = fly(chances, sizes, random)
+    units = np.flatnonzero(is_open(chances) & (sizes > 0))
+    chances = chances.tolist()
+    if len(units) == 2:
+        _move(chances, units, (sizes[units[1]], -sizes[units[0]]), random)
+    return (random.random(len(chances)) < chances).astype(float)

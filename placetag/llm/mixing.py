@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from placetag.llm.cube import fly, land
+from placetag.llm.cube import fly, land, land_unbiased
 from placetag.llm.documents import (
     attach,
     document_key,
@@ -42,7 +42,8 @@ class MixRules:
     """The mix holds ``share`` times the words of the corpus, and no document more than ``max_repeats`` times.
 
     A task flies about ``block_size`` documents at a time. In each source, ``landing_size`` mostly large ones are
-    rounded for the best balance rather than by chance, which bends their inclusion probabilities.
+    rounded for the best balance rather than by chance, which bends their inclusion probabilities. For a sample
+    that estimates are drawn from, ``unbiased`` keeps every probability, and misses a target by up to one document.
     """
 
     share: float = 1.5
@@ -50,6 +51,7 @@ class MixRules:
     seed: int = 0
     block_size: int = 1024
     landing_size: int = 14
+    unbiased: bool = False
 
     def __post_init__(self):
         if not 2 <= self.landing_size <= min(20, self.block_size // 2):
@@ -96,8 +98,9 @@ def _round_copies(units: DataFrame, rules: MixRules) -> DataFrame:
         sizes, n_blocks = block["size"].to_numpy(), block["n_blocks"][0].as_py()
         random = np.random.default_rng([block["draw"][0].as_py() % 2**64, n_blocks])
         chances = fly(chances, sizes, random, rules.landing_size)
-        copies = wholes + (land(chances, sizes) if n_blocks == 1 else chances)
-        return block.set_column(block.schema.get_field_index("copies"), "copies", pa.array(copies))
+        if n_blocks == 1:
+            chances = land_unbiased(chances, sizes, random) if rules.unbiased else land(chances, sizes)
+        return block.set_column(block.schema.get_field_index("copies"), "copies", pa.array(wholes + chances))
 
     is_open = F.col("copies") != F.floor("copies")
     decided = []

@@ -3,7 +3,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from placetag.llm.cube import fly, is_open, land
+from placetag.llm.cube import fly, is_open, land, land_unbiased
 from placetag.llm.documents import DOCUMENTS_SCHEMA
 from placetag.llm.mixing import MixRules, cyclic_weights, mix_documents, mix_sources, plan_mix, source_targets
 from tests.helpers import rows_of
@@ -48,6 +48,22 @@ def test_landing_finds_the_balanced_rounding():
     assert landed.tolist() in ([1, 1, 0, 0, 1, 0], [1, 0, 1, 1, 0, 0])
 
 
+def test_unbiased_landing_keeps_every_probability_and_misses_by_less_than_a_document():
+    random = np.random.default_rng(0)
+    chances, sizes = np.array([0.2, 0.5, 0.7, 0.4, 0.3, 0, 1]), np.array([5000, 10, 20, 0, 0, 30, 40])
+    samples = np.array([land_unbiased(chances, sizes, random) for _ in range(4000)])
+    assert set(samples.flat) == {0, 1}
+    assert samples.mean(axis=0) == pytest.approx(chances, abs=0.03)
+    assert abs((samples - chances) @ sizes).max() < 5000 and abs((samples - chances).sum(axis=1)).max() < 2
+
+
+def test_unbiased_mix_gives_a_dominant_document_its_share(frame):
+    rows = [(at, "w " * (1, 2, 300)[at % 3], "en", f"source {at // 3}", 0) for at in range(900)]
+    weights = frame([(f"source {number}", 1.0) for number in range(300)], WEIGHTS)
+    plan = plan_mix(frame(rows, DOCUMENTS_SCHEMA), weights, MixRules(share=0.3, unbiased=True)).collect()
+    assert np.mean([row.copies for row in plan if row.size == 300]) == pytest.approx(0.3, abs=0.08)
+
+
 def test_query_comes_near_every_target(spark, medium_tables):
     sources = by_source(mix_documents(spark, medium_tables).collect())
     sizes = {source: sum(row.size for row in rows) for source, rows in sources.items()}
