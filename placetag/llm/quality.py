@@ -8,7 +8,7 @@ nothing from a group that has no outliers.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,7 +45,8 @@ class QualityRules:
     """The base rules, which hold everywhere, and how fences are drawn.
 
     A fence lies ``reach`` interquartile ranges beyond its quartile. A group with fewer than ``min_documents`` that
-    pass the base rules borrows the fences of its language, and has none if the language is that small too.
+    pass the base rules borrows the fences of its language. If the language is that small too, it takes those of all
+    languages together, however few documents they have.
     A sketch is exact up to ``sketch_size`` documents; beyond, its ranks are off by about one in that many.
     """
 
@@ -157,13 +158,14 @@ def judge(documents: DataFrame, rules: QualityRules = QualityRules(), earlier: D
     sketches = store(sketches if earlier is None else sketches.unionByName(earlier))
     for name, by in (("own", GROUP), ("borrowed", GROUP[:1])):
         judged = Lookup.of(draw_fences(sketches, *by, rules=rules).toDF(*by, name), *by).join(judged)
+    overall = store(draw_fences(sketches, rules=replace(rules, min_documents=1)))
 
     def name_if_outside(signal: Signal) -> Column:
         fence = F.col("fences")[signal.name]
         return F.when(~signal.value().between(fence.low, fence.high), signal.name)
 
     return (
-        judged.withColumn("fences", F.coalesce("own", "borrowed"))
+        judged.withColumn("fences", F.coalesce("own", "borrowed", overall.scalar()))
         .drop("own", "borrowed")
         .withColumn("outside", F.array_compact(F.array(*map(name_if_outside, rules.signals))))
         .withColumn("kept", ~F.col("base_failed") & (F.size("outside") == 0))

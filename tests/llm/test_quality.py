@@ -57,15 +57,22 @@ def test_counts_at_the_edges(corpus):
 
 def test_the_same_text_is_judged_by_its_own_group(two_registers):
     judged = {row.document.doc_id: row for row in judge(two_registers).collect()}
-    assert [doc_id for doc_id, row in sorted(judged.items()) if not row.kept] == [1000, 1002]
-    assert judged[1000].outside == ["symbols"]
-    assert judged[1003].fences is None
+    assert [doc_id for doc_id, row in sorted(judged.items()) if not row.kept] == [1000, 1002, 1003]
+    assert judged[1000].outside == judged[1003].outside == ["symbols"]
 
     ratios = [row.n_symbols / row.n_words for row in judged.values() if row.source == "code"]
     first, third = np.quantile(ratios, [0.25, 0.75], method="inverted_cdf")
     assert judged[1001].fences.symbols.high == pytest.approx(third + 3 * (third - first))
 
 
+def test_corpus_smaller_than_a_group_is_judged_by_all_its_languages(frame):
+    # The symbol junk is made up for the test.
+    rows = [(number, prose(number, 60), f"l{number % 3}", "web", 0) for number in range(9)]
+    judged = judge(frame([*rows, (9, symbolic(0), None, "web", 0)], DOCUMENTS_SCHEMA)).collect()
+    assert all(row.fences for row in judged)
+    assert [(row.document.doc_id, row.outside) for row in judged if not row.kept] == [(9, ["symbols"])]
+
+
 def test_sketches_of_earlier_batches_judge_a_small_one(two_registers):
     earlier, batch = two_registers.where("doc_id < 1000"), two_registers.where("doc_id IN (1000, 1001)")
     judged = judge(batch, earlier=sketch_signals(measure(earlier)))
