@@ -6,12 +6,15 @@ spelling. The function of a format returns None for a look-alike that fails vali
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date
+from functools import cache
 from ipaddress import IPv6Address
 from string import ascii_lowercase, ascii_uppercase, digits
 from typing import NamedTuple
+from unicodedata import ucd_3_2_0
 
 from placetag.llm.feistel import Feistel
 
@@ -49,6 +52,9 @@ PHONE_DIGITS = range(8, 16)
 # Characters stay within these classes, so hexadecimal and base-32 secrets remain so.
 SECRET_CLASSES = ("0189", "234567", "abcdef", ascii_lowercase[6:], "ABCDEF", ascii_uppercase[6:])
 
+# What is permuted at once: enough to make a large set, and up to the next separator unless that is very far.
+_SECRET_STRETCH = re.compile(r".{1,8}[\w+/-]{0,4088}", re.ASCII | re.DOTALL)
+
 _MONTH_NAMES = "|".join([*MONTHS, "Sept", *(name[:3] for name in MONTHS)])
 _MONTH = f"(?:{_MONTH_NAMES}|{_MONTH_NAMES.upper()})"
 _ORDINAL = "(?:st|nd|rd|th)"
@@ -193,9 +199,26 @@ def _email(cipher: Feistel, value: str) -> str:
     return "".join(ours.upper() if theirs.isupper() else ours for ours, theirs in zip(new, mailbox)) + "@" + domain
 
 
+@cache
+def _unicode_class(character: str) -> str:
+    """The letters or digits of one category and run of 128 code points. Fixed categories keep pseudonyms stable."""
+    first, category = ord(character) // 128 * 128, ucd_3_2_0.category(character)
+    nearby = map(chr, range(first, first + 128))
+    return "".join(other for other in nearby if other.isalnum() and ucd_3_2_0.category(other) == category)
+
+
 def _secret(cipher: Feistel, value: str) -> str:
+    """Permute stretch after stretch, each under a digest of those before it, in time linear in the length.
+
+    A secret thus keeps its pseudonym when more is joined to it, such as the next parameter of a URL.
+    """
     label = re.match(r"A[KS]IA|[^=:]+[=:] ?", value)[0]
-    return label + _within_classes(cipher, value[len(label) :], SECRET_CLASSES, "secret")
+    parts, tweak = [label], "secret"
+    for stretch in _SECRET_STRETCH.findall(value, len(label)):
+        others = {_unicode_class(each) for each in stretch if each.isalnum() and not each.isascii()}
+        parts.append(_within_classes(cipher, stretch, [*SECRET_CLASSES, *others], tweak))
+        tweak = hashlib.sha256(f"{tweak}:{parts[-1] if cipher.reverse else stretch}".encode()).hexdigest()
+    return "".join(parts)
 
 
 class Format(NamedTuple):
@@ -211,6 +234,12 @@ _FULL_GROUP_IBAN = "|".join(
     for length, countries in FULL_GROUP_IBANS.items()
 )
 
+# A secret runs to the closing quote on its line, or else to white space or a quote that no word follows.
+# Punctuation at its end belongs to the sentence.
+_IN_QUOTES = r"(?<={0})(?![\s),;])(?=(?:[^{0}\\\n]|\\.)*{0})(?:[^{0}\\\n]|\\.){{8,}}"
+_BARE = r"""(?!["'])(?:[^\s"']|["'](?=\w)){8,}"""
+_SECRET_VALUE = r"(?u:(?:{}|{}|{})(?<=[\w+/-]))".format(*map(_IN_QUOTES.format, "\"'"), _BARE)
+
 
 def _any_of(*spellings: str) -> str:
     return f"(?:{'|'.join(spellings)}){_END}"
@@ -225,7 +254,7 @@ FORMATS = {
     "secret": Format(
         rf"A[KS]IA[A-Z\d]{{16}}{_END}"
         r"|(?i:password|passwd|secret|token|api[_-]?key)"
-        r"""(?: ?= ?["']?|"?: ?["']|: ?(?=[A-Za-z_+/-]{0,64}\d))[\w+/-]{8,4096}""",
+        rf"""(?: ?= ?["']?|"?: ?["']|: ?(?=[^\s\d"']{{0,64}}\d)){_SECRET_VALUE}""",
         _secret,
     ),
     "iban": Format(
