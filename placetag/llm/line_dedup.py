@@ -44,7 +44,7 @@ def _describe_lines(batches: Iterator[pa.RecordBatch], max_edits: int, min_words
                         rows.append(row)
                         numbers.append(number)
                         digests.append(xxh3_128_digest(b" ".join(words)))
-                        anchored.append([*anchors(words, max_edits)] if len(words) >= min_words else [])
+                        anchored.append([*anchors(words, max_edits, min_words - max_edits)])
             place = [batch["document"].take(pa.array(rows, pa.int32())), pa.array(numbers, pa.int32())]
             yield pa.record_batch(
                 {
@@ -100,8 +100,8 @@ def _candidate_lines(documents: DataFrame, distinct: DataFrame) -> DataFrame:
     return lines.select(F.struct("document", "line_no").alias("place"), F.col("line").cast("binary")).distinct()
 
 
-def _near_repeats(candidates: DataFrame, max_edits: int) -> DataFrame:
-    """The ``place`` of each of the distinct lines that has an earlier neighbour, and that of the ``earliest``."""
+def _near_repeats(candidates: DataFrame, max_edits: int, min_words: int) -> DataFrame:
+    """The ``place`` of each distinct line of ``min_words`` or more with an earlier neighbour, and the ``earliest``."""
     emit = partial(_emit_variants, max_edits=max_edits)
     variants = store(_with_shared(candidates.mapInArrow(emit, f"{_PLACE}, variant long, gaps array<int>"), "variant"))
 
@@ -120,8 +120,9 @@ def _near_repeats(candidates: DataFrame, max_edits: int) -> DataFrame:
 
     @F.arrow_udf("boolean")
     def is_close(lines: pa.Array, others: pa.Array) -> pa.Array:
-        both = zip(lines.to_pylist(), others.to_pylist())
-        return pa.array([within_edits(line.split(), other.split(), max_edits) for line, other in both], pa.bool_())
+        both = zip(map(bytes.split, lines.to_pylist()), map(bytes.split, others.to_pylist()))
+        close = [len(line) >= min_words and within_edits(line, other, max_edits) for line, other in both]
+        return pa.array(close, pa.bool_())
 
     originals = candidates.toDF("earliest", "original").join(pairs.select("earliest").distinct(), "earliest", "semi")
     compared = Lookup.of(originals, "earliest").join(pairs, "inner").join(candidates, "place")
@@ -133,8 +134,8 @@ def repeated_lines(documents: DataFrame, max_edits: int = MAX_EDITS, min_words:
 
     A place is a document key and a line number from zero; lines are in the order of their document's id, null
     first, and then of their number. Lines end at line feeds and are compared as sequences of words. One with fewer
-    than ``min_words`` matches only its equals, and one without any matches nothing. The earlier line counts even if
-    it repeats a still earlier one. Rows that repeat both id and text are one document.
+    than ``min_words`` repeats only its equals, and one without any repeats nothing. The earlier line counts even if
+    it is that short, or repeats a still earlier one. Rows that repeat both id and text are one document.
 
     A line of n words has about n to the power of ``max_edits`` variants, so bounds above one suit short lines only.
     """
@@ -149,7 +150,7 @@ def repeated_lines(documents: DataFrame, max_edits: int = MAX_EDITS, min_words:
     copied = Lookup.of(distinct.where("copies > 1").selectExpr("digest", "copies", "place AS earliest"), "digest")
     usage = copied.table.select("digest", "copies")
     exact = copied.join(lines, "inner", where=F.expr("earliest < place"), usage=usage).select("place", "earliest")
-    near = _near_repeats(store(_candidate_lines(documents, distinct)), max_edits)
+    near = _near_repeats(store(_candidate_lines(documents, distinct)), max_edits, min_words)
     return exact.withColumn("exact", F.lit(True)).union(near.withColumn("exact", F.lit(False)))
 
 

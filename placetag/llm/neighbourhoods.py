@@ -10,14 +10,15 @@ from xxhash import xxh3_64_intdigest
 Words = Sequence[bytes]
 
 
-def anchors(words: Words, max_edits: int) -> set[int]:
+def anchors(words: Words, max_edits: int, shortest: int = 0) -> set[int]:
     """Hashes of a few long stretches of the line. Lines within ``max_edits`` of each other always share one.
 
     Cut the shorter line into k + 1 stretches. Either the j-th comes through k edits whole and moved by at most j
-    words, or all edits are spent before the last, which then ends both lines.
+    words, or all edits are spent before the last, which then ends both lines. Lines of fewer than ``shortest``
+    words take no part: they have no anchors, and other lines have none for them.
     """
     found = set()
-    for size in {(len(words) - fewer) // (max_edits + 1) for fewer in range(max_edits + 1)}:
+    for size in {length // (max_edits + 1) for length in range(max(len(words) - max_edits, shortest), len(words) + 1)}:
         starts = [(j, j * size + shift) for j in range(max_edits) for shift in range(-j, j + 1)]
         for j, start in [*starts, (max_edits, len(words) - size)]:
             found.add(xxh3_64_intdigest(b" ".join(words[start : start + size]), j))

@@ -1,5 +1,6 @@
 import random
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import pytest
 
@@ -24,7 +25,7 @@ def brute_force(texts, max_edits=1, min_words=5):
         kept = []
         for line in (text or "").split("\n"):
             words = line.encode().split()
-            bounds = ((other, max_edits * (min(len(words), len(other)) >= min_words)) for other in seen)
+            bounds = ((other, max_edits * (len(words) >= min_words)) for other in seen)
             if not words or not any(within_edits(words, other, bound) for other, bound in bounds):
                 kept.append(line)
             seen.append(words)
@@ -68,6 +69,16 @@ def test_each_line_names_its_earliest_match(corpus):
     assert rows_of(found) == Counter([(1, 1, 0, 0, False), (1, 3, 0, 0, True), (2, 0, 1, 1, False)])
 
 
+@pytest.mark.parametrize("max_edits", [1, 2])
+def test_long_line_goes_after_a_short_neighbour_but_a_short_line_stays(corpus, max_edits):
+    pairs = []
+    for number, kept in enumerate(combinations(range(5), 5 - max_edits)):
+        pairs.append([" ".join(f"w{number}_{at}" for at in places) for places in (kept, range(5))])
+    texts = [*map("\n".join, pairs), "a b c d e\na b c d\na b c x"]
+    found = drop_repeated_lines(corpus(texts), max_edits).select("doc_id", "text")
+    assert rows_of(found) == Counter(enumerate([*(short for short, _ in pairs), texts[-1]]))
+
+
 def test_long_lines_of_one_repeated_word_cost_no_more_than_others(corpus):
     texts = ["la " * 40_000, "la " * 40_001, "la " * 20_000 + "di " + "la " * 19_999, "di di " + "la " * 39_998]
     assert rows_of(repeated_lines(corpus(texts)).select("place.document.doc_id")) == Counter([(1,), (2,)])
