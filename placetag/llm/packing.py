@@ -19,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placetag.llm.documents import SPACE, WORD, number_repeats, read_documents, whole_text, word_count
+from placetag.llm.documents import SPACE, WORD, document_key, number_repeats, read_documents, whole_text, word_count
+from placetag.llm.simhash import near_duplicate_groups
 from placetag.operators.lookup import Lookup
 from placetag.session import store, store_and_measure
 
@@ -172,5 +173,13 @@ def packed_sequences(
 
 
 def pack_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Where every document lies in sequences of 1,024 words, none of which holds a source or a text twice."""
-    return pack(read_documents(spark, sf_dir))
+    """Where every document lies in sequences of 1,024 words, none of which holds a source or a cluster twice.
+
+    A cluster is one of the `near_duplicate_groups`, named by the hash of its keeper's text.
+    """
+    documents = read_documents(spark, sf_dir)
+    groups = near_duplicate_groups(documents).selectExpr("document.text_hash", "keeper.text_hash AS keeper_hash")
+    near_copies = Lookup.of(groups.where("text_hash <> keeper_hash").distinct(), "text_hash")
+    sized = documents.select(document_key("source").alias("document"), word_count(whole_text()).alias("n_words"))
+    clustered = near_copies.join(store(sized.select("document.*", "n_words")))
+    return pack(clustered, size=F.col("n_words"), cluster=F.coalesce("keeper_hash", "text_hash"))

@@ -6,9 +6,10 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from placetag.llm.documents import WORD
+from placetag.llm.documents import DOCUMENTS_SCHEMA, WORD
 from placetag.llm.packing import PackingRules, best_fit, pack, pack_documents, packed_sequences
 from tests.helpers import rows_of
+from tests.llm.corpus import prose
 
 
 def brute_force(pieces, rules):
@@ -57,6 +58,22 @@ def test_query_packs_every_word_once_and_tightly(spark, small_tables, study_docu
     assert sum(piece.length for piece in pieces) > 0.93 * 1024 * len(checked_bins(pieces))
 
 
+def test_query_keeps_near_copies_from_different_sources_apart(spark, frame, tmp_path):
+    texts = [prose(1, 300), prose(1, 300) + " fin", prose(1, 300, line_words=7), prose(2, 100)]
+    rows = [(at, text, "en", f"s{at}", len(text)) for at, text in enumerate(texts)]
+    frame(rows, DOCUMENTS_SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
+    bins = {piece.doc_id: piece.bin_id for piece in pack_documents(spark, str(tmp_path)).collect()}
+    assert len({bins[0], bins[1], bins[2]}) == len(set(bins.values())) == 3
+
+
+def test_query_packs_every_odd_row_once(spark, odd, tmp_path):
+    odd.write.parquet(str(tmp_path / "documents.parquet"))
+    pieces = pack_documents(spark, str(tmp_path)).collect()
+    checked_bins(pieces)
+    assert Counter((piece.doc_id, piece.start, piece.length) for piece in pieces) == expected_pieces(odd.collect())
+    assert len({piece.cluster for piece in pieces if piece.doc_id in (4, 10)}) == 1
+
+
 def test_hot_source_and_cluster_are_spread_over_shards_the_same_way_in_any_layout(frame):
     rows = [(at, "hot" if at % 3 == 0 else f"s{at % 17}", 1 + at * 37 % 90, at * (at % 3 != 1)) for at in range(3000)]
     documents = frame(rows, "doc_id long, source string, n_tokens long, component long")
