@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from placetag.operators.lookup import Lookup
-from placetag.session import checkpoint, checkpoint_and_measure
+from placetag.session import checkpoint, checkpoint_and_measure, task_count
 
 _LABELS_SCHEMA = "label string, log_prior double, log_unseen double"
 _WEIGHTS_SCHEMA = "feature string, label string, weight double, is_first boolean"
@@ -57,7 +57,11 @@ class NaiveBayes:
         """
         labels = Lookup.of(self.labels, "label", commonest=F.expr("min_by(label, struct(-log_prior, label))"))
         label = F.coalesce("label", F.lit(labels.measures["commonest"])).alias("label")
-        evidence = Lookup.of(self.weights, "feature").join(features.select(item, "feature")).groupBy(item, label)
+        # The join repeats a feature for each of its labels. Were an item's features scattered over the tasks, those
+        # rows could not be summed before a shuffle, so they are brought together first.
+        gathered = features.select(item, "feature").repartition(task_count(features.sparkSession), item)
+        usage = features.groupBy("feature").count()
+        evidence = Lookup.of(self.weights, "feature").join(gathered, usage=usage).groupBy(item, label)
         summed = evidence.agg(F.zeroifnull(F.sum("weight")).alias("weight"), F.count_if("is_first").alias("firsts"))
 
         per_item = Window.partitionBy(item)

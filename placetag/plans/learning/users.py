@@ -11,7 +11,7 @@ from placetag.operators.lookup import Lookup
 from placetag.plans.analysis.users import home_countries
 from placetag.plans.learning.reports import write_report
 from placetag.plans.study import Study
-from placetag.session import checkpoint_and_measure, new_work_folder, store
+from placetag.session import checkpoint_and_measure, new_work_folder, store, task_count
 
 
 def is_held_out_user() -> Column:
@@ -19,11 +19,24 @@ def is_held_out_user() -> Column:
     return F.col("user_id") % 4 == 0
 
 
-def user_features(messages: DataFrame) -> DataFrame:
-    """Each ``user_id`` with every word and language that they have used, once, so that volume does not weigh."""
+def _distinct_features(messages: DataFrame) -> DataFrame:
     language = F.array(F.concat_ws(" ", F.lit("#language"), "lang"))
     features = F.explode(F.concat(language, F.coalesce(lower_words("message"), F.array())))
-    return messages.where("user_id IS NOT NULL").select("user_id", features.alias("feature")).distinct()
+    return messages.select("user_id", features.alias("feature")).distinct()
+
+
+def user_features(messages: DataFrame, prolific_from: int = 10_000) -> DataFrame:
+    """Each ``user_id`` with every word and language that they have used, once, so that volume does not weigh.
+
+    Texts are cheaper to shuffle than a row per word, so a user's messages meet in one task before they are split.
+    Accounts with ``prolific_from`` messages or more would swamp that task; their words are spread over all tasks.
+    """
+    texts = messages.where("user_id IS NOT NULL").select("user_id", "lang", "message")
+    prolific = Lookup.of(texts.groupBy("user_id").count().where(F.col("count") >= prolific_from), "user_id")
+    gathered = prolific.join(texts, "anti").repartition(task_count(messages.sparkSession), "user_id")
+    # In the order of their users, the rows compress better in files and shuffles.
+    ordinary = _distinct_features(gathered.sortWithinPartitions("user_id"))
+    return ordinary.union(_distinct_features(prolific.join(texts, "semi")))
 
 
 def guess_user_countries(model: NaiveBayes, features: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """The models are good on held-out data, learn nothing from it, and can be used again."""
 
 import hashlib
+import re
 from collections import Counter
 from statistics import mean
 
@@ -13,7 +14,7 @@ from placetag.plans.analysis.users import home_countries
 from placetag.plans.learning import locations, namesakes, users
 from placetag.plans.learning.reports import read_report
 from placetag.plans.study import Study
-from tests.helpers import rows_of, run_sql, spec_rows
+from tests.helpers import TINY_BUDGET, changed_settings, plan_of, rows_of, run_sql, spec_rows
 
 
 @pytest.fixture(scope="module")
@@ -30,6 +31,12 @@ def held_out_labels(study):
     return [label for label in labels if is_held_out(label.user_location)]
 
 
+def shuffled_columns(result):
+    """The names of the columns that each shuffle of a plan carries."""
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan_of(result))
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
 def test_the_country_model_is_accurate_saved_and_blind_to_held_out_labels(spark, study, tmp_path):
     labels = study.table("location_labels")
     guesses = {
@@ -79,6 +86,34 @@ def test_two_thousand_labels_train_and_predict(spark):
     assert {row.id: row.label for row in guesses} == {number: f"label {number}" for number in range(2000)}
 
 
+def test_scoring_shuffles_features_before_the_labels_multiply_them(spark):
+    examples = spark.range(40).selectExpr("id", "'label ' || id % 10 AS label", "1 AS count")
+    words = F.expr("explode(array('the', 'and', 'of', 'own ' || id % 10))")
+    scattered = examples.withColumn("feature", words).repartition(8).checkpoint()
+    model = NaiveBayes.train(examples, scattered)
+    assert shuffled_columns(model.predict(scattered, "id")) == [{"id", "feature"}]
+
+    for settings in ({}, TINY_BUDGET):
+        with changed_settings(spark, settings):
+            guesses = model.predict(scattered, "id").select("id", "label")
+            assert rows_of(guesses) == {(number, f"label {number % 10}"): 1 for number in range(40)}
+
+
+@pytest.mark.parametrize("prolific_from", [1, 3, 100])
+def test_ordinary_and_prolific_users_have_each_feature_once(frame, prolific_from):
+    # These messages are made up for the test.
+    rows = [(1, "en", "Tea tea"), (1, "en", "Tea tea"), (1, "sw", "chai, tea"), (2, "en", "tea"), (2, None, "TEA")]
+    messages = frame([*rows, (3, None, None), *[(None, "en", "tea")] * 3], "user_id long, lang string, message string")
+    features = users.user_features(messages, prolific_from)
+    expected = {
+        1: ["#language en", "#language sw", "tea", "chai"],
+        2: ["#language en", "#language", "tea"],
+        3: ["#language"],
+    }
+    assert rows_of(features) == {(user, feature): 1 for user, used in expected.items() for feature in used}
+    assert {"user_id", "lang", "message"} in shuffled_columns(features)
+
+
 def test_the_user_model_beats_the_commonest_country_and_is_blind_to_held_out_users(spark, study, tmp_path):
     known = home_countries(study.tagged)
     result = users.train_user_model(study.messages, known, f"{tmp_path}/a")
